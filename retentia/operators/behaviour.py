@@ -96,7 +96,7 @@ def engagement(contracts: DataFrame, tickets: DataFrame, as_of: datetime) -> Dat
             F.count_if(channel.isin(*DIGITAL_CHANNELS)).alias("digital_tickets"),
         )
     )
-    holdings = join_lookup(_holdings(contracts), support, ["contract_id"]).fillna(0)
+    holdings = join_lookup(_holdings(contracts), support, "contract_id").fillna(0)
     summed = [*support.columns[1:], "promoted_contracts", "early", "advanced"]
     totals = holdings.groupBy("customer_id").agg(F.count("*").alias("contracts"), *(F.sum(name).alias(name) for name in summed))
 
@@ -157,7 +157,7 @@ def _holdings(contracts: DataFrame) -> DataFrame:
     is_fast = (first_number("speed") > FAST_PLAN_MBPS) | F.col("speed").rlike("(?i)[0-9] *g")
     is_early = elapsed_days(F.col("launched"), F.col("creation_date")) < EARLY_ADOPTION_DAYS
     return (
-        join_lookup(keyed, launches, ["current_promotion"])
+        join_lookup(keyed, launches, "current_promotion")
         .groupBy(F.expr("coalesce(customer_doc, 'contract ' || contract_id) AS customer_id"), "contract_id")
         .agg(
             _ever(F.isnotnull("current_promotion")).alias("promoted_contracts"),

@@ -34,17 +34,6 @@ VIEW_DEFAULTS = {
     "churn_status": words.ACTIVE,
 }
 
-# The contract columns that the segment features are derived from or that a model may be trained on.
-MODEL_INPUTS = (
-    "contract_id",
-    "contract_value",
-    "speed",
-    "due_day",
-    "creation_date",
-    "cancellation_date",
-    *words.CONTRACT_CATEGORIES,
-)
-
 TRAINING_BASE_COLUMNS = (
     "contract_id",
     "customer_name",
@@ -90,7 +79,7 @@ def contract_view(
     # Both rollups are partitioned by contract already, so joining them first needs no shuffle.
     support = rollups.ticket_rollup(tickets, as_of, ticket_months)
     history = support.join(rollups.cancellation_rollup(cancellations), "contract_id", "full")
-    joined = join_lookup(usable_contracts(contracts), history, ["contract_id"]).fillna(VIEW_DEFAULTS)
+    joined = join_lookup(usable_contracts(contracts), history, "contract_id").fillna(VIEW_DEFAULTS)
     derived = ("tenure_months", "speed_number", "region", *BANDS)
     return with_extract_features(joined, as_of).selectExpr(*map(quoted, joined.columns), *derived)
 
@@ -98,7 +87,7 @@ def contract_view(
 def scoring_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with its all-time ticket counts and whether it was ever cancelled."""
     history = rollups.lifetime_history(tickets, cancellations)
-    joined = join_lookup(usable_contracts(contracts), history, ["contract_id"])
+    joined = join_lookup(usable_contracts(contracts), history, "contract_id")
     return joined.fillna(0, [*rollups.TICKET_COUNTS, "had_ticket", "cancelled_flag"])
 
 
@@ -110,7 +99,7 @@ def model_view(contracts: DataFrame, tickets: DataFrame, cancellations: DataFram
 
 def with_churn_outcome(contracts: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with ``churned`` by the model rules, for jobs that need no tickets."""
-    joined = join_lookup(usable_contracts(contracts), rollups.carried_out(cancellations).distinct(), ["contract_id"])
+    joined = join_lookup(usable_contracts(contracts), rollups.carried_out(cancellations).distinct(), "contract_id")
     return joined.withColumn("churned", model_churn_status() != words.ACTIVE)
 
 
@@ -125,7 +114,7 @@ def training_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataF
     )
     counts = rollups.ticket_counts(tickets)
     paired = join_fanning_out(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), records, "contract_id")
-    joined = join_lookup(paired, counts, ["contract_id"]).fillna(0, [*counts.columns[1:], "cancelled_flag"])
+    joined = join_lookup(paired, counts, "contract_id").fillna(0, [*counts.columns[1:], "cancelled_flag"])
     return joined.select(*TRAINING_BASE_COLUMNS, *counts.columns[1:], *records.columns[1:])
 
 

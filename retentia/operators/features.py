@@ -18,12 +18,28 @@ from retentia.functions.dates import elapsed_days, timestamp
 from retentia.functions.numbers import or_zero, round_half_even
 from retentia.functions.text import first_number, is_padded_spelling, or_label
 
+EXTRACT_RULES, MODEL_RULES = "extract", "model"
+
 EXTRACT_MONTH_DAYS = 30.44
 MODEL_MONTH_DAYS = 30
 MAX_UNTROUBLED_TICKETS = 2
 
 BANDS = ("value_band", "tenure_band", "speed_band", "due_day_band")
 
+# The contract columns that features are derived from.
+FEATURE_INPUTS = (
+    "contract_id",
+    "contract_value",
+    "creation_date",
+    "cancellation_date",
+    "city",
+    "speed",
+    "due_day",
+    "client_type",
+    "product_type",
+    "product_channel",
+)
+
 
 def with_extract_features(contracts: DataFrame, as_of: datetime) -> DataFrame:
     """Add tenure, speed, region, client type and the four bands by the extract rules."""

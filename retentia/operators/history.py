@@ -41,7 +41,7 @@ class Timeline:
             F.min("contract_cancellation_date").alias("cancelled_at"),
             F.expr(f"array({', '.join(negatives)}) AS negatives_by_step"),
         )
-        joined = join_lookup(usable_contracts(contracts), history, ["contract_id"])
+        joined = join_lookup(usable_contracts(contracts), history, "contract_id")
         self._contracts = with_plan_features(joined).withColumnRenamed("cancellation_date", "requested_at")
 
     def snapshots(self) -> DataFrame:

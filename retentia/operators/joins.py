@@ -12,15 +12,17 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be heavily skewed, to an aggregate with one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, whose key may be heavily skewed, to an aggregate with one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. An aggregate would reuse its own partitioning instead, so its keys are restated, which
-    costs one more shuffle of the narrow side. Spark still broadcasts a lookup that it finds small.
+    The key's hash is made part of the join key, for two reasons. Sorting then compares integers
+    instead of ids that share their leading zeros. And the aggregate is shuffled anew rather than
+    reusing its own partitioning, without which adaptive execution cannot split a hot key over many
+    tasks. Spark still broadcasts a lookup that it finds small.
     """
-    restated = {key: F.expr(f"IF({quoted(key)} IS NULL, NULL, {quoted(key)})") for key in keys}
-    return rows.join(lookup.withColumns(restated), list(keys), how)
+    own = quoted(key)
+    matching = F.expr(f"xxhash64({own}) = xxhash64(_key) AND {own} = _key")
+    return rows.join(lookup.withColumnRenamed(key, "_key"), matching, how).drop("_key")
 
 
 def join_fanning_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -29,7 +31,7 @@ def join_fanning_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame
     Adaptive execution cannot split the right side of a left join, but it can split both sides of
     an inner join. So the matches are joined that way and the unmatched rows are added.
     """
-    unmatched = join_lookup(rows, details.select(key).distinct(), [key], "left_anti")
+    unmatched = join_lookup(rows, details.select(key).distinct(), key, "left_anti")
     return rows.join(details, key).unionByName(unmatched, allowMissingColumns=True)
 
 

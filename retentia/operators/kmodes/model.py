@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.errors import ModelError
 from retentia.functions.columns import computed_once, constant, quoted
+from retentia.operators.features import MODEL_RULES
 from retentia.runtime import local_table
 from retentia.vocabulary import MISSING
 
@@ -20,12 +21,16 @@ Mode = tuple[str, ...]
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """One mode per cluster, in ascending order of cluster id. A mode holds a value per feature."""
+    """One mode per cluster, in ascending order of cluster id. A mode holds a value per feature.
+
+    ``rules`` names the rule set that the features were derived by, so that scoring uses the same.
+    """
 
     features: tuple[str, ...]
     cluster_ids: tuple[int, ...] = ()
     modes: tuple[Mode, ...] = ()
     version: str | None = None
+    rules: str = MODEL_RULES
 
     @classmethod
     def numbered(cls, features: Sequence[str], modes: Iterable[Sequence[str]]) -> "SegmentModel":
@@ -73,8 +78,8 @@ def assign(rows: DataFrame, model: SegmentModel) -> DataFrame:
 def with_nearest(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataFrame:
     """``with_distances``, plus the ``distance`` and ``cluster_id`` of the nearest mode."""
     ids = constant(by_run({run: model.cluster_ids for run, model in models.items()}), "array<array<bigint>>")
-    nearest = F.get(F.get(ids, RUN), F.expr(f"int(array_position({DISTANCES}, distance)) - 1"))
-    return with_distances(rows, models).withColumn("distance", F.array_min(DISTANCES)).withColumn("cluster_id", nearest)
+    nearest = F.get(F.get(ids, RUN), F.expr(f"int(array_position({DISTANCES}, array_min({DISTANCES}))) - 1"))
+    return with_distances(rows, models).withColumns({"cluster_id": nearest, "distance": F.array_min(DISTANCES)})
 
 
 def with_distances(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataFrame:
@@ -87,30 +92,28 @@ def with_distances(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataF
     features = next(iter(models.values())).features
     modes = by_run({run: model.modes for run, model in models.items()})
     bits = len(features).bit_length()
-    per_word, widest = 63 // bits, max(1, *map(len, modes))
-    starts = range(0, widest, per_word)
-    counters = [
-        [[_match_counters(own[start : start + per_word], place, bits) for own in modes] for place in range(len(features))]
-        for start in starts
-    ]
-    lookup = "coalesce(try_element_at(_counters[{}][{}][{}], {}), 0)"
-    words = {
-        f"_matches_{word}": F.expr(
-            " + ".join(lookup.format(word, place, RUN, quoted(feature)) for place, feature in enumerate(features))
-        )
-        for word in range(len(starts))
-    }
-    mismatches = ", ".join(
-        f"{len(features)} - int(shiftright(_matches_{mode // per_word}, {mode % per_word * bits}) & {2**bits - 1})"
-        for mode in range(widest)
-    )
-    lengths = ", ".join(str(len(own)) for own in modes)
+    widest, per_word = max(1, *map(len, modes)), 63 // bits
+    counters = [[_match_counters(own[at : at + per_word], bits) for at in range(0, len(own), per_word)] for own in modes]
+
+    def matches(maps: str) -> str:
+        return " + ".join(f"coalesce(get({maps}, {at})[{quoted(name)}], 0)" for at, name in enumerate(features))
+
+    def mismatches(word: str) -> str:
+        lanes = (f"int(shiftright({word}, {lane * bits}) & {2**bits - 1})" for lane in range(min(widest, per_word)))
+        return "array(" + ", ".join(f"{len(features)} - {lane}" for lane in lanes) + ")"
+
+    if widest <= per_word:
+        words, distances = matches(f"get(_counters[{RUN}], 0)"), mismatches("_words")
+    else:
+        words = f"transform(_counters[{RUN}], _maps -> {matches('_maps')})"
+        distances = f"flatten(transform(_words, _word -> {mismatches('_word')}))"
+    own_distances = f"slice({distances}, 1, array({', '.join(str(len(own)) for own in modes)})[{RUN}])"
     return (
         for_each_run(rows, models)
         .withColumn("_counters", constant(counters, "array<array<array<map<string,bigint>>>>"))
-        .withColumns(words)
-        .withColumn(DISTANCES, computed_once(F.expr(f"slice(array({mismatches}), 1, array({lengths})[{RUN}])")))
-        .drop("_counters", *words)
+        .withColumn("_words", F.expr(words))
+        .withColumn(DISTANCES, computed_once(F.expr(own_distances)))
+        .drop("_counters", "_words")
     )
 
 
@@ -127,8 +130,9 @@ def by_run(values: Mapping[int, Sequence]) -> list[Sequence]:
     return [values.get(run, ()) for run in range(max(values, default=0) + 1)]
 
 
-def _match_counters(modes: Sequence[Mode], place: int, bits: int) -> dict[str, int]:
-    counters: dict[str, int] = {}
-    for lane, mode in enumerate(modes):
-        counters[mode[place]] = counters.get(mode[place], 0) | 1 << lane * bits
-    return counters
+def _match_counters(modes: Sequence[Mode], bits: int) -> list[dict[str, int]]:
+    """Per feature and value, the integer with a 1 in the counter of each mode that has the value."""
+    return [
+        {value: sum(1 << lane * bits for lane, own in enumerate(values) if own == value) for value in values}
+        for values in zip(*modes)
+    ]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentia.runtime import materialize
+from retentia.functions.numbers import or_zero, summary_total
+from retentia.runtime import is_single_partition, materialize
 
 
 def running_totals(
@@ -17,22 +18,21 @@ def running_totals(
     even size, each slice is summed on its own, and the totals of the slices before it are added.
     The slices are stored first, so both steps see the same cut. Group columns must not be null.
     """
-    sliced = materialize(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-    keys = [*groups, "_slice"]
+    stored = materialize(rows)
+    if is_single_partition(stored):
+        return _with_totals(_with_running_sums(stored, groups, order, amounts), groups, amounts)
 
-    whole_group = Window.partitionBy(*groups)
-    earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_totals = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    offsets = slice_totals.select(
-        *keys,
-        *(F.sum(amount).over(earlier_slices).alias(f"_{amount}_before") for amount in amounts),
-        *(F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in amounts),
-    )
+    # Rows that tie are ordered by their partition, so that any number of copies can be split up.
+    ordered = stored.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*groups, *order, "_slice")
+    sliced, keys = materialize(ordered.withColumn("_slice", F.spark_partition_id())), [*groups, "_slice"]
+    slices = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {f"_{amount}_before": or_zero(F.sum(amount).over(earlier)) for amount in amounts}
+    slices = _with_totals(slices, groups, amounts).withColumns(offsets).drop(*amounts)
 
-    within_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({f"{amount}_through": F.sum(amount).over(within_slice) for amount in amounts})
-    shifted = {f"{amount}_through": F.expr(f"{amount}_through + coalesce(_{amount}_before, 0)") for amount in amounts}
-    return local.join(offsets, keys).withColumns(shifted).drop("_slice", *(f"_{amount}_before" for amount in amounts))
+    shifted = {f"{amount}_through": F.expr(f"{amount}_through + _{amount}_before") for amount in amounts}
+    summed = _with_running_sums(sliced, keys, order, amounts).join(slices, keys)
+    return summed.withColumns(shifted).drop("_slice", *offsets)
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -53,3 +53,14 @@ def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | st
 def most_frequent(category: str, count: str) -> Column:
     """Aggregate over counted categories: the one with the highest count, the smallest on ties."""
     return F.expr(f"min(struct(-{count}, {category})).{category}")
+
+
+def _with_running_sums(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({f"{amount}_through": or_zero(F.sum(amount).over(so_far)) for amount in amounts})
+
+
+def _with_totals(rows: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    return rows.withColumns({f"{amount}_total": summary_total(amount, *groups) for amount in amounts})

@@ -43,7 +43,7 @@ def listed_contracts(contracts: DataFrame, key_lists: DataFrame) -> DataFrame:
     """
     entries = key_lists.where(F.col("kind").isin(CONTRACT_KIND, DOCUMENT_KIND)).distinct()
     has_both = F.min("kind") != F.max("kind")
-    entries = join_lookup(entries, entries.groupBy("list_name").agg(has_both.alias("has_both")), ["list_name"])
+    entries = join_lookup(entries, entries.groupBy("list_name").agg(has_both.alias("has_both")), "list_name")
     ids = entries.where(F.col("kind") == CONTRACT_KIND).selectExpr("list_name", "entry AS contract_id", "has_both")
     documents = entries.where(F.col("kind") == DOCUMENT_KIND).withColumnRenamed("entry", "customer_doc")
 

@@ -95,7 +95,7 @@ def box_plot(records: DataFrame, group: str, measure: str) -> DataFrame:
     quartiles = values.groupBy(group).agg(quantile(0.25).alias("q1"), quantile(0.5).alias("q2"), quantile(0.75).alias("q3"))
     low_fence, high_fence = f"q1 - {FENCE_DISTANCE} * (q3 - q1)", f"q3 + {FENCE_DISTANCE} * (q3 - q1)"
     return (
-        join_lookup(values, quartiles, [group])
+        join_lookup(values, quartiles, group)
         .groupBy(group)
         .agg(
             F.sum("weight").alias("customers"),

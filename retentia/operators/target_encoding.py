@@ -23,7 +23,7 @@ def leave_contract_out_rates(rows: DataFrame, columns: Sequence[str]) -> DataFra
     tally = F.struct(F.count("*").alias("seen"), F.count_if("churned").alias("lost"))
     # Most contracts have a single row, which is its own tally; only the others need a lookup.
     repeated = outcomes.groupBy("contract_id").agg(tally.alias("contract")).where("contract.seen > 1")
-    base = materialize(join_lookup(outcomes, repeated, ["contract_id"]))
+    base = materialize(join_lookup(outcomes, repeated, "contract_id"))
     everyone = base.agg(tally).first()[0]
 
     categories = {name: column(name) for name in columns}

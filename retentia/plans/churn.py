@@ -103,8 +103,8 @@ def campaign_return_by_cluster(
 
 def _predictions(segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None) -> DataFrame:
     """All rows with their probabilities, always from classifiers as loaded from storage."""
-    spark = segmentation.catalog.spark
-    rows = assign(labelled_rows(model_rows(segmentation.catalog)), segmentation.model.restricted_to(CHURN_FEATURES))
+    spark, model = segmentation.catalog.spark, segmentation.standard_model().restricted_to(CHURN_FEATURES)
+    rows = assign(labelled_rows(model_rows(segmentation.catalog)), model)
     if classifier_dir is None:
         rows, classifier_dir = materialize(rows), Outputs(spark, output_dir).path("churn_classifiers")
         classifier_store.save_segment_classifiers(spark, fit_segment_classifiers(rows.where("NOT held_out")), classifier_dir)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from retentia.errors import SourceError
 from retentia.operators import agreement, cluster_composition, cluster_reports, silhouette
 from retentia.operators.kmodes import validation
-from retentia.operators.kmodes.fitting import count_combinations, stored_combinations
+from retentia.operators.kmodes.fitting import stored_combinations
 from retentia.operators.kmodes.model import assign
-from retentia.plans.segmentation import Segmentation, model_rows
+from retentia.plans.segmentation import Segmentation
 from retentia.runtime import concurrently, local_table, materialize
 from retentia.settings import MIN_SILHOUETTE
-from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.catalog import InputsLike
 from retentia.sources.model_store import stored_models
 from retentia.sources.outputs import Outputs
 from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
@@ -37,7 +37,7 @@ def evaluation_report(spark: SparkSession, inputs: InputsLike, *, output_dir: st
         raise SourceError("There are no contracts with an id to evaluate the model on.")
     combinations = stored_combinations(contracts, model.features)
     earlier = [other for other in stored_models(segmentation.catalog) if other.version < model.version]
-    previous = earlier[-1] if earlier and earlier[-1].features == model.features else model
+    previous = earlier[-1] if earlier else model
 
     steps = [
         lambda: silhouette.estimate_euclidean_silhouette(assign(combinations, model), model.features).collect(),
@@ -93,16 +93,14 @@ def kmodes_frequency_distance(spark: SparkSession, inputs: InputsLike) -> DataFr
 
 def model_agreement(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Measure how far each pair of stored model versions agrees on today's contracts."""
-    catalog = Catalog(spark, inputs)
-    models = stored_models(catalog)
-    return agreement.model_agreement(count_combinations(model_rows(catalog), models[0].features), models)
+    segmentation = Segmentation(spark, inputs)
+    return agreement.model_agreement(segmentation.combinations(), stored_models(segmentation.catalog))
 
 
 def unclassifiable_rate(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Compare the stored models by cost and by the share of contracts that they cannot place unambiguously."""
-    catalog = Catalog(spark, inputs)
-    models = stored_models(catalog)
-    return validation.unclassifiable_rates(count_combinations(model_rows(catalog), models[0].features), models)
+    segmentation = Segmentation(spark, inputs)
+    return validation.unclassifiable_rates(segmentation.combinations(), stored_models(segmentation.catalog))
 
 
 def _verdict(figure: str, thresholds: dict[str, float]) -> Column:

@@ -76,9 +76,7 @@ def first_contracts(spark: SparkSession, inputs: InputsLike, *, limit: int | Non
     """Preview the contract view: its first ``limit`` rows by id, numbered. 0 or None means all rows."""
     shown = ["contract_id", "contract_value", "total_tickets", "negative_tickets", "support_profile", "churn_status"]
     view = _view_of_first(Catalog(spark, inputs), limit, SUPPORT_MONTHS).select(shown)
-    # Copies are ordered by the task they come from, so that any number of them can be split up.
-    tagged = materialize(view.withColumn("task", F.spark_partition_id()))
-    ranked = with_rank(tagged, [], [*selection.preview_order(), "task"], "row_rank")
+    ranked = with_rank(view, [], selection.preview_order(), "row_rank")
     return ranked.select(F.col("row_rank").cast("int"), *shown)
 
 

@@ -53,19 +53,19 @@ def category_drift(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 def cluster_evolution(spark: SparkSession, inputs: InputsLike, *, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """Follow each segment's size and churn month by month, and say when the mix calls for clustering again."""
     segmentation = Segmentation(spark, inputs)
-    return history.evolution(_timeline(segmentation.catalog, months).snapshots(), segmentation.model)
+    return history.evolution(_timeline(segmentation.catalog, months).snapshots(), segmentation.standard_model())
 
 
 def cluster_migration(spark: SparkSession, inputs: InputsLike, *, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """Count the contracts that went from each segment to each other from one month to the next."""
     segmentation = Segmentation(spark, inputs)
-    return history.migration_matrix(_timeline(segmentation.catalog, months).transitions(segmentation.model))
+    return history.migration_matrix(_timeline(segmentation.catalog, months).transitions(segmentation.standard_model()))
 
 
 def high_risk_migration_alerts(spark: SparkSession, inputs: InputsLike, *, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """List the contracts that moved into a high-risk segment, month by month."""
     segmentation = Segmentation(spark, inputs)
-    transitions = _timeline(segmentation.catalog, months).transitions(segmentation.model)
+    transitions = _timeline(segmentation.catalog, months).transitions(segmentation.standard_model())
     return history.high_risk_arrivals(transitions, segmentation.personas)
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from retentia.functions.columns import constant
 from retentia.functions.dates import timestamp
 from retentia.operators import cluster_reports, selection
-from retentia.operators.contract_views import MODEL_INPUTS, model_view, usable_contracts
+from retentia.operators.contract_views import usable_contracts
+from retentia.operators.features import FEATURE_INPUTS
 from retentia.operators.kmodes.model import RUN, as_categories, with_nearest
 from retentia.operators.ordering import top_rows
-from retentia.plans.segmentation import Segmentation, model_rows, segment
+from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
 from retentia.runtime import materialize
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import stored_models
@@ -52,17 +53,18 @@ def score_customers(
     with an ``output_dir`` the results are written as CSV.
     """
     segmentation = Segmentation(spark, inputs, model_required=True)
-    catalog, outputs = segmentation.catalog, Outputs(spark, output_dir)
+    catalog, model, outputs = segmentation.catalog, segmentation.model, Outputs(spark, output_dir)
     contracts, *histories = catalog.sources()
-    contracts = usable_contracts(contracts).select("customer_name", "customer_doc", *MODEL_INPUTS)
+    needed = {"customer_name", "customer_doc", *FEATURE_INPUTS, *model.features}
+    contracts = usable_contracts(contracts.select([name for name in contracts.columns if name in needed]))
     if contract_ids or documents:
         chosen = selection.named_contracts(contracts, contract_ids, documents).withColumn("list_name", F.lit(AD_HOC_LIST))
     else:
         chosen = selection.listed_contracts(contracts, catalog.table("key_lists"))
     chosen = materialize(selection.first_rows(chosen, limit))
 
-    featured = model_view(chosen, *selection.narrowed_to(chosen, *histories), catalog.as_of)
-    scored = cluster_reports.with_personas(segment(featured, segmentation.model), segmentation.personas)
+    featured = VIEWS[model.rules](chosen, *selection.narrowed_to(chosen, *histories), catalog.as_of)
+    scored = cluster_reports.with_personas(segmentation.place(featured), segmentation.personas)
     results = materialize(scored.select("list_name", "contract_id", "customer_name", "contract_value", *LABELS))
     outputs.report("prediction_summary", cluster_reports.prediction_summary(results))
     if output_dir:
@@ -74,7 +76,8 @@ def kmodes_assign(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Assign every contract to its nearest mode under each stored model, in one pass."""
     catalog = Catalog(spark, inputs)
     models = stored_models(catalog)
-    placed = with_nearest(as_categories(model_rows(catalog), models[0].features), dict(enumerate(models)))
+    rows = as_categories(model_rows(catalog, models[0].rules), models[0].features)
+    placed = with_nearest(rows, dict(enumerate(models)))
     version = F.get(constant([model.version for model in models], "array<string>"), RUN).alias("model_version")
     return placed.select("contract_id", version, "cluster_id", "distance").where("model_version IS NOT NULL")
 

@@ -4,24 +4,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retentia.errors import ModelError
 from retentia.operators.cluster_reports import with_personas
-from retentia.operators.contract_views import model_view
+from retentia.operators.contract_views import contract_view, model_view
+from retentia.operators.features import EXTRACT_RULES, MODEL_RULES
 from retentia.operators.kmodes.fitting import count_combinations
 from retentia.operators.kmodes.model import SegmentModel, as_categories, assign
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import current_model
 from retentia.sources.personas import load_personas
+from retentia.sources.schemas import SOURCE_TABLES
 
+VIEWS = {MODEL_RULES: model_view, EXTRACT_RULES: contract_view}
 
-def model_rows(catalog: Catalog) -> DataFrame:
-    """Every usable contract row with its segment features, as of the catalog's time."""
-    return model_view(*catalog.sources(), catalog.as_of)
 
-
-def segment(rows: DataFrame, model: SegmentModel) -> DataFrame:
-    """Put each row with its nearest mode, on those features of the model that the rows have."""
-    usable = model.restricted_to(rows.columns)
-    return assign(as_categories(rows, usable.features), usable)
+def model_rows(catalog: Catalog, rules: str = MODEL_RULES) -> DataFrame:
+    """Every usable contract row with its features under ``rules``, as of the catalog's time."""
+    return VIEWS[rules](*catalog.sources(), catalog.as_of)
 
 
 class Segmentation:
@@ -29,6 +28,7 @@ class Segmentation:
 
     def __init__(self, spark: SparkSession, inputs: InputsLike, model_required: bool = False):
         self.catalog = Catalog(spark, inputs)
+        self.catalog.open_all((*SOURCE_TABLES, "segment_modes", "personas"))
         self.model = current_model(self.catalog, model_required)
 
     @cached_property
@@ -36,9 +36,20 @@ class Segmentation:
         """The personas of the model's clusters."""
         return load_personas(self.catalog, self.model)
 
+    def standard_model(self) -> SegmentModel:
+        """The model, for jobs that restate the segment features and so cannot use one on other columns."""
+        if self.model.rules != MODEL_RULES:
+            raise ModelError(f"This job needs a model of the segment features, which {self.model.version} is not.")
+        return self.model
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Put each row with its nearest mode, on those features of the model that the rows have."""
+        usable = self.model.restricted_to(rows.columns)
+        return assign(as_categories(rows, usable.features), usable)
+
     def contracts(self) -> DataFrame:
         """Every contract row with its features, ``cluster_id`` and ``distance``."""
-        return segment(model_rows(self.catalog), self.model)
+        return self.place(model_rows(self.catalog, self.model.rules))
 
     def scored(self) -> DataFrame:
         """``contracts`` with persona, risk and recommended action."""
@@ -46,7 +57,7 @@ class Segmentation:
 
     def combinations(self) -> DataFrame:
         """The distinct combinations of the model's features, with their rows as ``weight``."""
-        return count_combinations(model_rows(self.catalog), self.model.features)
+        return count_combinations(model_rows(self.catalog, self.model.rules), self.model.features)
 
     def points(self) -> DataFrame:
         """``combinations`` with their clusters."""

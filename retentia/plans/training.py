@@ -5,7 +5,7 @@ A job that publishes a model puts it in the registry ``<output_dir>/models``. Gi
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from retentia.errors import SourceError
 from retentia.operators.cluster_reports import cluster_figures
 from retentia.operators.contract_views import contract_view
 from retentia.operators.encoding import fit_dictionary
+from retentia.operators.features import EXTRACT_RULES
 from retentia.operators.kmodes import validation
 from retentia.operators.kmodes.fitting import Clustering, fit, refine, stored_combinations
 from retentia.operators.kmodes.model import SegmentModel, assign
@@ -82,8 +83,9 @@ def train_configured_model(
     ]
     fitted, dictionary, _ = concurrently(spark, steps)
     described = {**asdict(settings), "as_of": catalog.as_of, "cost": fitted.final.cost}
-    ModelRegistry(spark, outputs.path("models")).publish(fitted.final.model, described, dictionary)
-    return fitted.final.model.to_table(spark, _figures(fitted.final))
+    model = replace(fitted.final.model, rules=EXTRACT_RULES)
+    ModelRegistry(spark, outputs.path("models")).publish(model, described, dictionary)
+    return model.to_table(spark, _figures(fitted.final))
 
 
 def kmodes_init_cao(spark: SparkSession, inputs: InputsLike, *, clusters: int = STANDARD_FIT.clusters) -> DataFrame:

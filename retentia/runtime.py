@@ -44,9 +44,19 @@ def new_shared_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
+    """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
+
+    A result that adaptive execution found small enough for one partition is marked as such, which
+    spares later aggregations their shuffles.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return stored.coalesce(1) if is_single_partition(stored) else stored
+
+
+def is_single_partition(stored: DataFrame) -> bool:
+    """Whether materialized rows were written by a single task."""
+    return stored.rdd.getNumPartitions() <= 1
 
 
 def materialize_by(rows: DataFrame, key: str) -> DataFrame:

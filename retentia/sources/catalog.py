@@ -1,9 +1,10 @@
 """Finding the input tables and reading them under their declared schemas."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from os import PathLike
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentia.errors import SourceError
 from retentia.functions.columns import quoted
+from retentia.runtime import concurrently
 from retentia.settings import REPORT_DATE
 from retentia.sources.filesystem import Location
 from retentia.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
@@ -70,6 +72,10 @@ class Catalog:
         self.as_of = self.inputs.as_of
         self._opened: dict[str, DataFrame | None] = {}
 
+    def open_all(self, names: Iterable[str]) -> None:
+        """Look up several tables side by side, since each lookup is a round trip to storage."""
+        concurrently(self.spark, (partial(self.exists, name) for name in names if name not in self._opened))
+
     def exists(self, name: str) -> bool:
         """Whether the table is there."""
         if name not in self._opened:
@@ -86,6 +92,7 @@ class Catalog:
 
     def sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Contracts, tickets and cancellations."""
+        self.open_all(SOURCE_TABLES)
         return tuple(self.table(name) for name in SOURCE_TABLES)
 
     def stream(self, name: str) -> DataFrame:

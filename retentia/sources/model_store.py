@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from itertools import groupby
@@ -49,7 +50,8 @@ class ModelRegistry:
         """Store a model, the settings it was fitted with and its dictionary as the new latest version."""
         version = self._new_version(model)
         folder = self._root / version
-        (folder / "settings.json").write_text(json.dumps({"features": model.features, **settings}, indent=2, default=str))
+        description = {"features": model.features, "rules": model.rules, **settings}
+        (folder / "settings.json").write_text(json.dumps(description, indent=2, default=str))
         modes = model.to_table(self._spark).select(F.lit(version).alias("model_version"), "*")
         modes.coalesce(1).write.parquet((folder / "modes").path)
         if dictionary:
@@ -60,9 +62,9 @@ class ModelRegistry:
     def load(self, version: str | None = None) -> SegmentModel:
         """The given version, or the latest."""
         folder = self._published(version)
-        features = self.settings(version)["features"]
-        modes = self._spark.read.parquet((folder / "modes").path)
-        return _models_of(collect_bounded(modes, MAX_CLUSTERS, "modes"), features)[0]
+        description = json.loads((folder / "settings.json").read_text())
+        modes = collect_bounded(self._spark.read.parquet((folder / "modes").path), MAX_CLUSTERS, "modes")
+        return replace(_models_of(modes, description["features"])[0], rules=description["rules"])
 
     def settings(self, version: str | None = None) -> dict:
         """The features and settings stored with the given version, or the latest."""
@@ -82,8 +84,10 @@ class ModelRegistry:
 
     def _new_version(self, model: SegmentModel) -> str:
         """The time now, moved past every earlier version and the one that ``model`` evolved from."""
-        earlier = [datetime.strptime(version, VERSION_FORMAT) for version in (*self.versions(), model.version) if version]
-        moment = max([datetime.now(timezone.utc).replace(tzinfo=None), *(old + timedelta(seconds=1) for old in earlier)])
+        moment = datetime.now(timezone.utc).replace(tzinfo=None)
+        for version in (*self.versions(), model.version or ""):
+            with suppress(ValueError):
+                moment = max(moment, datetime.strptime(version, VERSION_FORMAT) + timedelta(seconds=1))
         while (self._root / moment.strftime(VERSION_FORMAT)).exists():
             moment += timedelta(seconds=1)
         return moment.strftime(VERSION_FORMAT)
@@ -111,11 +115,11 @@ def current_model(catalog: Catalog, required: bool = False) -> SegmentModel:
 
 
 def stored_models(catalog: Catalog) -> list[SegmentModel]:
-    """All versions with the latest one's features, oldest first. If there is none, one model without modes."""
+    """All versions that share the current one's features, oldest first, or else one model without modes."""
     if catalog.inputs.model_dir:
         registry = ModelRegistry(catalog.spark, catalog.inputs.model_dir)
-        models = [registry.load(version) for version in registry.versions()] or [NO_MODEL]
-        return [model for model in models if model.features == models[-1].features]
+        current, models = current_model(catalog), map(registry.load, registry.versions())
+        return [own for own in models if (own.features, own.rules) == (current.features, current.rules)] or [NO_MODEL]
     if not catalog.exists("segment_modes"):
         return [NO_MODEL]
     return _models_of(collect_bounded(catalog.table("segment_modes"), MAX_STORED_MODES, "modes"), SEGMENT_FEATURES)
@@ -144,4 +148,4 @@ def _models_of(rows: list[Row], features: Sequence[str]) -> list[SegmentModel]:
         if len(clusters) > MAX_CLUSTERS:
             raise ModelError(f"Model version {version} has more than {MAX_CLUSTERS} clusters.")
         models.append(SegmentModel(tuple(features), tuple(clusters), tuple(clusters.values()), version))
-    return models or [replace(NO_MODEL, features=tuple(features))]
+    return models or [NO_MODEL]

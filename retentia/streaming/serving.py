@@ -16,7 +16,7 @@ from retentia.operators.kmodes.fitting import fit, stored_combinations
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.operators.requests import score_requests
 from retentia.plans.scoring import batch_score
-from retentia.plans.segmentation import Segmentation, model_rows, segment
+from retentia.plans.segmentation import Segmentation, model_rows
 from retentia.plans.training import REPRODUCIBLE_FIT
 from retentia.runtime import concurrently
 from retentia.settings import KModesSettings
@@ -55,7 +55,7 @@ def stream_rescore_contracts(
 
     def rescore(counts: DataFrame) -> DataFrame:
         touched = base.join(F.broadcast(counts) if is_broadcastable(counts) else counts, "contract_id")
-        placed = segment(touched.withColumn("support_profile", support_profile()), segmentation.model)
+        placed = segmentation.place(touched.withColumn("support_profile", support_profile()))
         # The ticket total only grows, so with it in front the newest version of a row is the greatest.
         return with_personas(placed, segmentation.personas).select(
             "contract_row", "contract_id", "total_tickets", "negative_tickets", "support_profile", "initial_cluster", "cluster_id", "risk"
@@ -97,9 +97,9 @@ def retrain_and_serve(
 def _before_any_ticket(segmentation: Segmentation) -> DataFrame:
     contracts, tickets, cancellations = segmentation.catalog.sources()
     untouched = model_view(contracts, tickets.where("false"), cancellations, segmentation.catalog.as_of)
-    return segment(untouched, segmentation.model).select(
+    return segmentation.place(untouched).select(
         F.monotonically_increasing_id().alias("contract_row"),
         "contract_id",
         F.col("cluster_id").alias("initial_cluster"),
-        *segmentation.model.features,
+        *segmentation.standard_model().features,
     )

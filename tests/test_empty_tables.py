@@ -1,0 +1,30 @@
+"""Without rows, every job gives its usual columns and the right empty figures, or refuses clearly."""
+
+import pytest
+
+from retentia.cli import jobs
+from retentia.errors import SourceError
+from retentia.statements import statement_names
+from tests.comparing import assert_matches_statement
+
+JOBS = jobs()
+REFUSING = {"evaluation_report", "retrain_and_serve", "train_configured_model"}
+FIXED_ROW_COUNTS = {
+    "approx_column_cardinality": 50,
+    "approx_value_quantiles": 12,
+    "churn_model_selection": 3,
+    "kmodes_choose_k": 13,
+    "kmodes_cv_stability": 5,
+    "ks_drift": 4,
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty, name):
+    if name in REFUSING:
+        with pytest.raises(SourceError, match="no contracts"):
+            JOBS[name](spark, empty)
+    elif name in statement_names():
+        assert_matches_statement(JOBS[name](spark, empty), name, empty)
+    else:
+        assert len(JOBS[name](spark, empty).collect()) == FIXED_ROW_COUNTS.get(name, 0)

@@ -1,0 +1,22 @@
+"""Every job that has a SQL restatement returns exactly its rows."""
+
+import pytest
+
+from retentia.cli import jobs
+from retentia.statements import statement_names
+from tests.comparing import assert_matches_statement
+from tests.conftest import spark_settings
+
+JOBS = jobs()
+RESTATED = sorted(JOBS.keys() & set(statement_names()))
+
+
+@pytest.mark.parametrize("name", RESTATED)
+def test_on_awkward_tables_with_shuffles_and_daylight_saving(spark, awkward, as_if_large, name):
+    with spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_statement(JOBS[name](spark, awkward), name, awkward)
+
+
+@pytest.mark.parametrize("name", RESTATED)
+def test_on_sample_tables(spark, small, name):
+    assert_matches_statement(JOBS[name](spark, small), name, small)

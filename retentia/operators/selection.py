@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentia.operators.joins import is_broadcastable, join_lookup
-from retentia.runtime import local_table
+from retentia.operators.joins import is_broadcastable, join_lookup, stack
+from retentia.runtime import collect_bounded, local_table, materialize
 
 CONTRACT_KIND, DOCUMENT_KIND = "contract", "document"
 
@@ -39,18 +39,24 @@ def listed_contracts(contracts: DataFrame, key_lists: DataFrame) -> DataFrame:
     """Per ``list_name``, the contract rows that match both its contract and its document entries.
 
     A kind of entry that a list lacks does not filter. Each list is entered through an equi-join
-    on one of its kinds, so lists are never paired with all contracts.
+    on one of its kinds; only a list with neither asks for the whole base.
     """
-    entries = key_lists.where(F.col("kind").isin(CONTRACT_KIND, DOCUMENT_KIND)).distinct()
-    has_both = F.min("kind") != F.max("kind")
-    entries = join_lookup(entries, entries.groupBy("list_name").agg(has_both.alias("has_both")), "list_name")
-    ids = entries.where(F.col("kind") == CONTRACT_KIND).selectExpr("list_name", "entry AS contract_id", "has_both")
-    documents = entries.where(F.col("kind") == DOCUMENT_KIND).withColumnRenamed("entry", "customer_doc")
-
-    by_document = contracts.join(documents.where("NOT has_both").select("list_name", "customer_doc"), "customer_doc")
-    also_required = documents.where("has_both").selectExpr("list_name", "customer_doc", "true AS has_document")
-    by_id = contracts.join(ids, "contract_id").join(also_required, ["list_name", "customer_doc"], "left")
-    return by_document.unionByName(by_id.where("has_document OR NOT has_both").drop("has_both", "has_document"))
+    is_id, is_document = F.col("kind") == CONTRACT_KIND, F.col("kind") == DOCUMENT_KIND
+    kinds = [F.bool_or(is_id).alias("has_ids"), F.bool_or(is_document).alias("has_documents")]
+    lists = materialize(key_lists.groupBy("list_name").agg(*kinds))
+    entries = materialize(join_lookup(key_lists.distinct(), lists, "list_name"))
+    ids = entries.where(is_id).selectExpr("list_name", "entry AS contract_id", "has_documents")
+    documents = entries.where(is_document).selectExpr("list_name", "entry AS customer_doc", "has_ids")
+
+    by_id = contracts.join(ids, "contract_id").join(documents, ["list_name", "customer_doc"], "left")
+    selections = [
+        by_id.where("has_ids OR NOT has_documents"),
+        contracts.join(documents.where("NOT has_ids"), "customer_doc"),
+    ]
+    unfiltered = lists.where("NOT (has_ids OR has_documents)")
+    if names := [row["list_name"] for row in collect_bounded(unfiltered, MAX_INLINE_VALUES, "lists without keys")]:
+        selections.append(contracts.withColumn("list_name", F.explode(F.lit(names))))
+    return stack(selections).drop("has_ids", "has_documents")
 
 
 def narrowed_to(selected: DataFrame, *histories: DataFrame) -> list[DataFrame]:

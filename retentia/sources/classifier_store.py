@@ -28,7 +28,7 @@ def load_segment_classifiers(spark: SparkSession, path: str) -> SegmentClassifie
 def save_tuned_classifier(spark: SparkSession, classifier: TunedClassifier, path: str) -> None:
     """Store the Spark ML model with its algorithm, settings and cross-validated score."""
     folder = Location(spark, path)
-    PipelineModel([classifier.model]).write().overwrite().save((folder / "model").path)
+    PipelineModel([classifier.model]).write().overwrite().save((folder / "model").claim())
     description = {
         "algorithm": classifier.algorithm,
         "settings": classifier.settings,

@@ -30,8 +30,9 @@ _RESTORE_TEXT = "IF(startswith({0}, chr(92)), substring({0}, 2), {0}) AS {0}"
 
 def save_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a folder of CSV files with their schema beside them, replacing earlier rows."""
-    _rewrite_text(rows, _PROTECT_TEXT).write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-    (Location(rows.sparkSession, path) / SCHEMA_FILE).write_text(rows.schema.json())
+    location = Location(rows.sparkSession, path)
+    _rewrite_text(rows, _PROTECT_TEXT).write.options(**CSV_OPTIONS).csv(location.claim(), mode="overwrite")
+    (location / SCHEMA_FILE).write_text(rows.schema.json())
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:

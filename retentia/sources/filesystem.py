@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from retentia.errors import SettingsError
+
 
 class Location:
     """A file or folder, addressed the way Spark's readers and writers address it."""
@@ -28,6 +30,20 @@ class Location:
         """Whether there is a single file here."""
         return self._system.isFile(self._hadoop_path)
 
+    def claim(self) -> str:
+        """Mark this folder as one that the library writes, and return its path.
+
+        Replacing a table removes its old files, so a folder with content from elsewhere is refused.
+        The mark lies beside the folder, where a write that fails halfway cannot lose it.
+        """
+        parent = self._system.makeQualified(self._hadoop_path).getParent()
+        mark = Location(self.spark, parent.toString()) / f".{self._hadoop_path.getName()}.retentia"
+        if not mark.exists():
+            if self.exists() and self._system.listStatusIterator(self._hadoop_path).hasNext():
+                raise SettingsError(f"Refusing to replace {self.path}, which this library did not write.")
+            mark.write_text("")
+        return self.path
+
     def folders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the direct subfolders that contain ``file_name``."""
         matches = self._system.globStatus((self / f"*/{file_name}")._hadoop_path) or []

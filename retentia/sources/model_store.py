@@ -127,9 +127,10 @@ def stored_models(catalog: Catalog) -> list[SegmentModel]:
 
 def save_dictionary(dictionary: CategoryDictionary, path: str) -> None:
     """Store a dictionary as a Parquet table, replacing the last one at ``path``."""
-    dictionary.entries.write.parquet(path, mode="overwrite")
+    location = Location(dictionary.entries.sparkSession, path)
+    dictionary.entries.write.parquet(location.claim(), mode="overwrite")
     description = {"encoding": dictionary.encoding, "source_types": dict(dictionary.source_types)}
-    (Location(dictionary.entries.sparkSession, path) / DICTIONARY_FILE).write_text(json.dumps(description))
+    (location / DICTIONARY_FILE).write_text(json.dumps(description))
 
 
 def load_dictionary(spark: SparkSession, path: str) -> CategoryDictionary:

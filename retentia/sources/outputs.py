@@ -35,8 +35,9 @@ class Outputs:
 
     def table(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``rows`` as a Parquet table and return that table."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        path = Location(self.spark, self.path(name)).claim()
+        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        stored = self.spark.read.schema(rows.schema).parquet(path)
         return stored.select(rows.columns) if partition_by else stored
 
     def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

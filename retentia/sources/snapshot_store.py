@@ -29,7 +29,7 @@ class SnapshotStore:
         if emptied:
             emptied -= {row["snapshot_date"] for row in rows.select("snapshot_date").distinct().collect()}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.path, mode="overwrite", partitionBy="snapshot_date")
+        writer.parquet(self._root.claim(), mode="overwrite", partitionBy="snapshot_date")
         for day in dates:
             if day in emptied or not self._version(day).exists():
                 local_table(self._spark, [], STORED_SCHEMA).write.parquet(self._version(day).path, mode="overwrite")

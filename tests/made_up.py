@@ -158,6 +158,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     requests = [request(number) for number in range(200)]
     lists = [("both", "contract", ids[:90]), ("both", "document", documents[:30]), ("ids", "contract", [*ids[5:20], "", "?"])]
     lists += [("ids", "email", ["x"]), ("docs", "document", documents[:9] * 2), ("none", "contract", ["' OR 1=1 --"])]
+    lists += [("everyone", "email", ["x"])]
     header = "registro|Nome_Cluster.x|idade|cliente_fidelizado"
     return {
         "contracts": with_copies([contract() for _ in range(330)]),

@@ -15,6 +15,7 @@ FIXED_ROW_COUNTS = {
     "churn_model_selection": 3,
     "kmodes_choose_k": 13,
     "kmodes_cv_stability": 5,
+    "kmodes_warm_start": 5,
     "ks_drift": 4,
 }
 

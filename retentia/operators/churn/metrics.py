@@ -9,14 +9,17 @@ from retentia.operators.ordering import running_totals
 from retentia.settings import MIN_AUC, MIN_PRECISION, MIN_RECALL
 
 
-def classifier_quality(predictions: DataFrame, groups: Sequence[str], cutoff: float) -> DataFrame:
+def classifier_quality(
+    predictions: DataFrame, groups: Sequence[str], cutoff: float, weight: str | None = None
+) -> DataFrame:
     """Per group: the exact area under the ROC curve, and precision and recall from ``cutoff`` on.
 
-    The area comes from ranks, with ties counting half, so pairs of rows are never formed. A group
-    is ``degraded`` if a figure that is defined falls below its minimum.
+    A row counts once, or as its ``weight`` column. The area comes from ranks, with ties counting
+    half, so pairs of rows are never formed. A group is ``degraded`` if a figure that is defined
+    falls below its minimum.
     """
     counts = predictions.groupBy(*groups, "churn_probability").agg(
-        F.expr("count_if(churned) AS lost"), F.expr("count_if(NOT churned) AS kept")
+        F.expr(f"sum(IF(churned, {weight or 1}, 0)) AS lost"), F.expr(f"sum(IF(churned, 0, {weight or 1})) AS kept")
     )
     flagged = f"churn_probability >= {cutoff}D"
     figures = (

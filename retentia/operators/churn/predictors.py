@@ -1,71 +1,76 @@
-"""The label, the held-out split and the numeric predictors that all churn classifiers share."""
+"""The label, the held-out split and the predictors that all churn classifiers share.
 
+Every predictor is categorical. The rows therefore collapse, in one pass, into weighted cells, and
+the many passes of fitting and tuning cost the same however large the base grows.
+"""
+
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.columns import constant
+from retentia.functions.columns import computed_once, constant
 from retentia.functions.numbers import contract_fold
 from retentia.operators.features import has_churned
 from retentia.operators.frequencies import value_counts
 from retentia.operators.ordering import top_rows
-from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
+from retentia.runtime import materialize
+from retentia.vocabulary import SEGMENT_FEATURES
 
 # The churn status is the label, so it can be neither a predictor nor part of the segment.
 CHURN_FEATURES = tuple(feature for feature in SEGMENT_FEATURES if feature != "churn_status")
+PREDICTORS = (*CHURN_FEATURES, "complaints")
 
 HELD_OUT_ONE_IN = 5
-INDICATORS_PER_FEATURE = 20
-MAX_DEVIATIONS = 4
+MANY_COMPLAINTS = 4
+INDICATORS_PER_PREDICTOR = 20
 
-# Measures are skewed and hold absurd values, so they are limited to a sane range and logged.
-_LOGGED = "log1p(CASE WHEN {0} < 0 THEN 0 WHEN {0} > 1e9 THEN 1e9 ELSE {0} END)"
+# Per predictor, the categories that have an indicator. A rare, unseen or missing one sets none.
+Encoding = Mapping[str, Sequence[str]]
 
 
-@dataclass(frozen=True)
-class PredictorEncoding:
-    """An indicator for each frequent category, then each measure standardized by its centre and spread.
+def labelled_rows(model_view: DataFrame) -> DataFrame:
+    """The id, fee, predictors and outcome of each row, and whether its contract is ``held_out`` for testing."""
+    return model_view.select(
+        "contract_id",
+        "contract_value",
+        *CHURN_FEATURES,
+        F.expr(f"string(least(negative_tickets, {MANY_COMPLAINTS})) AS complaints"),
+        has_churned().alias("churned"),
+        (contract_fold(HELD_OUT_ONE_IN) == 0).alias("held_out"),
+    )
 
-    A rare or unseen category sets no indicator and a missing measure counts as average, so every
-    row can be scored.
-    """
 
-    categories: Mapping[str, Sequence[str]]
-    scales: Mapping[str, Sequence[float]]
+def stored_cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct combinations of ``keys``, predictors and outcome, with their rows as ``weight``."""
+    return materialize(rows.groupBy(*keys, *PREDICTORS, "churned").agg(F.count("*").alias("weight")))
 
-    @property
-    def width(self) -> int:
-        """The number of predictors."""
-        return sum(map(len, self.categories.values())) + len(self.scales)
 
-    def predictors(self) -> Column:
-        """A row's predictors as an array of doubles."""
-        blocks = []
-        for feature, known in self.categories.items():
-            one_hot = {category: [float(other == category) for other in known] for category in known}
-            found = F.try_element_at(constant(one_hot, "map<string,array<double>>"), feature)
-            blocks.append(F.coalesce(found, F.expr(f"array_repeat(0D, {len(known)})")))
-        scores = (f"coalesce(({_LOGGED.format(name)} - {centre}D) / {spread}D, 0)" for name, (centre, spread) in self.scales.items())
-        limited = ", ".join(f"least(greatest({score}, -{MAX_DEVIATIONS}), {MAX_DEVIATIONS})" for score in scores)
-        return F.concat(*blocks, F.expr(f"array({limited})"))
+def fit_encodings(cells: DataFrame, key: str) -> Mapping[object, Encoding]:
+    """Per value of ``key``, the most frequent categories of each predictor that has more than one."""
+    counts = value_counts(cells, PREDICTORS, [key], "weight").where("category IS NOT NULL")
+    frequent = top_rows(counts, [key, "column_name"], [F.desc("weight"), "category"], INDICATORS_PER_PREDICTOR)
+    listed = frequent.groupBy(key, "column_name").agg(F.sort_array(F.collect_list("category")))
+    encodings = defaultdict(dict)
+    for group, predictor, categories in sorted(listed.collect(), key=lambda row: row["column_name"]):
+        if len(categories) > 1:
+            encodings[group][predictor] = categories
+    return encodings
 
 
-def labelled_rows(model_view: DataFrame) -> DataFrame:
-    """The id, predictor columns and outcome of each row, and whether its contract is ``held_out`` for testing."""
-    held_out = contract_fold(HELD_OUT_ONE_IN) == 0
-    return model_view.select(
-        "contract_id", *CHURN_FEATURES, *SEGMENT_MEASURES, has_churned().alias("churned"), held_out.alias("held_out")
-    )
+def indicator_terms(encoding: Encoding) -> list[tuple[str, str]]:
+    """The predictor and category behind each place of the feature vector."""
+    return [(predictor, category) for predictor, categories in encoding.items() for category in categories]
 
 
-def fit_encoding(training: DataFrame) -> PredictorEncoding:
-    """Learn the encoding from training rows. Scales are rounded, so summation order cannot change them."""
-    counts = value_counts(training, CHURN_FEATURES)
-    frequent = top_rows(counts, ["column_name"], [F.desc("weight"), "category"], INDICATORS_PER_FEATURE).collect()
-    categories = {name: sorted(row.category for row in frequent if row.column_name == name) for name in CHURN_FEATURES}
-    logs = map(_LOGGED.format, SEGMENT_MEASURES)
-    moments = training.selectExpr(*(f"array(round(avg({log}), 4), round(stddev_pop({log}), 4))" for log in logs)).first()
-    scales = {name: [centre or 0.0, spread or 1.0] for name, (centre, spread) in zip(SEGMENT_MEASURES, moments)}
-    return PredictorEncoding(categories, scales)
+def with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add the vector of indicators as ``features``."""
+    terms = [{"place": PREDICTORS.index(name), "category": category} for name, category in indicator_terms(encoding)]
+    indicators = F.expr("transform(_terms, term -> double(_own[term.place] <=> term.category))")
+    working = {
+        "_terms": constant(terms, "array<struct<place:int,category:string>>"),
+        "_own": computed_once(F.array(*PREDICTORS)),
+    }
+    return rows.withColumns(working).withColumn("features", array_to_vector(indicators)).drop(*working)

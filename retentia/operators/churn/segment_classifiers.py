@@ -5,20 +5,20 @@ as a penalized correction to the global one: a large segment is free to differ,
 close to what the whole base shows.
 """
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant
-from retentia.operators.churn.predictors import PredictorEncoding, fit_encoding
-from retentia.runtime import cached, concurrently, materialize_by
+from retentia.operators.churn import predictors
+from retentia.operators.churn.predictors import PREDICTORS, Encoding
+from retentia.runtime import cached, concurrently
 
 MIN_SEGMENT_ROWS = 100
 
@@ -27,80 +27,86 @@ GLOBAL_PRIOR, SEGMENT_PRIOR = 2, 100
 MIN_PENALTY = 1e-6
 
 # Weights are rounded well above the noise of summation order, so a refit gives the very same ones.
-WEIGHT_DECIMALS = 6
+WEIGHT_DECIMALS = 5
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """A logistic classifier: the log-odds are the intercept plus, per predictor, the weight of its category."""
+
+    intercept: float = 0.0
+    weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class SegmentClassifiers:
-    """Logistic weights, intercept last: ``own`` for the segments in ``cluster_ids``, else ``fallback``."""
+    """The scorecards of the segments that have their ``own``, and the ``fallback`` for all others."""
 
-    encoding: PredictorEncoding
-    fallback: Sequence[float]
-    cluster_ids: Sequence[int]
-    own: Sequence[Sequence[float]]
+    fallback: Scorecard
+    own: Mapping[int, Scorecard]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``model_scope`` and ``churn_probability`` to rows with a ``cluster_id``, in batch or on a stream."""
-        place = F.array_position(constant(self.cluster_ids, "array<bigint>"), F.col("cluster_id")).cast("int")
-        weights = F.get(constant([self.fallback, *self.own], "array<array<double>>"), place)
-        return rows.withColumns(
-            {
-                "model_scope": F.when(place > 0, "cluster").otherwise("global"),
-                "churn_probability": 1 / (1 + F.exp(-_log_odds(self.encoding.predictors(), weights))),
-            }
-        )
+        place = F.array_position(constant(list(self.own), "array<bigint>"), F.col("cluster_id")).cast("int")
+        scored = _with_log_odds(rows, [self.fallback, *self.own.values()], place)
+        scope = F.when(place > 0, "cluster").otherwise("global")
+        probability = F.expr("1 / (1 + exp(-log_odds))")
+        return scored.withColumns({"model_scope": scope, "churn_probability": probability}).drop("log_odds")
 
 
 def fit_segment_classifiers(training: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> SegmentClassifiers:
     """Fit the global classifier, and one for each segment with ``min_rows`` rows and both outcomes.
 
-    The rows are stored by segment, so each fit reads only its own and all of them run side by side,
-    each spread over the cluster however large its segment is.
+    The segments' fits run side by side, each spread over the cluster however large its segment is.
     """
-    training = materialize_by(training, "cluster_id")
-    encoding = fit_encoding(training)
-    examples = training.select("cluster_id", F.expr("double(churned) AS label"), encoding.predictors().alias("predictors"))
-    vector = array_to_vector(F.col("predictors"))
-    described = examples.rollup("cluster_id").agg(
-        F.count("*").alias("size"),
-        F.avg("label").alias("churn_rate"),
-        Summarizer.metrics("min", "max").summary(vector).alias("range"),
+    cells = predictors.stored_cells(training, "cluster_id")
+    # Every cell counts for its segment and, under a null scope, for the whole base.
+    scoped = cells.withColumn("scope", F.expr("explode(array(cluster_id, NULL))"))
+    encodings = predictors.fit_encodings(scoped, "scope")
+    sizes = Counter({row[:2]: row[2] for row in scoped.groupBy("scope", "churned").sum("weight").collect()})
+
+    def fit(scope: int | None, start: Scorecard, prior: float) -> Scorecard:
+        own = cells if scope is None else cells.where(F.col("cluster_id") == scope)
+        return _corrected(start, own, encodings[scope], sizes[scope, True], sizes[scope, False], prior)
+
+    def has_enough(cluster: int) -> bool:
+        lost, kept = sizes[cluster, True], sizes[cluster, False]
+        return min(lost, kept) > 0 and lost + kept >= min_rows
+
+    fallback = fit(None, Scorecard(), GLOBAL_PRIOR)
+    eligible = sorted({scope for scope, _ in sizes if scope is not None and has_enough(scope)})
+    fits = (partial(fit, cluster, fallback, SEGMENT_PRIOR) for cluster in eligible)
+    return SegmentClassifiers(fallback, dict(zip(eligible, concurrently(training.sparkSession, fits))))
+
+
+def _corrected(start: Scorecard, cells: DataFrame, encoding: Encoding, lost: int, kept: int, prior: float) -> Scorecard:
+    """``start`` plus the ridge-penalized correction that ``cells`` call for; with nothing to learn, their rate."""
+    if not (lost and kept and encoding):
+        return Scorecard(math.log((lost + 0.5) / (kept + 0.5)))
+
+    featured = _with_log_odds(predictors.with_features(cells, encoding), [start], F.lit(0))
+    # Spark weighs the penalty against the mean curvature of the loss, not against its sum.
+    penalty = max(prior * (lost + kept) / (lost * kept), MIN_PENALTY)
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", offsetCol="log_odds", regParam=penalty, tol=1e-3
     )
-    samples = {row["cluster_id"]: row for row in described.collect()}
-
-    neutral = [0.0] * (encoding.width + 1)
-    fallback = _fit(examples, samples.pop(None), neutral, GLOBAL_PRIOR) if samples else neutral
-    eligible = sorted(cluster for cluster, sample in samples.items() if sample["size"] >= min_rows and 0 < sample["churn_rate"] < 1)
-    fits = (
-        partial(_fit, examples.where(F.col("cluster_id") == cluster), samples[cluster], fallback, SEGMENT_PRIOR)
-        for cluster in eligible
-    )
-    return SegmentClassifiers(encoding, fallback, eligible, concurrently(training.sparkSession, fits))
-
-
-def _fit(examples: DataFrame, sample: Row, start: Sequence[float], prior: float) -> list[float]:
-    """The weights ``start`` plus the ridge-penalized correction that ``examples`` call for."""
-    size, rate = sample["size"], sample["churn_rate"]
-    varying = np.flatnonzero(sample["range"]["min"].toArray() != sample["range"]["max"].toArray())
-    weights = np.zeros(len(start))
-    if rate in (0, 1) or not varying.size:
-        weights[-1] = np.log((size * rate + 0.5) / (size * (1 - rate) + 0.5))
-        return weights.round(WEIGHT_DECIMALS).tolist()
-
-    instances = examples.select(
-        "label",
-        array_to_vector(F.expr(f"array({', '.join(f'predictors[{place}]' for place in varying)})")).alias("features"),
-        _log_odds(F.col("predictors"), constant(start, "array<double>")).alias("offset"),
-    )
-    penalty = max(prior / (size * rate * (1 - rate)), MIN_PENALTY)
-    learner = GeneralizedLinearRegression(family="binomial", offsetCol="offset", regParam=penalty, tol=1e-3)
-    with cached(instances):
+    with cached(featured.selectExpr("features", "double(churned) AS label", "weight", "log_odds")) as instances:
         model = learner.fit(instances)
-    weights[varying], weights[-1] = model.coefficients.toArray(), model.intercept
-    return (weights + start).round(WEIGHT_DECIMALS).tolist()
-
 
-def _log_odds(predictors: Column, weights: Column) -> Column:
-    """The weighted sum of the predictors. The intercept has no predictor and counts once."""
-    terms = F.zip_with(predictors, weights, lambda value, weight: F.coalesce(value, F.lit(1.0)) * weight)
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    weights = {name: dict(start.weights.get(name, {})) for name in PREDICTORS}
+    for (name, category), correction in zip(predictors.indicator_terms(encoding), model.coefficients.tolist()):
+        weights[name][category] = round(weights[name].get(category, 0) + correction, WEIGHT_DECIMALS)
+    return Scorecard(round(start.intercept + model.intercept, WEIGHT_DECIMALS), weights)
+
+
+def _with_log_odds(rows: DataFrame, cards: Sequence[Scorecard], place: Column) -> DataFrame:
+    """Add each row's ``log_odds`` under the scorecard at its ``place``."""
+    weights = [[card.weights.get(name, {}) for card in cards] for name in PREDICTORS]
+    working = {
+        "_card": place,
+        "_intercepts": constant([card.intercept for card in cards], "array<double>"),
+        "_weights": constant(weights, "array<array<map<string,double>>>"),
+    }
+    terms = (f"coalesce(_weights[{at}][_card][{name}], 0)" for at, name in enumerate(PREDICTORS))
+    log_odds = F.expr(" + ".join(["_intercepts[_card]", *terms]))
+    return rows.withColumns(working).withColumn("log_odds", log_odds).drop(*working)

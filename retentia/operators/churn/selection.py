@@ -3,22 +3,23 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.numbers import hashed_uniform
 from retentia.operators.churn.metrics import classifier_quality
-from retentia.operators.churn.predictors import PredictorEncoding, fit_encoding
+from retentia.operators.churn.predictors import Encoding, fit_encodings, stored_cells, with_features
 from retentia.operators.joins import stack
 from retentia.runtime import concurrently, local_table, materialize
-from retentia.settings import CHURN_ALGORITHMS, RiskCutoffs, require
+from retentia.settings import CHURN_ALGORITHMS, require
 
 FOLDS = 5
 
@@ -29,25 +30,28 @@ SEARCH_SPACE = {
     "logistic_regression": [{"maxIter": 25, "tol": 1e-4, "regParam": penalty} for penalty in (0.01, 0.1)],
 }
 
+_REPORT_SCHEMA = """algorithm string, train_rows bigint, test_rows bigint, cv_auc double, test_auc double,
+    test_precision double, test_recall double, passes boolean, chosen boolean"""
+
 
 @dataclass(frozen=True)
 class TunedClassifier:
-    """An algorithm's best settings, refitted on all training rows. Without both outcomes there is no model."""
+    """An algorithm's best settings, refitted on all training rows. With nothing to learn there is no model."""
 
     algorithm: str
     settings: Mapping[str, float]
     cv_auc: float | None
-    encoding: PredictorEncoding
+    encoding: Encoding
     model: Model | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_probability``."""
-        scored = self.model.transform(rows.withColumn("features", array_to_vector(self.encoding.predictors())))
+        scored = self.model.transform(with_features(rows, self.encoding))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("churn_probability"))
 
 
 def compare_classifiers(
-    rows: DataFrame, algorithms: Sequence[str] = CHURN_ALGORITHMS, cutoff: float = RiskCutoffs.medium_risk, seed: int = 42
+    rows: DataFrame, algorithms: Sequence[str], cutoff: float, seed: int
 ) -> tuple[DataFrame, TunedClassifier | None]:
     """Tune each algorithm on the training rows and test it on the held-out ones.
 
@@ -56,61 +60,67 @@ def compare_classifiers(
     """
     unknown = sorted(set(algorithms) - set(CHURN_ALGORITHMS))
     require(bool(algorithms) and not unknown, f"Unknown algorithms {unknown}; choose from {CHURN_ALGORITHMS}.")
-    rows = materialize(rows)
-    sizes = dict(rows.groupBy("held_out").count().collect())
-    tuned = _tune(rows.where("NOT held_out"), sorted(set(algorithms)), seed)
-    chosen = max((own for own in tuned if own.cv_auc is not None), key=lambda own: own.cv_auc, default=None)
+    fold = F.when(~F.col("held_out"), F.floor(hashed_uniform(seed, "contract_id") * FOLDS))
+    cells = stored_cells(rows.withColumn("fold", fold), "held_out", "fold")
+    sizes = dict(cells.groupBy("held_out").sum("weight").collect())
 
-    tests = [own.predict(rows.where("held_out")).withColumn("algorithm", F.lit(own.algorithm)) for own in tuned if own.model]
-    quality = classifier_quality(stack(tests), ["algorithm"], cutoff).collect() if tests else []
-    figures = {row["algorithm"]: (row["auc"], row["test_precision"], row["test_recall"], row["degraded"]) for row in quality}
-    report = []
-    for own in tuned:
-        *measured, degraded = figures.get(own.algorithm, (None, None, None, True))
-        passes = None not in measured and not degraded
-        report.append((own.algorithm, sizes.get(False, 0), sizes.get(True, 0), own.cv_auc, *measured, passes, own is chosen))
-    schema = """algorithm string, train_rows bigint, test_rows bigint, cv_auc double, test_auc double,
-        test_precision double, test_recall double, passes boolean, chosen boolean"""
-    return local_table(rows.sparkSession, report, schema), chosen
+    training = cells.where("NOT held_out")
+    tuned = _tune(training, fit_encodings(training, "held_out")[False], sorted(set(algorithms)), seed)
+    chosen = max((own for own in tuned if own.cv_auc is not None), key=lambda own: own.cv_auc, default=None)
+    tested = _test(tuned, cells.where("held_out"), cutoff)
+    report = [
+        (own.algorithm, sizes.get(False, 0), sizes.get(True, 0), own.cv_auc, *tested[own.algorithm], own is chosen)
+        for own in tuned
+    ]
+    return local_table(rows.sparkSession, report, _REPORT_SCHEMA), chosen
 
 
-def _tune(training: DataFrame, algorithms: Sequence[str], seed: int) -> list[TunedClassifier]:
+def _tune(training: DataFrame, encoding: Encoding, algorithms: Sequence[str], seed: int) -> list[TunedClassifier]:
     """All fits of all algorithms share one pool, so the long boosting fits do not hold up the others."""
-    spark, encoding = training.sparkSession, fit_encoding(training)
-    examples = materialize(
-        training.select(
-            array_to_vector(encoding.predictors()).alias("features"),
-            F.expr("double(churned) AS label"),
-            F.floor(hashed_uniform(seed, "contract_id") * FOLDS).alias("fold"),
-        )
-    )
-    present = set(map(tuple, examples.select("fold", "label").distinct().collect()))
-    folds = [fold for fold in range(FOLDS) if len({(own == fold, label) for own, label in present}) == 4]
+    present = training.select("fold", "churned").distinct().collect()
+    if not encoding or len({row["churned"] for row in present}) < 2:
+        return [TunedClassifier(algorithm, {}, None, encoding, None) for algorithm in algorithms]
+    # A fold can be scored only if both outcomes occur inside it and outside it.
+    folds = [fold for fold in range(FOLDS) if len({(own == fold, churned) for own, churned in present}) == 4]
+    featured = with_features(training, encoding)
+    examples = materialize(featured.selectExpr("features", "double(churned) AS label", "weight", "fold"))
 
     def validate(algorithm: str, choice: int, fold: int) -> float:
         model = _fit(examples.where(F.col("fold") != fold), algorithm, choice, seed)
-        return BinaryClassificationEvaluator(numBins=0).evaluate(model.transform(examples.where(F.col("fold") == fold)))
+        predicted = model.transform(examples.where(F.col("fold") == fold))
+        return BinaryClassificationEvaluator(weightCol="weight", numBins=0).evaluate(predicted)
 
-    tries = [(name, choice, fold) for name in algorithms for choice in range(len(SEARCH_SPACE[name])) for fold in folds]
-    areas = dict(zip(tries, concurrently(spark, (partial(validate, *attempt) for attempt in tries))))
+    tries = [(name, *each) for name in algorithms for each in product(range(len(SEARCH_SPACE[name])), folds)]
+    areas = dict(zip(tries, concurrently(training.sparkSession, (partial(validate, *each) for each in tries))))
 
     def refit(algorithm: str) -> TunedClassifier:
         choices = range(len(SEARCH_SPACE[algorithm])) if folds else ()
         means = {choice: fmean(areas[algorithm, choice, fold] for fold in folds) for choice in choices}
         best = max(means, key=means.get, default=0)
-        model = _fit(examples, algorithm, best, seed) if len({label for _, label in present}) == 2 else None
+        model = _fit(examples, algorithm, best, seed)
         return TunedClassifier(algorithm, SEARCH_SPACE[algorithm][best], means.get(best), encoding, model)
 
-    return concurrently(spark, (partial(refit, algorithm) for algorithm in algorithms))
+    return concurrently(training.sparkSession, (partial(refit, algorithm) for algorithm in algorithms))
+
+
+def _test(tuned: Sequence[TunedClassifier], held_out: DataFrame, cutoff: float) -> dict[str, tuple]:
+    """Per algorithm: area, precision, recall and whether all three reach their minimum."""
+    results = {own.algorithm: (None, None, None, False) for own in tuned}
+    predictions = [own.predict(held_out).withColumn("algorithm", F.lit(own.algorithm)) for own in tuned if own.model]
+    if predictions:
+        for row in classifier_quality(stack(predictions), ["algorithm"], cutoff, "weight").collect():
+            figures = row["auc"], row["test_precision"], row["test_recall"]
+            results[row["algorithm"]] = (*figures, None not in figures and not row["degraded"])
+    return results
 
 
 def _fit(examples: DataFrame, algorithm: str, choice: int, seed: int) -> Model:
-    settings = SEARCH_SPACE[algorithm][choice]
-    if algorithm == "logistic_regression":
-        learner = LogisticRegression(**settings)
-    else:
-        learner = (GBTClassifier if algorithm == "gradient_boosting" else RandomForestClassifier)(seed=seed, **settings)
-    model = learner.fit(examples)
+    learners = {
+        "gradient_boosting": partial(GBTClassifier, seed=seed),
+        "random_forest": partial(RandomForestClassifier, seed=seed),
+        "logistic_regression": LogisticRegression,
+    }
+    model = learners[algorithm](weightCol="weight", **SEARCH_SPACE[algorithm][choice]).fit(examples)
     if isinstance(model, HasTrainingSummary):
         # The summary drags the whole session into every task, which fails once it has observed metrics.
         model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())

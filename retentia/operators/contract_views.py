@@ -21,7 +21,7 @@ from retentia.operators.features import (
     with_history_features,
     with_plan_features,
 )
-from retentia.operators.joins import join_fanning_out, join_lookup
+from retentia.operators.joins import join_lookup, stack
 from retentia.settings import SUPPORT_MONTHS
 
 # What the contract view shows for a contract without recent tickets or without cancellations.
@@ -87,8 +87,7 @@ def contract_view(
 def scoring_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with its all-time ticket counts and whether it was ever cancelled."""
     history = rollups.lifetime_history(tickets, cancellations)
-    joined = join_lookup(usable_contracts(contracts), history, "contract_id")
-    return joined.fillna(0, [*rollups.TICKET_COUNTS, "had_ticket", "cancelled_flag"])
+    return join_lookup(usable_contracts(contracts), history, "contract_id").fillna(0, history.columns[1:])
 
 
 def model_view(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, as_of: datetime) -> DataFrame:
@@ -99,23 +98,22 @@ def model_view(contracts: DataFrame, tickets: DataFrame, cancellations: DataFram
 
 def with_churn_outcome(contracts: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with ``churned`` by the model rules, for jobs that need no tickets."""
-    joined = join_lookup(usable_contracts(contracts), rollups.carried_out(cancellations).distinct(), "contract_id")
+    flags = rollups.cancellation_records(cancellations).select("contract_id", "cancelled_flag")
+    joined = join_lookup(usable_contracts(contracts), flags.where("cancelled_flag = 1").distinct(), "contract_id")
     return joined.withColumn("churned", model_churn_status() != words.ACTIVE)
 
 
 def training_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Contracts with all-time ticket counts, once per cancellation record and at least once."""
-    records = rollups.with_key(cancellations).selectExpr(
-        "contract_id",
-        "cancellation_reason AS request_reason",
-        "request_channel",
-        "request_status",
-        "int(contract_cancellation_date IS NOT NULL) AS cancelled_flag",
-    )
-    counts = rollups.ticket_counts(tickets)
-    paired = join_fanning_out(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), records, "contract_id")
-    joined = join_lookup(paired, counts, "contract_id").fillna(0, [*counts.columns[1:], "cancelled_flag"])
-    return joined.select(*TRAINING_BASE_COLUMNS, *counts.columns[1:], *records.columns[1:])
+    """Contracts with all-time ticket counts, once per cancellation record and at least once.
+
+    Adaptive execution cannot split a hot key on the right of a left join, but it can in an inner
+    join. So the contracts that have records are joined that way, and the others are added.
+    """
+    records = rollups.cancellation_records(cancellations)
+    history = rollups.lifetime_history(tickets, cancellations)
+    counted = join_lookup(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), history, "contract_id")
+    paired = counted.where("cancelled_flag IS NOT NULL").drop("cancelled_flag").join(records, "contract_id")
+    return stack([paired, counted.where("cancelled_flag IS NULL")]).fillna(0, history.columns[1:])
 
 
 def definition_gaps(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, as_of: datetime) -> DataFrame:

@@ -5,15 +5,15 @@ row is expanded into its dates where it lies, so following it from month to mont
 row id nor a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia import vocabulary as words
 from retentia.functions.columns import constant
-from retentia.functions.numbers import or_zero, percent, summary_total
+from retentia.functions.numbers import percent, summary_total
 from retentia.functions.text import or_label
 from retentia.operators.cluster_reports import with_empty_clusters
 from retentia.operators.contract_views import usable_contracts
@@ -21,6 +21,7 @@ from retentia.operators.features import has_churned, with_history_features, with
 from retentia.operators.joins import join_lookup, stack
 from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.rollups import is_strictly_negative, with_key
+from retentia.runtime import materialize
 from retentia.settings import MAX_MIX_SHIFT
 
 
@@ -29,13 +30,15 @@ class Timeline:
 
     def __init__(self, contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, dates: Sequence[date]):
         self._dates = sorted(dates)
+        midnights = [f"TIMESTAMP_NTZ '{day}'" for day in self._dates]
+        self._moment = f"array({', '.join(midnights)})[step]"
         events = stack(
             [
                 with_key(tickets).select("contract_id", "opening_date", is_strictly_negative().alias("is_negative")),
                 with_key(cancellations).select("contract_id", "contract_cancellation_date"),
             ]
         )
-        negatives = (f"count_if(is_negative AND opening_date < TIMESTAMP_NTZ '{day}')" for day in self._dates)
+        negatives = (f"count_if(is_negative AND opening_date < {midnight})" for midnight in midnights)
         history = events.groupBy("contract_id").agg(
             F.min("opening_date").alias("first_ticket_at"),
             F.min("contract_cancellation_date").alias("cancelled_at"),
@@ -46,32 +49,36 @@ class Timeline:
 
     def snapshots(self) -> DataFrame:
         """A row per ``snapshot_date`` and contract row created before it, with its features at that time."""
-        return self._features_at(self._steps(lookback=0), F.col("step"))
+        return self._restated(self._contracts, range(len(self._dates)))
+
+    def separate_snapshots(self) -> dict[date, DataFrame]:
+        """``snapshots`` as one table per date. The joins are done once, for all of them."""
+        history = ("creation_date", "requested_at", "first_ticket_at", "cancelled_at", "negatives_by_step")
+        settled = (name for name in words.SEGMENT_FEATURES if name in self._contracts.columns)
+        stored = materialize(self._contracts.select("contract_id", *history, *settled))
+        return {day: self._restated(stored, [step]) for step, day in enumerate(self._dates)}
 
     def transitions(self, model: SegmentModel) -> DataFrame:
         """A row per contract row and pair of successive snapshots, with ``from_cluster`` and ``to_cluster``."""
-        earlier = assign(self._features_at(self._steps(lookback=1), F.col("step") - 1), model)
-        later = assign(self._features_at(earlier.withColumnRenamed("cluster_id", "from_cluster"), F.col("step")), model)
-        return later.withColumnRenamed("cluster_id", "to_cluster")
-
-    def _steps(self, lookback: int) -> DataFrame:
-        steps = F.explode(constant(list(range(lookback, len(self._dates))), "array<int>"))
-        return self._contracts.withColumn("step", steps).where(F.col("creation_date") < self._moment(F.col("step") - lookback))
+        earlier = assign(self._restated(self._contracts, range(len(self._dates) - 1)), model)
+        moved_on = earlier.withColumnRenamed("cluster_id", "from_cluster").withColumn("step", F.col("step") + 1)
+        return assign(self._with_features_at_step(moved_on), model).withColumnRenamed("cluster_id", "to_cluster")
 
-    def _moment(self, step: Column) -> Column:
-        return F.get(constant([str(day) for day in self._dates], "array<string>").cast("array<timestamp_ntz>"), step)
+    def _restated(self, contracts: DataFrame, steps: Iterable[int]) -> DataFrame:
+        expanded = contracts.withColumn("step", F.explode(constant(list(steps), "array<int>")))
+        return self._with_features_at_step(expanded.where(f"creation_date < {self._moment}"))
 
-    def _features_at(self, rows: DataFrame, step: Column) -> DataFrame:
-        moment = self._moment(step)
+    def _with_features_at_step(self, rows: DataFrame) -> DataFrame:
         # The support profile only asks whether there was any ticket, so the first one stands for all.
         state = {
-            "snapshot_date": moment.cast("date"),
-            "total_tickets": or_zero((F.col("first_ticket_at") < moment).cast("int")),
-            "negative_tickets": or_zero(F.get("negatives_by_step", step)),
-            "cancellation_date": F.when(F.col("requested_at") < moment, F.col("requested_at")),
-            "cancelled_flag": (F.col("cancelled_at") < moment).cast("int"),
+            "snapshot_date": f"date({self._moment})",
+            "total_tickets": f"IF(first_ticket_at < {self._moment}, 1, 0)",
+            "negative_tickets": "coalesce(negatives_by_step[step], 0)",
+            "cancellation_date": f"IF(requested_at < {self._moment}, requested_at, NULL)",
+            "cancelled_flag": f"IF(cancelled_at < {self._moment}, 1, 0)",
         }
-        return with_history_features(rows.withColumns(state), moment)
+        restated = rows.withColumns({name: F.expr(sql) for name, sql in state.items()})
+        return with_history_features(restated, F.expr(self._moment))
 
 
 def evolution(snapshots: DataFrame, model: SegmentModel) -> DataFrame:

@@ -25,16 +25,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return rows.join(lookup.withColumnRenamed(key, "_key"), matching, how).drop("_key")
 
 
-def join_fanning_out(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left join in which either side may have a hot key.
-
-    Adaptive execution cannot split the right side of a left join, but it can split both sides of
-    an inner join. So the matches are joined that way and the unmatched rows are added.
-    """
-    unmatched = join_lookup(rows, details.select(key).distinct(), key, "left_anti")
-    return rows.join(details, key).unionByName(unmatched, allowMissingColumns=True)
-
-
 def is_broadcastable(table: DataFrame) -> bool:
     """Measure ``table`` and say whether every executor can hold a copy."""
     return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
@@ -70,10 +60,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Combine one-row aggregates with different columns into one row, without a join."""
-    stacked = stack(single_rows)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in map(quoted, stacked.columns)))
+def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Combine summaries that fill different columns into one row, or one per ``keys``, without a join."""
+    stacked = stack(summaries)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,37 +77,39 @@ def assign(rows: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def with_nearest(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataFrame:
-    """``with_distances``, plus the ``distance`` and ``cluster_id`` of the nearest mode."""
+    """``with_distances``, plus the ``cluster_id`` and ``distance`` of the nearest mode."""
     ids = constant(by_run({run: model.cluster_ids for run, model in models.items()}), "array<array<bigint>>")
-    nearest = F.get(F.get(ids, RUN), F.expr(f"int(array_position({DISTANCES}, array_min({DISTANCES}))) - 1"))
-    return with_distances(rows, models).withColumns({"cluster_id": nearest, "distance": F.array_min(DISTANCES)})
+    least = f"array_min({DISTANCES})"
+    nearest = F.get(F.get(ids, RUN), F.expr(f"int(array_position({DISTANCES}, {least})) - 1"))
+    return with_distances(rows, models).withColumns({"cluster_id": nearest, "distance": F.expr(f"int({least})")})
 
 
 def with_distances(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataFrame:
     """Each row once per run of ``models``, with the array of its distances to that run's modes.
 
     Comparing every feature with every mode would generate more code than the JVM compiles. Instead,
-    each value is looked up once and yields an integer that holds a small counter per mode, set to 1
-    where the mode has that value. Adding these integers counts the matches of many modes at once.
+    each value is looked up once and yields a word that holds a small counter per mode, set to 1
+    where the mode has another value. Adding these words counts the mismatches of many modes at once.
     """
     features = next(iter(models.values())).features
     modes = by_run({run: model.modes for run, model in models.items()})
     bits = len(features).bit_length()
-    widest, per_word = max(1, *map(len, modes)), 63 // bits
-    counters = [[_match_counters(own[at : at + per_word], bits) for at in range(0, len(own), per_word)] for own in modes]
+    shifts = range(0, 64 - bits, bits)
+    chunks = [[own[first : first + len(shifts)] for first in range(0, len(own), len(shifts))] for own in modes]
+    counters = [[_mismatch_counters(chunk, shifts) for chunk in own] for own in chunks]
 
-    def matches(maps: str) -> str:
-        return " + ".join(f"coalesce(get({maps}, {at})[{quoted(name)}], 0)" for at, name in enumerate(features))
+    def summed(maps: str) -> str:
+        unseen = sum(1 << shift for shift in shifts)
+        return " + ".join(f"coalesce(get({maps}, {at})[{quoted(name)}], {unseen})" for at, name in enumerate(features))
 
-    def mismatches(word: str) -> str:
-        lanes = (f"int(shiftright({word}, {lane * bits}) & {2**bits - 1})" for lane in range(min(widest, per_word)))
-        return "array(" + ", ".join(f"{len(features)} - {lane}" for lane in lanes) + ")"
+    def unpacked(word: str) -> str:
+        return "array(" + ", ".join(f"shiftright({word}, {shift}) & {2**bits - 1}" for shift in shifts) + ")"
 
-    if widest <= per_word:
-        words, distances = matches(f"get(_counters[{RUN}], 0)"), mismatches("_words")
+    if all(len(own) <= 1 for own in chunks):
+        words, distances = summed(f"get(_counters[{RUN}], 0)"), unpacked("_words")
     else:
-        words = f"transform(_counters[{RUN}], _maps -> {matches('_maps')})"
-        distances = f"flatten(transform(_words, _word -> {mismatches('_word')}))"
+        words = f"transform(_counters[{RUN}], _maps -> {summed('_maps')})"
+        distances = f"flatten(transform(_words, _word -> {unpacked('_word')}))"
     own_distances = f"slice({distances}, 1, array({', '.join(str(len(own)) for own in modes)})[{RUN}])"
     return (
         for_each_run(rows, models)
@@ -130,9 +133,9 @@ def by_run(values: Mapping[int, Sequence]) -> list[Sequence]:
     return [values.get(run, ()) for run in range(max(values, default=0) + 1)]
 
 
-def _match_counters(modes: Sequence[Mode], bits: int) -> list[dict[str, int]]:
-    """Per feature and value, the integer with a 1 in the counter of each mode that has the value."""
+def _mismatch_counters(modes: Sequence[Mode], shifts: range) -> list[dict[str, int]]:
+    """Per feature and value of a mode, the word with a 1 in every counter but those of the modes that have it."""
     return [
-        {value: sum(1 << lane * bits for lane, own in enumerate(values) if own == value) for value in values}
+        {value: sum(1 << shift for shift, own in zip_longest(shifts, values) if own != value) for value in values}
         for values in zip(*modes)
     ]

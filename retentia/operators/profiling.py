@@ -10,7 +10,7 @@ from retentia.functions.columns import columns_of_type, constant, quoted
 from retentia.functions.numbers import or_zero, percent
 from retentia.functions.text import or_label
 from retentia.operators.frequencies import value_counts
-from retentia.operators.joins import stack
+from retentia.operators.joins import side_by_side, stack
 from retentia.operators.ordering import top_rows
 from retentia.runtime import local_table
 from retentia.vocabulary import NOT_AVAILABLE
@@ -58,21 +58,15 @@ def categorical_summary(rows: DataFrame) -> DataFrame:
     counts = value_counts(rows, columns)
     # Nulls are ranked last rather than filtered out, so that both halves share one shuffle.
     ranked = top_rows(counts, ["column_name"], [F.isnull("category"), F.desc("weight"), "category"], 3)
-    common = ranked.groupBy("column_name").agg(
-        *(F.expr(f"max(IF(place = {place}, category, NULL)) AS common_{place}") for place in (1, 2, 3))
-    )
-    return (
-        _column_totals(counts, columns)
-        .join(common, "column_name", "left")
-        .select(
-            "column_name",
-            "distinct_values",
-            "null_count",
-            or_zero(percent("null_count", "total_rows")).alias("null_pct"),
-            or_label("common_1", NOT_AVAILABLE).alias("most_common"),
-            F.expr("common_2 AS second_common"),
-            F.expr("common_3 AS third_common"),
-        )
+    common = ranked.selectExpr("column_name", *(f"IF(place = {n}, category, NULL) AS common_{n}" for n in (1, 2, 3)))
+    return side_by_side(_column_totals(counts, columns), common, keys=["column_name"]).select(
+        "column_name",
+        "distinct_values",
+        "null_count",
+        or_zero(percent("null_count", "total_rows")).alias("null_pct"),
+        or_label("common_1", NOT_AVAILABLE).alias("most_common"),
+        F.expr("common_2 AS second_common"),
+        F.expr("common_3 AS third_common"),
     )
 
 

@@ -90,15 +90,20 @@ def cancellation_rollup(cancellations: DataFrame) -> DataFrame:
     )
 
 
-def carried_out(cancellations: DataFrame) -> DataFrame:
-    """A ``cancelled_flag`` of 1 for each record that ended its contract."""
-    ended = with_key(cancellations).where("contract_cancellation_date IS NOT NULL")
-    return ended.selectExpr("contract_id", "1 AS cancelled_flag")
+def cancellation_records(cancellations: DataFrame) -> DataFrame:
+    """Each record's reason, channel and status, and a ``cancelled_flag`` of 1 if it ended the contract."""
+    return with_key(cancellations).selectExpr(
+        "contract_id",
+        "cancellation_reason AS request_reason",
+        "request_channel",
+        "request_status",
+        "int(contract_cancellation_date IS NOT NULL) AS cancelled_flag",
+    )
 
 
 def lifetime_history(tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """``ticket_counts`` and a ``cancelled_flag`` per contract, from a single shuffle of both tables."""
-    marks = _ticket_marks(tickets).unionByName(carried_out(cancellations), allowMissingColumns=True)
+    """``ticket_counts`` and the greatest ``cancelled_flag``, null without records, from one shuffle of both tables."""
+    marks = _ticket_marks(tickets).unionByName(cancellation_records(cancellations), allowMissingColumns=True)
     return marks.groupBy("contract_id").agg(*_ticket_totals(), F.max("cancelled_flag").alias("cancelled_flag"))
 
 

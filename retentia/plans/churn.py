@@ -107,7 +107,8 @@ def _predictions(segmentation: Segmentation, classifier_dir: str | None, output_
     rows = assign(labelled_rows(model_rows(segmentation.catalog)), model)
     if classifier_dir is None:
         rows, classifier_dir = materialize(rows), Outputs(spark, output_dir).path("churn_classifiers")
-        classifier_store.save_segment_classifiers(spark, fit_segment_classifiers(rows.where("NOT held_out")), classifier_dir)
+        classifiers = fit_segment_classifiers(rows.where("NOT held_out"))
+        classifier_store.save_segment_classifiers(spark, classifiers, classifier_dir)
     return classifier_store.load_segment_classifiers(spark, classifier_dir).predict(rows)
 
 

@@ -1,5 +1,7 @@
 """Jobs that keep features in storage: as CSV, as monthly snapshots, and as a table that loads update."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from retentia.operators.features import with_plan_features
 from retentia.operators.history import Timeline
 from retentia.operators.merging import greatest_per
 from retentia.plans.segmentation import model_rows
+from retentia.runtime import concurrently
 from retentia.settings import SNAPSHOT_MONTHS, require
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.csv_tables import load_csv
@@ -49,7 +52,8 @@ def feature_snapshots(
     catalog = Catalog(spark, inputs)
     dates = month_starts(catalog.as_of, months)
     store = SnapshotStore(spark, Outputs(spark, output_dir).path("feature_snapshots"))
-    store.save(Timeline(*catalog.sources(), dates).snapshots(), dates)
+    snapshots = Timeline(*catalog.sources(), dates).separate_snapshots()
+    concurrently(spark, (partial(store.save, day, rows) for day, rows in snapshots.items()))
     return store.load(*dates)
 
 

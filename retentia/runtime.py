@@ -1,7 +1,6 @@
 """The few places where jobs touch the cluster itself: checkpoints, bounded collects, threads."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,11 +37,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_shared_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/retentia-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
 
@@ -59,13 +53,6 @@ def is_single_partition(stored: DataFrame) -> bool:
     return stored.rdd.getNumPartitions() <= 1
 
 
-def materialize_by(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, but as a table partitioned by ``key``, so a filter on it reads only its own files."""
-    path = new_shared_path(rows.sparkSession)
-    rows.write.parquet(path, partitionBy=key)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

@@ -1,4 +1,4 @@
-"""Storing and loading churn classifiers together with the encoding of their predictors."""
+"""Storing and loading churn classifiers, together with the categories that they know."""
 
 import json
 from dataclasses import asdict
@@ -7,8 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from retentia.errors import ModelError
-from retentia.operators.churn.predictors import PredictorEncoding
-from retentia.operators.churn.segment_classifiers import SegmentClassifiers
+from retentia.operators.churn.segment_classifiers import Scorecard, SegmentClassifiers
 from retentia.operators.churn.selection import TunedClassifier
 from retentia.sources.filesystem import Location
 
@@ -16,26 +15,23 @@ DESCRIPTION_FILE = "classifier.json"
 
 
 def save_segment_classifiers(spark: SparkSession, classifiers: SegmentClassifiers, path: str) -> None:
-    """Store every segment's weights and the fallback's."""
-    (Location(spark, path) / DESCRIPTION_FILE).write_text(json.dumps(asdict(classifiers)))
+    """Store every segment's scorecard and the fallback."""
+    (Location(spark, path) / DESCRIPTION_FILE).write_text(json.dumps(asdict(classifiers), indent=2))
 
 
 def load_segment_classifiers(spark: SparkSession, path: str) -> SegmentClassifiers:
     """Load what ``save_segment_classifiers`` stored."""
-    return SegmentClassifiers(**_description(spark, path))
+    stored = _description(spark, path)
+    own = {int(cluster): Scorecard(**card) for cluster, card in stored["own"].items()}
+    return SegmentClassifiers(Scorecard(**stored["fallback"]), own)
 
 
 def save_tuned_classifier(spark: SparkSession, classifier: TunedClassifier, path: str) -> None:
-    """Store the Spark ML model with its algorithm, settings and cross-validated score."""
+    """Store the Spark ML model with its algorithm, settings, encoding and cross-validated score."""
     folder = Location(spark, path)
     PipelineModel([classifier.model]).write().overwrite().save((folder / "model").claim())
-    description = {
-        "algorithm": classifier.algorithm,
-        "settings": classifier.settings,
-        "cv_auc": classifier.cv_auc,
-        "encoding": asdict(classifier.encoding),
-    }
-    (folder / DESCRIPTION_FILE).write_text(json.dumps(description))
+    description = {name: value for name, value in vars(classifier).items() if name != "model"}
+    (folder / DESCRIPTION_FILE).write_text(json.dumps(description, indent=2))
 
 
 def load_tuned_classifier(spark: SparkSession, path: str) -> TunedClassifier:
@@ -48,5 +44,4 @@ def _description(spark: SparkSession, path: str) -> dict:
     file = Location(spark, path) / DESCRIPTION_FILE
     if not file.exists():
         raise ModelError(f"No churn classifier is stored at {path}.")
-    description = json.loads(file.read_text())
-    return {**description, "encoding": PredictorEncoding(**description["encoding"])}
+    return json.loads(file.read_text())

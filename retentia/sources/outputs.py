@@ -3,11 +3,12 @@
 import csv
 import io
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from retentia.runtime import collect_bounded, new_shared_path
+from retentia.runtime import collect_bounded, shared_folder
 from retentia.sources.csv_tables import save_csv
 from retentia.sources.filesystem import Location
 
@@ -26,7 +27,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or new_shared_path(spark)).rstrip("/")
+        self.folder = str(folder or f"{shared_folder(spark)}/retentia-{uuid.uuid4().hex}").rstrip("/")
         logger.info("Writing to %s", self.folder)
 
     def path(self, name: str) -> str:

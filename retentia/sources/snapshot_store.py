@@ -1,46 +1,38 @@
 """A versioned feature store: one Parquet partition per snapshot date."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retentia.errors import SourceError
-from retentia.runtime import local_table
 from retentia.sources.filesystem import Location
 from retentia.vocabulary import SEGMENT_FEATURES
 
 STORED_COLUMNS = ("contract_id", *SEGMENT_FEATURES)
-STORED_SCHEMA = ", ".join(f"{name} string" for name in STORED_COLUMNS)
+COMPLETE = "_COMPLETE"
 
 
 class SnapshotStore:
-    """Segment features by ``snapshot_date``. Each snapshot can be loaded and rebuilt on its own."""
+    """Segment features by ``snapshot_date``. Each snapshot is written, loaded and rebuilt on its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = Location(spark, path)
 
-    def save(self, snapshots: DataFrame, dates: Sequence[date]) -> None:
-        """Replace the snapshots of ``dates`` by the given rows and leave all others alone."""
-        rows = snapshots.select("snapshot_date", *STORED_COLUMNS)
-        # A snapshot without rows has no partition to write, but must still replace its earlier rows.
-        emptied = {day for day in dates if self._version(day).exists()}
-        if emptied:
-            emptied -= {row["snapshot_date"] for row in rows.select("snapshot_date").distinct().collect()}
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.claim(), mode="overwrite", partitionBy="snapshot_date")
-        for day in dates:
-            if day in emptied or not self._version(day).exists():
-                local_table(self._spark, [], STORED_SCHEMA).write.parquet(self._version(day).path, mode="overwrite")
-
-    def load(self, *dates: date) -> DataFrame:
-        """The snapshots of ``dates``. Only their own files are listed and read."""
-        versions = [self._version(day) for day in dates]
+    def save(self, day: date, rows: DataFrame) -> None:
+        """Store ``rows`` as the snapshot of ``day``, replacing that one and no other."""
+        version = self._version(day)
+        rows.select(*STORED_COLUMNS).write.parquet(version.claim(), mode="overwrite")
+        (version / COMPLETE).write_text("")
+
+    def load(self, *days: date) -> DataFrame:
+        """The snapshots of ``days``. Only their own files are listed and read."""
+        versions = [self._version(day) for day in days]
         for version in versions:
-            if not version.exists():
-                raise SourceError(f"No snapshot is stored at {version}.")
-        reader = self._spark.read.schema(f"{STORED_SCHEMA}, snapshot_date date").option("basePath", self._root.path)
+            if not (version / COMPLETE).exists():
+                raise SourceError(f"No complete snapshot is stored at {version}.")
+        schema = ", ".join([*(f"{name} string" for name in STORED_COLUMNS), "snapshot_date date"])
+        reader = self._spark.read.schema(schema).option("basePath", self._root.path)
         return reader.parquet(*(version.path for version in versions)).select("snapshot_date", *STORED_COLUMNS)
 
     def _version(self, day: date) -> Location:

@@ -20,7 +20,7 @@ SEGMENT_FEATURES = (
     "product_channel",
 )
 
-# The numbers that accompany those features in reports and churn models.
+# The numbers that accompany those features in reports.
 SEGMENT_MEASURES = (
     "contract_value",
     "tenure_months",

@@ -32,7 +32,7 @@ _STORED_SCHEMAS = {**SCHEMAS, "contracts": {**SCHEMAS["contracts"], "original_in
 FEATURE_VALUES = {
     **CATEGORY_ORDERS,
     "client_type": ("PF", "PJ", "pf", "PJ ", "indefinido"),
-    "product_type": ("Fibra", "Rádio", "Rádio", "it's \\ \"odd\"", "\U0001f4e1", "Ｆ"),
+    "product_type": ("Fibra", "Rádio", "Ra\u0301dio", "it's \\ \"odd\"", "\U0001f4e1", "Ｆ"),
     "product_channel": ("Loja", "loja", "", "Site", "desconhecido"),
 }
 
@@ -94,12 +94,12 @@ def awkward_tables() -> dict[str, list[dict]]:
                 customer_doc=documents,
                 contract_status=["Ativo", "ATIVO", "Suspenso", "Cancelado"],
                 contract_type=["Anual", "anual ", "ANUAL", "MISSING", "UNKNOWN", "outros"],
-                cancellation_reason=["Preço alto", "PREÇO  ALTO\t", "preco alto", "Inadimplência", " "],
+                cancellation_reason=["Preço alto", "PREC\u0327O\u00a0 ALTO\t", "preco alto", "Inadimplência", " "],
                 client_type=FEATURE_VALUES["client_type"],
                 business_sector=[f"setor {number}" for number in range(150)],
                 contract_value=[NAN, 0.0, -9.5, 99.5, 100.0, 105.0, 105.25, 120.0, 135.0, 155.0, 155.5, 1000.0, 4096.0],
                 contract_amount=[NAN, 100.0, 120.0],
-                city=["Curitiba", "CURITIBA", " Curitiba\t", " curitiba\n", "CuRiTiBa", "Serra d'Ouvel", ""],
+                city=["Curitiba", "CURITIBA", " Curitiba\t", "\u00a0curitiba\n", "CuRiTiBa", "Serra d'Ouvel", ""],
                 neighborhood=[f"Bairro {number}" for number in range(120)],
                 final_product=["Casa WI-FI", "Premium Plus", "Básico", "Máx"],
                 speed=["100 Mbps", "101MB", "1 Gbps", "fibra", "0", "até 700/350", "٣٠٠", "900", "300", ""],
@@ -121,7 +121,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             "last_update": moment(600),
             **pick(
                 ticket_id=["T1", "T2", "T3"],
-                ticket_type=["reclamacao / problema", "RECLAMAÇÃO", "Reclamação", "problema", "FALHA", "elogio"],
+                ticket_type=["reclamacao / problema", "RECLAMAÇÃO", "Reclamac\u0327a\u0303o", "problema", "FALHA", "elogio"],
                 origin=["Chat", "chat", "Telefone", "Ouvidoria", "MISSING"],
                 status=["Fechado", "fechado", "Fechado ", "Concluído", "Concluido", "Aberto"],
                 closing_date=[(opened or YEAR_AGO) + gap for gap in (-TICK, timedelta(1) - TICK, timedelta(1), timedelta(9))],

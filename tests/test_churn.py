@@ -9,7 +9,7 @@ import pytest
 
 from retentia.errors import SettingsError
 from retentia.operators.churn import campaigns
-from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
+from retentia.operators.churn.predictors import CHURN_FEATURES, PREDICTORS, labelled_rows
 from retentia.operators.churn.segment_classifiers import fit_segment_classifiers
 from retentia.plans import churn
 from retentia.plans.segmentation import model_rows
@@ -18,23 +18,18 @@ from retentia.settings import CampaignTerms, RiskCutoffs
 from retentia.sources.catalog import Catalog
 from retentia.sources.classifier_store import load_segment_classifiers, load_tuned_classifier
 from retentia.sources.model_store import current_model
-from retentia.vocabulary import SEGMENT_MEASURES
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, statement_records
 
-EXAMPLES = ", ".join(
-    ["cluster_id bigint", "churned boolean"]
-    + [f"{name} string" for name in CHURN_FEATURES]
-    + [f"{name} double" for name in SEGMENT_MEASURES]
-)
+EXAMPLES = ", ".join(["cluster_id bigint", "churned boolean", *(f"{name} string" for name in PREDICTORS)])
 
 
 def is_held_out(contract_id):
     return zlib.crc32(contract_id.encode()) % 5 == 0
 
 
-def example(cluster, churned, band, fee=100.0):
-    return (cluster, churned, band, *["same"] * (len(CHURN_FEATURES) - 1), fee, *[None] * (len(SEGMENT_MEASURES) - 1))
+def example(cluster, churned, band):
+    return (cluster, churned, band, *["same"] * (len(PREDICTORS) - 1))
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +69,8 @@ def test_segments_learn_opposite_patterns_and_odd_rows_get_a_probability(spark):
     rng = random.Random(2)
     rows = [example(cluster, (band == "ab"[cluster]) == (rng.random() < 0.9), band) for cluster in (0, 1) for band in "ab" * 1500]
     classifiers = fit_segment_classifiers(local_table(spark, [*rows, *[example(2, False, "a")] * 150], EXAMPLES))
-    assert classifiers.cluster_ids == [0, 1]
-    asked = [example(0, None, "a"), example(1, None, "a"), example(0, None, "new", None), example(9, None, None, float("inf"))]
+    assert list(classifiers.own) == [0, 1]
+    asked = [example(0, None, "a"), example(1, None, "a"), example(0, None, "new"), example(9, None, None)]
     predicted = classifiers.predict(local_table(spark, asked, EXAMPLES)).collect()
     assert [row.model_scope for row in predicted] == ["cluster", "cluster", "cluster", "global"]
     assert predicted[0].churn_probability > 0.7 and predicted[1].churn_probability < 0.3

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from retentia.errors import RetentiaError, SettingsError
 from retentia.operators import distribution
+from retentia.operators.contract_views import training_base
 from retentia.operators.encoding import fit_dictionary
-from retentia.operators.joins import join_fanning_out, join_lookup
+from retentia.operators.joins import join_lookup
 from retentia.operators.ordering import running_totals, top_rows, with_rank
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, shared_folder
+from tests import made_up
 from tests.comparing import assert_rows
 from tests.conftest import spark_settings
 
@@ -31,8 +33,8 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_share(rows, part):
-    sizes = [row["count"] for row in rows.select(part.alias("part"), "*").checkpoint().groupBy("part").count().collect()]
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -45,13 +47,17 @@ def skewed(spark):
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, as_if_large):
     with spark_settings(spark, SMALL_SKEW_THRESHOLDS):
         joined = join_lookup(skewed, skewed.groupBy("key").agg(F.count("*").alias("copies")), "key")
-        assert largest_share(joined, F.spark_partition_id()) < 0.1
+        assert largest_task_share(joined) < 0.1
 
 
-def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed, as_if_large):
+def test_a_contract_with_a_third_of_all_cancellations_is_split(spark, skewed, as_if_large):
+    def padded(name, rows):
+        return rows.unionByName(made_up.frame(spark, name), allowMissingColumns=True)
+
+    contracts = padded("contracts", spark.range(90_000).selectExpr("string(id) AS contract_id"))
+    cancellations = padded("cancellations", skewed.toDF("contract_id", "cancellation_reason"))
     with spark_settings(spark, SMALL_SKEW_THRESHOLDS):
-        joined = join_fanning_out(spark.range(90_000).selectExpr("string(id) AS key"), skewed, "key")
-        assert largest_share(joined, F.spark_partition_id()) < 0.1
+        assert largest_task_share(training_base(contracts, made_up.frame(spark, "tickets"), cancellations)) < 0.1
 
 
 def test_ranking_splits_a_single_group_and_its_copies(spark, skewed, as_if_large):

@@ -97,7 +97,7 @@ def test_a_parameter_without_a_value_is_named(spark, small, parameters):
 
 def test_export_files_are_read_from_a_folder(spark, tmp_path):
     files = {
-        "marked": export_file([HEADER, "", '1|"a|b ""c""\r\nd"|+30.5|Sim|"x\ny"', "2|NA|", ' 3|5" tv|1e2| sim', ""], start="﻿"),
+        "marked": export_file([HEADER, "", '1|"a|b ""c""\r\nd"|+30.5|Sim|"x\ny"', "2|NA|", ' 3|5" tv|1e2| sim', ""], start="\ufeff"),
         "reordered": export_file(["", 'idade|"registro"', "-4|7|extra", '"41"|""', " 5|8", "|"], line_end="\n"),
         "header_only": export_file([HEADER, ""]),
         "long": export_file([HEADER, '9|Novo|1|Não|"' + 'a""|\r\n' * 50_000 + '"', "10"]),
@@ -131,7 +131,7 @@ def test_any_text_survives_an_export_file(spark, tmp_path):
 def test_sample_exports_match_the_csv_module(spark, medium):
     expected = []
     for file in pq.read_table(f"{medium}/segment_exports.parquet").to_pylist():
-        text = file["file_bytes"].decode("utf-16-le").removeprefix("﻿")
+        text = file["file_bytes"].decode("utf-16-le").removeprefix("\ufeff")
         for record in csv.DictReader(io.StringIO(text, newline=""), delimiter="|"):
             number, segment, age, loyal = (None if record[title] in ("", "NA") else record[title] for title in EXPORT_FIELDS.values())
             is_number = age and all(part.isascii() and part.isdigit() for part in age.lstrip("+-").split(".", 1))

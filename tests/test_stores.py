@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from retentia import Inputs
-from retentia.errors import ModelError, SourceError
+from retentia.errors import ModelError, SettingsError, SourceError
 from retentia.operators.kmodes.model import SegmentModel
 from retentia.operators.merging import sum_per
 from retentia.plans import feature_store
@@ -19,7 +19,7 @@ from tests import made_up
 from tests.comparing import assert_matches_statement, assert_rows
 
 # Made-up text that CSV is known to get wrong.
-HARD_TEXTS = [None, "", " ", "NA", "null", "\\N", "\\\\N", '""', '"', "#x", "007", "\r", "\n", "\r\n", "﻿a", "a\0", "text"]
+HARD_TEXTS = [None, "", " ", "NA", "null", "\\N", "\\\\N", '""', '"', "#x", "007", "\r", "\n", "\r\n", "\ufeffa", "a\0", "text"]
 
 
 def test_csv_loses_nothing(spark, tmp_path):
@@ -48,6 +48,13 @@ def test_foreign_csv_gets_inferred_types(spark, tmp_path):
         load_csv(spark, f"{tmp_path}/nowhere")
 
 
+def test_a_folder_from_elsewhere_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(SettingsError, match="Refusing to replace"):
+        save_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_the_registry_keeps_versions_and_ignores_unfinished_ones(spark, tmp_path):
     registry = ModelRegistry(spark, tmp_path)
     with pytest.raises(ModelError, match="No model"):

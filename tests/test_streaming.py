@@ -62,7 +62,7 @@ def test_only_well_formed_requests_are_valid_and_only_strings_count(spark):
         '{"data": [], "d\\u0061ta": {"region": "R\\u00e1dio"}}': "Rádio",
         '{"data": {"REGION": "a", "deep": {"region": "a"}}, "region": "a"}': None,
         '{"data": {"region": ""}, "n": ' + "9" * 5000 + "}": "",
-        '{"data": {"region": "\\ud800"}}': "�",
+        '{"data": {"region": "\\ud800"}}': "\ufffd",
     }
     invalid = [None, "", "null", '{"data": {}} {}', '{"data": {},}', "{'data': {}}", '{"data": {"a": NaN}}', "[" * 100_000]
     invalid += ['{"data": "{}"}', '{"data": {}, "data": null}', '{"Data": {}}', '{"data": {"region": "a\tb"}}']

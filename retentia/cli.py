@@ -106,5 +106,6 @@ def _mapping(text: str, value_type: type) -> dict:
 
 def _option_value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:
     if is_dataclass(option.default):
-        return replace(option.default, **{field.name: getattr(arguments, field.name) for field in fields(option.default)})
+        given = {field.name: getattr(arguments, field.name) for field in fields(option.default)}
+        return replace(option.default, **given)
     return getattr(arguments, option.name)

@@ -1,4 +1,4 @@
-"""Turning a number into an ordered label."""
+"""Turning numbers and conditions into ordered labels."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -31,3 +31,12 @@ class Bands:
         for name, edge in self.upper_edges.items():
             band = band.when(value <= edge, name)
         return band.otherwise(self.beyond or outside)
+
+
+def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The first label whose condition is true."""
+    (label, condition), *others = conditions.items()
+    chain = F.when(condition, label)
+    for label, condition in others:
+        chain = chain.when(condition, label)
+    return chain.otherwise(otherwise)

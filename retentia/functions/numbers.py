@@ -37,6 +37,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates that sum each of these columns under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def summary_total(value: Column | str, *within: str) -> Column:
     """The total of ``value`` beside every row of a summary, optionally ``within`` groups.
 

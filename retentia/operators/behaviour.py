@@ -1,62 +1,46 @@
-"""Categories of how customers deal with the company: contact, payment, engagement and billing."""
+"""Categories of how customers contact the company, pay it and are billed by it."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentia import vocabulary as words
 from retentia.functions.bands import Bands
-from retentia.functions.dates import elapsed_days, elapsed_seconds, period_start, timestamp
+from retentia.functions.dates import elapsed_seconds, period_start, timestamp
 from retentia.functions.numbers import parse_number
-from retentia.functions.text import contains_any, first_number
-from retentia.operators.joins import join_lookup
-from retentia.operators.rollups import is_negative, is_recent, is_resolved, with_key
+from retentia.operators.rollups import with_key
 from retentia.settings import SUPPORT_MONTHS
+from retentia.vocabulary import MISSING, VALUE_TIERS
 
 # Inclusive upper edges of contacts and of late invoices in twelve months.
 CONTACT_PATTERNS = Bands({"sem_contato": 0, "eventual": 2, "frequente": 6}, "intensivo", from_zero=True)
 PAYMENT_PROFILES = Bands({"pontual": 0, "atraso_ocasional": 2, "atraso_frequente": 5}, "inadimplente", from_zero=True)
 MAX_LATE_INVOICES = 12
 
-# Inclusive upper edges of the share of contacts made digitally, and of contracts on an advanced plan.
-DIGITAL_USE = Bands({"não_usa": 0, "básico": 1 / 3, "moderado": 2 / 3}, "avançado", from_zero=True)
-INNOVATION = Bands({"conservador": 0, "moderado": 0.5}, "inovador", from_zero=True)
-DIGITAL_CHANNELS = ("chat", "aplicativo", "e-mail", "site")
-ESCALATION_CHANNEL = "ouvidoria"
-FAST_PLAN_MBPS = 500
-EARLY_ADOPTION_DAYS = 90
-
 # The relative change from the fee at signing that counts as a trend.
 MIN_FEE_CHANGE = 0.05
 
 
-def contact_pattern(contracts: DataFrame, tickets: DataFrame, as_of: datetime, months: int = SUPPORT_MONTHS) -> DataFrame:
+def contact_pattern(
+    contracts: DataFrame, tickets: DataFrame, as_of: datetime, months: int = SUPPORT_MONTHS
+) -> DataFrame:
     """Per contract: its distinct contact times in the period, their months and the shortest gap.
 
     Gaps are found within each minute first and then between minutes, so the contacts of a very busy
     contract are spread over many tasks and at most one row per minute reaches its last window.
     """
-    start, opened = period_start(as_of, months), F.col("opening_date")
-    in_period = with_key(tickets).where((opened >= start) & (opened < timestamp(as_of)))
-    contacts = in_period.select("contract_id", "opening_date").distinct()
-    contacts = contacts.withColumn("minute", F.floor(elapsed_seconds(start, opened) / 60))
-
-    within_minute = Window.partitionBy("contract_id", "minute").orderBy(opened)
-    minutes = (
-        contacts.withColumn("gap", elapsed_seconds(F.lag(opened).over(within_minute), opened))
-        .groupBy("contract_id", "minute")
-        .agg(F.count("*").alias("contacts"), F.min("gap").alias("gap"), F.min(opened).alias("first"), F.max(opened).alias("last"))
+    minutes = _contacts_per_minute(tickets, period_start(as_of, months), timestamp(as_of))
+    contact_before = F.lag("last").over(Window.partitionBy("contract_id").orderBy("minute"))
+    linked = minutes.withColumns(
+        {
+            "gap": F.least("gap", elapsed_seconds(contact_before, F.col("first"))),
+            "opens_month": ~F.trunc("first", "month").eqNullSafe(F.trunc(contact_before, "month")),
+        }
     )
-    between_minutes = elapsed_seconds(F.lag("last").over(Window.partitionBy("contract_id").orderBy("minute")), F.col("first"))
-    figures = (
-        minutes.withColumn("gap", F.least("gap", between_minutes))
-        .groupBy("contract_id")
-        .agg(
-            F.sum("contacts").alias("contacts"),
-            F.count_distinct(F.trunc("first", "month")).alias("active_months"),
-            (F.min("gap") / 3600).alias("shortest_gap_hours"),
-        )
+    figures = linked.groupBy("contract_id").agg(
+        F.sum("contacts").alias("contacts"),
+        F.count_if("opens_month").alias("active_months"),
+        (F.min("gap") / 3600).alias("shortest_gap_hours"),
     )
     known = with_key(contracts).select("contract_id").distinct()
     complete = known.join(figures, "contract_id", "left").fillna(0, ["contacts", "active_months"])
@@ -68,51 +52,7 @@ def payment_profile(customers: DataFrame) -> DataFrame:
     stated = customers.where("customer_id IS NOT NULL").withColumn("late", parse_number(F.col("late_invoices")))
     credible = F.when(F.col("late").between(0, MAX_LATE_INVOICES), F.col("late"))
     worst = stated.groupBy("customer_id").agg(F.max(credible).alias("late_invoices"))
-    return worst.withColumn("payment_profile", PAYMENT_PROFILES.label(F.col("late_invoices"), words.MISSING))
-
-
-def engagement(contracts: DataFrame, tickets: DataFrame, as_of: datetime) -> DataFrame:
-    """Per customer: satisfaction, digital use, response to promotions and openness to new products.
-
-    A customer is a tax number; a contract without one stands for itself. Each contract counts once
-    for its customer, however often its row repeats.
-
-    * ``satisfaction`` falls with recent complaints per contract, most if one is open and was escalated.
-    * ``digital_use`` is the share of recent contacts made through a digital channel.
-    * ``promotion_response`` is the share of contracts on a promotion; an early adopter signed within
-      90 days of the promotion's first contract.
-    * ``innovation`` scores each contract for an add-on product and for a fast plan.
-    """
-    channel = F.lower(F.trim("origin"))
-    support = (
-        with_key(tickets)
-        .where(is_recent(as_of))
-        .groupBy("contract_id")
-        .agg(
-            F.count("*").alias("tickets"),
-            F.count_if(is_negative()).alias("complaints"),
-            F.count_if(is_negative() & ~is_resolved().eqNullSafe(True)).alias("open_complaints"),
-            F.count_if(channel == ESCALATION_CHANNEL).alias("escalations"),
-            F.count_if(channel.isin(*DIGITAL_CHANNELS)).alias("digital_tickets"),
-        )
-    )
-    holdings = join_lookup(_holdings(contracts), support, "contract_id").fillna(0)
-    summed = [*support.columns[1:], "promoted_contracts", "early", "advanced"]
-    totals = holdings.groupBy("customer_id").agg(F.count("*").alias("contracts"), *(F.sum(name).alias(name) for name in summed))
-
-    satisfaction = """CASE WHEN open_complaints > 0 AND escalations > 0 OR complaints > 4 * contracts THEN 'crítica'
-        WHEN complaints > 2 * contracts OR open_complaints >= contracts THEN 'baixa'
-        WHEN complaints > 0 THEN 'média' ELSE 'alta' END"""
-    response = """CASE WHEN promoted_contracts = 0 THEN 'nunca_adere' WHEN early > 0 THEN 'early_adopter'
-        WHEN promoted_contracts = contracts THEN 'aderente' ELSE 'seletivo' END"""
-    return totals.withColumns(
-        {
-            "satisfaction": F.expr(satisfaction),
-            "digital_use": DIGITAL_USE.label(F.expr("digital_tickets / greatest(tickets, 1)")),
-            "promotion_response": F.expr(response),
-            "innovation": INNOVATION.label(F.expr("advanced / contracts")),
-        }
-    ).drop("early", "advanced")
+    return worst.withColumn("payment_profile", PAYMENT_PROFILES.label(F.col("late_invoices"), MISSING))
 
 
 def billing_categories(contracts: DataFrame) -> DataFrame:
@@ -122,9 +62,9 @@ def billing_categories(contracts: DataFrame) -> DataFrame:
     disputes from price-driven requests and negative fees, and the trend from the fee against the
     fee at signing. Arrears and disputes are critical.
     """
-    status, reason, churn_type = (F.lower(F.trim(name)) for name in ("contract_status", "cancellation_reason", "churn_type"))
+    status, reason = _plain("contract_status"), _plain("cancellation_reason")
     fee, signed_fee = F.col("contract_value"), F.col("contract_amount")
-    defaulted = reason.startswith("inadimpl") | churn_type.startswith("involunt")
+    defaulted = reason.startswith("inadimpl") | _plain("churn_type").startswith("involunt")
     payment = (
         F.when(defaulted, "inadimplente")
         .when(status == "suspenso", "em_atraso")
@@ -134,38 +74,41 @@ def billing_categories(contracts: DataFrame) -> DataFrame:
     )
     arrears = F.when(defaulted, "desligado").when(status == "suspenso", "suspenso")
     dispute = F.when(reason.startswith("preço"), "preço").when(fee < 0, "estorno")
-    change = F.when((fee > 0) & (signed_fee > 0), fee / signed_fee - 1)
-    trend = F.when(change > MIN_FEE_CHANGE, "crescimento").when(change < -MIN_FEE_CHANGE, "declínio")
+    change = F.when((fee > 0) & (signed_fee > 0), F.try_divide(fee, signed_fee) - 1)
+    trend = (
+        F.when(change > MIN_FEE_CHANGE, "crescimento")
+        .when(change < -MIN_FEE_CHANGE, "declínio")
+        .when(change.isNotNull(), "estabilidade")
+    )
     return contracts.select(
         "contract_id",
         F.col("last_update").cast("date").alias("billing_day"),
         "last_update",
-        words.VALUE_TIERS.label(fee, words.MISSING).alias("value_tier"),
-        payment.otherwise(words.MISSING).alias("payment_status"),
+        VALUE_TIERS.label(fee, MISSING).alias("value_tier"),
+        payment.otherwise(MISSING).alias("payment_status"),
         dispute.otherwise("sem_contestação").alias("dispute"),
         arrears.otherwise("sem_atraso").alias("arrears"),
-        trend.when(change.isNotNull(), "estabilidade").otherwise(words.MISSING).alias("financial_trend"),
+        trend.otherwise(MISSING).alias("financial_trend"),
         F.coalesce(arrears, dispute).isNotNull().alias("is_critical"),
     )
 
 
-def _holdings(contracts: DataFrame) -> DataFrame:
-    """One row per customer and contract, with what it says about promotions and new products."""
-    keyed = with_key(contracts)
-    launches = keyed.groupBy("current_promotion").agg(F.min("creation_date").alias("launched"))
-    has_addon = contains_any(F.lower("final_product"), (*words.MESH_KEYWORDS, *words.VIDEO_A_KEYWORDS, *words.VIDEO_B_KEYWORDS))
-    is_fast = (first_number("speed") > FAST_PLAN_MBPS) | F.col("speed").rlike("(?i)[0-9] *g")
-    is_early = elapsed_days(F.col("launched"), F.col("creation_date")) < EARLY_ADOPTION_DAYS
+def _contacts_per_minute(tickets: DataFrame, start: Column, end: Column) -> DataFrame:
+    opened = F.col("opening_date")
+    contacts = with_key(tickets).where((opened >= start) & (opened < end)).select("contract_id", opened).distinct()
+    contact_before = F.lag(opened).over(Window.partitionBy("contract_id", "minute").orderBy(opened))
     return (
-        join_lookup(keyed, launches, "current_promotion")
-        .groupBy(F.expr("coalesce(customer_doc, 'contract ' || contract_id) AS customer_id"), "contract_id")
+        contacts.withColumn("minute", F.floor(elapsed_seconds(start, opened) / 60))
+        .withColumn("gap", elapsed_seconds(contact_before, opened))
+        .groupBy("contract_id", "minute")
         .agg(
-            _ever(F.isnotnull("current_promotion")).alias("promoted_contracts"),
-            _ever(is_early).alias("early"),
-            ((_ever(has_addon) + _ever(is_fast)) / 2).alias("advanced"),
+            F.count("*").alias("contacts"),
+            F.min("gap").alias("gap"),
+            F.min(opened).alias("first"),
+            F.max(opened).alias("last"),
         )
     )
 
 
-def _ever(condition: Column) -> Column:
-    return F.max(F.when(condition, 1).otherwise(0))
+def _plain(name: str) -> Column:
+    return F.lower(F.trim(name))

@@ -69,4 +69,5 @@ def proposed_modes(votes: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def _category_counts(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    return value_counts(points, features, ["cluster_id"], "weight").toDF("cluster_id", "feature", "category", "contracts")
+    counts = value_counts(points, features, ["cluster_id"], "weight")
+    return counts.withColumnsRenamed({"column_name": "feature", "weight": "contracts"})

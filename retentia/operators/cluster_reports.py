@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia import vocabulary as words
 from retentia.functions.columns import constant
-from retentia.functions.numbers import clip, or_zero, percent, round_half_even, summary_total
+from retentia.functions.numbers import clip, percent, round_half_even, summary_total, sums_of
 from retentia.functions.text import fixed_point, or_label
 from retentia.operators.distribution import quantile, standard_deviation, value_distribution
 from retentia.operators.features import has_churned
@@ -34,9 +34,11 @@ CLUSTER_SCORE_RANGE = (300, 900)
 
 def with_personas(rows: DataFrame, personas: DataFrame) -> DataFrame:
     """Add ``persona``, ``risk`` and ``recommended_action``, with stand-ins for a cluster that has none."""
-    return rows.join(personas, "cluster_id", "left").withColumns(
-        {"persona": F.expr("coalesce(persona, 'Cluster ' || cluster_id)"), "risk": or_label("risk", words.NOT_AVAILABLE)}
-    )
+    stand_ins = {
+        "persona": F.expr("coalesce(persona, 'Cluster ' || cluster_id)"),
+        "risk": or_label("risk", words.NOT_AVAILABLE),
+    }
+    return rows.join(personas, "cluster_id", "left").withColumns(stand_ins)
 
 
 def cluster_figures(segmented: DataFrame, with_fee_spread: bool = False) -> DataFrame:
@@ -55,7 +57,7 @@ def cluster_figures(segmented: DataFrame, with_fee_spread: bool = False) -> Data
     if with_fee_spread:
         per_fee = value_distribution(segmented, ["cluster_id"], "contract_value", named_sums)
         spread = [quantile(0.5).alias("value_median"), standard_deviation().alias("value_std")]
-        totals = per_fee.groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in sums), *spread)
+        totals = per_fee.groupBy("cluster_id").agg(*sums_of(*sums), *spread)
     else:
         totals = segmented.groupBy("cluster_id").agg(*named_sums)
     return totals.withColumns(
@@ -90,7 +92,7 @@ def profile(figures: DataFrame) -> DataFrame:
 def business_metrics(figures: DataFrame) -> DataFrame:
     """Fee, churn and support figures to two decimals. Needs figures with the fee spread."""
     names = ("value_mean", "value_median", "value_std", "churn_pct", "tickets_mean", "negative_mean", "resolved_mean")
-    return figures.select("cluster_id", *map(_to_cents, names))
+    return figures.select("cluster_id", *map(_two_decimals, names))
 
 
 def region_shares(figures: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def risk_distribution(figures: DataFrame, personas: DataFrame) -> DataFrame:
 
 def top_clusters(figures: DataFrame, personas: DataFrame, places: int = 3) -> DataFrame:
     """The clusters with the highest mean fee and those with the highest churn, by the rounded figures."""
-    rounded = figures.select("cluster_id", _to_cents("value_mean").alias("value"), _to_cents("churn_pct").alias("churn"))
+    rounded = figures.select("cluster_id", _two_decimals("value_mean"), _two_decimals("churn_pct"))
+    rounded = rounded.withColumnsRenamed({"value_mean": "value", "churn_pct": "churn"})
     entries = rounded.unpivot("cluster_id", ["value", "churn"], "ranking", "metric_value").dropna()
     best = top_rows(entries, ["ranking"], [F.desc("metric_value"), "cluster_id"], places)
     return with_personas(best, personas).select("ranking", "place", "cluster_id", "persona", "metric_value")
@@ -136,9 +139,8 @@ def top_clusters(figures: DataFrame, personas: DataFrame, places: int = 3) -> Da
 def prediction_summary(scored: DataFrame) -> DataFrame:
     """The rows of a scoring run by cluster and by risk."""
     clusters = scored.groupBy("cluster_id", "persona", "risk").count()
-    entries = clusters.selectExpr(
-        "stack(2, 'cluster', string(cluster_id), persona, 'risk', risk, NULL) AS (dimension, category, persona)", "count"
-    )
+    under_both = "stack(2, 'cluster', string(cluster_id), persona, 'risk', risk, NULL)"
+    entries = clusters.selectExpr(f"{under_both} AS (dimension, category, persona)", "count")
     totals = entries.groupBy("dimension", "category", "persona").agg(F.sum("count").alias("contracts"))
     return totals.withColumn("share_pct", percent("contracts", summary_total("contracts", "dimension")))
 
@@ -149,7 +151,8 @@ def with_empty_clusters(counts: DataFrame, period: str, cluster_ids: Sequence[in
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct(*figures))))
     periods = counts.groupBy(period).agg(by_cluster.alias("present"))
     complete = periods.withColumn("cluster_id", F.explode(constant(list(cluster_ids), "array<bigint>")))
-    return complete.select(period, "cluster_id", *(or_zero(F.expr(f"present[cluster_id].{name}")).alias(name) for name in figures))
+    filled = (f"coalesce(present[cluster_id].{name}, 0) AS {name}" for name in figures)
+    return complete.selectExpr(period, "cluster_id", *filled)
 
 
 def profile_text(profiles: Sequence[Row]) -> str:
@@ -168,5 +171,5 @@ def profile_text(profiles: Sequence[Row]) -> str:
     )
 
 
-def _to_cents(name: str) -> Column:
+def _two_decimals(name: str) -> Column:
     return round_half_even(F.col(name), 2).alias(name)

@@ -1,17 +1,19 @@
 """Testing whether a distribution has moved: numbers by Kolmogorov-Smirnov, categories by total variation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.functions.columns import constant
 from retentia.functions.kernels import ks_p_value
-from retentia.functions.numbers import nan_to_null, percent, round_half_even
-from retentia.operators.frequencies import value_counts
+from retentia.functions.numbers import nan_to_null, percent, round_half_even, summary_total, sums_of
+from retentia.operators.cluster_reports import with_empty_clusters
+from retentia.operators.frequencies import value_counts, with_placeholders
 from retentia.operators.joins import stack
 from retentia.operators.ordering import running_totals
-from retentia.runtime import local_table, materialize
+from retentia.runtime import materialize
 from retentia.settings import DRIFT_SIGNIFICANCE, MAX_MIX_SHIFT, MIN_COVERAGE_PCT
 
 
@@ -27,16 +29,11 @@ def ks_test(samples: DataFrame, groups: Sequence[str], alpha: float = DRIFT_SIGN
         F.expr("count_if(value IS NOT NULL AND NOT is_new) AS older"),
         F.expr("count_if(value IS NOT NULL AND is_new) AS newer"),
     )
+    gap = F.abs(F.try_divide("older_through", "older_total") - F.try_divide("newer_through", "newer_total"))
     tested = (
         running_totals(counts, groups, ["value"], ["older", "newer"])
         .groupBy(*groups)
-        .agg(
-            F.sum("older").alias("reference_rows"),
-            F.sum("newer").alias("new_rows"),
-            F.expr("max(abs(try_divide(older_through, older_total) - try_divide(newer_through, newer_total)))").alias(
-                "statistic"
-            ),
-        )
+        .agg(F.sum("older").alias("reference_rows"), F.sum("newer").alias("new_rows"), F.max(gap).alias("statistic"))
         .withColumn("p_value", _p_value("statistic", "reference_rows", "new_rows"))
     )
     return tested.withColumns({"p_value": round_half_even(F.col("p_value"), 6), "drift": F.col("p_value") < alpha})
@@ -44,13 +41,13 @@ def ks_test(samples: DataFrame, groups: Sequence[str], alpha: float = DRIFT_SIGN
 
 def category_drift(base: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how far the categories of ``requests`` are from those of ``base``, and how many it knows."""
-    placeholders = local_table(base.sparkSession, zip(features), "column_name string")
-    sides = [
-        value_counts(rows, features).where("category IS NOT NULL").withColumnRenamed("weight", side)
-        for side, rows in (("in_base", base), ("in_requests", requests))
-    ]
-    merged = stack([*sides, placeholders]).fillna(0).groupBy(F.expr("column_name AS feature"), "category")
-    counts = materialize(merged.agg(F.sum("in_base").alias("in_base"), F.sum("in_requests").alias("in_requests")))
+
+    def counted(rows: DataFrame, side: str) -> DataFrame:
+        counts = with_placeholders(value_counts(rows, features).where("category IS NOT NULL"), features)
+        return counts.withColumnsRenamed({"column_name": "feature", "weight": side})
+
+    sides = stack([counted(base, "in_base"), counted(requests, "in_requests")]).fillna(0)
+    counts = materialize(sides.groupBy("feature", "category").agg(*sums_of("in_base", "in_requests")))
     totals = counts.groupBy("feature").agg(F.sum("in_base").alias("base_rows"), F.sum("in_requests").alias("requests"))
     figures = (
         counts.join(F.broadcast(totals), "feature")
@@ -73,6 +70,23 @@ def category_drift(base: DataFrame, requests: DataFrame, features: Sequence[str]
     )
 
 
+def daily_mix_drift(counts: DataFrame, base_sizes: Mapping[int, int]) -> DataFrame:
+    """From ``requests`` per ``request_day`` and cluster: how far each day's mix is from that of the base.
+
+    ``base_sizes`` has the contracts of every cluster of the model, empty ones included.
+    """
+    everyone = max(1, sum(base_sizes.values()))
+    base_shares = constant({cluster: size / everyone for cluster, size in base_sizes.items()}, "map<string,double>")
+    shares = with_empty_clusters(counts, "request_day", list(base_sizes)).withColumns(
+        {
+            "request_share": F.col("requests") / summary_total("requests", "request_day"),
+            "base_share": base_shares[F.col("cluster_id").cast("string")],
+        }
+    )
+    distance = summary_total(F.expr("abs(request_share - base_share)"), "request_day") / 2
+    return shares.withColumn("day_distance", distance).withColumn("alert", F.col("day_distance") > MAX_MIX_SHIFT)
+
+
 def _p_value(statistic: str, first_size: str, second_size: str) -> Column:
     @F.arrow_udf("double")
     def p_values(statistics: pa.Array, first_sizes: pa.Array, second_sizes: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant, quoted
+from retentia.runtime import local_table
 
 
 def value_counts(
@@ -16,9 +17,15 @@ def value_counts(
     Categories are the values as text, null included. A row counts once, or as its ``weight`` column.
     """
     values = ", ".join(f"string({quoted(name)})" for name in columns)
-    cells = rows.selectExpr(
-        *keys, f"{weight or '1L'} AS weight", f"posexplode(CAST(array({values}) AS array<string>)) AS (_place, category)"
-    )
+    exploded = f"posexplode(CAST(array({values}) AS array<string>)) AS (_place, category)"
+    cells = rows.selectExpr(*keys, f"{weight or '1L'} AS weight", exploded)
     counted = cells.groupBy(*keys, "_place", "category").agg(F.sum("weight").alias("weight"))
     name = F.get(constant(list(columns), "array<string>"), "_place")
     return counted.select(*keys, name.alias("column_name"), "category", "weight")
+
+
+def with_placeholders(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a weightless null per column, so that a summary by column has its row even if nothing was counted."""
+    placeholders = [(name, None, 0) for name in columns]
+    schema = "column_name string, category string, weight bigint"
+    return counts.unionByName(local_table(counts.sparkSession, placeholders, schema))

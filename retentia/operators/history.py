@@ -107,12 +107,14 @@ def evolution(snapshots: DataFrame, model: SegmentModel) -> DataFrame:
 def migration_matrix(transitions: DataFrame) -> DataFrame:
     """Per snapshot, the contracts that went from each cluster to each other, and their share of the former."""
     moves = transitions.groupBy("snapshot_date", "from_cluster", "to_cluster").agg(F.count("*").alias("contracts"))
-    return moves.withColumn("share_pct", percent("contracts", summary_total("contracts", "snapshot_date", "from_cluster")))
+    leaving_from = summary_total("contracts", "snapshot_date", "from_cluster")
+    return moves.withColumn("share_pct", percent("contracts", leaving_from))
 
 
 def high_risk_arrivals(transitions: DataFrame, personas: DataFrame) -> DataFrame:
     """The transitions that enter a high-risk cluster from one that is not."""
-    targets = personas.where(F.col("risk") == words.HIGH_RISK).selectExpr("cluster_id AS to_cluster", "recommended_action")
+    high_risk = personas.where(F.col("risk") == words.HIGH_RISK)
+    targets = high_risk.selectExpr("cluster_id AS to_cluster", "recommended_action")
     origins = personas.selectExpr("cluster_id AS from_cluster", "risk AS from_risk")
     arrivals = transitions.join(targets, "to_cluster").join(origins, "from_cluster", "left")
     return arrivals.select(

@@ -30,6 +30,11 @@ def is_broadcastable(table: DataFrame) -> bool:
     return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored or cached table, marked for broadcast if it measures small; otherwise joins will shuffle it."""
+    return F.broadcast(stored) if is_broadcastable(stored) else stored
+
+
 def join_per_column(
     rows: DataFrame,
     lookup: DataFrame,

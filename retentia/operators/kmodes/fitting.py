@@ -8,10 +8,11 @@ modes leave the cluster. Modes move once per pass, so the result does not depend
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import quoted
+from retentia.functions.numbers import sums_of
 from retentia.operators.kmodes.model import RUN, SegmentModel, as_categories, with_nearest
 from retentia.operators.kmodes.seeding import cao_seeds, huang_starts
 from retentia.operators.ordering import most_frequent
@@ -32,6 +33,11 @@ class Clustering:
         """The summed distances of all rows."""
         return sum(self.costs)
 
+    @property
+    def used_clusters(self) -> int:
+        """How many clusters have rows."""
+        return sum(size > 0 for size in self.sizes)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -72,42 +78,48 @@ def cao_starts(
 
 def refine(combinations: DataFrame, starts: Mapping[int, SegmentModel], max_iterations: int) -> dict[int, Fit]:
     """Iterate each run until an iteration changes no mode, or ``max_iterations`` have been made."""
-    nothing = {run: Clustering(model, (), ()) for run, model in starts.items()}
-    fits = {run: Fit(empty, empty, 0) for run, empty in nothing.items()}
+    unmeasured = {run: Clustering(model, (), ()) for run, model in starts.items()}
+    fits = {run: Fit(clustering, clustering, 0) for run, clustering in unmeasured.items()}
     moving = {run: model for run, model in starts.items() if model.modes}
+    made = 0
     while moving:
-        tallies, moving = _tally(combinations, moving), {}
-        for run, (clustering, improved) in tallies.items():
-            made = fits[run].iterations
+        votes = _count_votes(combinations, moving)
+        for run, model in list(moving.items()):
+            measured, voted = _apply_votes(model, votes[run])
             # Once the iterations are used up, a last pass only measures the final modes.
-            fits[run] = Fit(fits[run].initial if made else clustering, clustering, min(made + 1, max_iterations))
-            if improved != clustering.model and made < max_iterations:
-                moving[run] = improved
+            fits[run] = Fit(fits[run].initial if made else measured, measured, min(made + 1, max_iterations))
+            if voted == model or made == max_iterations:
+                del moving[run]
+            else:
+                moving[run] = voted
+        made += 1
     return fits
 
 
-def _tally(combinations: DataFrame, models: Mapping[int, SegmentModel]) -> dict[int, tuple[Clustering, SegmentModel]]:
-    """Per run, how its modes do and the modes that its clusters vote for. An empty cluster keeps its own."""
-    features = next(iter(models.values())).features
-    ballots = with_nearest(combinations, models).select(
-        RUN, "cluster_id", "weight", "distance", F.posexplode(F.array(*map(quoted, features))).alias("place", "value")
-    )
-    votes = ballots.groupBy(RUN, "cluster_id", "place", "value").agg(
-        F.expr("sum(weight) AS votes"), F.expr("sum(weight * distance) AS cost")
+def _count_votes(combinations: DataFrame, models: Mapping[int, SegmentModel]) -> dict[int, list[Row]]:
+    """Per run, a row for each cluster and feature: the winning value, and the cluster's size and cost."""
+    values = F.array(*map(quoted, next(iter(models.values())).features))
+    winners = (
+        with_nearest(combinations, models)
+        .select(RUN, "cluster_id", "weight", "distance", F.posexplode(values).alias("place", "value"))
+        .groupBy(RUN, "cluster_id", "place", "value")
+        .agg(F.expr("sum(weight) AS size"), F.expr("sum(weight * distance) AS cost"))
+        .groupBy(RUN, "cluster_id", "place")
+        .agg(most_frequent("value", "size").alias("winner"), *sums_of("size", "cost"))
     )
-    outcome = votes.groupBy(RUN, "cluster_id", "place").agg(most_frequent("value", "votes"), F.sum("votes"), F.sum("cost"))
-
-    winners, sizes, costs = {}, {}, {}
-    for run, cluster, place, value, size, cost in outcome.collect():
-        winners[run, cluster, place], sizes[run, cluster], costs[run, cluster] = value, size, cost
-
-    def result(run: int, model: SegmentModel) -> tuple[Clustering, SegmentModel]:
-        keys = [(run, cluster) for cluster in model.cluster_ids]
-        voted = tuple(
-            tuple(winners.get((*key, place), value) for place, value in enumerate(mode))
-            for key, mode in zip(keys, model.modes)
-        )
-        measured = Clustering(model, tuple(sizes.get(key, 0) for key in keys), tuple(costs.get(key, 0) for key in keys))
-        return measured, replace(model, modes=voted)
-
-    return {run: result(run, model) for run, model in models.items()}
+    votes: dict[int, list[Row]] = {run: [] for run in models}
+    for row in winners.collect():
+        votes[row[RUN]].append(row)
+    return votes
+
+
+def _apply_votes(model: SegmentModel, votes: Sequence[Row]) -> tuple[Clustering, SegmentModel]:
+    """How the model's modes did, and the modes that its clusters voted for. An empty cluster keeps its own."""
+    modes = {cluster: list(mode) for cluster, mode in zip(model.cluster_ids, model.modes)}
+    sizes, costs = dict.fromkeys(modes, 0), dict.fromkeys(modes, 0)
+    for row in votes:
+        cluster = row["cluster_id"]
+        modes[cluster][row["place"]] = row["winner"]
+        sizes[cluster], costs[cluster] = row["size"], row["cost"]
+    measured = Clustering(model, tuple(sizes.values()), tuple(costs.values()))
+    return measured, replace(model, modes=tuple(map(tuple, modes.values())))

@@ -1,6 +1,6 @@
 """Comparing k-modes fits: the number of clusters, stability under refitting, and ambiguity."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,61 +27,41 @@ def compare_cluster_counts(
     and all counts are then fitted and scored in the same passes.
     """
     seeds = cao_starts(combinations, features, max(counts))[0].modes
-    starts = {count: SegmentModel.numbered(features, seeds[:count]) for count in counts}
+    starts = {count: SegmentModel.numbered(features, seeds[:count]) for count in sorted(counts)}
     fitted = {count: fit.final for count, fit in refine(combinations, starts, max_iterations).items()}
+
     placed = with_nearest(combinations, {count: clustering.model for count, clustering in fitted.items()})
-    scores = dict(mismatch_silhouette(placed, features).groupBy(RUN).agg(F.max("overall_silhouette")).collect())
-    scored = [count for count in sorted(counts) if scores.get(count) is not None]
-    best = max(scored, key=scores.get, default=None)
+    per_cluster = mismatch_silhouette(placed, features).dropna().collect()
+    scores = {row[RUN]: row["overall_silhouette"] for row in per_cluster}
+    # Rounding keeps the order of summation from deciding between equal clusterings.
+    best = max(sorted(scores), key=lambda count: round(scores[count], 12), default=None)
+
     rows = [
-        (
-            count,
-            clustering.cost,
-            sum(size > 0 for size in clustering.sizes),
-            scores.get(count),
-            count in scored and scores[count] >= MIN_SILHOUETTE,
-            count == best,
-        )
-        for count, clustering in fitted.items()
+        (count, own.cost, own.used_clusters, scores.get(count), scores.get(count, -1) >= MIN_SILHOUETTE, count == best)
+        for count, own in fitted.items()
     ]
-    schema = "cluster_count int, cost bigint, used_clusters int, silhouette double, meets_target boolean, chosen boolean"
+    schema = """cluster_count int, cost bigint, used_clusters int, silhouette double,
+        meets_target boolean, chosen boolean"""
     return local_table(combinations.sparkSession, rows, schema)
 
 
 def cross_validate(
     rows: DataFrame, features: Sequence[str], clusters: int, folds: int, max_iterations: int
 ) -> DataFrame:
-    """Refit without each fold and compare, on that fold, the new labels with those of the full model.
-
-    Run ``f`` trains without fold ``f``; run ``folds`` leaves nothing out. All share their passes.
-    """
-    names = [quoted(feature) for feature in features]
-    fold_sizes = F.array(*(F.expr(f"count_if(_fold = {fold})") for fold in range(folds)))
-    counted = materialize(rows.withColumn("_fold", contract_fold(folds)).groupBy(*names).agg(fold_sizes.alias("_held")))
-    held_out = counted.select(*names, F.posexplode("_held").alias(RUN, "weight")).where("weight > 0")
-    training = counted.select(
-        *names,
-        F.expr(" + ".join(f"_held[{fold}]" for fold in range(folds))).alias("_all"),
-        F.posexplode(F.expr("array_append(_held, 0L)")).alias(RUN, "_left_out"),
-    ).selectExpr(*names, RUN, "_all - _left_out AS weight")
-    training = training.where("weight > 0")
-
+    """Refit without each fold and compare, on that fold, the new labels with those of the full model."""
+    training, held_out = _split_into_folds(rows, features, folds)
     fits = refine(training, cao_starts(training, features, clusters, range(folds + 1)), max_iterations)
     full = fits.pop(folds).final
-    refitted = with_nearest(held_out, {fold: fit.final.model for fold, fit in fits.items()})
-    refitted = refitted.selectExpr(*names, "weight", f"{RUN} AS fold", "cluster_id AS refit", "weight * distance AS cost")
-    cells = assign(refitted, full.model).groupBy("fold", "refit", "cluster_id")
-    cells = materialize(cells.agg(F.sum("weight").alias("weight"), F.sum("cost").alias("cost")))
-    figures = label_agreement(cells, "refit", "cluster_id", ["fold"], "weight").join(
-        cells.groupBy("fold").agg(F.sum("cost").alias("test_cost")), "fold"
-    )
+    figures = _held_out_figures(held_out, {fold: fit.final.model for fold, fit in fits.items()}, full.model)
 
-    trained = {fold: sum(fit.final.sizes) for fold, fit in fits.items()}
-    sizes = [(fold, size, sum(full.sizes) - size) for fold, size in trained.items()]
-    usable = figures.where(F.col("fold").isin([fold for fold, size in trained.items() if size]))
-    report = local_table(rows.sparkSession, sizes, "fold int, train_rows bigint, test_rows bigint")
-    stable = F.coalesce(F.col("adjusted_rand") > MIN_STABILITY, F.lit(False))
-    return report.join(usable.select("fold", "test_cost", "adjusted_rand"), "fold", "left").withColumn("is_stable", stable)
+    report = []
+    for fold, fit in fits.items():
+        trained = sum(fit.final.sizes)
+        cost, index = figures.get(fold, (None, None))
+        is_stable = index is not None and index > MIN_STABILITY
+        report.append((fold, trained, sum(full.sizes) - trained, cost, index, is_stable))
+    schema = "fold int, train_rows bigint, test_rows bigint, test_cost bigint, adjusted_rand double, is_stable boolean"
+    return local_table(rows.sparkSession, report, schema)
 
 
 def unclassifiable_rates(combinations: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
@@ -93,7 +73,7 @@ def unclassifiable_rates(combinations: DataFrame, models: Sequence[SegmentModel]
         with_nearest(combinations, dict(enumerate(models)))
         .groupBy(RUN)
         .agg(
-            F.expr("bigint(size(collect_set(cluster_id))) AS used_clusters"),
+            F.expr("count(DISTINCT cluster_id) AS used_clusters"),
             F.expr("sum(weight) AS contracts"),
             F.expr("sum(weight * distance) AS cost"),
             F.expr(f"sum(IF({is_tied}, weight, 0)) AS unclassifiable"),
@@ -108,26 +88,67 @@ def frequency_reassignment(combinations: DataFrame, model: SegmentModel) -> Data
     """Count the rows that move between clusters when a match counts by how typical it is there.
 
     Matching a mode's value takes the fraction of the cluster's members that have it off the
-    distance, instead of a whole 1 (Ng, Li, Huang and He 2007). Empty clusters attract nobody.
+    distance, instead of a whole 1 (He, Deng and Xu 2005). Empty clusters attract nobody.
     """
-    names = [quoted(feature) for feature in model.features]
-    ids = constant(model.cluster_ids, "array<bigint>")
-    own_mode = F.element_at(
-        constant(model.modes, "array<array<string>>"), F.array_position(ids, F.col("cluster_id")).cast("int")
-    )
     members = assign(combinations, model)
-    agreeing = [F.expr(f"sum(IF({name} = _mode[{at}], weight, 0)) / sum(weight)") for at, name in enumerate(names)]
-    typicality = sorted(members.withColumn("_mode", own_mode).groupBy("cluster_id").agg(F.array(*agreeing)).collect())
-
-    modes = dict(zip(model.cluster_ids, model.modes))
-    candidates = [{"id": cluster, "mode": modes[cluster], "share": shares} for cluster, shares in typicality]
-    distance = " + ".join(f"IF({name} = c.mode[{at}], 1 - c.share[{at}], 1)" for at, name in enumerate(names))
-    measured = members.withColumn(
-        "_candidates", constant(candidates, "array<struct<id:bigint,mode:array<string>,share:array<double>>>")
-    ).selectExpr("cluster_id", "weight", f"transform(_candidates, c -> struct(c.id, {distance} AS gap)) AS options")
-    moves = measured.withColumn("least", F.array_min("options.gap")).selectExpr(
-        "cluster_id AS from_cluster", "weight", f"get(filter(options, o -> o.gap <= least + {TIE_TOLERANCE}), 0) AS best"
+    distance = " + ".join(
+        f"IF({quoted(name)} = _target.mode[{place}], 1 - _target.shares[{place}], 1)"
+        for place, name in enumerate(model.features)
     )
-    return moves.groupBy("from_cluster", F.col("best.id").alias("to_cluster")).agg(
+    targets = constant(_typicality(members, model), "array<struct<id:bigint,mode:array<string>,shares:array<double>>>")
+    moves = (
+        members.withColumn("_targets", targets)
+        .withColumn("options", F.expr(f"transform(_targets, _target -> struct(_target.id, {distance} AS gap))"))
+        .withColumn("limit", F.array_min("options.gap") + TIE_TOLERANCE)
+        .withColumn("best", F.get(F.filter("options", lambda option: option["gap"] <= F.col("limit")), 0))
+    )
+    return moves.groupBy(F.col("cluster_id").alias("from_cluster"), F.col("best.id").alias("to_cluster")).agg(
         F.sum("weight").alias("contracts"), F.expr("sum(weight * best.gap) / sum(weight) AS mean_distance")
     )
+
+
+def _split_into_folds(rows: DataFrame, features: Sequence[str], folds: int) -> tuple[DataFrame, DataFrame]:
+    """The weighted combinations that each run trains on and is tested on, from one pass over ``rows``.
+
+    Run ``f`` holds out fold ``f``. The extra run ``folds`` holds out nothing and gives the full model.
+    """
+    names = [quoted(feature) for feature in features]
+    held_out_by_run = F.array(*(F.count_if(F.col("_fold") == run) for run in range(folds + 1)))
+    counted = materialize(
+        rows.withColumn("_fold", contract_fold(folds))
+        .groupBy(*names)
+        .agg(F.count("*").alias("_all"), held_out_by_run.alias("_by_run"))
+    )
+    runs = counted.select("*", F.posexplode("_by_run").alias(RUN, "_held_out"))
+    training = runs.selectExpr(*names, RUN, "_all - _held_out AS weight")
+    held_out = runs.selectExpr(*names, RUN, "_held_out AS weight")
+    return training.where("weight > 0"), held_out.where("weight > 0")
+
+
+def _held_out_figures(
+    held_out: DataFrame, refitted: Mapping[int, SegmentModel], full: SegmentModel
+) -> dict[int, tuple[int, float]]:
+    """Per fold that has rows and a refitted model: its cost under that model, and its agreement with the full one."""
+    labelled = with_nearest(held_out, refitted).where("cluster_id IS NOT NULL")
+    labelled = labelled.withColumnsRenamed({"cluster_id": "refit_id", "distance": "refit_distance"})
+    cells = materialize(
+        assign(labelled.withColumnRenamed(RUN, "fold"), full)
+        .groupBy("fold", "refit_id", "cluster_id")
+        .agg(F.expr("sum(weight) AS members"), F.expr("sum(weight * refit_distance) AS cost"))
+    )
+    costs = dict(cells.groupBy("fold").sum("cost").collect())
+    agreement = label_agreement(cells, "refit_id", "cluster_id", ["fold"], "members").collect()
+    return {row["fold"]: (costs[row["fold"]], row["adjusted_rand"]) for row in agreement}
+
+
+def _typicality(members: DataFrame, model: SegmentModel) -> list[dict]:
+    """Per cluster with members, by id: its mode and the fraction of members that share each of its values."""
+    own_place = F.array_position(constant(model.cluster_ids, "array<bigint>"), F.col("cluster_id"))
+    own_mode = F.element_at(constant(model.modes, "array<array<string>>"), own_place.cast("int"))
+    shares = (
+        F.expr(f"sum(IF({quoted(name)} = _mode[{place}], weight, 0)) / sum(weight)")
+        for place, name in enumerate(model.features)
+    )
+    measured = members.withColumn("_mode", own_mode).groupBy("cluster_id").agg(F.array(*shares)).collect()
+    modes = dict(zip(model.cluster_ids, model.modes))
+    return [{"id": cluster, "mode": modes[cluster], "shares": own} for cluster, own in sorted(measured)]

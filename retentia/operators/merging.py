@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentia.functions.numbers import sums_of
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -12,7 +14,7 @@ def sum_per(*keys: str) -> Merge:
     """Keep one row per key, with the sums of all other columns."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(*sums_of(*(name for name in rows.columns if name not in keys)))
 
     return merge
 

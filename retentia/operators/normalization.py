@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.columns import column, constant
 from retentia.functions.kernels import standard_spelling
-from retentia.functions.numbers import percent, summary_total
+from retentia.functions.numbers import percent, summary_total, sums_of
 from retentia.functions.text import or_label
 from retentia.operators.frequencies import value_counts
 from retentia.operators.joins import join_per_column
@@ -30,14 +30,9 @@ def fit_spellings(
     """
     counts = value_counts(rows, columns)
     cleaned = materialize(counts.withColumn("standard", _standard_spelling(F.col("category"))))
-    totals = cleaned.where("standard IS NOT NULL").groupBy("column_name", "standard").agg(F.sum("weight").alias("total"))
-    frequent = totals.where(F.col("total") >= min_rows)
-    kept: dict[str, list[str]] = {name: [] for name in columns}
-    for row in top_rows(frequent, ["column_name"], [F.desc("total"), "standard"], max_categories).collect():
-        kept[row["column_name"]].append(row["standard"])
-
+    kept = constant(_frequent_categories(cleaned, max_categories, min_rows), "map<string,array<string>>")
     standard = F.col("standard")
-    is_kept = F.array_contains(F.try_element_at(constant(kept, "map<string,array<string>>"), "column_name"), standard)
+    is_kept = F.array_contains(F.try_element_at(kept, "column_name"), standard)
     return cleaned.withColumn("standard", F.when(standard.isNull(), MISSING).when(is_kept, standard).otherwise(OTHER))
 
 
@@ -57,8 +52,15 @@ def category_distribution(spellings: DataFrame) -> DataFrame:
     totals = spellings.groupBy("column_name", "standard").agg(
         F.sum("weight").alias("row_count"), F.count("category").alias("spellings")
     )
-    share = percent("row_count", summary_total("row_count", "column_name"))
-    return totals.select("column_name", F.expr("standard AS category"), "row_count", share.alias("share_pct"), "spellings")
+    share = percent("row_count", summary_total("row_count", "column_name")).alias("share_pct")
+    return totals.select("column_name", F.col("standard").alias("category"), "row_count", share, "spellings")
+
+
+def _frequent_categories(cleaned: DataFrame, max_categories: int, min_rows: int) -> dict[str, list[str]]:
+    totals = cleaned.where("standard IS NOT NULL").groupBy("column_name", "standard").agg(*sums_of("weight"))
+    frequent = totals.where(F.col("weight") >= min_rows)
+    best = top_rows(frequent, ["column_name"], [F.desc("weight"), "standard"], max_categories)
+    return dict(best.groupBy("column_name").agg(F.collect_list("standard")).collect())
 
 
 def _standard_spelling(text: Column) -> Column:

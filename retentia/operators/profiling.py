@@ -9,10 +9,9 @@ from pyspark.sql import types as T
 from retentia.functions.columns import columns_of_type, constant, quoted
 from retentia.functions.numbers import or_zero, percent
 from retentia.functions.text import or_label
-from retentia.operators.frequencies import value_counts
+from retentia.operators.frequencies import value_counts, with_placeholders
 from retentia.operators.joins import side_by_side, stack
 from retentia.operators.ordering import top_rows
-from retentia.runtime import local_table
 from retentia.vocabulary import NOT_AVAILABLE
 
 # A text column is categorical with fewer distinct values than this, or with more rows per value.
@@ -34,8 +33,9 @@ def per_name(rows: DataFrame, figures: Mapping[str, Mapping[str, str]], label: s
     """Compute SQL aggregates for many names in one pass and return a row per name, even without input."""
     records = (", ".join(f"{sql} AS {figure}" for figure, sql in own.items()) for own in figures.values())
     listed = ", ".join(f"struct({record})" for record in records)
-    table = rows.agg(F.map_from_arrays(constant(list(figures), "array<string>"), F.expr(f"array({listed})")).alias("all"))
-    return table.select(F.explode("all").alias(label, "figures")).select(label, "figures.*")
+    by_name = F.map_from_arrays(constant(list(figures), "array<string>"), F.expr(f"array({listed})"))
+    exploded = rows.agg(by_name.alias("by_name")).select(F.explode("by_name").alias(label, "figures"))
+    return exploded.select(label, "figures.*")
 
 
 def detect_categoricals(rows: DataFrame) -> DataFrame:
@@ -135,8 +135,9 @@ def key_audit(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
     The keys of all tables are counted in one shuffle, so no table is joined to another.
     """
-    tagged = stack(rows.selectExpr(f"{quoted(key)} AS id", f"{at} AS source") for at, rows in enumerate(tables.values()))
-    counted = tagged.groupBy("id").agg(*(F.expr(f"count_if(source = {at}) AS rows_{at}") for at in range(len(tables))))
+    tagged = (rows.selectExpr(f"{quoted(key)} AS id", f"{at} AS source") for at, rows in enumerate(tables.values()))
+    per_table = (F.expr(f"count_if(source = {at}) AS rows_{at}") for at in range(len(tables)))
+    counted = stack(tagged).groupBy("id").agg(*per_table)
 
     def figures(own: str) -> dict[str, str]:
         used = f"id IS NOT NULL AND {own} > 0"
@@ -156,9 +157,8 @@ def key_audit(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def _column_totals(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    placeholders = local_table(counts.sparkSession, [(name, 0) for name in columns], "column_name string, weight bigint")
     return (
-        stack([counts, placeholders])
+        with_placeholders(counts, columns)
         .groupBy("column_name")
         .agg(
             F.sum("weight").alias("total_rows"),

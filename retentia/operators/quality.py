@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.functions.bands import first_that_holds
 from retentia.functions.columns import column, columns_of_type, quoted
 from retentia.functions.numbers import nan_to_null, or_zero, parse_number, percent, round_half_even
 from retentia.operators.distribution import mean, quantile, standard_deviation, value_distribution
-from retentia.operators.frequencies import value_counts
+from retentia.operators.frequencies import value_counts, with_placeholders
 from retentia.operators.joins import side_by_side
 from retentia.operators.profiling import row_checks
 from retentia.runtime import local_table
@@ -64,23 +65,25 @@ def rule_checks(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def issues(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per column and broken rule. A required column that is absent is a critical issue."""
-    mostly_missing = f"100 * missing_count > {CRITICAL_MISSING_PCT} * total_rows"
+    mostly_missing = 100 * F.col("missing_count") > CRITICAL_MISSING_PCT * F.col("total_rows")
     candidates = [
-        ("missing", f"IF({mostly_missing}, '{CRITICAL}', '{WARNING}')", "IF(required, missing_count, 0)"),
-        ("duplicates", f"'{CRITICAL}'", "duplicates"),
-        *((check, f"'{WARNING}'", check) for check in _NUMERIC_CHECKS),
-        ("absent_column", f"'{CRITICAL}'", "bigint(NULL)"),
+        _issue("missing", mostly_missing, F.when(F.col("required"), F.col("missing_count"))),
+        _issue("duplicates", F.lit(True), F.col("duplicates")),
+        *(_issue(check, F.lit(False), F.col(check)) for check in _NUMERIC_CHECKS),
+        _issue("absent_column", F.lit(True), F.lit(None).cast("bigint")),
     ]
-    listed = ", ".join(f"'{issue}', {severity}, {count}" for issue, severity, count in candidates)
-    found = _checked(rows, rules).selectExpr("*", f"stack({len(candidates)}, {listed}) AS (issue, severity, affected_rows)")
-    raised = found.where("affected_rows > 0 OR issue = 'absent_column' AND required AND NOT present")
-    return raised.select("column_name", "issue", "severity", "affected_rows")
+    return (
+        _checked(rows, rules)
+        .select("*", F.inline(F.array(*candidates)))
+        .where("affected_rows > 0 OR (issue = 'absent_column' AND required AND NOT present)")
+        .select("column_name", "issue", "severity", "affected_rows")
+    )
 
 
 def column_statistics(rows: DataFrame, rules: Rules) -> DataFrame:
     """Per numeric column with a rule: the count, mean, median, spread and range of its readable numbers."""
     names = [name for name, rule in rules.items() if rule.numeric and name in rows.columns]
-    numbers = value_counts(rows, names).withColumn("number", parse_number(F.col("category")))
+    numbers = with_placeholders(value_counts(rows, names), names).withColumn("number", parse_number(F.col("category")))
     figures = {
         "mean_value": mean(),
         "median_value": quantile(0.5),
@@ -88,13 +91,12 @@ def column_statistics(rows: DataFrame, rules: Rules) -> DataFrame:
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
-    described = (
+    rounded = (round_half_even(figure, 2).alias(name) for name, figure in figures.items())
+    return (
         value_distribution(numbers, ["column_name"], "number", weight="weight")
         .groupBy("column_name")
-        .agg(F.sum("weight").alias("numeric_count"), *(round_half_even(sql, 2).alias(key) for key, sql in figures.items()))
+        .agg(F.sum("weight").alias("numeric_count"), *rounded)
     )
-    listed = local_table(rows.sparkSession, zip(names), "column_name string")
-    return listed.join(described, "column_name", "left").fillna(0, ["numeric_count"])
 
 
 def quality_score(rows: DataFrame, raised_issues: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def quality_score(rows: DataFrame, raised_issues: DataFrame) -> DataFrame:
     )
     score = F.greatest(round_half_even(points, 1), F.lit(0.0)).alias("quality_score")
     scored = figures.select("total_rows", "critical_issues", "warnings", "duplicate_rows", "empty_rows", score)
-    grade = F.coalesce(*(F.when(F.col("quality_score") >= lowest, name) for name, lowest in GRADES.items()))
+    grade = first_that_holds({name: F.col("quality_score") >= lowest for name, lowest in GRADES.items()})
     return scored.withColumns({"grade": grade, "ready": F.col("quality_score") >= READY_SCORE})
 
 
@@ -125,7 +127,8 @@ def typed_columns(rows: DataFrame, mapping: Mapping[str, str], types: Mapping[st
     numeric = [name for name in wanted if types[name] != "string"]
     parsed = rows.select(*((parse_number(own) if name in numeric else own).alias(name) for name, own in wanted.items()))
     defaulted = " + ".join(["0", *(f"int({quoted(name)} IS NULL)" for name in numeric)])
-    return parsed.withColumns({**{name: or_zero(column(name)) for name in numeric}, "defaulted_fields": F.expr(defaulted)})
+    zeroed = {name: or_zero(column(name)) for name in numeric}
+    return parsed.withColumn("defaulted_fields", F.expr(defaulted)).withColumns(zeroed)
 
 
 def _checked(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -137,21 +140,30 @@ def _checked(rows: DataFrame, rules: Rules) -> DataFrame:
     flags = "present boolean, required boolean, is_unique boolean, is_numeric boolean"
     table = local_table(rows.sparkSession, listing, f"column_name string, {flags}, minimum double, maximum double")
 
-    cleaned = rows.withColumns({name: nan_to_null(quoted(name)) for name in columns_of_type(rows, "float", "double")})
-    counts = value_counts(cleaned, [name for name in rules if name in rows.columns])
-    padded = counts.unionByName(table.selectExpr("column_name", "0L AS weight"), allowMissingColumns=True)
-    values = padded.join(F.broadcast(table), "column_name")
+    floating = columns_of_type(rows, "float", "double")
+    cleaned = rows.withColumns({name: nan_to_null(quoted(name)) for name in floating})
+    counts = with_placeholders(value_counts(cleaned, [name for name in rules if name in rows.columns]), list(rules))
+    numeric_counts = (
+        F.expr(f"IF(is_numeric, sum(IF({fails}, weight, 0)), NULL) AS {check}")
+        for check, fails in _NUMERIC_CHECKS.items()
+    )
     return (
-        values.withColumn("number", F.when(F.col("is_numeric"), parse_number(F.col("category"))))
+        counts.join(F.broadcast(table), "column_name")
+        .withColumn("number", F.when(F.col("is_numeric"), parse_number(F.col("category"))))
         .groupBy("column_name", "present", "required", "is_unique", "is_numeric")
         .agg(
             F.expr("sum(weight) AS total_rows"),
             F.expr("sum(IF(category IS NULL, weight, 0)) AS missing_count"),
             F.expr("IF(is_unique, sum(greatest(weight - 1, 0)), NULL) AS duplicates"),
-            *(F.expr(f"IF(is_numeric, sum(IF({test}, weight, 0)), NULL) AS {key}") for key, test in _NUMERIC_CHECKS.items()),
+            *numeric_counts,
         )
     )
 
 
+def _issue(name: str, is_critical: Column, affected_rows: Column) -> Column:
+    severity = F.when(is_critical, CRITICAL).otherwise(WARNING)
+    return F.struct(F.lit(name).alias("issue"), severity.alias("severity"), affected_rows.alias("affected_rows"))
+
+
 def _share_penalty(count: str, most: int) -> Column:
     return F.least(or_zero(percent(count, "total_rows")), F.lit(most))

@@ -25,8 +25,8 @@ from retentia.operators.joins import join_per_column
 from retentia.operators.kmodes.model import RUN, by_run
 from retentia.runtime import materialize
 
-# A task compares at most about this many points with as many others.
-BLOCK_SIZE = 25_000
+# A task compares one block of points with another. Blocks are cut smaller only to fill idle cores.
+BLOCK_SIZE, MIN_BLOCK_SIZE = 25_000, 2_000
 
 # Rows sampled for an estimate: so many in all, but at least so many from each cluster. Silhouettes
 # lie within -1 and 1, so the standard error is at most 0.007 overall and 0.02 per cluster.
@@ -55,7 +55,8 @@ def mismatch_silhouette(points: DataFrame, features: Sequence[str]) -> DataFrame
     joined = join_per_column(points, materialize(sharing), {name: column(name) for name in features}, "_sharing", [RUN])
     matches = " + ".join(f"{quoted(name + '_sharing')}[i]" for name in features)
     sums = F.expr(f"transform(_sizes, (members, i) -> {len(features)} * members - ({matches}))")
-    return _silhouettes(_with_cluster_arrays(joined, sizes).select(RUN, "cluster_id", "weight", sums.alias("sums")), sizes)
+    measured = _with_cluster_arrays(joined, sizes).select(RUN, "cluster_id", "weight", sums.alias("sums"))
+    return _silhouettes(measured, sizes)
 
 
 def euclidean_silhouette(points: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -93,23 +94,8 @@ def _coded(points: DataFrame, features: Sequence[str]) -> DataFrame:
 def _euclidean_sums(anchors: DataFrame, points: DataFrame, cluster_ids: Sequence[int]) -> DataFrame:
     """Each anchor's summed distance to the points of each cluster.
 
-    Both sides are hashed into blocks, and a task takes one block of each. It returns one row per
-    anchor, so pairs of points never become rows.
+    A task measures one tile and returns one row per anchor, so pairs of points never become rows.
     """
-    anchor_count, point_count = anchors.count(), points.count()
-    point_blocks = max(1, math.ceil(point_count / BLOCK_SIZE))
-    to_fill_cluster = min(points.sparkSession.sparkContext.defaultParallelism // point_blocks, anchor_count // 1000)
-    anchor_blocks = max(1, math.ceil(anchor_count / BLOCK_SIZE), to_fill_cluster)
-
-    def in_tiles(rows: DataFrame, is_anchor: bool, tiles: str) -> DataFrame:
-        return rows.selectExpr(
-            "codes", "cluster_id", "double(weight) AS weight", f"{is_anchor} AS is_anchor", f"explode({tiles}) AS tile"
-        )
-
-    row_start, tile_count = f"pmod(hash(codes), {anchor_blocks}) * {point_blocks}", anchor_blocks * point_blocks
-    along_row = f"sequence({row_start}, {row_start} + {point_blocks - 1})"
-    down_column = f"sequence(pmod(hash(codes), {point_blocks}), {tile_count - 1}, {point_blocks})"
-    tiled = in_tiles(anchors, True, along_row).unionByName(in_tiles(points, False, down_column))
 
     def measure(tile: pa.Table) -> pa.Table:
         codes = tile["codes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).astype(float)
@@ -117,14 +103,33 @@ def _euclidean_sums(anchors: DataFrame, points: DataFrame, cluster_ids: Sequence
         members = [~is_anchor & (clusters == cluster) for cluster in cluster_ids]
         sums = np.column_stack([weighted_distance_sums(codes[is_anchor], codes[own], weights[own]) for own in members])
         offsets = np.arange(len(sums) + 1, dtype=np.int32) * len(cluster_ids)
-        measured = tile.filter(tile["is_anchor"]).select(["codes", "cluster_id", "weight"])
+        measured = tile.filter(tile["is_anchor"]).select(keys)
         return measured.append_column("sums", pa.ListArray.from_arrays(offsets, sums.ravel()))
 
-    schema = StructType([*tiled.schema[:3], StructField("sums", ArrayType(DoubleType()))])
-    partial = tiled.repartitionById(tile_count, "tile").groupBy("tile").applyInArrow(measure, schema)
-    totals = ", ".join(f"sum(sums[{place}])" for place in range(len(cluster_ids)))
-    summed = partial.groupBy("codes", "cluster_id", "weight").agg(F.expr(f"CAST(array({totals}) AS array<double>) AS sums"))
-    return summed.withColumn(RUN, F.lit(0))
+    keys, tiles = ["codes", "cluster_id", "weight"], _tiles(anchors, points)
+    schema = StructType([*(tiles.schema[key] for key in keys), StructField("sums", ArrayType(DoubleType()))])
+    totals = F.array(*(F.sum(F.get("sums", place)) for place in range(len(cluster_ids)))).cast("array<double>")
+    partial_sums = tiles.groupBy("tile").applyInArrow(measure, schema)
+    return partial_sums.groupBy(*keys).agg(totals.alias("sums")).withColumn(RUN, F.lit(0))
+
+
+def _tiles(anchors: DataFrame, points: DataFrame) -> DataFrame:
+    """Hash both sides into blocks and give each ``tile``, one block of either side, a partition of its own."""
+    anchor_count, cores = anchors.count(), points.sparkSession.sparkContext.defaultParallelism
+    point_blocks = max(1, math.ceil(points.count() / BLOCK_SIZE))
+    to_use_all_cores = min(cores // point_blocks, anchor_count // MIN_BLOCK_SIZE)
+    anchor_blocks = max(1, math.ceil(anchor_count / BLOCK_SIZE), to_use_all_cores)
+    tile_count = anchor_blocks * point_blocks
+
+    def spread(rows: DataFrame, is_anchor: bool, tiles: str) -> DataFrame:
+        kept = ("codes", "cluster_id", "double(weight) AS weight")
+        return rows.selectExpr(*kept, f"{is_anchor} AS is_anchor", f"explode({tiles}) AS tile")
+
+    row_start = f"pmod(hash(codes), {anchor_blocks}) * {point_blocks}"
+    along_row = spread(anchors, True, f"sequence({row_start}, {row_start} + {point_blocks - 1})")
+    column_start = f"pmod(hash(codes), {point_blocks})"
+    down_column = spread(points, False, f"sequence({column_start}, {tile_count - 1}, {point_blocks})")
+    return along_row.unionByName(down_column).repartitionById(tile_count, "tile")
 
 
 def _cluster_sizes(rows: DataFrame) -> ClusterSizes:

@@ -62,7 +62,8 @@ def tier_sizes(contracts: DataFrame, as_of: datetime) -> DataFrame:
 
 def churn_by_category(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Contracts, churn and tickets in every category of each feature."""
-    cells = rows.withColumn("left", has_churned()).unpivot(["left", "total_tickets"], list(features), "feature", "category")
+    outcomes = rows.withColumn("left", has_churned())
+    cells = outcomes.unpivot(["left", "total_tickets"], list(features), "feature", "category")
     return cells.groupBy("feature", "category").agg(
         F.count("*").alias("contracts"),
         F.count_if("left").alias("churned"),
@@ -92,7 +93,7 @@ def pair_counts(records: DataFrame, group: str, category: str) -> DataFrame:
 def box_plot(records: DataFrame, group: str, measure: str) -> DataFrame:
     """The data of a box plot: exact quartiles, whiskers and the number of outliers per group."""
     values = value_distribution(records.dropna(subset=[group, measure]), [group], measure)
-    quartiles = values.groupBy(group).agg(quantile(0.25).alias("q1"), quantile(0.5).alias("q2"), quantile(0.75).alias("q3"))
+    quartiles = values.groupBy(group).agg(*(quantile(number / 4).alias(f"q{number}") for number in (1, 2, 3)))
     low_fence, high_fence = f"q1 - {FENCE_DISTANCE} * (q3 - q1)", f"q3 + {FENCE_DISTANCE} * (q3 - q1)"
     return (
         join_lookup(values, quartiles, group)

@@ -1,81 +1,135 @@
 """Categories of network use, from records of ``user_id``, ``ts``, ``event_type`` and ``value``."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentia.functions.bands import first_that_holds
 from retentia.functions.dates import months_before, timestamp
-from retentia.functions.numbers import is_finite, or_zero
+from retentia.functions.numbers import is_finite, or_zero, sums_of
 from retentia.functions.text import or_label
 from retentia.operators.ordering import most_frequent
-from retentia.settings import USAGE_MONTHS
+from retentia.settings import USAGE_MONTHS, require
 from retentia.vocabulary import MISSING
 
-# Per slot: its label, the name of its count and when it applies. Monday is weekday 0.
-USAGE_SLOTS = (
-    ("matutino", "morning_records", "weekday < 5 AND hour BETWEEN 6 AND 11"),
-    ("vespertino", "afternoon_records", "weekday < 5 AND hour BETWEEN 12 AND 17"),
-    ("noturno", "night_records", "weekday < 5 AND hour NOT BETWEEN 6 AND 17"),
-    ("fim_semana", "weekend_records", "weekday >= 5"),
-)
+# Per slot: the name of its count and when it applies. Monday is weekday 0.
+USAGE_SLOTS = {
+    "matutino": ("morning_records", "weekday < 5 AND hour BETWEEN 6 AND 11"),
+    "vespertino": ("afternoon_records", "weekday < 5 AND hour BETWEEN 12 AND 17"),
+    "noturno": ("night_records", "weekday < 5 AND hour NOT BETWEEN 6 AND 17"),
+    "fim_semana": ("weekend_records", "weekday >= 5"),
+}
 
-# A trend must move usage by this fraction of its mean over the period, and explain this fraction of
-# its variance. Without one, usage is irregular if its deviation exceeds this multiple of its mean.
-MIN_TREND_CHANGE = 0.25
-MIN_TREND_FIT = 0.1
-MAX_STEADY_VARIATION = 1.0
+# A trend or a step must move usage by more than this fraction of its mean.
+MIN_CHANGE = 0.25
+# The fraction of the variance of daily usage that a line must explain to be a trend, and that a line
+# or a step must explain to be a change of behaviour.
+MIN_TREND_FIT, MIN_CHANGE_FIT = 0.1, 0.3
 
 # Daily amounts from which usage counts as medium and as high.
 MEDIUM_USAGE, HIGH_USAGE = 50, 200
 
 
+@dataclass(frozen=True)
+class DailyUsage:
+    """Each user's ``usage`` per ``day``, counted from 0 at ``start``, over a period of ``days`` days.
+
+    Days without records count as 0 but have no row: they add nothing to the sums that lines and
+    steps are fitted from, and a jump to or from one is read off its neighbour.
+    """
+
+    rows: DataFrame
+    start: date
+    days: int
+
+    def line_figures(self) -> list[Column]:
+        """Aggregates per user: mean, variance, least-squares slope and the variance that the line explains."""
+        day, usage = F.col("day"), F.col("usage")
+        day_variance = (self.days**2 - 1) / 12
+        mean = F.sum(usage) / self.days
+        slope = F.try_divide(F.sum((day - (self.days - 1) / 2) * usage), F.lit(self.days * day_variance))
+        return [
+            mean.alias("mean_daily"),
+            (F.sum(usage**2) / self.days - mean**2).alias("variance"),
+            slope.alias("slope"),
+            (slope**2 * day_variance).alias("line_variance"),
+        ]
+
+
 def time_of_day(records: DataFrame) -> DataFrame:
     """Per user, the records in each slot of the week and the busiest slot, the earliest on ties."""
     timed = _attributable(records).selectExpr("user_id", "weekday(ts) AS weekday", "hour(ts) AS hour")
-    counts = timed.groupBy("user_id").agg(*(F.expr(f"count_if({applies}) AS {name}") for _, name, applies in USAGE_SLOTS))
-    busiest = F.greatest(*(name for _, name, _ in USAGE_SLOTS))
-    return counts.withColumn("usage_slot", F.coalesce(*(F.when(F.col(name) == busiest, label) for label, name, _ in USAGE_SLOTS)))
+    counts = [F.expr(f"count_if({applies}) AS {count}") for count, applies in USAGE_SLOTS.values()]
+    busiest = F.greatest(*(count for count, _ in USAGE_SLOTS.values()))
+    slot = first_that_holds({label: F.col(count) == busiest for label, (count, _) in USAGE_SLOTS.items()})
+    return timed.groupBy("user_id").agg(*counts).withColumn("usage_slot", slot)
+
+
+def daily_usage(records: DataFrame, months: int = USAGE_MONTHS) -> DailyUsage:
+    """Sum the finite amounts per user and day, from the first day with records in the last ``months`` of them."""
+    require(months >= 1, "months must be at least 1.")
+    dated = _attributable(records).where(is_finite("value")).withColumn("date", F.col("ts").cast("date"))
+    latest = [row["date"] for row in dated.select("date").distinct().orderBy(F.desc("date")).take(31 * months)]
+    end = max(latest, default=date.max)
+    start = min((day for day in latest if day > months_before(end, months)), default=end)
+    rows = (
+        dated.where(F.col("ts") >= timestamp(start))
+        .groupBy("user_id", F.datediff("date", timestamp(start)).alias("day"))
+        .agg(F.sum("value").alias("usage"))
+    )
+    return DailyUsage(rows, start, (end - start).days + 1)
 
 
-def trend(records: DataFrame, months: int = USAGE_MONTHS) -> DataFrame:
-    """Per user, the mean, slope and largest jump of daily usage over the last ``months`` of records.
+def trend(daily: DailyUsage) -> DataFrame:
+    """Per user: the mean, slope and largest jump of daily usage, and whether it rises, falls or neither.
 
-    Days without records count as 0 but are never generated: they add nothing to the sums behind a
-    least-squares line, and a jump to or from one is read off its neighbour.
+    Without a trend, usage is irregular if its standard deviation exceeds its mean.
     """
-    measured = _attributable(records).where(is_finite("value")).withColumn("day", F.col("ts").cast("date"))
-    first, last = _period(measured, months)
-    days = (last - first).days + 1
-    daily = (
-        measured.where(F.col("ts") >= timestamp(first))
-        .groupBy("user_id", F.datediff("day", F.lit(first.isoformat())).alias("x"))
-        .agg(F.sum("value").alias("y"))
-    )
-
-    by_day = Window.partitionBy("user_id").orderBy("x")
-    x, y = F.col("x"), F.col("y")
-    day_before = F.when(F.lag(x).over(by_day) == x - 1, F.lag(y).over(by_day)).when(x > 0, 0)
-    idle_next = ~F.lead(x).over(by_day).eqNullSafe(x + 1) & (x < days - 1)
-    jumps = daily.withColumn("jump", F.greatest(F.abs(y - day_before), F.when(idle_next, F.abs(y))))
-
-    day_variance = (days**2 - 1) / 12
-    fitted_slope = F.try_divide(F.sum((x - (days - 1) / 2) * y), F.lit(days * day_variance))
-    figures = jumps.groupBy("user_id").agg(
-        (F.sum(y) / days).alias("mean_daily"),
-        F.when(F.max("jump") == 0, 0).otherwise(fitted_slope).alias("slope"),
-        F.max("jump").alias("largest_jump"),
-        (F.sum(y * y) / days - F.pow(F.sum(y) / days, 2)).alias("variance"),
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    day, usage = F.col("day"), F.col("usage")
+    usage_before = F.when(F.lag(day).over(by_day) == day - 1, F.lag(usage).over(by_day)).when(day > 0, 0)
+    is_idle_next = ~F.lead(day).over(by_day).eqNullSafe(day + 1) & (day < daily.days - 1)
+    jumps = daily.rows.withColumn("jump", F.greatest(F.abs(usage - usage_before), F.when(is_idle_next, F.abs(usage))))
+    figures = jumps.groupBy("user_id").agg(*daily.line_figures(), F.max("jump").alias("largest_jump"))
+
+    slope = F.when(F.col("largest_jump") == 0, 0).otherwise(F.col("slope"))
+    is_trend = _is_notable(slope * (daily.days - 1), "line_variance", MIN_TREND_FIT)
+    labels = {
+        "crescente": is_trend & (slope > 0),
+        "decrescente": is_trend & (slope < 0),
+        "irregular": F.col("variance") > F.col("mean_daily") ** 2,
+    }
+    label = first_that_holds(labels, "estável")
+    return figures.select("user_id", "mean_daily", slope.alias("slope"), "largest_jump", label.alias("trend"))
+
+
+def change(daily: DailyUsage) -> DataFrame:
+    """Per user, whether usage changed abruptly, gradually or not at all.
+
+    Each user's days are split into the two runs whose means fit them best. The change is abrupt
+    if that step explains more than a straight line does; ``change_date`` is then its first day.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    summed = daily.rows.withColumns(
+        {"so_far": F.sum("usage").over(by_day), "total": F.sum("usage").over(Window.partitionBy("user_id"))}
     )
-    slope, level, variance = F.col("slope"), F.abs("mean_daily"), F.col("variance")
-    moving = (F.abs(slope) * (days - 1) > MIN_TREND_CHANGE * level) & (slope**2 * day_variance >= MIN_TREND_FIT * variance)
-    label = (
-        F.when(moving & (slope > 0), "crescente")
-        .when(moving & (slope < 0), "decrescente")
-        .when(variance > (MAX_STEADY_VARIATION * level) ** 2, "irregular")
-        .otherwise("estável")
+    # The best split always lies next to a day with records.
+    day, so_far = F.col("day"), F.col("so_far")
+    splits = F.greatest(_split(day, so_far - F.col("usage"), daily.days), _split(day + 1, so_far, daily.days))
+    figures = summed.groupBy("user_id").agg(*daily.line_figures(), F.max(splits).alias("best")).select("*", "best.*")
+
+    is_step = _is_notable(F.col("mean_after") - F.col("mean_before"), "step_variance", MIN_CHANGE_FIT)
+    is_abrupt = is_step & (F.col("step_variance") > F.col("line_variance"))
+    is_gradual = _is_notable(F.col("slope") * (daily.days - 1), "line_variance", MIN_CHANGE_FIT)
+    return figures.select(
+        "user_id",
+        "mean_before",
+        "mean_after",
+        F.when(is_abrupt, F.date_add(timestamp(daily.start), "split_day")).alias("change_date"),
+        first_that_holds({"abrupta": is_abrupt, "gradual": is_gradual}, "sem_mudança").alias("usage_change"),
     )
-    return figures.withColumn("trend", label).drop("variance")
 
 
 def usage_amounts(records: DataFrame) -> DataFrame:
@@ -91,22 +145,25 @@ def usage_amounts(records: DataFrame) -> DataFrame:
 
 def daily_categories(amounts: DataFrame) -> DataFrame:
     """From ``usage_amounts`` summed per kind: each user's day with its main kind and level of use."""
-    days = amounts.groupBy("user_id", "usage_day").agg(
-        F.sum("records").alias("records"),
-        F.sum("total_usage").alias("total_usage"),
-        most_frequent("event_type", "records").alias("main_type"),
-    )
+    main_type = most_frequent("event_type", "records").alias("main_type")
+    days = amounts.groupBy("user_id", "usage_day").agg(*sums_of("records", "total_usage"), main_type)
     total = F.col("total_usage")
-    return days.withColumn("usage_level", F.when(total >= HIGH_USAGE, "alto").when(total >= MEDIUM_USAGE, "médio").otherwise("baixo"))
+    level = first_that_holds({"alto": total >= HIGH_USAGE, "médio": total >= MEDIUM_USAGE}, "baixo")
+    return days.withColumn("usage_level", level)
 
 
 def _attributable(records: DataFrame) -> DataFrame:
     return records.where("user_id IS NOT NULL AND ts IS NOT NULL")
 
 
-def _period(measured: DataFrame, months: int) -> tuple[date, date]:
-    """The first and last day with records within ``months`` of the latest record."""
-    latest_days = [row["day"] for row in measured.select("day").distinct().orderBy(F.desc("day")).take(31 * months)]
-    if not latest_days:
-        return date.max, date.max
-    return min(day for day in latest_days if day > months_before(latest_days[0], months)), latest_days[0]
+def _is_notable(movement: Column, explained: str, min_fit: float) -> Column:
+    return (F.abs(movement) > MIN_CHANGE * F.abs("mean_daily")) & (F.col(explained) >= min_fit * F.col("variance"))
+
+
+def _split(day: Column, usage_before: Column, days: int) -> Column:
+    """The step that starts on ``day``, led by the variance it explains; that is null if a side is empty."""
+    before, after = F.try_divide(usage_before, day), F.try_divide(F.col("total") - usage_before, days - day)
+    explained = (after - before) ** 2 * day * (days - day) / days**2
+    return F.struct(
+        explained.alias("step_variance"), day.alias("split_day"), before.alias("mean_before"), after.alias("mean_after")
+    )

@@ -10,7 +10,8 @@ from retentia.operators import contract_views, enrichment, profiling, quality
 from retentia.operators.features import model_tenure
 from retentia.operators.joins import stack
 from retentia.operators.quality import CUSTOMER_RULES, Rules
-from retentia.runtime import local_table
+from retentia.runtime import local_table, materialize
+from retentia.sources.audit import audit_tables, table_states
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.outputs import Outputs
 from retentia.sources.schemas import SCHEMAS, SOURCE_TABLES
@@ -40,19 +41,15 @@ def setup_check(
     the quality figures are null and the data is not ready.
     """
     catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
-    audit = _audit(catalog, {name: list(SCHEMAS[name]) for name in SOURCE_TABLES})
-    states = audit.groupBy("table_name").agg(
-        F.expr("max(row_count) IS NOT NULL AS found"),
-        F.max("row_count").alias("row_count"),
-        F.expr("concat_ws(' ', sort_array(collect_list(IF(finding = 'missing_column', column_name, NULL)))) AS missing_columns"),
-    )
-    sources = outputs.report("sources", states)
+    audit = audit_tables(catalog, {name: list(SCHEMAS[name]) for name in SOURCE_TABLES})
+    sources = outputs.report("sources", table_states(audit))
     if all(source["found"] for source in sources) and catalog.exists("customer_extract"):
         customers = catalog.stored("customer_extract")
-        issues = quality.issues(customers, rules)
-        score = quality.quality_score(customers, local_table(spark, outputs.report("quality_issues", issues), issues.schema))
+        issues = materialize(quality.issues(customers, rules))
+        outputs.report("quality_issues", issues)
+        score = quality.quality_score(customers, issues)
     else:
-        score = local_table(spark, [(*[None] * 7, False)], _SCORE_SCHEMA)
+        score = local_table(spark, [(None, None, None, None, None, None, None, False)], _SCORE_SCHEMA)
     source_rows = sum(source["row_count"] or 0 for source in sources)
     return score.select(F.lit(source_rows).cast("bigint").alias("source_rows"), "*")
 
@@ -61,7 +58,7 @@ def source_audit(
     spark: SparkSession, inputs: InputsLike, *, expected: Mapping[str, Sequence[str]] = EXPECTED_COLUMNS
 ) -> DataFrame:
     """List every column that each expected table has or lacks. An absent table is a finding, not an error."""
-    return _audit(Catalog(spark, inputs), expected)
+    return audit_tables(Catalog(spark, inputs), expected)
 
 
 def join_key_audit(spark: SparkSession, inputs: InputsLike) -> DataFrame:
@@ -131,24 +128,5 @@ def approx_value_quantiles(spark: SparkSession, inputs: InputsLike) -> DataFrame
 
 
 def _per_table(catalog: Catalog, names: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    catalog.open_all(names)
     return stack(describe(catalog.stored(name)).select(F.lit(name).alias("table_name"), "*") for name in names)
-
-
-def _audit(catalog: Catalog, expected: Mapping[str, Sequence[str]]) -> DataFrame:
-    present = [name for name in expected if catalog.exists(name)]
-    findings = []
-    for name, needed in expected.items():
-        stored, required = (catalog.stored(name).dtypes, catalog.required_columns(name)) if name in present else ([], ())
-        for position, (column, data_type) in enumerate(stored, start=1):
-            findings.append((name, column, "present", position, data_type, column not in required))
-        absence = "missing_column" if name in present else "missing_table"
-        findings += [(name, column, absence, None, None, None) for column in needed if column not in dict(stored)]
-    schema = "table_name string, column_name string, finding string, column_position int, data_type string, is_nullable boolean"
-    listed = local_table(catalog.spark, findings, schema)
-    counts = stack(
-        [
-            local_table(catalog.spark, [], "table_name string, row_count bigint"),
-            *(catalog.stored(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in present),
-        ]
-    )
-    return listed.join(counts, "table_name", "left").select(*listed.columns[:3], "row_count", *listed.columns[3:])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from retentia.operators import behaviour, usage
+from retentia.operators.engagement import engagement
 from retentia.settings import SUPPORT_MONTHS, USAGE_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.schemas import CUSTOMER_FILE_COLUMNS
@@ -22,7 +23,7 @@ def payment_profile(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 def engagement_categories(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Classify each customer's satisfaction, digital use, response to promotions and openness to new products."""
     catalog = Catalog(spark, inputs)
-    return behaviour.engagement(catalog.table("contracts"), catalog.table("tickets"), catalog.as_of)
+    return engagement(catalog.table("contracts"), catalog.table("tickets"), catalog.as_of)
 
 
 def usage_time_of_day(spark: SparkSession, inputs: InputsLike) -> DataFrame:
@@ -32,4 +33,9 @@ def usage_time_of_day(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
 def usage_trend(spark: SparkSession, inputs: InputsLike, *, months: int = USAGE_MONTHS) -> DataFrame:
     """Say whether each subscriber's daily usage is rising, falling, steady or irregular."""
-    return usage.trend(Catalog(spark, inputs).table("events"), months)
+    return usage.trend(usage.daily_usage(Catalog(spark, inputs).table("events"), months))
+
+
+def usage_change(spark: SparkSession, inputs: InputsLike, *, months: int = USAGE_MONTHS) -> DataFrame:
+    """Say whether each subscriber's usage changed abruptly, and when, or gradually, or not at all."""
+    return usage.change(usage.daily_usage(Catalog(spark, inputs).table("events"), months))

@@ -35,7 +35,11 @@ def churn_models_by_cluster(spark: SparkSession, inputs: InputsLike, *, output_d
 
 
 def churn_model_monitor(
-    spark: SparkSession, inputs: InputsLike, *, cutoffs: RiskCutoffs = STANDARD_CUTOFFS, classifier_dir: str | None = None
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    cutoffs: RiskCutoffs = STANDARD_CUTOFFS,
+    classifier_dir: str | None = None,
 ) -> DataFrame:
     """Measure each segment's classifier on the held-out contracts and flag those below the minimum quality."""
     predicted = _predictions(Segmentation(spark, inputs), classifier_dir, None).where("held_out")
@@ -98,7 +102,8 @@ def campaign_return_by_cluster(
     """Project each segment's return on a retention offer to its contracts at risk, under the given ``terms``."""
     segmentation = Segmentation(spark, inputs)
     scores = _risk_scores(segmentation, cutoffs, classifier_dir, Outputs(spark, output_dir))
-    return campaigns.campaign_return(campaigns.campaign_groups(scores, segmentation.personas), segmentation.personas, terms)
+    groups = campaigns.campaign_groups(scores, segmentation.personas)
+    return campaigns.campaign_return(groups, segmentation.personas, terms)
 
 
 def _predictions(segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None) -> DataFrame:
@@ -112,7 +117,9 @@ def _predictions(segmentation: Segmentation, classifier_dir: str | None, output_
     return classifier_store.load_segment_classifiers(spark, classifier_dir).predict(rows)
 
 
-def _risk_scores(segmentation: Segmentation, cutoffs: RiskCutoffs, classifier_dir: str | None, outputs: Outputs) -> DataFrame:
+def _risk_scores(
+    segmentation: Segmentation, cutoffs: RiskCutoffs, classifier_dir: str | None, outputs: Outputs
+) -> DataFrame:
     active = _predictions(segmentation, classifier_dir, outputs.folder).where("NOT churned")
     scores = with_personas(active, segmentation.personas).select(
         "contract_id",

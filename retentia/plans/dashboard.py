@@ -12,7 +12,8 @@ from retentia.sources.segment_exports import export_files, parse_exports
 
 def read_segment_export(spark: SparkSession, inputs: InputsLike, *, export_dir: str | None = None) -> DataFrame:
     """Read the export files into one typed table."""
-    return parse_exports(export_files(spark, export_dir) if export_dir else Catalog(spark, inputs).table("segment_exports"))
+    files = export_files(spark, export_dir) if export_dir else Catalog(spark, inputs).table("segment_exports")
+    return parse_exports(files)
 
 
 def segment_category_counts(spark: SparkSession, inputs: InputsLike, *, export_dir: str | None = None) -> DataFrame:

@@ -50,7 +50,10 @@ def ordinal_encode(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 
 
 def category_codes(
-    spark: SparkSession, inputs: InputsLike, *, columns: Sequence[str] = ("due_day", "birth_date", "city", "speed", "account")
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    columns: Sequence[str] = ("due_day", "birth_date", "city", "speed", "account"),
 ) -> DataFrame:
     """Encode columns of any type in their natural order, with -1 for missing values."""
     return _codes(_contracts(Catalog(spark, inputs)), columns, "codes")
@@ -68,7 +71,8 @@ def encode_new_data(
     contracts, is_older = _contracts(catalog).select("contract_id", "creation_date", *columns), _is_older(catalog)
 
     def fit_and_store(encoding: str) -> CategoryDictionary:
-        return _stored(fit_dictionary(contracts.where(is_older), columns, encoding), outputs.path(f"dictionary_{encoding}"))
+        fitted = fit_dictionary(contracts.where(is_older), columns, encoding)
+        return _stored(fitted, outputs.path(f"dictionary_{encoding}"))
 
     coded = contracts.where(~is_older)
     for dictionary in concurrently(spark, (partial(fit_and_store, encoding) for encoding in CODE_COLUMNS)):
@@ -95,7 +99,8 @@ def encode_enriched_features(spark: SparkSession, inputs: InputsLike, *, output_
     """Extract, enrich and ordinally encode the contracts into a numeric table, and store its dictionary."""
     outputs = Outputs(spark, output_dir)
     enriched = enriched_features(spark, inputs, output_dir=outputs.folder)
-    dictionary = _stored(fit_dictionary(enriched, list(CATEGORY_ORDERS), "ordinal"), outputs.path("enriched_dictionary"))
+    fitted = fit_dictionary(enriched, list(CATEGORY_ORDERS), "ordinal")
+    dictionary = _stored(fitted, outputs.path("enriched_dictionary"))
     numeric = (name + CODE_SUFFIX if name in dictionary.source_types else name for name in enriched.columns)
     return dictionary.encode(enriched).select(*numeric)
 
@@ -124,7 +129,8 @@ def target_encode(
 ) -> DataFrame:
     """Encode categories by the churn rate of the other contracts that share them."""
     catalog = Catalog(spark, inputs)
-    return leave_contract_out_rates(with_churn_outcome(catalog.table("contracts"), catalog.table("cancellations")), columns)
+    outcomes = with_churn_outcome(catalog.table("contracts"), catalog.table("cancellations"))
+    return leave_contract_out_rates(outcomes, columns)
 
 
 def _contracts(catalog: Catalog) -> DataFrame:

@@ -54,7 +54,8 @@ def enriched_features(spark: SparkSession, inputs: InputsLike, *, output_dir: st
     Fees are compared with the whole base, before any row is dropped.
     """
     outputs, enriched = Outputs(spark, output_dir), _enriched(Catalog(spark, inputs))
-    candidates = materialize(enriched.select([name for name in enrichment.ANALYSIS_COLUMNS if name in enriched.columns]))
+    available = [name for name in enrichment.ANALYSIS_COLUMNS if name in enriched.columns]
+    candidates = materialize(enriched.select(available))
     analysis = enrichment.analysis_table(enrichment.valid_rows(candidates))
     reports = [
         lambda: outputs.report("validity_funnel", enrichment.validity_funnel(candidates)),

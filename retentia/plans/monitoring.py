@@ -39,7 +39,7 @@ def ks_drift_by_cluster(
     """Test within each segment whether the fees of recent contracts differ from those of older ones."""
     segmentation = Segmentation(spark, inputs)
     is_new = F.col("creation_date") >= period_start(segmentation.catalog.as_of, recent_months)
-    samples = segmentation.contracts().select("cluster_id", is_new.alias("is_new"), F.col("contract_value").alias("value"))
+    samples = segmentation.contracts().withColumns({"is_new": is_new, "value": F.col("contract_value")})
     return drift.ks_test(samples, ["cluster_id"], alpha)
 
 

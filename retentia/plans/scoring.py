@@ -31,7 +31,10 @@ def batch_score(spark: SparkSession, inputs: InputsLike, *, output_dir: str | No
     segmentation = Segmentation(spark, inputs)
     version, as_of = segmentation.model.version, segmentation.catalog.as_of
     predictions = segmentation.scored().select(
-        "contract_id", F.lit(version).cast("string").alias("model_version"), *LABELS, timestamp(as_of).alias("predicted_at")
+        "contract_id",
+        F.lit(version).cast("string").alias("model_version"),
+        *LABELS,
+        timestamp(as_of).alias("predicted_at"),
     )
     if version is None:
         return predictions
@@ -58,7 +61,8 @@ def score_customers(
     needed = {"customer_name", "customer_doc", *FEATURE_INPUTS, *model.features}
     contracts = usable_contracts(contracts.select([name for name in contracts.columns if name in needed]))
     if contract_ids or documents:
-        chosen = selection.named_contracts(contracts, contract_ids, documents).withColumn("list_name", F.lit(AD_HOC_LIST))
+        named = selection.named_contracts(contracts, contract_ids, documents)
+        chosen = named.withColumn("list_name", F.lit(AD_HOC_LIST))
     else:
         chosen = selection.listed_contracts(contracts, catalog.table("key_lists"))
     chosen = materialize(selection.first_rows(chosen, limit))

@@ -22,7 +22,7 @@ from retentia.operators.kmodes.seeding import cao_seeds, huang_starts
 from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import concurrently, local_table, materialize
-from retentia.settings import MAX_CLUSTERS, KModesSettings, require
+from retentia.settings import KModesSettings, require, require_cluster_count
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry
 from retentia.sources.outputs import Outputs
@@ -32,6 +32,8 @@ STANDARD_FIT = KModesSettings()
 CONFIGURED_FIT = KModesSettings(clusters=7, starts=10)
 REPRODUCIBLE_FIT = KModesSettings(init="cao")
 
+OVERVIEW_COLUMNS = ("cluster_id", "contracts", "value_mean", "main_region", "churn_pct", "tickets_mean")
+
 
 def train_segments(
     spark: SparkSession, inputs: InputsLike, *, settings: KModesSettings = STANDARD_FIT, output_dir: str | None = None
@@ -45,11 +47,11 @@ def train_segments(
     model = fit(stored_combinations(rows, SEGMENT_FEATURES), SEGMENT_FEATURES, settings).final.model
     clustered = assign(rows, model)
     if model.modes:
-        overview = ("cluster_id", "contracts", "value_mean", "main_region", "churn_pct", "tickets_mean")
+        overview = cluster_figures(clustered).select(*OVERVIEW_COLUMNS).orderBy("cluster_id")
         steps = [
             partial(ModelRegistry(spark, outputs.path("models")).publish, model, asdict(settings)),
             partial(outputs.csv, "clustered_contracts", clustered),
-            lambda: outputs.report("trained_clusters", cluster_figures(clustered).select(*overview).orderBy("cluster_id")),
+            partial(outputs.report, "trained_clusters", overview),
         ]
         concurrently(spark, steps)
     return clustered.select("contract_id", *SEGMENT_FEATURES, "cluster_id", "distance")
@@ -90,7 +92,8 @@ def train_configured_model(
 
 def kmodes_init_cao(spark: SparkSession, inputs: InputsLike, *, clusters: int = STANDARD_FIT.clusters) -> DataFrame:
     """Choose starting modes deterministically, by density and distance."""
-    seeds = cao_seeds(_combinations(spark, inputs), SEGMENT_FEATURES, KModesSettings(clusters).clusters)[0]
+    require_cluster_count(clusters)
+    seeds = cao_seeds(_combinations(spark, inputs), SEGMENT_FEATURES, clusters)[0]
     figures = {
         "density bigint": [seed.density for seed in seeds],
         "nearest_distance int": [seed.distance if place else None for place, seed in enumerate(seeds)],
@@ -102,7 +105,8 @@ def kmodes_init_huang(
     spark: SparkSession, inputs: InputsLike, *, clusters: int = STANDARD_FIT.clusters, seed: int = STANDARD_FIT.seed
 ) -> DataFrame:
     """Draw starting modes by value frequency, and show the real combination that each was moved to."""
-    ((drawn, start),) = huang_starts(_combinations(spark, inputs), SEGMENT_FEATURES, KModesSettings(clusters).clusters, 1, seed)
+    require_cluster_count(clusters)
+    drawn, start = huang_starts(_combinations(spark, inputs), SEGMENT_FEATURES, clusters, starts=1, seed=seed)[0]
     rows = [
         (cluster, *values)
         for cluster, draw, mode in zip(start.cluster_ids, drawn.modes, start.modes)
@@ -111,7 +115,9 @@ def kmodes_init_huang(
     return local_table(spark, rows, "cluster_id bigint, feature string, drawn_value string, start_value string")
 
 
-def kmodes_fit_cao(spark: SparkSession, inputs: InputsLike, *, settings: KModesSettings = REPRODUCIBLE_FIT) -> DataFrame:
+def kmodes_fit_cao(
+    spark: SparkSession, inputs: InputsLike, *, settings: KModesSettings = REPRODUCIBLE_FIT
+) -> DataFrame:
     """Fit a model from deterministic starting modes and return its modes, sizes and costs."""
     fitted = fit(_combinations(spark, inputs), SEGMENT_FEATURES, settings)
     iterations = [fitted.iterations] * len(fitted.final.sizes)
@@ -129,6 +135,7 @@ def kmodes_warm_start(
 
     Cluster ids are kept, so personas stay attached. The result shows how far each mode moved.
     """
+    require(max_iterations >= 1, "max_iterations must be at least 1.")
     segmentation = Segmentation(spark, inputs)
     stored = segmentation.model
     fitted = refine(materialize(segmentation.combinations()), {0: stored}, max_iterations)[0]
@@ -143,9 +150,10 @@ def kmodes_warm_start(
 
 def kmodes_choose_k(spark: SparkSession, inputs: InputsLike, *, fewest: int = 3, most: int = 15) -> DataFrame:
     """Compare every number of clusters from ``fewest`` to ``most`` by cost and categorical silhouette."""
-    require(1 <= fewest < most <= MAX_CLUSTERS, f"Cluster counts must satisfy 1 <= fewest < most <= {MAX_CLUSTERS}.")
-    counts = range(fewest, most + 1)
-    return validation.compare_cluster_counts(_combinations(spark, inputs), SEGMENT_FEATURES, counts, STANDARD_FIT.max_iterations)
+    require_cluster_count(most)
+    require(1 <= fewest < most, "fewest must be at least 1 and below most.")
+    combinations, counts = _combinations(spark, inputs), range(fewest, most + 1)
+    return validation.compare_cluster_counts(combinations, SEGMENT_FEATURES, counts, STANDARD_FIT.max_iterations)
 
 
 def kmodes_cv_stability(
@@ -153,8 +161,9 @@ def kmodes_cv_stability(
 ) -> DataFrame:
     """Check by cross-validation whether refitting on most of the contracts finds the same segments."""
     require(folds >= 2, "folds must be at least 2.")
-    settings, rows = KModesSettings(clusters), clustering_features(spark, inputs)
-    return validation.cross_validate(rows, SEGMENT_FEATURES, settings.clusters, folds, settings.max_iterations)
+    require_cluster_count(clusters)
+    rows = clustering_features(spark, inputs)
+    return validation.cross_validate(rows, SEGMENT_FEATURES, clusters, folds, STANDARD_FIT.max_iterations)
 
 
 def _combinations(spark: SparkSession, inputs: InputsLike) -> DataFrame:

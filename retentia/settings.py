@@ -40,6 +40,11 @@ def require(condition: bool, message: str) -> None:
         raise SettingsError(message)
 
 
+def require_cluster_count(clusters: int) -> None:
+    """Refuse a number of clusters that no model can have."""
+    require(1 <= clusters <= MAX_CLUSTERS, f"The number of clusters must be from 1 to {MAX_CLUSTERS}.")
+
+
 @dataclass(frozen=True)
 class KModesSettings:
     """How to fit k-modes. Cao's start is deterministic, so it ignores ``starts`` and ``seed``."""
@@ -51,7 +56,7 @@ class KModesSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        require(1 <= self.clusters <= MAX_CLUSTERS, f"clusters must be from 1 to {MAX_CLUSTERS}.")
+        require_cluster_count(self.clusters)
         require(self.init.lower() in INIT_METHODS, f"init must be one of {INIT_METHODS}, not {self.init!r}.")
         require(self.starts >= 1, "starts must be at least 1.")
         require(self.max_iterations >= 1, "max_iterations must be at least 1.")

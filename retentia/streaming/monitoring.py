@@ -3,18 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from retentia.functions.numbers import or_zero, summary_total
 from retentia.operators.cluster_composition import proposed_modes
-from retentia.operators.cluster_reports import with_empty_clusters
+from retentia.operators.drift import daily_mix_drift
 from retentia.operators.frequencies import value_counts
 from retentia.operators.merging import sum_per
 from retentia.operators.requests import score_requests
 from retentia.plans.segmentation import Segmentation
-from retentia.runtime import materialize
-from retentia.settings import MAX_MIX_SHIFT
-from retentia.sources.catalog import InputsLike
+from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.model_store import current_model
 from retentia.sources.outputs import Outputs
 from retentia.streaming.runner import Streams
 
@@ -23,26 +20,26 @@ def stream_cluster_drift(
     spark: SparkSession, inputs: InputsLike, *, interval: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily segment mix of requests in ``daily_mix``, with an alert where it departs from the base's."""
-    segmentation, outputs = Segmentation(spark, inputs), Outputs(spark, output_dir)
+    segmentation = Segmentation(spark, inputs)
     model = segmentation.model
-    sizes = segmentation.contracts().groupBy("cluster_id").count()
-    base = materialize(sizes.select("cluster_id", (F.col("count") / summary_total("count")).alias("base_share")))
+    base_sizes = dict.fromkeys(model.cluster_ids, 0)
+    base_sizes.update(segmentation.contracts().groupBy("cluster_id").count().collect())
 
-    def count(batch: DataFrame) -> DataFrame:
-        valid = score_requests(batch, model).where("is_valid")
+    def count(requests: DataFrame) -> DataFrame:
+        valid = score_requests(requests, model).where("is_valid")
         return valid.selectExpr("date(received_at) AS request_day", "cluster_id", "1L AS requests")
 
-    def daily_mix(counts: DataFrame) -> DataFrame:
-        days = with_empty_clusters(counts, "request_day", model.cluster_ids).join(F.broadcast(base), "cluster_id", "left")
-        share = F.col("requests") / summary_total("requests", "request_day")
-        shares = days.select(*counts.columns, share.alias("request_share"), or_zero("base_share").alias("base_share"))
-        distance = summary_total(F.expr("abs(request_share - base_share)"), "request_day") / 2
-        return shares.withColumn("day_distance", distance).withColumn("alert", F.col("day_distance") > MAX_MIX_SHIFT)
-
-    requests, merge = segmentation.catalog.stream("score_requests"), sum_per("request_day", "cluster_id")
-    with Streams(outputs) as streams:
-        mix = streams.fold("daily_mix", requests, merge, interval, step=count, once_per="request_id", summary=daily_mix)
-    return mix()
+    with Streams(Outputs(spark, output_dir)) as streams:
+        daily_mix = streams.fold(
+            "daily_mix",
+            segmentation.catalog.stream("score_requests"),
+            sum_per("request_day", "cluster_id"),
+            interval,
+            once_per="request_id",
+            step=count,
+            summary=partial(daily_mix_drift, base_sizes=base_sizes),
+        )
+    return daily_mix()
 
 
 def stream_incremental_modes(
@@ -52,15 +49,21 @@ def stream_incremental_modes(
 
     Only the votes are kept, so old requests are never read again. The model in force is not changed.
     """
-    segmentation = Segmentation(spark, inputs)
-    model = segmentation.model
+    catalog = Catalog(spark, inputs)
+    model = current_model(catalog)
 
-    def vote(batch: DataFrame) -> DataFrame:
-        counts = value_counts(score_requests(batch, model), model.features, ["cluster_id"])
-        return counts.where("category IS NOT NULL").toDF("cluster_id", "feature", "category", "votes")
+    def vote(requests: DataFrame) -> DataFrame:
+        counts = value_counts(score_requests(requests, model), model.features, ["cluster_id"])
+        return counts.where("category IS NOT NULL").withColumnsRenamed({"column_name": "feature", "weight": "votes"})
 
-    requests, merge = segmentation.catalog.stream("score_requests"), sum_per("cluster_id", "feature", "category")
-    outcome = partial(proposed_modes, model=model)
     with Streams(Outputs(spark, output_dir)) as streams:
-        proposal = streams.fold("proposed_modes", requests, merge, interval, step=vote, once_per="request_id", summary=outcome)
+        proposal = streams.fold(
+            "proposed_modes",
+            catalog.stream("score_requests"),
+            sum_per("cluster_id", "feature", "category"),
+            interval,
+            once_per="request_id",
+            step=vote,
+            summary=partial(proposed_modes, model=model),
+        )
     return proposal()

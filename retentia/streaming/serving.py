@@ -11,7 +11,7 @@ from retentia.operators import rollups
 from retentia.operators.cluster_reports import with_personas
 from retentia.operators.contract_views import model_view
 from retentia.operators.features import support_profile
-from retentia.operators.joins import is_broadcastable, stack
+from retentia.operators.joins import broadcast_if_small, stack
 from retentia.operators.kmodes.fitting import fit, stored_combinations
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.operators.requests import score_requests
@@ -26,6 +26,17 @@ from retentia.sources.outputs import Outputs
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import SEGMENT_FEATURES
 
+# The ticket total only grows and comes early, so the newest version of a row is also the greatest.
+RESCORED_COLUMNS = (
+    "contract_id",
+    "total_tickets",
+    "negative_tickets",
+    "support_profile",
+    "initial_cluster",
+    "cluster_id",
+    "risk",
+)
+
 
 def stream_score(
     spark: SparkSession, inputs: InputsLike, *, interval: str | None = None, output_dir: str | None = None
@@ -54,21 +65,22 @@ def stream_rescore_contracts(
     base = outputs.table_once("contracts_before_tickets", lambda: _before_any_ticket(segmentation))
 
     def rescore(counts: DataFrame) -> DataFrame:
-        touched = base.join(F.broadcast(counts) if is_broadcastable(counts) else counts, "contract_id")
+        touched = base.join(broadcast_if_small(counts), "contract_id")
         placed = segmentation.place(touched.withColumn("support_profile", support_profile()))
-        # The ticket total only grows, so with it in front the newest version of a row is the greatest.
-        return with_personas(placed, segmentation.personas).select(
-            "contract_row", "contract_id", "total_tickets", "negative_tickets", "support_profile", "initial_cluster", "cluster_id", "risk"
-        )
+        return with_personas(placed, segmentation.personas).select("contract_row", *RESCORED_COLUMNS)
 
-    running_counts = rollups.ticket_counts(segmentation.catalog.stream("tickets"))
+    totals = rollups.ticket_counts(segmentation.catalog.stream("tickets"))
     with Streams(outputs) as streams:
-        rescored = streams.fold("rescored_contracts", running_counts, greatest_per("contract_row"), interval, step=rescore)
+        rescored = streams.fold("rescored_contracts", totals, greatest_per("contract_row"), interval, step=rescore)
     return rescored().drop("contract_row")
 
 
 def retrain_and_serve(
-    spark: SparkSession, inputs: InputsLike, *, settings: KModesSettings = REPRODUCIBLE_FIT, output_dir: str | None = None
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    settings: KModesSettings = REPRODUCIBLE_FIT,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train and publish a model, then score the base and the request stream with it as loaded from storage.
 

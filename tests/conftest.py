@@ -69,5 +69,7 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """Stored models and personas, but no rows in any other table."""
-    tables = {name: rows if name in ("segment_modes", "personas") else [] for name, rows in made_up.awkward_tables().items()}
+    tables = {
+        name: rows if name in ("segment_modes", "personas") else [] for name, rows in made_up.awkward_tables().items()
+    }
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), tables)

@@ -53,7 +53,9 @@ def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 1) ->
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         for part in range(files):
-            pq.write_table(arrow_table(name, records[part::files]), table / f"part-{len(list(table.iterdir()))}.parquet")
+            pq.write_table(
+                arrow_table(name, records[part::files]), table / f"part-{len(list(table.iterdir()))}.parquet"
+            )
     return str(folder)
 
 
@@ -108,7 +110,13 @@ def awkward_tables() -> dict[str, list[dict]]:
                 due_day=[-1, 0, 1, 5, 10, 11, 20, 31, 32],
                 current_promotion=["Promo A", "promo a", ""],
                 trade_name=["", "NA", "\\N", ' a,"b" \\', "two\nlines\r\nthree\r", "x" * 5000],
-                birth_date=[date(1890, 1, 1), date(1925, 3, 23), date(1985, 5, 15), date(2011, 3, 24), date(2030, 1, 1)],
+                birth_date=[
+                    date(1890, 1, 1),
+                    date(1925, 3, 23),
+                    date(1985, 5, 15),
+                    date(2011, 3, 24),
+                    date(2030, 1, 1),
+                ],
                 last_update=[REPORT_DATE - timedelta(days=days) for days in range(5)],
             ),
         }
@@ -121,10 +129,19 @@ def awkward_tables() -> dict[str, list[dict]]:
             "last_update": moment(600),
             **pick(
                 ticket_id=["T1", "T2", "T3"],
-                ticket_type=["reclamacao / problema", "RECLAMAÇÃO", "Reclamac\u0327a\u0303o", "problema", "FALHA", "elogio"],
+                ticket_type=[
+                    "reclamacao / problema",
+                    "RECLAMAÇÃO",
+                    "Reclamac\u0327a\u0303o",
+                    "problema",
+                    "FALHA",
+                    "elogio",
+                ],
                 origin=["Chat", "chat", "Telefone", "Ouvidoria", "MISSING"],
                 status=["Fechado", "fechado", "Fechado ", "Concluído", "Concluido", "Aberto"],
-                closing_date=[(opened or YEAR_AGO) + gap for gap in (-TICK, timedelta(1) - TICK, timedelta(1), timedelta(9))],
+                closing_date=[
+                    (opened or YEAR_AGO) + gap for gap in (-TICK, timedelta(1) - TICK, timedelta(1), timedelta(9))
+                ],
             ),
         }
 
@@ -141,22 +158,56 @@ def awkward_tables() -> dict[str, list[dict]]:
         }
 
     def customer() -> dict:
-        numbers = ["0", "3", "12", " 44 ", "1.2e2", "+79.5", ".5", "7.", "-1", "20000", "x", "NaN", "1d", "89,90", "", "5\n"]
-        return pick(cliente_id=ids, idade=numbers, valor_mensalidade=numbers[:6], tempo_base_meses=numbers, faturas_atraso_12m=numbers)
+        numbers = [
+            "0",
+            "3",
+            "12",
+            " 44 ",
+            "1.2e2",
+            "+79.5",
+            ".5",
+            "7.",
+            "-1",
+            "20000",
+            "x",
+            "NaN",
+            "1d",
+            "89,90",
+            "",
+            "5\n",
+        ]
+        return pick(
+            cliente_id=ids,
+            idade=numbers,
+            valor_mensalidade=numbers[:6],
+            tempo_base_meses=numbers,
+            faturas_atraso_12m=numbers,
+        )
 
     def event() -> dict:
         values = [NAN, float("inf"), 0.0, -2.5, 1.25, 64.0, 256.0]
-        return {"ts": moment(230), **pick(user_id=[1, 1, 1, 2, 3, 4], event_type=["voz", "Voz", "MISSING"], value=values)}
+        return {
+            "ts": moment(230),
+            **pick(user_id=[1, 1, 1, 2, 3, 4], event_type=["voz", "Voz", "MISSING"], value=values),
+        }
 
     def request(number: int) -> dict:
         data = pick(**{feature: [*FEATURE_VALUES[feature], "new", 5] for feature in rng.sample(SEGMENT_FEATURES, 9)})
         body = json.dumps({"data": data, "extra": {"data": [1]}}, ensure_ascii=number % 2 == 0)
         odd_bodies = [None, "", "ping", body[:-1], body + " x", '{"data": []}', '{"data": {}}', f"[{body}]"]
         received = REPORT_DATE - timedelta(hours=rng.randrange(100))
-        return {"request_id": number, "received_at": received, "body": rng.choice(odd_bodies) if number % 5 == 0 else body}
+        return {
+            "request_id": number,
+            "received_at": received,
+            "body": rng.choice(odd_bodies) if number % 5 == 0 else body,
+        }
 
     requests = [request(number) for number in range(200)]
-    lists = [("both", "contract", ids[:90]), ("both", "document", documents[:30]), ("ids", "contract", [*ids[5:20], "", "?"])]
+    lists = [
+        ("both", "contract", ids[:90]),
+        ("both", "document", documents[:30]),
+        ("ids", "contract", [*ids[5:20], "", "?"]),
+    ]
     lists += [("ids", "email", ["x"]), ("docs", "document", documents[:9] * 2), ("none", "contract", ["' OR 1=1 --"])]
     lists += [("everyone", "email", ["x"])]
     header = "registro|Nome_Cluster.x|idade|cliente_fidelizado"
@@ -170,12 +221,25 @@ def awkward_tables() -> dict[str, list[dict]]:
         "key_lists": [{"list_name": name, "kind": kind, "entry": entry} for name, kind, own in lists for entry in own],
         "segment_exports": [{"file_name": "a", "file_bytes": export_file([header, "1|Novo|30|Sim", "2|Novo|NA|"])}],
         "segment_modes": [
-            {"model_version": version, "cluster_id": cluster, **{name: rng.choice(FEATURE_VALUES[name]) for name in SEGMENT_FEATURES}}
-            for version, clusters in [("20240101_000000", range(33)), ("20250101_000000", [9, 2, 40, 0, 5]), ("20240601_000000", [3])]
+            {
+                "model_version": version,
+                "cluster_id": cluster,
+                **{name: rng.choice(FEATURE_VALUES[name]) for name in SEGMENT_FEATURES},
+            }
+            for version, clusters in [
+                ("20240101_000000", range(33)),
+                ("20250101_000000", [9, 2, 40, 0, 5]),
+                ("20240601_000000", [3]),
+            ]
             for cluster in clusters
         ],
         "personas": [
-            {"cluster_id": cluster, "persona": f"Persona {cluster}", "risk": risk, "recommended_action": f"Action {cluster}"}
+            {
+                "cluster_id": cluster,
+                "persona": f"Persona {cluster}",
+                "risk": risk,
+                "recommended_action": f"Action {cluster}",
+            }
             for cluster, risk in [(0, "ALTO"), (1, "BAIXO"), (2, "MÉDIO-ALTO"), (5, "ALTO"), (9, "BAIXO")]
         ],
     }

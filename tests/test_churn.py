@@ -42,12 +42,22 @@ def trained(spark, medium, tmp_path_factory):
 def test_held_out_contracts_are_predicted_well(spark, medium, trained):
     model = current_model(Catalog(spark, medium)).restricted_to(CHURN_FEATURES)
     rows = [
-        (row["contract_id"], model.cluster_ids[brute_force.nearest([row[name] for name in CHURN_FEATURES], model.modes)], row["churn_status"] != "ativo")
+        (
+            row["contract_id"],
+            model.cluster_ids[brute_force.nearest([row[name] for name in CHURN_FEATURES], model.modes)],
+            row["churn_status"] != "ativo",
+        )
         for row in statement_records("clustering_features", medium)
     ]
     seen = Counter((cluster, churned) for contract_id, cluster, churned in rows if not is_held_out(contract_id))
-    with_own = {cluster for cluster, _ in seen if seen[cluster, True] * seen[cluster, False] and seen[cluster, True] + seen[cluster, False] >= 100}
-    expected = [(key, cluster, "cluster" if cluster in with_own else "global", churned) for key, cluster, churned in rows]
+    with_own = {
+        cluster
+        for cluster, _ in seen
+        if seen[cluster, True] * seen[cluster, False] and seen[cluster, True] + seen[cluster, False] >= 100
+    }
+    expected = [
+        (key, cluster, "cluster" if cluster in with_own else "global", churned) for key, cluster, churned in rows
+    ]
     assert_rows([row[:4] for row in trained[0]], [row for row in expected if is_held_out(row[0])])
     assert brute_force.area_under_curve(trained[0]) >= 0.7
 
@@ -67,7 +77,11 @@ def test_neither_held_out_outcomes_nor_row_order_change_the_classifiers(spark, a
 
 def test_segments_learn_opposite_patterns_and_odd_rows_get_a_probability(spark):
     rng = random.Random(2)
-    rows = [example(cluster, (band == "ab"[cluster]) == (rng.random() < 0.9), band) for cluster in (0, 1) for band in "ab" * 1500]
+    rows = [
+        example(cluster, (band == "ab"[cluster]) == (rng.random() < 0.9), band)
+        for cluster in (0, 1)
+        for band in "ab" * 1500
+    ]
     classifiers = fit_segment_classifiers(local_table(spark, [*rows, *[example(2, False, "a")] * 150], EXAMPLES))
     assert list(classifiers.own) == [0, 1]
     asked = [example(0, None, "a"), example(1, None, "a"), example(0, None, "new"), example(9, None, None)]
@@ -84,25 +98,37 @@ def test_the_monitor_counts_what_the_pairs_say(spark, medium, trained, as_if_lar
         flagged = [row.churned for row in rows if row.churn_probability >= 0.4]
         lost, caught, area = sum(row.churned for row in rows), sum(flagged), brute_force.area_under_curve(rows)
         precision, recall = caught / len(flagged) if flagged else None, caught / lost if lost else None
-        degraded = any(figure is not None and figure < least for figure, least in [(area, 0.7), (precision, 0.6), (recall, 0.6)])
+        degraded = any(
+            figure is not None and figure < least for figure, least in [(area, 0.7), (precision, 0.6), (recall, 0.6)]
+        )
         expected.append((cluster, len(rows), lost, area, len(flagged), caught, precision, recall, degraded))
     assert_rows(churn.churn_model_monitor(spark, medium, classifier_dir=trained[1]), expected)
 
 
 def test_risk_scores_agree_with_training_and_add_up_in_campaigns(spark, medium, trained, tmp_path):
     scores = churn.churn_risk_score(spark, medium).collect()
-    assert len(scores) == sum(row["churn_status"] == "ativo" for row in statement_records("clustering_features", medium))
+    assert len(scores) == sum(
+        row["churn_status"] == "ativo" for row in statement_records("clustering_features", medium)
+    )
     held_out = sorted((row.contract_id, row.churn_probability) for row in scores if is_held_out(row.contract_id))
     assert held_out == sorted((row.contract_id, row.churn_probability) for row in trained[0] if not row.churned)
     for row in scores:
-        assert row.risk_tier == ("ALTO" if row.churn_probability >= 0.7 else "MÉDIO" if row.churn_probability >= 0.4 else "BAIXO")
+        assert row.risk_tier == (
+            "ALTO" if row.churn_probability >= 0.7 else "MÉDIO" if row.churn_probability >= 0.4 else "BAIXO"
+        )
 
     groups = churn.retention_campaign_groups(spark, medium, classifier_dir=trained[1], output_dir=tmp_path).collect()
     assert len(groups) == 3 * len({row.cluster_id for row in scores})
     for group in groups:
-        cluster = [(row.risk_tier, row.contract_value or 0.0, row.churn_probability) for row in scores if row.cluster_id == group.cluster_id]
+        cluster = [
+            (row.risk_tier, row.contract_value or 0.0, row.churn_probability)
+            for row in scores
+            if row.cluster_id == group.cluster_id
+        ]
         tier = [(fee, chance) for risk, fee, chance in cluster if risk == group.risk_tier]
-        expected = len(cluster), sum(row[1] for row in cluster), len(tier), sum(fee for fee, _ in tier), sum(fee * chance for fee, chance in tier)
+        expected = len(cluster), sum(row[1] for row in cluster), len(tier), sum(fee for fee, _ in tier), sum(
+            fee * chance for fee, chance in tier
+        )
         assert group[3:] == pytest.approx(expected)
     listed = spark.read.parquet(f"{tmp_path}/campaign_lists").groupBy("cluster_id", "risk_tier").count()
     assert_rows(listed, [(group.cluster_id, group.risk_tier, group.contracts) for group in groups if group.contracts])
@@ -110,7 +136,9 @@ def test_risk_scores_agree_with_training_and_add_up_in_campaigns(spark, medium,
 
 def test_campaign_return_worked_by_hand(spark):
     rows = [(0, 100.0, 0.8, "ALTO"), (0, 200.0, 0.5, "MÉDIO"), (0, 900.0, 0.1, "BAIXO"), (3, 50.0, 0.1, "BAIXO")]
-    scores = local_table(spark, rows, "cluster_id bigint, contract_value double, churn_probability double, risk_tier string")
+    scores = local_table(
+        spark, rows, "cluster_id bigint, contract_value double, churn_probability double, risk_tier string"
+    )
     personas = made_up.frame(spark, "personas", *made_up.awkward_tables()["personas"])
     terms = CampaignTerms(contact_cost=10, save_rate=0.5, horizon_months=10, discount=0.1, discount_months=2)
     expected = [

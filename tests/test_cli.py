@@ -13,14 +13,18 @@ def test_train_then_score_with_the_published_model(spark, small, tmp_path, capsy
     assert ModelRegistry(spark, tmp_path / "models").settings()["max_iterations"] == 2
     assert "cluster_id" in capsys.readouterr().out
 
-    assert main(["cluster_distribution", "--data", small, "--model-dir", f"{tmp_path}/models", "--save", f"{tmp_path}/sizes"]) == 0
+    assert main(
+        ["cluster_distribution", "--data", small, "--model-dir", f"{tmp_path}/models", "--save", f"{tmp_path}/sizes"]
+    ) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/sizes").select("cluster_id"), zip(range(3)))
 
 
 def test_table_locations_and_rules_come_from_json(spark, small, tmp_path):
     (tmp_path / "tables.json").write_text(json.dumps({"customer_extract": {"path": f"{small}/personas.parquet"}}))
     rules = json.dumps({"cluster_id": {"numeric": True, "maximum": 7}})
-    assert main(["dq_issues", "--tables", f"{tmp_path}/tables.json", "--rules", rules, "--save", f"{tmp_path}/issues"]) == 0
+    assert main(
+        ["dq_issues", "--tables", f"{tmp_path}/tables.json", "--rules", rules, "--save", f"{tmp_path}/issues"]
+    ) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/issues"), [("cluster_id", "above_max", "warning", 2)])
 
 

@@ -51,7 +51,9 @@ def test_nothing_is_encoded_without_a_fit(spark, tmp_path):
 
 
 def test_booleans_and_repetitive_text_are_categorical(spark):
-    table = spark.range(210).selectExpr("id", "id > 3 AS flag", "string(id % 20) AS repetitive", "string(id % 21) AS varied")
+    table = spark.range(210).selectExpr(
+        "id", "id > 3 AS flag", "string(id % 20) AS repetitive", "string(id % 21) AS varied"
+    )
     assert categorical_columns(table) == ["flag", "repetitive"]
 
 
@@ -71,7 +73,14 @@ def test_spellings_merge_and_rare_categories_are_gathered(spark):
 
 def test_a_contract_never_sees_its_own_outcome(spark):
     schema = "contract_id string, churned boolean, city string"
-    rows = [("1", True, "a"), ("1", False, "a"), ("1", True, "own"), ("2", False, "a"), ("3", True, None), ("4", True, "MISSING")]
+    rows = [
+        ("1", True, "a"),
+        ("1", False, "a"),
+        ("1", True, "own"),
+        ("2", False, "a"),
+        ("3", True, None),
+        ("4", True, "MISSING"),
+    ]
     rates = [0.0, 0.0, 2 / 3, 0.5, 1.0, 1.0]
     result = leave_contract_out_rates(local_table(spark, rows, schema), ["city"])
     assert_rows(result, [(*row[:2], rate) for row, rate in zip(rows, rates)])

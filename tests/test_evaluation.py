@@ -20,7 +20,9 @@ METHODS = [silhouette.mismatch_silhouette, silhouette.euclidean_silhouette, silh
 
 def exact_silhouettes(folder, distances):
     scored = statement_records("scored_rows", folder)
-    return brute_force.silhouettes(distances([row["row_values"] for row in scored]), [row["cluster_id"] for row in scored])
+    return brute_force.silhouettes(
+        distances([row["row_values"] for row in scored]), [row["cluster_id"] for row in scored]
+    )
 
 
 def expected_test(dated_values):
@@ -33,12 +35,16 @@ def expected_test(dated_values):
 
 
 def test_mismatch_silhouette(spark, awkward, as_if_large):
-    assert_rows(evaluation.silhouette_mismatch(spark, awkward), exact_silhouettes(awkward, brute_force.mismatch_distances))
+    assert_rows(
+        evaluation.silhouette_mismatch(spark, awkward), exact_silhouettes(awkward, brute_force.mismatch_distances)
+    )
 
 
 def test_euclidean_silhouette_over_many_blocks(spark, awkward, as_if_large, monkeypatch):
     monkeypatch.setattr(silhouette, "BLOCK_SIZE", 100)
-    assert_rows(evaluation.silhouette_euclidean(spark, awkward), exact_silhouettes(awkward, brute_force.euclidean_distances))
+    assert_rows(
+        evaluation.silhouette_euclidean(spark, awkward), exact_silhouettes(awkward, brute_force.euclidean_distances)
+    )
 
 
 def test_the_estimate_is_close_even_from_a_small_sample(spark, medium, monkeypatch):
@@ -68,7 +74,12 @@ def test_adjusted_rand_ignores_numbering_and_survives_huge_counts(spark):
     rows = [(name, old, new, 1) for name, labels in labelings.items() for old, new in zip([0, 0, 1, 1], labels)]
     rows += [("one row", 0, 1, 1), ("one cluster", 0, 0, 10**12 + 1), ("huge", 0, 0, 10**12), ("huge", 1, 2, 10**12)]
     result = label_agreement(local_table(spark, rows, "name string, a int, b int, n bigint"), "a", "b", ["name"], "n")
-    expected = [("renumbered", 4, 1.0, 0.0), ("split", 4, 4 / 7, 75.0), ("crossed", 4, -0.5, 50.0), ("one row", 1, 1.0, 0.0)]
+    expected = [
+        ("renumbered", 4, 1.0, 0.0),
+        ("split", 4, 4 / 7, 75.0),
+        ("crossed", 4, -0.5, 50.0),
+        ("one row", 1, 1.0, 0.0),
+    ]
     assert_rows(result, [*expected, ("one cluster", 10**12 + 1, 1.0, 100.0), ("huge", 2 * 10**12, 1.0, 50.0)])
 
 
@@ -93,7 +104,9 @@ def test_evaluation_needs_a_model(spark, tmp_path):
 
 
 def test_drift_of_each_measure(spark, awkward, as_if_large):
-    contracts, tickets = (made_up.arrow_table(name, made_up.awkward_tables()[name]).to_pylist() for name in ("contracts", "tickets"))
+    contracts, tickets = (
+        made_up.arrow_table(name, made_up.awkward_tables()[name]).to_pylist() for name in ("contracts", "tickets")
+    )
     opened = [(row["opening_date"], row["closing_date"]) for row in tickets if row["opening_date"]]
     samples = {
         "contract_value": [(row["creation_date"], row["contract_value"]) for row in contracts],
@@ -107,7 +120,12 @@ def test_drift_of_each_measure(spark, awkward, as_if_large):
 def test_drift_within_each_cluster(spark, small):
     scored = statement_records("scored_rows", small)
     expected = [
-        (cluster, *expected_test((row["creation_date"], row["contract_value"]) for row in scored if row["cluster_id"] == cluster))
+        (
+            cluster,
+            *expected_test(
+                (row["creation_date"], row["contract_value"]) for row in scored if row["cluster_id"] == cluster
+            ),
+        )
         for cluster in {row["cluster_id"] for row in scored}
     ]
     assert_rows(monitoring.ks_drift_by_cluster(spark, small), expected)
@@ -117,7 +135,11 @@ def test_drift_of_separate_equal_and_empty_samples(spark):
     rows = [("apart", value > 5, value) for value in range(1, 11)]
     rows += [("equal", is_new, value) for is_new in (False, True) for value in (1, 2)] + [("one side", True, 1)]
     result = drift.ks_test(local_table(spark, rows, "name string, is_new boolean, value double"), ["name"])
-    expected = [("apart", 5, 5, 1.0, 0.007937, True), ("equal", 2, 2, 0.0, 1.0, False), ("one side", 0, 1, None, None, None)]
+    expected = [
+        ("apart", 5, 5, 1.0, 0.007937, True),
+        ("equal", 2, 2, 0.0, 1.0, False),
+        ("one side", 0, 1, None, None, None),
+    ]
     assert_rows(result, expected)
 
 

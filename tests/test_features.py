@@ -1,20 +1,23 @@
 """Feature rules at their edges, and on tables that lack columns."""
 
+import random
 from datetime import date, datetime, timedelta
+from statistics import fmean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
 
 from retentia import Inputs, TableLocation
 from retentia.functions.dates import month_starts, months_before
-from retentia.operators import behaviour, enrichment, usage
+from retentia.operators import enrichment, usage
 from retentia.operators.contract_views import contract_view, model_view
-from retentia.plans import extraction, features
+from retentia.operators.engagement import engagement
+from retentia.plans import behaviour, extraction, features
 from retentia.runtime import local_table
 from retentia.settings import REPORT_DATE
 from retentia.vocabulary import VALUE_BANDS, VALUE_TIERS
 from tests.comparing import assert_rows, run_statement
-from tests.made_up import NAN, YEAR_AGO, frame
+from tests.made_up import NAN, YEAR_AGO, frame, write_tables
 
 VIEW = """contract_id string, contract_value double, tenure_months double, region string, birth_date string,
     final_product string, churn_status string, negative_tickets bigint"""
@@ -25,7 +28,17 @@ def test_bands_include_their_upper_edge(spark):
     labelled = values.select(VALUE_BANDS.label(F.col("fee"), "-"), VALUE_TIERS.label(F.col("fee"), "-")).collect()
     bands, tiers = zip(*labelled)
     assert bands == ("-", "-", "-", "-", "muito_baixo", "muito_baixo", "baixo", "alto", "muito_alto")
-    assert tiers == ("-", "-", "-", "baixo_valor", "baixo_valor", "medio_valor", "medio_valor", "medio_valor", "premium")
+    assert tiers == (
+        "-",
+        "-",
+        "-",
+        "baixo_valor",
+        "baixo_valor",
+        "medio_valor",
+        "medio_valor",
+        "medio_valor",
+        "premium",
+    )
 
 
 def test_calendar_months():
@@ -35,10 +48,26 @@ def test_calendar_months():
 
 def test_the_two_rule_sets_differ_where_they_should(spark):
     contract = {"contract_id": "1", "city": " Curitiba ", "speed": "fibra", "cancellation_date": YEAR_AGO}
-    ticket = {"contract_id": "1", "ticket_id": "t", "ticket_type": "Reclamação", "status": "resolvido", "last_update": YEAR_AGO}
+    ticket = {
+        "contract_id": "1",
+        "ticket_id": "t",
+        "ticket_type": "Reclamação",
+        "status": "resolvido",
+        "last_update": YEAR_AGO,
+    }
     cancellation = {"contract_id": "1", "request_date": YEAR_AGO, "contract_cancellation_date": REPORT_DATE}
-    sources = frame(spark, "contracts", contract), frame(spark, "tickets", ticket), frame(spark, "cancellations", cancellation)
-    shown = ["region", "speed_number", "tenure_months", "value_band", "negative_tickets", "resolved_tickets", "churn_status"]
+    sources = frame(spark, "contracts", contract), frame(spark, "tickets", ticket), frame(
+        spark, "cancellations", cancellation
+    )
+    shown = [
+        "region",
+        "speed_number",
+        "tenure_months",
+        "value_band",
+        "negative_tickets",
+        "resolved_tickets",
+        "churn_status",
+    ]
     assert_rows(contract_view(*sources, REPORT_DATE).select(shown), [("curitiba", 0.0, 0.0, "nan", 1, 1, "cancelado")])
     by_model_rules = [("interior", None, None, "desconhecido", 0, 0, "solicitou_cancel")]
     assert_rows(model_view(*sources, REPORT_DATE).select(shown), by_model_rules)
@@ -82,7 +111,9 @@ def test_age_follows_the_fee_when_no_birth_date_is_stored(spark, small):
     contracts = TableLocation(f"{small}/contracts.parquet", columns={"birth_date": "withheld"})
     enriched = features.enriched_features(spark, Inputs(small, tables={"contracts": contracts})).collect()
     assert {row.age for row in enriched} == {28, 35, 45}
-    assert all(row.age == (45 if row.contract_value > 150 else 28 if row.contract_value < 100 else 35) for row in enriched)
+    assert all(
+        row.age == (45 if row.contract_value > 150 else 28 if row.contract_value < 100 else 35) for row in enriched
+    )
 
 
 @pytest.mark.parametrize(
@@ -96,11 +127,29 @@ def test_usage_trends(spark, days, expected):
         for user, shape in enumerate(shapes)
         for day in range(days)
     ]
-    result = sorted(usage.trend(frame(spark, "events", *events)).collect())
+    result = sorted(usage.trend(usage.daily_usage(frame(spark, "events", *events))).collect())
     assert [row.trend for row in result] == expected
     assert result[0][2:4] == ((0.0, 0.0) if days > 1 else (None, None))
 
 
+def test_usage_changes_match_a_search_over_every_split(spark, tmp_path):
+    rng = random.Random(6)
+    shapes = [[5] * 20 + [0] * 10, list(range(30)), [3.1] * 30, [1, 9] * 15]
+    shapes += [[rng.random() * rng.choice([0, 0, 1, 9]) for _ in range(30)] for _ in range(30)]
+    events = [
+        {"user_id": user, "ts": YEAR_AGO + timedelta(day), "value": value}
+        for user, shape in enumerate(shapes)
+        for day, value in enumerate(shape)
+        if value
+    ]
+    result = sorted(behaviour.usage_change(spark, write_tables(tmp_path, {"events": [*events, {}]})).collect())
+    assert [row.usage_change for row in result[:4]] == ["abrupta", "gradual", "sem_mudança", "sem_mudança"]
+    assert result[0][1:4] == (5.0, 0.0, YEAR_AGO.date() + timedelta(20))
+    for row, shape in zip(result[4:], shapes[4:], strict=True):
+        best = min(range(1, 30), key=lambda day: pvariance(shape[:day]) * day + pvariance(shape[day:]) * (30 - day))
+        assert row[1:3] == pytest.approx((fmean(shape[:best]), fmean(shape[best:])))
+
+
 def test_engagement_counts_each_contract_once_for_its_customer(spark):
     keen = {"contract_id": "1", "customer_doc": "keen", "final_product": "Mesh", "speed": "1 Gbps"}
     contracts = [
@@ -111,10 +160,10 @@ def test_engagement_counts_each_contract_once_for_its_customer(spark):
     ]
     contacts = [("1", "elogio", "Chat"), ("2", "Falha", "Ouvidoria"), ("3", None, "chat")]
     tickets = [dict(zip(("contract_id", "ticket_type", "origin"), own), last_update=REPORT_DATE) for own in contacts]
-    result = behaviour.engagement(frame(spark, "contracts", *contracts), frame(spark, "tickets", *tickets), REPORT_DATE)
+    result = engagement(frame(spark, "contracts", *contracts), frame(spark, "tickets", *tickets), REPORT_DATE)
     expected = [
         ("keen", 1, 1, "alta", "avançado", "early_adopter", "inovador"),
         ("upset", 2, 2, "crítica", "moderado", "seletivo", "moderado"),
         ("contract 4", 1, 0, "alta", "não_usa", "nunca_adere", "conservador"),
     ]
-    assert_rows(result.select(result.columns[:3] + result.columns[-4:]), expected)
+    assert_rows(result.select("customer_id", "contracts", "tickets", *result.columns[-4:]), expected)

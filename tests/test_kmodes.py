@@ -114,7 +114,9 @@ def test_training_converges_publishes_and_ignores_row_order(spark, small, tmp_pa
 def test_configured_training_publishes_a_version_that_scoring_can_use(spark, awkward, tmp_path):
     result = sorted(training.train_configured_model(spark, awkward, output_dir=tmp_path).collect())
     view = statement_records("contract_360", awkward)
-    rows = [tuple("MISSING" if record[name] is None else record[name] for name in CONTRACT_CATEGORIES) for record in view]
+    rows = [
+        tuple("MISSING" if record[name] is None else record[name] for name in CONTRACT_CATEGORIES) for record in view
+    ]
     modes = [row[1:9] for row in result]
     assert len(modes) == 7 and brute_force.voted_modes(rows, modes) == modes
     assert [row[9:] for row in result] == brute_force.sizes_and_costs(rows, modes)
@@ -167,7 +169,11 @@ def test_cross_validated_stability(spark, awkward):
 
 def test_the_estimator_recovers_planted_clusters_in_a_saved_pipeline(spark, tmp_path):
     rng = random.Random(3)
-    rows = [(group, *(rng.randrange(9) if place == noisy else group for place in range(4))) for group in range(3) for noisy in range(30)]
+    rows = [
+        (group, *(rng.randrange(9) if place == noisy else group for place in range(4)))
+        for group in range(3)
+        for noisy in range(30)
+    ]
     table = local_table(spark, rows, "planted int, `a.b` int, weight int, distance int, cluster_id int")
     pipeline = Pipeline(stages=[KModes(inputCols=table.columns[1:], k=3, initMode="Cao")]).fit(table)
     pipeline.save(str(tmp_path / "pipeline"))

@@ -10,7 +10,9 @@ from tests.made_up import NAN
 
 
 def test_custom_rules_raise_issues_that_lower_the_score(spark):
-    table = local_table(spark, [("a", 17.0), ("a", 30.0), ("b", 101.0), ("c", NAN), ("d", 18.0)], "id string, age double")
+    table = local_table(
+        spark, [("a", 17.0), ("a", 30.0), ("b", 101.0), ("c", NAN), ("d", 18.0)], "id string, age double"
+    )
     rules = {
         "id": Rule(unique=True),
         "age": Rule(numeric=True, minimum=18),
@@ -18,14 +20,20 @@ def test_custom_rules_raise_issues_that_lower_the_score(spark):
         "nickname": Rule(required=False),
     }
     issues = quality.issues(table, rules)
-    expected = [("id", "duplicates", "critical", 1), ("age", "missing", "critical", 1), ("age", "below_min", "warning", 1)]
+    expected = [
+        ("id", "duplicates", "critical", 1),
+        ("age", "missing", "critical", 1),
+        ("age", "below_min", "warning", 1),
+    ]
     assert_rows(issues, [*expected, ("email", "absent_column", "critical", None)])
     assert_rows(quality.quality_score(table, issues), [(5, 3, 1, 0, 0, 52.0, "Regular", False)])
 
 
 def test_exactly_a_tenth_missing_is_only_a_warning(spark):
     table = spark.range(10).selectExpr("nullif(id, 0) AS id", "1 AS other")
-    assert_rows(quality.quality_score(table, quality.issues(table, {"id": Rule()})), [(10, 0, 1, 0, 0, 97.0, "Excelente", True)])
+    assert_rows(
+        quality.quality_score(table, quality.issues(table, {"id": Rule()})), [(10, 0, 1, 0, 0, 97.0, "Excelente", True)]
+    )
 
 
 def test_setup_skips_the_quality_check_when_a_source_is_missing(spark, small, tmp_path):
@@ -47,7 +55,10 @@ def test_a_name_without_a_mapping_yields_no_column(spark, small):
 
 def test_estimated_cardinalities_are_within_five_percent(spark, medium, awkward):
     for folder in (medium, awkward):
-        exact = {(row["table_name"], row["column_name"]): row for row in statement_records("exact_column_cardinality", folder)}
+        exact = {
+            (row["table_name"], row["column_name"]): row
+            for row in statement_records("exact_column_cardinality", folder)
+        }
         for row in auditing.approx_column_cardinality(spark, folder).collect():
             true = exact.pop(row[:2])
             assert (row.total_rows, row.non_null_rows) == (true["total_rows"], true["non_null_rows"])
@@ -57,7 +68,9 @@ def test_estimated_cardinalities_are_within_five_percent(spark, medium, awkward)
 
 def test_estimated_percentiles_are_within_a_thousandth_of_rank(spark, data_root):
     folder = str(data_root / "sf0.1")
-    contracts, estimates = statement_records("clustering_features", folder), auditing.approx_value_quantiles(spark, folder).collect()
+    contracts, estimates = statement_records(
+        "clustering_features", folder
+    ), auditing.approx_value_quantiles(spark, folder).collect()
     assert len(estimates) == 12
     for metric, rank, count, estimate in estimates:
         values = [row[metric] for row in contracts if row[metric] is not None]

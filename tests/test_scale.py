@@ -41,7 +41,9 @@ def largest_task_share(rows):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
-    return spark.range(90_000, numPartitions=12).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS payload")
+    return spark.range(90_000, numPartitions=12).selectExpr(
+        "string(IF(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS payload"
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, as_if_large):
@@ -74,13 +76,21 @@ def test_running_totals_and_quantiles_match_a_plain_sort(spark, as_if_large, par
     groups = {"big": [round(rng.gauss(0, 9), 1) for _ in range(901)], "pair": [1.0, 4.0], "flat": [2.5] * 40}
     rows = [(name, value) for name, values in groups.items() for value in values]
     table = local_table(spark, rows, "name string, x double").repartition(partitions)
-    expected = [(name, *pair, sum(own)) for name, own in groups.items() for pair in zip(sorted(own), accumulate(sorted(own)))]
+    expected = [
+        (name, *pair, sum(own)) for name, own in groups.items() for pair in zip(sorted(own), accumulate(sorted(own)))
+    ]
     assert_rows(running_totals(table, ["name"], ["x"], ["x"]), expected)
 
     with_nulls = table.union(local_table(spark, [("big", None), ("none", None)], table.schema))
-    figures = [*map(distribution.quantile, (0.0, 0.25, 0.7, 1.0)), distribution.mean(), distribution.standard_deviation()]
+    figures = [
+        *map(distribution.quantile, (0.0, 0.25, 0.7, 1.0)),
+        distribution.mean(),
+        distribution.standard_deviation(),
+    ]
     described = distribution.value_distribution(with_nulls, ["name"], "x").groupBy("name").agg(*figures)
-    expected = [(name, *np.quantile(own, [0, 0.25, 0.7, 1]), np.mean(own), np.std(own, ddof=1)) for name, own in groups.items()]
+    expected = [
+        (name, *np.quantile(own, [0, 0.25, 0.7, 1]), np.mean(own), np.std(own, ddof=1)) for name, own in groups.items()
+    ]
     assert_rows(described, [*expected, ("none", *[None] * 6)])
 
 

@@ -18,7 +18,9 @@ def test_a_named_version_is_used_and_a_rerun_leaves_one_copy(spark, awkward, tmp
     for _ in range(2):
         scoring.batch_score(spark, inputs, output_dir=tmp_path)
     stored = spark.read.parquet(f"{tmp_path}/predictions/*/*").select("contract_id", "cluster_id")
-    assigned = [row for row in statement_records("kmodes_assign", awkward) if row["model_version"] == inputs.model_version]
+    assigned = [
+        row for row in statement_records("kmodes_assign", awkward) if row["model_version"] == inputs.model_version
+    ]
     assert_rows(stored, [(row["contract_id"], row["cluster_id"]) for row in assigned])
 
 
@@ -43,9 +45,16 @@ def test_named_customers_must_match_both_lists(spark, awkward, tmp_path, monkeyp
     monkeypatch.setattr(selection, "MAX_INLINE_VALUES", inline_values)
     ids, documents = [made_up.BUSY_CONTRACT] * 2 + ["0000000011", "it's"], [f"doc-{number}" for number in range(20)]
     result = scoring.score_customers(spark, awkward, contract_ids=ids, documents=documents, output_dir=tmp_path)
-    matching = [row for row in statement_records("scored_rows", awkward) if row["contract_id"] in ids and row["customer_doc"] in documents]
+    matching = [
+        row
+        for row in statement_records("scored_rows", awkward)
+        if row["contract_id"] in ids and row["customer_doc"] in documents
+    ]
     assert matching
-    assert_rows(load_csv(spark, f"{tmp_path}/scored_customers"), [("request", *map(row.get, result.columns[1:])) for row in matching])
+    assert_rows(
+        load_csv(spark, f"{tmp_path}/scored_customers"),
+        [("request", *map(row.get, result.columns[1:])) for row in matching],
+    )
     assert (tmp_path / "reports" / "prediction_summary.csv").exists()
 
 
@@ -53,7 +62,11 @@ def test_a_limit_keeps_the_first_contracts_and_default_personas_fill_in(spark, t
     tables = made_up.awkward_tables()
     del tables["personas"]
     documents = [f"doc-{number}" for number in range(60)]
-    scored = scoring.score_customers(spark, made_up.write_tables(tmp_path, tables), documents=documents, limit=20).collect()
-    ids = [row["contract_id"] for row in tables["contracts"] if row.get("contract_id") is not None and row["customer_doc"]]
+    scored = scoring.score_customers(
+        spark, made_up.write_tables(tmp_path, tables), documents=documents, limit=20
+    ).collect()
+    ids = [
+        row["contract_id"] for row in tables["contracts"] if row.get("contract_id") is not None and row["customer_doc"]
+    ]
     assert sorted(row.contract_id for row in scored) == sorted(ids)[:20]
     assert {row.persona for row in scored if row.cluster_id == 0} == {"New, troubled"}

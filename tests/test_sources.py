@@ -37,7 +37,9 @@ def test_a_database_table_is_read_in_partitions(spark, tmp_path):
 
     split = {"partitionColumn": "cluster_id", "lowerBound": "0", "upperBound": "9", "numPartitions": "3"}
     tables = {
-        "personas": TableLocation(format="jdbc", options={**embedded, **split, "dbtable": "perfis"}, columns={"Grau de risco": "risk"}),
+        "personas": TableLocation(
+            format="jdbc", options={**embedded, **split, "dbtable": "perfis"}, columns={"Grau de risco": "risk"}
+        ),
         "tickets": TableLocation(format="jdbc", options={**embedded, "dbtable": "nowhere"}),
     }
     catalog = Catalog(spark, Inputs(tables=tables))
@@ -97,7 +99,9 @@ def test_a_parameter_without_a_value_is_named(spark, small, parameters):
 
 def test_export_files_are_read_from_a_folder(spark, tmp_path):
     files = {
-        "marked": export_file([HEADER, "", '1|"a|b ""c""\r\nd"|+30.5|Sim|"x\ny"', "2|NA|", ' 3|5" tv|1e2| sim', ""], start="\ufeff"),
+        "marked": export_file(
+            [HEADER, "", '1|"a|b ""c""\r\nd"|+30.5|Sim|"x\ny"', "2|NA|", ' 3|5" tv|1e2| sim', ""], start="\ufeff"
+        ),
         "reordered": export_file(["", 'idade|"registro"', "-4|7|extra", '"41"|""', " 5|8", "|"], line_end="\n"),
         "header_only": export_file([HEADER, ""]),
         "long": export_file([HEADER, '9|Novo|1|Não|"' + 'a""|\r\n' * 50_000 + '"', "10"]),
@@ -120,10 +124,14 @@ def test_export_files_are_read_from_a_folder(spark, tmp_path):
 
 def test_any_text_survives_an_export_file(spark, tmp_path):
     rng = random.Random(5)
-    records = [["".join(rng.choices('a"|\r\n é\U0001f4e1\\', k=rng.randrange(6))) for _ in range(4)] for _ in range(500)]
+    records = [
+        ["".join(rng.choices('a"|\r\n é\U0001f4e1\\', k=rng.randrange(6))) for _ in range(4)] for _ in range(500)
+    ]
     text = io.StringIO()
     csv.writer(text, delimiter="|").writerows([EXPORT_FIELDS.values(), *records])
-    folder = made_up.write_tables(tmp_path, {"segment_exports": [{"file_name": "f", "file_bytes": export_file([text.getvalue()])}]})
+    folder = made_up.write_tables(
+        tmp_path, {"segment_exports": [{"file_name": "f", "file_bytes": export_file([text.getvalue()])}]}
+    )
     expected = [("f", record or None, segment or None, None, loyal or None) for record, segment, _, loyal in records]
     assert_rows(dashboard.read_segment_export(spark, folder), expected)
 
@@ -133,7 +141,9 @@ def test_sample_exports_match_the_csv_module(spark, medium):
     for file in pq.read_table(f"{medium}/segment_exports.parquet").to_pylist():
         text = file["file_bytes"].decode("utf-16-le").removeprefix("\ufeff")
         for record in csv.DictReader(io.StringIO(text, newline=""), delimiter="|"):
-            number, segment, age, loyal = (None if record[title] in ("", "NA") else record[title] for title in EXPORT_FIELDS.values())
+            number, segment, age, loyal = (
+                None if record[title] in ("", "NA") else record[title] for title in EXPORT_FIELDS.values()
+            )
             is_number = age and all(part.isascii() and part.isdigit() for part in age.lstrip("+-").split(".", 1))
             expected.append((file["file_name"], number, segment, float(age) if is_number else None, loyal))
     assert_rows(dashboard.read_segment_export(spark, medium), expected)
@@ -150,5 +160,11 @@ def test_dashboard_charts(spark, tmp_path, as_if_large):
         ("lopsided", 4, 30.0, 40.0, 40.0, 30.0, 40.0, 1),
     ]
     assert_rows(dashboard.segment_box_stats(spark, folder), boxes)
-    bars = [("wide", "Sim", 9), ("lone", "Sim", 1), ("lopsided", "Sim", 1), ("lopsided", "sim", 3), ("ageless", "Sim", 1)]
+    bars = [
+        ("wide", "Sim", 9),
+        ("lone", "Sim", 1),
+        ("lopsided", "Sim", 1),
+        ("lopsided", "sim", 3),
+        ("ageless", "Sim", 1),
+    ]
     assert_rows(dashboard.segment_category_counts(spark, folder), bars)

@@ -19,7 +19,25 @@ from tests import made_up
 from tests.comparing import assert_matches_statement, assert_rows
 
 # Made-up text that CSV is known to get wrong.
-HARD_TEXTS = [None, "", " ", "NA", "null", "\\N", "\\\\N", '""', '"', "#x", "007", "\r", "\n", "\r\n", "\ufeffa", "a\0", "text"]
+HARD_TEXTS = [
+    None,
+    "",
+    " ",
+    "NA",
+    "null",
+    "\\N",
+    "\\\\N",
+    '""',
+    '"',
+    "#x",
+    "007",
+    "\r",
+    "\n",
+    "\r\n",
+    "\ufeffa",
+    "a\0",
+    "text",
+]
 
 
 def test_csv_loses_nothing(spark, tmp_path):
@@ -94,7 +112,9 @@ def test_upserts_do_not_depend_on_how_rows_arrive(spark, awkward, tmp_path):
 
 def test_rebuilding_a_snapshot_replaces_only_that_one(spark, small, empty, tmp_path):
     march, april = date(2025, 3, 1), date(2025, 4, 1)
-    sizes = dict(feature_store.feature_snapshots(spark, small, output_dir=tmp_path).groupBy("snapshot_date").count().collect())
+    sizes = dict(
+        feature_store.feature_snapshots(spark, small, output_dir=tmp_path).groupBy("snapshot_date").count().collect()
+    )
     store = SnapshotStore(spark, tmp_path / "feature_snapshots")
     for folder, rebuilt_size in ((small, sizes[march]), (empty, 0)):
         feature_store.feature_snapshots(spark, Inputs(folder, datetime(2025, 3, 15)), months=1, output_dir=tmp_path)

@@ -27,7 +27,9 @@ STREAMED_TABLES = {
 
 
 def one_file_per_batch(folder, table, arrivals):
-    return Inputs(folder, tables={table: TableLocation(f"{arrivals}/{table}.parquet", options={"maxFilesPerTrigger": "1"})})
+    return Inputs(
+        folder, tables={table: TableLocation(f"{arrivals}/{table}.parquet", options={"maxFilesPerTrigger": "1"})}
+    )
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
@@ -64,7 +66,16 @@ def test_only_well_formed_requests_are_valid_and_only_strings_count(spark):
         '{"data": {"region": ""}, "n": ' + "9" * 5000 + "}": "",
         '{"data": {"region": "\\ud800"}}': "\ufffd",
     }
-    invalid = [None, "", "null", '{"data": {}} {}', '{"data": {},}', "{'data': {}}", '{"data": {"a": NaN}}', "[" * 100_000]
+    invalid = [
+        None,
+        "",
+        "null",
+        '{"data": {}} {}',
+        '{"data": {},}',
+        "{'data': {}}",
+        '{"data": {"a": NaN}}',
+        "[" * 100_000,
+    ]
     invalid += ['{"data": "{}"}', '{"data": {}, "data": null}', '{"Data": {}}', '{"data": {"region": "a\tb"}}']
     bodies = local_table(spark, enumerate([*valid, *invalid]), "n int, body string")
     expected = [(True, value) for value in valid.values()] + [(False, None)] * len(invalid)
@@ -83,7 +94,14 @@ def test_retraining_serves_batch_and_stream_with_the_stored_model(spark, awkward
 def test_billing_keeps_each_day_s_latest_state_and_every_critical_event(spark, tmp_path):
     def row(hours, status, fee, **more):
         loaded = YEAR_AGO + timedelta(hours=hours)
-        return dict(contract_id="1", last_update=loaded, contract_status=status, contract_value=fee, contract_amount=100.0, **more)
+        return dict(
+            contract_id="1",
+            last_update=loaded,
+            contract_status=status,
+            contract_value=fee,
+            contract_amount=100.0,
+            **more,
+        )
 
     first = [row(9, "ATIVO", 120.0), row(30, "Cancelado", 80.0, churn_type="Involuntário"), {}]
     late = [row(3, "Suspenso", 100.0), row(50, "Ativo", 101.0, cancellation_reason="PREÇO ALTO ")]

@@ -28,6 +28,10 @@ def compare_cluster_counts(
     """
     seeds = cao_starts(combinations, features, max(counts))[0].modes
     starts = {count: SegmentModel.numbered(features, seeds[:count]) for count in sorted(counts)}
+    # Each combination now costs many times what its size suggests, so even a small table goes to all cores.
+    cores = combinations.sparkSession.sparkContext.defaultParallelism
+    if combinations.rdd.getNumPartitions() < cores:
+        combinations = materialize(combinations.repartition(cores))
     fitted = {count: fit.final for count, fit in refine(combinations, starts, max_iterations).items()}
 
     placed = with_nearest(combinations, {count: clustering.model for count, clustering in fitted.items()})

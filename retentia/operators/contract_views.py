@@ -11,17 +11,10 @@ from pyspark.sql import functions as F
 
 from retentia import vocabulary as words
 from retentia.functions.columns import columns_of_type, quoted
-from retentia.functions.dates import timestamp
 from retentia.functions.numbers import nan_to_null, percent, summary_total
 from retentia.operators import rollups
-from retentia.operators.features import (
-    BANDS,
-    model_churn_status,
-    with_extract_features,
-    with_history_features,
-    with_plan_features,
-)
-from retentia.operators.joins import join_lookup, stack
+from retentia.operators.features import BANDS, model_churn_status, with_extract_features, with_model_features
+from retentia.operators.joins import hot_keys, join_salted
 from retentia.settings import SUPPORT_MONTHS
 
 # What the contract view shows for a contract without recent tickets or without cancellations.
@@ -34,6 +27,9 @@ VIEW_DEFAULTS = {
     "churn_status": words.ACTIVE,
 }
 
+# The same for the all-time history that training and scoring use.
+LIFETIME_DEFAULTS = dict.fromkeys((*rollups.TICKET_COUNTS, "had_ticket", "cancelled_flag"), 0)
+
 TRAINING_BASE_COLUMNS = (
     "contract_id",
     "customer_name",
@@ -76,56 +72,68 @@ def contract_view(
     ticket_months: int = SUPPORT_MONTHS,
 ) -> DataFrame:
     """Every usable contract row with its recent tickets, cancellation state and extract features."""
-    # Both rollups are partitioned by contract already, so joining them first needs no shuffle.
-    support = rollups.ticket_rollup(tickets, as_of, ticket_months)
-    history = support.join(rollups.cancellation_rollup(cancellations), "contract_id", "full")
-    joined = join_lookup(usable_contracts(contracts), history, "contract_id").fillna(VIEW_DEFAULTS)
-    derived = ("tenure_months", "speed_number", "region", *BANDS)
-    return with_extract_features(joined, as_of).selectExpr(*map(quoted, joined.columns), *derived)
+    history = rollups.recent_history(tickets, cancellations, as_of, ticket_months)
+    joined = join_salted(usable_contracts(contracts), history, ["contract_id"])
+    return with_extract_features(joined.fillna(VIEW_DEFAULTS), as_of)
 
 
 def scoring_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with its all-time ticket counts and whether it was ever cancelled."""
     history = rollups.lifetime_history(tickets, cancellations)
-    return join_lookup(usable_contracts(contracts), history, "contract_id").fillna(0, history.columns[1:])
+    return join_salted(usable_contracts(contracts), history, ["contract_id"]).fillna(LIFETIME_DEFAULTS)
 
 
 def model_view(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, as_of: datetime) -> DataFrame:
     """``scoring_base`` with the segment features. Spark reads only the columns that a job goes on to use."""
-    base = scoring_base(contracts, tickets, cancellations)
-    return with_history_features(with_plan_features(base), timestamp(as_of))
+    return with_model_features(scoring_base(contracts, tickets, cancellations), as_of)
 
 
 def with_churn_outcome(contracts: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Every usable contract row with ``churned`` by the model rules, for jobs that need no tickets."""
     flags = rollups.cancellation_records(cancellations).select("contract_id", "cancelled_flag")
-    joined = join_lookup(usable_contracts(contracts), flags.where("cancelled_flag = 1").distinct(), "contract_id")
+    joined = join_salted(usable_contracts(contracts), flags.where("cancelled_flag = 1").distinct(), ["contract_id"])
     return joined.withColumn("churned", model_churn_status() != words.ACTIVE)
 
 
 def training_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Contracts with all-time ticket counts, once per cancellation record and at least once.
 
-    Adaptive execution cannot split a hot key on the right of a left join, but it can in an inner
-    join. So the contracts that have records are joined that way, and the others are added.
+    Either side of this join can be skewed. The few contracts with very many records are therefore
+    joined the other way around, so that it is their records that are dealt out over tasks.
     """
-    records = rollups.cancellation_records(cancellations)
-    history = rollups.lifetime_history(tickets, cancellations)
-    counted = join_lookup(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), history, "contract_id")
-    paired = counted.where("cancelled_flag IS NOT NULL").drop("cancelled_flag").join(records, "contract_id")
-    return stack([paired, counted.where("cancelled_flag IS NULL")]).fillna(0, history.columns[1:])
+    counts, records = rollups.ticket_counts(tickets), rollups.cancellation_records(cancellations)
+    busy = hot_keys(records, "contract_id")
+    is_busy = F.col("contract_id").isin(busy)
+    details = counts.join(records.where(~is_busy), "contract_id", "full")
+    joined = join_salted(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), details, ["contract_id"])
+    if busy:
+        unpaired = joined.where(is_busy).select(*TRAINING_BASE_COLUMNS, *rollups.TICKET_COUNTS, "had_ticket")
+        paired = join_salted(records.where(is_busy), unpaired, ["contract_id"], "inner", busy)
+        joined = joined.where(~is_busy).unionByName(paired)
+    return joined.fillna(LIFETIME_DEFAULTS)
 
 
 def definition_gaps(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, as_of: datetime) -> DataFrame:
-    """Count, per feature and pair of values, the rows on which the extract and model rules disagree."""
-    modelled = model_view(contracts, tickets, cancellations, as_of)
-    carrying = modelled.select(*contracts.columns, F.struct(*TWICE_DEFINED_FEATURES).alias("model"))
-    both = contract_view(carrying, tickets, cancellations, as_of).replace(words.NO_BAND, words.UNKNOWN_FEATURE, BANDS)
-    pairs = both.select(F.inline(F.array(*map(_both_values, TWICE_DEFINED_FEATURES))))
+    """Count, per feature and pair of values, the rows on which the extract and model rules disagree.
+
+    Each row gets both histories in one join and then both rule sets in turn, so it is only ever
+    compared with itself.
+    """
+    lifetime = rollups.lifetime_history(tickets, cancellations).select("contract_id", F.struct("*").alias("lifetime"))
+    histories = rollups.recent_history(tickets, cancellations, as_of).join(lifetime, "contract_id", "full")
+    joined = join_salted(usable_contracts(contracts), histories, ["contract_id"]).fillna(VIEW_DEFAULTS)
+
+    extracted = with_extract_features(joined, as_of).replace(words.NO_BAND, words.UNKNOWN_FEATURE, BANDS)
+    rebased = (
+        extracted.withColumn("extracted", F.struct(*TWICE_DEFINED_FEATURES))
+        .withColumns({name: F.col("lifetime")[name] for name in LIFETIME_DEFAULTS})
+        .fillna(LIFETIME_DEFAULTS)
+    )
+    pairs = with_model_features(rebased, as_of).select(F.inline(F.array(*map(_both_values, TWICE_DEFINED_FEATURES))))
     counted = pairs.groupBy(pairs.columns).agg(F.count("*").alias("contracts"))
     shares = counted.withColumn("share_pct", percent("contracts", summary_total("contracts", "feature")))
     return shares.where("extract_value != model_value")
 
 
 def _both_values(feature: str) -> Column:
-    return F.expr(f"struct('{feature}' AS feature, {feature} AS extract_value, model.{feature} AS model_value)")
+    return F.expr(f"struct('{feature}' AS feature, extracted.{feature} AS extract_value, {feature} AS model_value)")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from retentia.errors import ModelError
 from retentia.functions.columns import column, constant
 from retentia.functions.numbers import nan_to_null
-from retentia.functions.text import or_label
 from retentia.operators.frequencies import value_counts
 from retentia.operators.joins import join_per_column
 from retentia.operators.ordering import with_rank
@@ -30,22 +29,26 @@ NO_CODE = -1
 
 @dataclass(frozen=True)
 class CategoryDictionary:
-    """Fitted codes: ``entries`` has one row per column and category, with the category as text."""
+    """Fitted codes: ``entries`` has one row per column and category, with the category as text.
+
+    ``null_label`` is the category that stands for null, if the encoding has one.
+    """
 
     entries: DataFrame
     source_types: Mapping[str, str]
     encoding: str
+    null_label: str | None
 
     def encode(self, rows: DataFrame, suffix: str = CODE_SUFFIX) -> DataFrame:
         """Add ``<column><suffix>`` for every fitted column that ``rows`` has.
 
-        An unseen value gets -1, except that label encoding gives it the code of UNKNOWN if that
+        An unseen value gets -1, except that label encoding gives it the code of null if that
         was fitted.
         """
         names = self._fitted_among(rows.columns)
-        categories = {name: _category(name, self.source_types[name], self.encoding) for name in names}
+        categories = {name: _category(name, self.source_types[name], self.null_label) for name in names}
         coded = join_per_column(rows, self.entries.select("column_name", "category", "code"), categories, suffix)
-        fallbacks = self._unknown_codes() if self.encoding == "label" else {}
+        fallbacks = self._null_codes() if self.encoding == "label" else {}
         return coded.withColumns(
             {name + suffix: F.coalesce(column(name + suffix), F.lit(fallbacks.get(name, NO_CODE))) for name in names}
         )
@@ -62,8 +65,8 @@ class CategoryDictionary:
             raise ModelError("No column was fitted, so there are no codes to apply.")
         return [name for name in self.source_types if name in columns]
 
-    def _unknown_codes(self) -> dict[str, int]:
-        return dict(self.entries.where(F.col("category") == UNKNOWN_LABEL).select("column_name", "code").collect())
+    def _null_codes(self) -> dict[str, int]:
+        return dict(self.entries.where(F.col("category") == self.null_label).select("column_name", "code").collect())
 
 
 def fit_dictionary(
@@ -71,10 +74,11 @@ def fit_dictionary(
     columns: Sequence[str] | None = None,
     encoding: str = "label",
     orders: Mapping[str, Sequence[str]] = CATEGORY_ORDERS,
+    null_label: str = UNKNOWN_LABEL,
 ) -> CategoryDictionary:
     """Number the categories of each column from 0, without gaps.
 
-    * ``label``: in code-point order, with null as the category UNKNOWN.
+    * ``label``: in code-point order, with null as the category ``null_label``.
     * ``ordinal``: the declared ``orders`` first, whether or not they occur, then as ``label``.
     * ``codes``: in the natural order of the column's type; null gets no code.
 
@@ -85,7 +89,8 @@ def fit_dictionary(
     wanted = categorical_columns(rows) if columns is None else columns
     source_types = {name: stored[name] for name in wanted if name in stored}
 
-    as_text = rows.select(*(_category(name, kind, encoding).alias(name) for name, kind in source_types.items()))
+    for_null = None if encoding == "codes" else null_label
+    as_text = rows.select(*(_category(name, kind, for_null).alias(name) for name, kind in source_types.items()))
     categories = value_counts(as_text, list(source_types)).where("category IS NOT NULL").drop("weight")
     order: list[Column] = []
     if encoding == "ordinal":
@@ -105,12 +110,12 @@ def fit_dictionary(
         F.try_element_at(constant(source_types, "map<string,string>"), "column_name").alias("source_type"),
         F.lit(encoding).alias("encoding_type"),
     )
-    return CategoryDictionary(materialize(entries), source_types, encoding)
+    return CategoryDictionary(materialize(entries), source_types, encoding, for_null)
 
 
-def _category(name: str, source_type: str, encoding: str) -> Column:
+def _category(name: str, source_type: str, null_label: str | None) -> Column:
     value = nan_to_null(column(name)) if source_type in ("float", "double") else column(name)
-    return value.cast("string") if encoding == "codes" else or_label(value.cast("string"), UNKNOWN_LABEL)
+    return F.coalesce(value.cast("string"), F.lit(null_label))
 
 
 def _with_declared_places(categories: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFrame:

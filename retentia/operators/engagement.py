@@ -9,7 +9,7 @@ from retentia.functions.bands import Bands
 from retentia.functions.dates import elapsed_days
 from retentia.functions.numbers import sums_of
 from retentia.functions.text import contains_any, first_number
-from retentia.operators.joins import broadcast_if_small, join_lookup
+from retentia.operators.joins import hot_keys, join_measured, join_salted
 from retentia.operators.rollups import is_negative, is_recent, is_resolved, with_key
 from retentia.runtime import materialize
 from retentia.vocabulary import MESH_KEYWORDS, VIDEO_A_KEYWORDS, VIDEO_B_KEYWORDS
@@ -50,7 +50,8 @@ def engagement(contracts: DataFrame, tickets: DataFrame, as_of: datetime) -> Dat
       90 days of the promotion's first contract.
     * ``innovation`` gives each contract half a point for an add-on product and half for a fast plan.
     """
-    held = join_lookup(_holdings(with_key(contracts)), _support(tickets, as_of), "contract_id").fillna(0)
+    keyed, support = with_key(contracts), _support(tickets, as_of)
+    held = join_salted(_holdings(keyed), support, ["contract_id"], hot=hot_keys(keyed, "contract_id")).fillna(0)
     figures = [name for name in held.columns if name not in ("customer_id", "contract_id")]
     customers = held.groupBy("customer_id").agg(F.count("*").alias("contracts"), *sums_of(*figures))
     return customers.withColumns(
@@ -86,7 +87,7 @@ def _holdings(contracts: DataFrame) -> DataFrame:
     has_addon = contains_any(F.lower("final_product"), (*MESH_KEYWORDS, *VIDEO_A_KEYWORDS, *VIDEO_B_KEYWORDS))
     is_fast = (first_number("speed") > FAST_PLAN_MBPS) | F.col("speed").rlike(GIGABIT_SPEED)
     return (
-        join_lookup(contracts, broadcast_if_small(launches), "current_promotion")
+        join_measured(contracts, launches, ["current_promotion"])
         .groupBy(F.expr("coalesce(customer_doc, 'contract ' || contract_id) AS customer_id"), "contract_id")
         .agg(
             _ever(F.isnotnull("current_promotion")).alias("promoted_contracts"),

@@ -52,7 +52,13 @@ def with_extract_features(contracts: DataFrame, as_of: datetime) -> DataFrame:
             "client_type": or_label("client_type", words.UNKNOWN_CLIENT_TYPE),
         }
     )
-    return measured.withColumns({"tenure_band": _tenure_band(words.NO_BAND), **_plan_bands(words.NO_BAND)})
+    bands = {"tenure_band": _tenure_band(words.NO_BAND), **_plan_bands(words.NO_BAND)}
+    return measured.withColumns({name: bands[name] for name in BANDS})
+
+
+def with_model_features(contracts: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the segment features, by the model rules, to contracts that carry their all-time history."""
+    return with_history_features(with_plan_features(contracts), timestamp(as_of))
 
 
 def with_plan_features(contracts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from retentia.functions.text import or_label
 from retentia.operators.cluster_reports import with_empty_clusters
 from retentia.operators.contract_views import usable_contracts
 from retentia.operators.features import has_churned, with_history_features, with_plan_features
-from retentia.operators.joins import join_lookup, stack
+from retentia.operators.joins import join_salted, stack
 from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.rollups import is_strictly_negative, with_key
 from retentia.runtime import materialize
@@ -44,7 +44,7 @@ class Timeline:
             F.min("contract_cancellation_date").alias("cancelled_at"),
             F.expr(f"array({', '.join(negatives)}) AS negatives_by_step"),
         )
-        joined = join_lookup(usable_contracts(contracts), history, "contract_id")
+        joined = join_salted(usable_contracts(contracts), history, ["contract_id"])
         self._contracts = with_plan_features(joined).withColumnRenamed("cancellation_date", "requested_at")
 
     def snapshots(self) -> DataFrame:

@@ -6,58 +6,84 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.columns import columns_of_type, quoted
+from retentia.functions.columns import column, columns_of_type, quoted
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# A key is hot if a sample suggests that it has this many rows. The heaviest are salted; the others
+# join as usual, and adaptive execution can still split them.
+HOT_KEY_ROWS = 5_000
+HOT_KEY_SAMPLE = 0.002
+MAX_SALTED_KEYS = 200
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, whose key may be heavily skewed, to an aggregate with one row per key.
 
-    The key's hash is made part of the join key, for two reasons. Sorting then compares integers
-    instead of ids that share their leading zeros. And the aggregate is shuffled anew rather than
-    reusing its own partitioning, without which adaptive execution cannot split a hot key over many
-    tasks. Spark still broadcasts a lookup that it finds small.
-    """
-    own = quoted(key)
-    matching = F.expr(f"xxhash64({own}) = xxhash64(_key) AND {own} = _key")
-    return rows.join(lookup.withColumnRenamed(key, "_key"), matching, how).drop("_key")
+def hot_keys(rows: DataFrame, key: Column | str) -> list:
+    """The values of ``key``, null included, that have too many rows for one task. Only that column is read."""
+    sampled = rows.select(key).toDF("key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    heavy = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    return [row["key"] for row in heavy.take(MAX_SALTED_KEYS)]
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Measure ``table`` and say whether every executor can hold a copy."""
-    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence | None = None
+) -> DataFrame:
+    """A left or inner join for ``rows`` that may be heavily skewed on the first of ``keys``.
+
+    Rows of a ``hot`` key, found by sampling unless given, are dealt out by the task that read them,
+    and their partners in ``other`` are copied to match. The result never depends on which keys are
+    hot. Spark still broadcasts ``other`` if it finds it small.
+
+    The keys' hash leads the join, so that sorting compares integers instead of ids that share their
+    leading zeros. It also gives an aggregated ``other`` a shuffle of its own, without which adaptive
+    execution could not split anything. Keys must therefore have the same types on both sides.
+    """
+    if hot is None:
+        hot = hot_keys(rows, column(keys[0]))
+    if hot:
+        rows, other = _with_salt(rows, other, column(keys[0]), hot)
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
+    own, others = [quoted(key) for key in keys], list(renamed.values())
+    same_hash = f"xxhash64({', '.join(own)}) = xxhash64({', '.join(others)})"
+    matching = " AND ".join([same_hash, *(f"{left} = {right}" for left, right in zip(own, others))])
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(matching), how).drop("_salt", *others)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored or cached table, marked for broadcast if it measures small; otherwise joins will shuffle it."""
-    return F.broadcast(stored) if is_broadcastable(stored) else stored
+def join_measured(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored or cached table: by broadcast if it measures small, and otherwise as ``join_salted`` does."""
+    if is_broadcastable(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return join_salted(rows, stored, keys, how)
 
 
 def join_per_column(
-    rows: DataFrame,
-    lookup: DataFrame,
-    categories: Mapping[str, Column],
-    suffix: str,
-    keys: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, categories: Mapping[str, Column], suffix: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Look up several columns in one long table and add each result as ``<column><suffix>``.
 
     ``lookup`` is a stored table of ``column_name``, ``category``, any further ``keys`` and one
-    result column. ``categories`` gives, per column name, the expression to look up. A column's part
-    of the table is broadcast if it measures small, and joined through a shuffle otherwise.
+    result column. ``categories`` gives, per column name, the expression to look up. All columns'
+    parts are measured in one pass, and each is then joined as in ``join_measured``.
     """
     (result,) = set(lookup.columns) - {"column_name", "category", *keys}
     wanted = lookup.where(F.col("column_name").isin(list(categories)))
     sizes = dict(wanted.groupBy("column_name").agg(F.sum(_row_bytes(lookup))).collect())
+    joined, on = rows, ["_category", *keys]
     for name, category in categories.items():
         part = lookup.where(F.col("column_name") == name)
-        part = part.selectExpr(*keys, "category AS _category", f"{result} AS {quoted(name + suffix)}")
+        part = part.selectExpr("category AS _category", *keys, f"{result} AS {quoted(name + suffix)}")
+        joined = joined.withColumn("_category", category)
         if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
-            part = F.broadcast(part)
-        rows = rows.withColumn("_category", category).join(part, [*keys, "_category"], "left")
-    return rows.drop("_category")
+            joined = joined.join(F.broadcast(part), on, "left")
+        else:
+            joined = join_salted(joined, part, on, hot=hot_keys(rows, category))
+    return joined.drop("_category")
+
+
+def is_broadcastable(table: DataFrame) -> bool:
+    """Measure ``table`` and say whether every executor can hold a copy."""
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -71,6 +97,15 @@ def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
+def _with_salt(rows: DataFrame, other: DataFrame, key: Column, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """A row's partition serves as its salt: unlike its content, it splits exact copies, and a retry repeats it."""
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = key.isin([value for value in hot if value is not None])
+    own_salt = F.when(key.isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     arrays = [name for name, data_type in table.dtypes if data_type.startswith("array")]
     parts = [

@@ -101,8 +101,15 @@ def cancellation_records(cancellations: DataFrame) -> DataFrame:
     )
 
 
+def recent_history(
+    tickets: DataFrame, cancellations: DataFrame, as_of: datetime, months: int = SUPPORT_MONTHS
+) -> DataFrame:
+    """``ticket_rollup`` beside ``cancellation_rollup``. Both are partitioned by contract, so this adds no shuffle."""
+    return ticket_rollup(tickets, as_of, months).join(cancellation_rollup(cancellations), "contract_id", "full")
+
+
 def lifetime_history(tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """``ticket_counts`` and the greatest ``cancelled_flag``, null without records, from one shuffle of both tables."""
+    """``ticket_counts`` and the greatest ``cancelled_flag`` per contract, from one shuffle of both tables."""
     marks = _ticket_marks(tickets).unionByName(cancellation_records(cancellations), allowMissingColumns=True)
     return marks.groupBy("contract_id").agg(*_ticket_totals(), F.max("cancelled_flag").alias("cancelled_flag"))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentia.operators.joins import is_broadcastable, join_lookup, stack
+from retentia.operators.joins import is_broadcastable, join_measured, stack
 from retentia.runtime import collect_bounded, local_table, materialize
 
 CONTRACT_KIND, DOCUMENT_KIND = "contract", "document"
@@ -44,14 +44,14 @@ def listed_contracts(contracts: DataFrame, key_lists: DataFrame) -> DataFrame:
     is_id, is_document = F.col("kind") == CONTRACT_KIND, F.col("kind") == DOCUMENT_KIND
     kinds = [F.bool_or(is_id).alias("has_ids"), F.bool_or(is_document).alias("has_documents")]
     lists = materialize(key_lists.groupBy("list_name").agg(*kinds))
-    entries = materialize(join_lookup(key_lists.distinct(), lists, "list_name"))
+    entries = materialize(join_measured(key_lists.distinct(), lists, ["list_name"]))
     ids = entries.where(is_id).selectExpr("list_name", "entry AS contract_id", "has_documents")
     documents = entries.where(is_document).selectExpr("list_name", "entry AS customer_doc", "has_ids")
 
-    by_id = contracts.join(ids, "contract_id").join(documents, ["list_name", "customer_doc"], "left")
+    by_id = materialize(join_measured(contracts, ids, ["contract_id"], "inner"))
     selections = [
-        by_id.where("has_ids OR NOT has_documents"),
-        contracts.join(documents.where("NOT has_ids"), "customer_doc"),
+        join_measured(by_id, documents, ["customer_doc", "list_name"]).where("has_ids OR NOT has_documents"),
+        join_measured(contracts, documents.where("NOT has_ids"), ["customer_doc"], "inner"),
     ]
     unfiltered = lists.where("NOT (has_ids OR has_documents)")
     if names := [row["list_name"] for row in collect_bounded(unfiltered, MAX_INLINE_VALUES, "lists without keys")]:

@@ -11,7 +11,7 @@ from retentia.functions.dates import timestamp
 from retentia.functions.numbers import or_zero, percent, summary_total
 from retentia.operators.distribution import mean, quantile, value_distribution
 from retentia.operators.features import has_churned, model_tenure
-from retentia.operators.joins import join_lookup
+from retentia.operators.joins import join_salted
 from retentia.runtime import materialize
 
 # Box-plot fences lie this many interquartile ranges outside the box.
@@ -96,7 +96,7 @@ def box_plot(records: DataFrame, group: str, measure: str) -> DataFrame:
     quartiles = values.groupBy(group).agg(*(quantile(number / 4).alias(f"q{number}") for number in (1, 2, 3)))
     low_fence, high_fence = f"q1 - {FENCE_DISTANCE} * (q3 - q1)", f"q3 + {FENCE_DISTANCE} * (q3 - q1)"
     return (
-        join_lookup(values, quartiles, group)
+        join_salted(values, quartiles, [group])
         .groupBy(group)
         .agg(
             F.sum("weight").alias("customers"),

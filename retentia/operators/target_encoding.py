@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import column, quoted
-from retentia.functions.numbers import or_zero
 from retentia.operators.frequencies import value_counts
-from retentia.operators.joins import join_lookup, join_per_column
+from retentia.operators.joins import join_measured, join_per_column
 from retentia.operators.kmodes.model import as_categories
 from retentia.runtime import materialize
 
@@ -19,31 +18,35 @@ def leave_contract_out_rates(rows: DataFrame, columns: Sequence[str]) -> DataFra
     All rows of a contract are left out together, so its own outcome never leaks into its rates. A
     category that only this contract has falls back to the rate of all other contracts.
     """
-    outcomes = as_categories(rows, columns).select("contract_id", "churned", *map(quoted, columns))
-    tally = F.struct(F.count("*").alias("seen"), F.count_if("churned").alias("lost"))
+    outcomes = materialize(as_categories(rows, columns).select("contract_id", "churned", *map(quoted, columns)))
+    seen, lost = outcomes.agg(F.count("*"), F.count_if("churned")).first()
+    everyone = F.struct(F.lit(seen).alias("seen"), F.lit(lost).alias("lost"))
+
     # Most contracts have a single row, which is its own tally; only the others need a lookup.
-    repeated = outcomes.groupBy("contract_id").agg(tally.alias("contract")).where("contract.seen > 1")
-    base = materialize(join_lookup(outcomes, repeated, "contract_id"))
-    everyone = base.agg(tally).first()[0]
+    per_contract = outcomes.groupBy("contract_id").agg(_tally("1").alias("contract"))
+    marked = join_measured(outcomes, materialize(per_contract.where("contract.seen > 1")), ["contract_id"])
+    own_tallies = _category_tallies(marked.where("contract IS NOT NULL"), columns, ["contract_id"])
 
     categories = {name: column(name) for name in columns}
-    joined = join_per_column(base, _category_tallies(base, columns, []), categories, "_all")
-    own_tallies = _category_tallies(base.where("contract IS NOT NULL"), columns, ["contract_id"])
+    joined = join_per_column(marked, _category_tallies(outcomes, columns, []), categories, "_all")
     joined = join_per_column(joined, own_tallies, categories, "_own", ["contract_id"])
+    overall = _rate_without(everyone, F.col("contract"))
+    rates = (
+        F.coalesce(_rate_without(column(f"{name}_all"), column(f"{name}_own")), overall).alias(f"{name}_rate")
+        for name in columns
+    )
+    return joined.select("contract_id", "churned", *rates)
 
-    def rate_without(lost: object, seen: object, own: str) -> str:
-        return f"try_divide({lost} - coalesce({own}.lost, int(churned)), {seen} - coalesce({own}.seen, 1))"
 
-    fallback = rate_without(everyone["lost"], everyone["seen"], "contract")
-    rates = []
-    for name in columns:
-        category, own, rate = (quoted(name + suffix) for suffix in ("_all", "_own", "_rate"))
-        rates.append(f"coalesce({rate_without(f'{category}.lost', f'{category}.seen', own)}, {fallback}) AS {rate}")
-    return joined.selectExpr("contract_id", "churned", *rates)
+def _tally(weight: str) -> Column:
+    return F.expr(f"struct(sum({weight}) AS seen, sum(IF(churned, {weight}, 0)) AS lost)")
 
 
 def _category_tallies(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     counts = value_counts(rows, columns, [*keys, "churned"])
-    lost = or_zero(F.sum(F.when(F.col("churned"), F.col("weight"))))
-    tally = F.struct(F.sum("weight").alias("seen"), lost.alias("lost"))
-    return materialize(counts.groupBy(*keys, "column_name", "category").agg(tally.alias("tally")))
+    return materialize(counts.groupBy(*keys, "column_name", "category").agg(_tally("weight").alias("tally")))
+
+
+def _rate_without(whole: Column, own: Column) -> Column:
+    own_lost, own_seen = F.coalesce(own["lost"], F.col("churned").cast("int")), F.coalesce(own["seen"], F.lit(1))
+    return F.try_divide(whole["lost"] - own_lost, whole["seen"] - own_seen)

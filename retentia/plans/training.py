@@ -26,7 +26,7 @@ from retentia.settings import KModesSettings, require, require_cluster_count
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry
 from retentia.sources.outputs import Outputs
-from retentia.vocabulary import CONTRACT_CATEGORIES, SEGMENT_FEATURES, TICKET_CATEGORIES
+from retentia.vocabulary import CONTRACT_CATEGORIES, MISSING, SEGMENT_FEATURES, TICKET_CATEGORIES
 
 STANDARD_FIT = KModesSettings()
 CONFIGURED_FIT = KModesSettings(clusters=7, starts=10)
@@ -80,7 +80,7 @@ def train_configured_model(
     combinations = stored_combinations(view, features)
     steps = [
         partial(fit, combinations, features, settings),
-        partial(fit_dictionary, combinations, features),
+        partial(fit_dictionary, combinations, features, null_label=MISSING),
         partial(outputs.csv, "raw_extract", view),
     ]
     fitted, dictionary, _ = concurrently(spark, steps)
@@ -131,7 +131,7 @@ def kmodes_warm_start(
     max_iterations: int = STANDARD_FIT.max_iterations,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refit the current model on today's contracts and publish the result as a new version.
+    """Refit the current model on today's contracts and publish the result as a new version beside it.
 
     Cluster ids are kept, so personas stay attached. The result shows how far each mode moved.
     """
@@ -141,8 +141,9 @@ def kmodes_warm_start(
     fitted = refine(materialize(segmentation.combinations()), {0: stored}, max_iterations)[0]
     evolved = fitted.final.model
     if evolved.modes:
-        settings = {"evolved_from": stored.version, "max_iterations": max_iterations}
-        ModelRegistry(spark, Outputs(spark, output_dir).path("models")).publish(evolved, settings)
+        registry = ModelRegistry(spark, Outputs(spark, output_dir).path("models"))
+        registry.adopt(stored)
+        registry.publish(evolved, {"evolved_from": stored.version, "max_iterations": max_iterations})
     changes = [sum(old != new for old, new in zip(*modes)) for modes in zip(stored.modes, evolved.modes)]
     figures = {"changed_features int": changes, **_figures(fitted.initial, "_before"), **_figures(fitted.final)}
     return evolved.to_table(spark, figures)

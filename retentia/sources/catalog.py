@@ -9,8 +9,8 @@ from os import PathLike
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from retentia.errors import SourceError
 from retentia.functions.columns import quoted
@@ -79,7 +79,7 @@ class Catalog:
     def exists(self, name: str) -> bool:
         """Whether the table is there."""
         if name not in self._opened:
-            self._opened[name] = self._open(self._location(name))
+            self._opened[name] = self._open(name)
         return self._opened[name] is not None
 
     def stored(self, name: str) -> DataFrame:
@@ -126,19 +126,24 @@ class Catalog:
             raise SourceError(f"Table {name} is missing ({place}).")
         return self._opened[name]
 
-    def _open(self, location: TableLocation) -> DataFrame | None:
+    def _open(self, name: str) -> DataFrame | None:
+        location = self._location(name)
         reader = self.spark.read.options(**location.options)
         if location.table:
             return reader.table(location.table) if self.spark.catalog.tableExists(location.table) else None
-        if location.format != "jdbc":
-            found = location.path and Location(self.spark, location.path).exists()
-            return reader.load(location.path, location.format) if found else None
+        if location.format == "jdbc":
+            return _open_database_table(reader)
+        if not (location.path and Location(self.spark, location.path).exists()):
+            return None
         try:
-            return reader.load(format="jdbc")
-        except (Py4JJavaError, PySparkException) as error:
-            if any(phrase in str(error).lower() for phrase in _ABSENT_TABLE_PHRASES):
-                return None
-            raise
+            return reader.load(location.path, location.format)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in SCHEMAS:
+                raise
+        # A folder in which no file has arrived yet is an empty table with the declared columns.
+        physical = {canonical: stored for stored, canonical in location.columns.items()}
+        declared = (f"{quoted(physical.get(column, column))} {kind}" for column, kind in SCHEMAS[name].items())
+        return reader.load(location.path, location.format, ", ".join(declared))
 
     def _renamed(self, name: str, rows: DataFrame) -> DataFrame:
         mapping = self._location(name).columns
@@ -152,6 +157,15 @@ class Catalog:
         return f"{folder}{slash}{{{file_name}}}"
 
 
+def _open_database_table(reader: DataFrameReader) -> DataFrame | None:
+    try:
+        return reader.load(format="jdbc")
+    except (Py4JJavaError, PySparkException) as error:
+        if any(phrase in str(error).lower() for phrase in _ABSENT_TABLE_PHRASES):
+            return None
+        raise
+
+
 def _conformed(name: str, rows: DataFrame) -> DataFrame:
     declared, stored = SCHEMAS[name], dict(rows.dtypes)
     missing = [column for column in declared if column not in {*stored, *OPTIONAL_COLUMNS.get(name, ())}]

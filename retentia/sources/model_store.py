@@ -48,17 +48,15 @@ class ModelRegistry:
         self, model: SegmentModel, settings: Mapping[str, object], dictionary: CategoryDictionary | None = None
     ) -> str:
         """Store a model, the settings it was fitted with and its dictionary as the new latest version."""
-        version = self._new_version(model)
-        folder = self._root / version
-        description = {"features": model.features, "rules": model.rules, **settings}
-        (folder / "settings.json").write_text(json.dumps(description, indent=2, default=str))
-        modes = model.to_table(self._spark).select(F.lit(version).alias("model_version"), "*")
-        modes.coalesce(1).write.parquet((folder / "modes").path)
-        if dictionary:
-            save_dictionary(dictionary, (folder / "dictionary").path)
-        (folder / PUBLISHED).write_text("")
+        version = self._new_version()
+        self._write(replace(model, version=version), settings, dictionary)
         return version
 
+    def adopt(self, model: SegmentModel) -> None:
+        """Keep a model from elsewhere under its own version, unless that version is here already."""
+        if model.version not in self.versions():
+            self._write(model, {}, None)
+
     def load(self, version: str | None = None) -> SegmentModel:
         """The given version, or the latest."""
         folder = self._published(version)
@@ -82,12 +80,24 @@ class ModelRegistry:
             raise ModelError(f"Model version {version} is not stored in {self._root}.")
         return self._root / (version or versions[-1])
 
-    def _new_version(self, model: SegmentModel) -> str:
-        """The time now, moved past every earlier version and the one that ``model`` evolved from."""
+    def _write(
+        self, model: SegmentModel, settings: Mapping[str, object], dictionary: CategoryDictionary | None
+    ) -> None:
+        folder = self._root / model.version
+        description = {"features": model.features, "rules": model.rules, **settings}
+        (folder / "settings.json").write_text(json.dumps(description, indent=2, default=str))
+        modes = model.to_table(self._spark).select(F.lit(model.version).alias("model_version"), "*")
+        modes.coalesce(1).write.parquet((folder / "modes").claim(), mode="overwrite")
+        if dictionary:
+            save_dictionary(dictionary, (folder / "dictionary").path)
+        (folder / PUBLISHED).write_text("")
+
+    def _new_version(self) -> str:
+        """The time now, moved past every earlier version, finished or not."""
         moment = datetime.now(timezone.utc).replace(tzinfo=None)
-        for version in (*self.versions(), model.version or ""):
+        for version in self.versions():
             with suppress(ValueError):
-                moment = max(moment, datetime.strptime(version, VERSION_FORMAT) + timedelta(seconds=1))
+                moment = max(moment, datetime.strptime(version, VERSION_FORMAT))
         while (self._root / moment.strftime(VERSION_FORMAT)).exists():
             moment += timedelta(seconds=1)
         return moment.strftime(VERSION_FORMAT)
@@ -129,7 +139,7 @@ def save_dictionary(dictionary: CategoryDictionary, path: str) -> None:
     """Store a dictionary as a Parquet table, replacing the last one at ``path``."""
     location = Location(dictionary.entries.sparkSession, path)
     dictionary.entries.write.parquet(location.claim(), mode="overwrite")
-    description = {"encoding": dictionary.encoding, "source_types": dict(dictionary.source_types)}
+    description = {name: value for name, value in vars(dictionary).items() if name != "entries"}
     (location / DICTIONARY_FILE).write_text(json.dumps(description))
 
 

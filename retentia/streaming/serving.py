@@ -11,7 +11,7 @@ from retentia.operators import rollups
 from retentia.operators.cluster_reports import with_personas
 from retentia.operators.contract_views import model_view
 from retentia.operators.features import support_profile
-from retentia.operators.joins import broadcast_if_small, stack
+from retentia.operators.joins import join_measured, stack
 from retentia.operators.kmodes.fitting import fit, stored_combinations
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.operators.requests import score_requests
@@ -65,7 +65,7 @@ def stream_rescore_contracts(
     base = outputs.table_once("contracts_before_tickets", lambda: _before_any_ticket(segmentation))
 
     def rescore(counts: DataFrame) -> DataFrame:
-        touched = base.join(broadcast_if_small(counts), "contract_id")
+        touched = join_measured(base, counts, ["contract_id"], "inner")
         placed = segmentation.place(touched.withColumn("support_profile", support_profile()))
         return with_personas(placed, segmentation.personas).select("contract_row", *RESCORED_COLUMNS)
 

@@ -13,7 +13,7 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# With these, small tables take the paths that large ones do: several partitions and shuffled joins.
+# With these, small tables take the paths that large ones do: several partitions and shuffled, salted joins.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,6 +42,8 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr("retentia.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("retentia.operators.joins.HOT_KEY_ROWS", 20)
+    monkeypatch.setattr("retentia.operators.joins.HOT_KEY_SAMPLE", 0.5)
     with spark_settings(spark, AS_IF_LARGE):
         yield
 

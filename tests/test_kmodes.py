@@ -123,8 +123,10 @@ def test_configured_training_publishes_a_version_that_scoring_can_use(spark, awk
 
     registry = ModelRegistry(spark, tmp_path / "models")
     assert registry.settings()["starts"] == 10
-    assert tuple(registry.dictionary().source_types) == CONTRACT_CATEGORIES
-    assert_rows(load_csv(spark, f"{tmp_path}/raw_extract"), [record.values() for record in view])
+    snapshot = load_csv(spark, f"{tmp_path}/raw_extract")
+    assert_rows(snapshot, [record.values() for record in view])
+    codes = registry.dictionary().encode(snapshot).select([f"{name}_code" for name in CONTRACT_CATEGORIES])
+    assert min(map(min, codes.collect())) == 0
     scored = scoring.batch_score(spark, Inputs(awkward, model_dir=f"{tmp_path}/models"))
     assert_rows(scored.groupBy("cluster_id").count(), [(row.cluster_id, row.contracts) for row in result])
 
@@ -138,8 +140,9 @@ def test_warm_start_keeps_cluster_ids(spark, awkward, tmp_path):
         for at, cluster in enumerate((0, 2, 5, 9, 40))
     ]
     assert_rows(training.kmodes_warm_start(spark, awkward, output_dir=tmp_path), expected)
-    published = ModelRegistry(spark, tmp_path / "models").load()
-    assert published.version > stored.version and published.cluster_ids == stored.cluster_ids
+    registry = ModelRegistry(spark, tmp_path / "models")
+    earlier, published = map(registry.load, registry.versions())
+    assert earlier == stored and (published.cluster_ids, published.modes) == (stored.cluster_ids, tuple(modes))
 
 
 def test_choosing_the_number_of_clusters(spark, small):

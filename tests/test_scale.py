@@ -13,7 +13,7 @@ from retentia.errors import RetentiaError, SettingsError
 from retentia.operators import distribution
 from retentia.operators.contract_views import training_base
 from retentia.operators.encoding import fit_dictionary
-from retentia.operators.joins import join_lookup
+from retentia.operators.joins import join_salted
 from retentia.operators.ordering import running_totals, top_rows, with_rank
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, shared_folder
@@ -21,7 +21,8 @@ from tests import made_up
 from tests.comparing import assert_rows
 from tests.conftest import spark_settings
 
-SMALL_SKEW_THRESHOLDS = {
+WITHOUT_ADAPTIVE_SPLITS = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+WITH_ADAPTIVE_SPLITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -41,25 +42,27 @@ def largest_task_share(rows):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
-    return spark.range(90_000, numPartitions=12).selectExpr(
+    return spark.range(90_000, numPartitions=40).selectExpr(
         "string(IF(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS payload"
     )
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, as_if_large):
-    with spark_settings(spark, SMALL_SKEW_THRESHOLDS):
-        joined = join_lookup(skewed, skewed.groupBy("key").agg(F.count("*").alias("copies")), "key")
+@pytest.mark.parametrize(("hot", "settings"), [(None, WITHOUT_ADAPTIVE_SPLITS), ([], WITH_ADAPTIVE_SPLITS)])
+def test_a_hot_key_is_salted_or_else_split_by_spark(spark, skewed, as_if_large, hot, settings):
+    with spark_settings(spark, settings):
+        joined = join_salted(skewed, skewed.groupBy("key").agg(F.count("*").alias("copies")), ["key"], hot=hot)
         assert largest_task_share(joined) < 0.1
+        assert_rows(joined.groupBy("copies").count(), [(1, 60_000), (30_000, 30_000)])
 
 
-def test_a_contract_with_a_third_of_all_cancellations_is_split(spark, skewed, as_if_large):
-    def padded(name, rows):
-        return rows.unionByName(made_up.frame(spark, name), allowMissingColumns=True)
+@pytest.mark.parametrize("hot_table", ["contracts", "cancellations"])
+def test_either_side_of_the_fanning_join_may_be_hot(spark, skewed, as_if_large, hot_table):
+    def table(name):
+        ids = skewed.select("key") if name == hot_table else spark.range(90_000).selectExpr("string(id)")
+        return ids.toDF("contract_id").to(made_up.frame(spark, name).schema)
 
-    contracts = padded("contracts", spark.range(90_000).selectExpr("string(id) AS contract_id"))
-    cancellations = padded("cancellations", skewed.toDF("contract_id", "cancellation_reason"))
-    with spark_settings(spark, SMALL_SKEW_THRESHOLDS):
-        assert largest_task_share(training_base(contracts, made_up.frame(spark, "tickets"), cancellations)) < 0.1
+    with spark_settings(spark, WITHOUT_ADAPTIVE_SPLITS):
+        assert largest_task_share(training_base(*map(table, ("contracts", "tickets", "cancellations")))) < 0.1
 
 
 def test_ranking_splits_a_single_group_and_its_copies(spark, skewed, as_if_large):

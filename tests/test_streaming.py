@@ -35,7 +35,7 @@ def one_file_per_batch(folder, table, arrivals):
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_a_stopped_stream_resumes_with_the_rows_that_came_since(spark, awkward, tmp_path, name, table):
     rows, inputs = made_up.awkward_tables()[table], one_file_per_batch(awkward, table, tmp_path)
-    for arrived, files in ((rows[1::2], 2), (rows[::2], 1)):
+    for arrived, files in (([], 0), (rows[1::2], 2), (rows[::2], 1)):
         made_up.write_tables(tmp_path, {table: arrived}, files)
         result = jobs()[name](spark, inputs, output_dir=tmp_path / "output")
     assert_matches_statement(result, name, awkward)

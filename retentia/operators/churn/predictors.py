@@ -44,8 +44,9 @@ def labelled_rows(model_view: DataFrame) -> DataFrame:
 
 
 def stored_cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct combinations of ``keys``, predictors and outcome, with their rows as ``weight``."""
-    return materialize(rows.groupBy(*keys, *PREDICTORS, "churned").agg(F.count("*").alias("weight")))
+    """The distinct combinations of ``keys`` and predictors: their rows as ``weight``, the churned as ``lost``."""
+    counts = F.count("*").alias("weight"), F.count_if("churned").alias("lost")
+    return materialize(rows.groupBy(*keys, *PREDICTORS).agg(*counts))
 
 
 def fit_encodings(cells: DataFrame, key: str) -> Mapping[object, Encoding]:

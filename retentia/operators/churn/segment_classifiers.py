@@ -6,7 +6,6 @@ close to what the whole base shows.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -63,18 +62,16 @@ def fit_segment_classifiers(training: DataFrame, min_rows: int = MIN_SEGMENT_ROW
     # Every cell counts for its segment and, under a null scope, for the whole base.
     scoped = cells.withColumn("scope", F.expr("explode(array(cluster_id, NULL))"))
     encodings = predictors.fit_encodings(scoped, "scope")
-    sizes = Counter({row[:2]: row[2] for row in scoped.groupBy("scope", "churned").sum("weight").collect()})
+    totals = scoped.groupBy("scope").agg(F.sum("lost"), F.expr("sum(weight - lost)")).collect()
+    outcomes = {scope: (lost, kept) for scope, lost, kept in totals}
 
     def fit(scope: int | None, start: Scorecard, prior: float) -> Scorecard:
         own = cells if scope is None else cells.where(F.col("cluster_id") == scope)
-        return _corrected(start, own, encodings[scope], sizes[scope, True], sizes[scope, False], prior)
-
-    def has_enough(cluster: int) -> bool:
-        lost, kept = sizes[cluster, True], sizes[cluster, False]
-        return min(lost, kept) > 0 and lost + kept >= min_rows
+        return _corrected(start, own, encodings[scope], *outcomes.get(scope, (0, 0)), prior)
 
     fallback = fit(None, Scorecard(), GLOBAL_PRIOR)
-    eligible = sorted({scope for scope, _ in sizes if scope is not None and has_enough(scope)})
+    segments = sorted(outcomes.keys() - {None})
+    eligible = [cluster for cluster in segments if all(outcomes[cluster]) and sum(outcomes[cluster]) >= min_rows]
     fits = (partial(fit, cluster, fallback, SEGMENT_PRIOR) for cluster in eligible)
     return SegmentClassifiers(fallback, dict(zip(eligible, concurrently(training.sparkSession, fits))))
 
@@ -90,7 +87,8 @@ def _corrected(start: Scorecard, cells: DataFrame, encoding: Encoding, lost: int
     learner = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", offsetCol="log_odds", regParam=penalty, tol=1e-3
     )
-    with cached(featured.selectExpr("features", "double(churned) AS label", "weight", "log_odds")) as instances:
+    # A cell is one binomial observation. As two heavy rows of 0 and 1, it would make the solver diverge.
+    with cached(featured.selectExpr("features", "lost / weight AS label", "weight", "log_odds")) as instances:
         model = learner.fit(instances)
 
     weights = {name: dict(start.weights.get(name, {})) for name in PREDICTORS}

@@ -61,7 +61,7 @@ def compare_classifiers(
     unknown = sorted(set(algorithms) - set(CHURN_ALGORITHMS))
     require(bool(algorithms) and not unknown, f"Unknown algorithms {unknown}; choose from {CHURN_ALGORITHMS}.")
     fold = F.when(~F.col("held_out"), F.floor(hashed_uniform(seed, "contract_id") * FOLDS))
-    cells = stored_cells(rows.withColumn("fold", fold), "held_out", "fold")
+    cells = stored_cells(rows.withColumn("fold", fold), "held_out", "fold", "churned")
     sizes = dict(cells.groupBy("held_out").sum("weight").collect())
 
     training = cells.where("NOT held_out")

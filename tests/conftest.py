@@ -8,17 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from retentia.operators import joins
 from retentia.session import build_session
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# With these, small tables take the paths that large ones do: several partitions and shuffled, salted joins.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -39,12 +34,20 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths that large ones do: several partitions and shuffled, salted joins."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 20)
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+        yield
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    monkeypatch.setattr("retentia.operators.joins.MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr("retentia.operators.joins.HOT_KEY_ROWS", 20)
-    monkeypatch.setattr("retentia.operators.joins.HOT_KEY_SAMPLE", 0.5)
-    with spark_settings(spark, AS_IF_LARGE):
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 

@@ -101,15 +101,16 @@ def training_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataF
     Either side of this join can be skewed. The few contracts with very many records are therefore
     joined the other way around, so that it is their records that are dealt out over tasks.
     """
+    described = usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS)
     counts, records = rollups.ticket_counts(tickets), rollups.cancellation_records(cancellations)
     busy = hot_keys(records, "contract_id")
     is_busy = F.col("contract_id").isin(busy)
     details = counts.join(records.where(~is_busy), "contract_id", "full")
-    joined = join_salted(usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS), details, ["contract_id"])
+    joined = join_salted(described.where(~is_busy), details, ["contract_id"])
     if busy:
-        unpaired = joined.where(is_busy).select(*TRAINING_BASE_COLUMNS, *rollups.TICKET_COUNTS, "had_ticket")
-        paired = join_salted(records.where(is_busy), unpaired, ["contract_id"], "inner", busy)
-        joined = joined.where(~is_busy).unionByName(paired)
+        one_per_busy_contract = F.broadcast(counts.where(is_busy))
+        counted = described.where(is_busy).join(one_per_busy_contract, "contract_id", "left")
+        joined = joined.unionByName(join_salted(records.where(is_busy), counted, ["contract_id"], "inner", busy))
     return joined.fillna(LIFETIME_DEFAULTS)
 
 

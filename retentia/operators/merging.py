@@ -1,34 +1,38 @@
 """Ways to fold loads into a table. Each gives the same result however the rows are batched."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.numbers import sums_of
 
-Merge = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Merge:
+    """A rule for rows with equal ``keys``. It is plain data, so that a table can store its own."""
 
-def sum_per(*keys: str) -> Merge:
-    """Keep one row per key, with the sums of all other columns."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums_of(*(name for name in rows.columns if name not in keys)))
+    rule: str
+    keys: Sequence[str] = ()
 
-    return merge
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in self.keys]
+        if self.rule == "sum":
+            return rows.groupBy(*self.keys).agg(*sums_of(*others))
+        if self.rule == "greatest":
+            return rows.groupBy(*self.keys).agg(F.max(F.struct(*others)).alias("winner")).select(*self.keys, "winner.*")
+        return rows
 
 
-def greatest_per(*keys: str) -> Merge:
-    """Keep, per key, the whole row whose other columns are greatest, compared in order with null lowest."""
+KEEP_ALL = Merge("keep")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        others = F.struct(*(name for name in rows.columns if name not in keys))
-        return rows.groupBy(*keys).agg(F.max(others).alias("winner")).select(*keys, "winner.*")
 
-    return merge
+def sum_per(*keys: str) -> Merge:
+    """Keep one row per key, with the sums of all other columns."""
+    return Merge("sum", keys)
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    """Keep every row."""
-    return rows
+def greatest_per(*keys: str) -> Merge:
+    """Keep, per key, the whole row whose other columns are greatest, compared in order with null lowest."""
+    return Merge("greatest", keys)

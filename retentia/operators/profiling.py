@@ -74,8 +74,8 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     """Per text column, a sketched number of distinct values. Only the sketches are shuffled."""
 
     def figures(name: str) -> dict[str, str]:
-        # The sketch ignores the empty string, which is a value here.
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) + int(count_if({name} = '') > 0)"
+        # Given the text itself, the sketch would copy each value and ignore the empty string.
+        estimate = f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}))"
         return {
             "total_rows": "count(*)",
             "non_null_rows": f"count({name})",

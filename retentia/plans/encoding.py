@@ -1,4 +1,4 @@
-"""Jobs that turn categories into numbers and back."""
+"""Jobs that turn categories into numbers. A stored dictionary's ``decode`` turns them back."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -85,16 +85,6 @@ def encode_new_data(
     return coded.select("contract_id", F.inline(F.array(*map(entry, columns))))
 
 
-def decode_categories(
-    spark: SparkSession, inputs: InputsLike, *, columns: Sequence[str] = ("city", "current_promotion", "due_day")
-) -> DataFrame:
-    """Show what codes fitted on contracts over a year old retain: each row's codes, and the values they decode to."""
-    catalog = Catalog(spark, inputs)
-    contracts = _contracts(catalog)
-    dictionary = fit_dictionary(contracts.where(_is_older(catalog)), columns, "codes")
-    return dictionary.decode(_only_codes(contracts, dictionary))
-
-
 def encode_enriched_features(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Extract, enrich and ordinally encode the contracts into a numeric table, and store its dictionary."""
     outputs = Outputs(spark, output_dir)
@@ -142,10 +132,7 @@ def _is_older(catalog: Catalog) -> Column:
 
 
 def _codes(rows: DataFrame, columns: Sequence[str], encoding: str) -> DataFrame:
-    return _only_codes(rows, fit_dictionary(rows, columns, encoding))
-
-
-def _only_codes(rows: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
+    dictionary = fit_dictionary(rows, columns, encoding)
     return dictionary.encode(rows.select("contract_id", *dictionary.source_types)).drop(*dictionary.source_types)
 
 

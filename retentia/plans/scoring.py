@@ -1,5 +1,6 @@
 """Jobs that label contracts with their segment, persona, risk and recommended action."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from retentia.vocabulary import HIGH_RISK
 LABELS = ("cluster_id", "persona", "risk", "recommended_action")
 AD_HOC_LIST = "request"
 
+logger = logging.getLogger(__name__)
+
 
 def batch_score(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Label every contract under the inputs' model version, the latest by default, and store the predictions.
@@ -37,6 +40,7 @@ def batch_score(spark: SparkSession, inputs: InputsLike, *, output_dir: str | No
         timestamp(as_of).alias("predicted_at"),
     )
     if version is None:
+        logger.warning("No segment model is stored, so no contract was scored.")
         return predictions
     return Outputs(spark, output_dir).table(f"predictions/{version}/{as_of:%Y%m%d_%H%M%S}", predictions)
 

@@ -1,14 +1,18 @@
 """A Parquet table that is kept up to date load by load, with every load applied exactly once."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from retentia.errors import SourceError
+from retentia.operators.merging import Merge
 from retentia.runtime import local_table
 from retentia.sources.filesystem import Location
 
+DESCRIPTION_FILE = "_table.json"
 COMMITTED = "_COMMITTED"
 LOADS_PER_MERGE = 8
 
@@ -16,20 +20,28 @@ LOADS_PER_MERGE = 8
 class IncrementalTable:
     """One folder per load, combined on reading by ``merge``.
 
-    ``merge`` must give the same rows however they are batched, as summing counts or keeping the
-    newest row per key does. A load then costs time for its own rows, not for the whole table. It
-    counts only once its marker is written, so a stopped run leaves no half-applied load behind.
+    A load costs time for its own rows, not for the whole table. It counts only once its marker is
+    written, so neither a reader nor a repeated run ever sees half of one.
 
     Every 8th load absorbs the seven before it, every 64th the 63 before it, and so on, which keeps
     the number of folders to read small. Absorbed folders stay, as the table's history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
         self._merge = merge
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "IncrementalTable":
+        """The table that a job keeps at ``path``."""
+        file = Location(spark, path) / DESCRIPTION_FILE
+        if not file.exists():
+            raise SourceError(f"Nothing has been loaded into {path} yet.")
+        description = json.loads(file.read_text())
+        return cls(spark, path, StructType.fromJson(description["schema"]), Merge(**description["merge"]))
+
     def next_load(self) -> int:
         """The number of the first load that has not been applied. Loads count from 0."""
         committed = self._root.folders_holding(COMMITTED)
@@ -39,7 +51,10 @@ class IncrementalTable:
         """Merge ``changes`` into the table as load number ``load``, unless that was done before."""
         if self._is_committed(load):
             return
-        if load and not self._is_committed(load - 1):
+        if load == 0:
+            description = {"schema": self._schema.jsonValue(), "merge": asdict(self._merge)}
+            (self._root / DESCRIPTION_FILE).write_text(json.dumps(description))
+        elif not self._is_committed(load - 1):
             raise SourceError(f"Load {load} cannot be applied to {self._root}: load {load - 1} is missing.")
         absorbed = list(_folders_covering(load - _span(load) + 1, load - 1))
         rows = changes.unionByName(self._read(absorbed)) if absorbed else changes

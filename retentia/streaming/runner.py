@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retentia.operators.merging import Merge, keep_all
+from retentia.operators.merging import KEEP_ALL, Merge
 from retentia.runtime import cached, local_table
 from retentia.sources.incremental_table import IncrementalTable
 from retentia.sources.outputs import Outputs
@@ -87,7 +87,7 @@ def _first_deliveries(batch: DataFrame, number: int, key: str, path: str) -> Dat
     which is little, as keys are handed out in order.
     """
     keys = batch.select(key)
-    seen = IncrementalTable(batch.sparkSession, path, keys.schema, keep_all)
+    seen = IncrementalTable(batch.sparkSession, path, keys.schema, KEEP_ALL)
     lowest, highest = keys.agg(F.min(key), F.max(key)).first()
     earlier = seen.read(before_load=number).where(F.col(key).between(lowest, highest))
     seen.apply(keys.distinct(), number)

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from retentia.statements import statement
 
 
-def run_statement(name: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a SQL statement over the Parquet tables in ``folder``."""
+def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the Parquet tables in ``folder``."""
     database = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-    result = database.sql(statement(name))
+    result = database.sql(sql)
     return list(result.columns), result.fetchall()
 
 
+def run_statement(name: str, folder: str) -> tuple[list[str], list[tuple]]:
+    return run_sql(statement(name), folder)
+
+
 def statement_records(name: str, folder: str) -> list[dict]:
     """The rows of ``run_statement`` as dictionaries."""
     columns, rows = run_statement(name, folder)

@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the batches, stops and crashes."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -55,6 +57,21 @@ def test_a_crash_right_after_a_write_does_not_count_the_batch_twice(spark, awkwa
     assert_matches_statement(jobs()[name](spark, inputs, output_dir=tmp_path), name, awkward)
 
 
+def test_a_running_stream_can_be_read_while_it_waits_for_more(spark, awkward, tmp_path):
+    table = tmp_path / "ticket_daily_counts"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            ingestion.stream_ticket_daily_counts, spark, awkward, interval="1 second", output_dir=tmp_path
+        )
+        while not (job.done() or any(table.glob("*/_COMMITTED"))):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        counts = IncrementalTable.open(spark, table).read().collect()
+        query.stop()
+    assert_matches_statement(job.result(), "stream_ticket_daily_counts", awkward)
+    assert_rows(job.result(), counts)
+
+
 def test_only_well_formed_requests_are_valid_and_only_strings_count(spark):
     # Made-up request bodies, most of them broken on purpose.
     valid = {

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentia.functions.numbers import or_zero, summary_total
+from retentia.functions.numbers import or_zero, summary_total, sums_of
+from retentia.operators.joins import is_broadcastable
 from retentia.runtime import is_single_partition, materialize
 
+_SLICE = "_slice"
+
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
@@ -23,16 +26,12 @@ def running_totals(
         return _with_totals(_with_running_sums(stored, groups, order, amounts), groups, amounts)
 
     # Rows that tie are ordered by their partition, so that any number of copies can be split up.
-    ordered = stored.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*groups, *order, "_slice")
-    sliced, keys = materialize(ordered.withColumn("_slice", F.spark_partition_id())), [*groups, "_slice"]
-    slices = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = {f"_{amount}_before": or_zero(F.sum(amount).over(earlier)) for amount in amounts}
-    slices = _with_totals(slices, groups, amounts).withColumns(offsets).drop(*amounts)
-
-    shifted = {f"{amount}_through": F.expr(f"{amount}_through + _{amount}_before") for amount in amounts}
-    summed = _with_running_sums(sliced, keys, order, amounts).join(slices, keys)
-    return summed.withColumns(shifted).drop("_slice", *offsets)
+    ordered = stored.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*groups, *order, _SLICE)
+    sliced, keys = materialize(ordered.withColumn(_SLICE, F.spark_partition_id())), [*groups, _SLICE]
+    one_slice_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+    summed = _with_running_sums(one_slice_per_task, keys, order, amounts)
+    shifted = {f"{amount}_through": F.expr(f"{amount}_through + _before.{amount}") for amount in amounts}
+    return summed.join(_slice_offsets(sliced, groups, amounts), keys).withColumns(shifted).drop(_SLICE, "_before")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -55,6 +54,15 @@ def most_frequent(category: str, count: str) -> Column:
     return F.expr(f"min(struct(-{count}, {category})).{category}")
 
 
+def _slice_offsets(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per group and slice: the group's totals, and as ``_before`` its sums in all earlier slices."""
+    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(or_zero(F.sum(amount).over(earlier)).alias(amount) for amount in amounts))
+    slices = sliced.groupBy(*groups, _SLICE).agg(*sums_of(*amounts))
+    offsets = materialize(_with_totals(slices, groups, amounts).withColumn("_before", before).drop(*amounts))
+    return F.broadcast(offsets) if is_broadcastable(offsets) else offsets
+
+
 def _with_running_sums(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

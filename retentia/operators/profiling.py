@@ -18,8 +18,11 @@ from retentia.vocabulary import NOT_AVAILABLE
 FEW_CATEGORIES = 20
 ROWS_PER_CATEGORY = 10
 
-# 2**14 registers give a standard error of 0.8%; ranks are accurate to one part in 10,000.
+# 2**14 registers give a standard error of 0.8%. An estimate within 20% of a limit decides nothing.
 SKETCH_BITS = 14
+SKETCH_DOUBT = 0.2
+
+# Sketched percentiles are accurate to one part in this many ranks.
 RANK_ACCURACY = 10_000
 
 COLUMN_KINDS = {
@@ -47,8 +50,20 @@ def detect_categoricals(rows: DataFrame) -> DataFrame:
 
 
 def categorical_columns(rows: DataFrame) -> list[str]:
-    """The names of the categorical columns, in table order."""
-    found = {row["column_name"] for row in detect_categoricals(rows).where("is_categorical").collect()}
+    """The names of the columns that ``detect_categoricals`` calls categorical, in table order.
+
+    Sketches settle the clear cases, so ids and free text are never shuffled just to be ruled out.
+    """
+    found, doubtful = set(columns_of_type(rows, "boolean")), []
+    for row in estimate_cardinalities(rows).collect() if columns_of_type(rows, "string") else ():
+        limit = max(FEW_CATEGORIES, row["total_rows"] / ROWS_PER_CATEGORY)
+        if abs(row["distinct_estimate"] - limit) <= SKETCH_DOUBT * limit:
+            doubtful.append(quoted(row["column_name"]))
+        elif row["is_categorical"]:
+            found.add(row["column_name"])
+    if doubtful:
+        counted = detect_categoricals(rows.select(doubtful)).where("is_categorical")
+        found.update(row["column_name"] for row in counted.collect())
     return [name for name in rows.columns if name in found]
 
 

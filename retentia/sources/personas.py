@@ -1,5 +1,7 @@
 """The persona of each cluster: a name, a churn risk and the action to take."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ DEFAULT_PERSONAS = (
     (9, "Low speed", "MÉDIO", "Upgrade offers"),
 )
 
+logger = logging.getLogger(__name__)
+
 
 def load_personas(catalog: Catalog, model: SegmentModel) -> DataFrame:
     """The personas of the model's clusters: from the ``personas`` table, or else the starter labels.
@@ -32,6 +36,7 @@ def load_personas(catalog: Catalog, model: SegmentModel) -> DataFrame:
     if "personas" in catalog.inputs.tables or catalog.exists("personas"):
         personas = catalog.table("personas")
     else:
+        logger.warning("There is no personas table, so clusters get starter labels that may not suit them.")
         schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS["personas"].items())
         personas = local_table(catalog.spark, DEFAULT_PERSONAS, schema)
     return F.broadcast(personas.where(F.col("cluster_id").isin(*model.cluster_ids)))

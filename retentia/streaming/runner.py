@@ -1,7 +1,7 @@
 """Running a stream, and folding its micro-batches into a stored table exactly once."""
 
-from collections.abc import Callable
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class Streams:
         table = IncrementalTable(spark, path, schema, merge)
 
         def apply(batch: DataFrame, number: int) -> None:
-            with cached(batch) if step else nullcontext(batch) as fresh:
+            with _computed(batch) if step else nullcontext(batch) as fresh:
                 if once_per:
                     fresh = _first_deliveries(fresh, number, once_per, f"{path}/seen")
                 table.apply(step(fresh) if step else fresh, number)
@@ -80,6 +80,14 @@ class Streams:
         self._queries.append(timed.option("checkpointLocation", self._outputs.path(f"checkpoints/{name}")).start())
 
 
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a batch once, so that a step can reuse it and its state is committed even if the load is skipped."""
+    with cached(batch):
+        batch.count()
+        yield batch
+
+
 def _first_deliveries(batch: DataFrame, number: int, key: str, path: str) -> DataFrame:
     """The distinct rows of ``batch`` whose ``key`` no earlier batch had, however long ago.
 

@@ -1,8 +1,9 @@
 """Running jobs from the command line."""
 
 import json
+from pathlib import Path
 
-from retentia.cli import main
+from retentia.cli import jobs, main
 from retentia.sources.model_store import ModelRegistry
 from tests.comparing import assert_rows
 
@@ -31,3 +32,8 @@ def test_table_locations_and_rules_come_from_json(spark, small, tmp_path):
 def test_a_failure_is_one_clear_line(spark, tmp_path, capsys):
     assert main(["ticket_counts", "--data", str(tmp_path)]) == 1
     assert "retentia: Table tickets is missing" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -70,7 +70,7 @@ def test_ranking_splits_a_single_group_and_its_copies(spark, skewed, as_if_large
     rows = sorted((row.place, row.key) for row in ranked.collect())
     assert rows == list(enumerate(sorted(key for _, key in rows), start=1))
     assert "SinglePartition" not in plan_of(ranked)
-    assert ranked.where("key = '0'").select(F.spark_partition_id()).distinct().count() > 1
+    assert largest_task_share(ranked) < 0.2
 
 
 @pytest.mark.parametrize("partitions", [1, 5])

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.functions.numbers import or_zero, summary_total, sums_of
-from retentia.operators.joins import is_broadcastable
 from retentia.runtime import is_single_partition, materialize
 
 _SLICE = "_slice"
@@ -28,10 +27,11 @@ def running_totals(
     # Rows that tie are ordered by their partition, so that any number of copies can be split up.
     ordered = stored.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*groups, *order, _SLICE)
     sliced, keys = materialize(ordered.withColumn(_SLICE, F.spark_partition_id())), [*groups, _SLICE]
-    one_slice_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
-    summed = _with_running_sums(one_slice_per_task, keys, order, amounts)
+    slices = sliced.rdd.getNumPartitions() or 1
+    summed = _with_running_sums(sliced.repartitionById(slices, _SLICE), keys, order, amounts)
+    offsets = _slice_offsets(sliced, groups, amounts).repartitionById(slices, _SLICE)
     shifted = {f"{amount}_through": F.expr(f"{amount}_through + _before.{amount}") for amount in amounts}
-    return summed.join(_slice_offsets(sliced, groups, amounts), keys).withColumns(shifted).drop(_SLICE, "_before")
+    return summed.join(offsets, keys).withColumns(shifted).drop(_SLICE, "_before")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -59,8 +59,7 @@ def _slice_offsets(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[s
     earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = F.struct(*(or_zero(F.sum(amount).over(earlier)).alias(amount) for amount in amounts))
     slices = sliced.groupBy(*groups, _SLICE).agg(*sums_of(*amounts))
-    offsets = materialize(_with_totals(slices, groups, amounts).withColumn("_before", before).drop(*amounts))
-    return F.broadcast(offsets) if is_broadcastable(offsets) else offsets
+    return _with_totals(slices, groups, amounts).withColumn("_before", before).drop(*amounts)
 
 
 def _with_running_sums(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentia.functions.bands import first_that_holds
 from retentia.functions.numbers import or_zero, percent
 from retentia.operators.cluster_reports import with_personas
 from retentia.settings import CampaignTerms, RiskCutoffs
@@ -12,12 +13,9 @@ RISK_TIERS = (HIGH_RISK, MEDIUM_RISK, LOW_RISK)
 
 
 def risk_tier(probability: Column, cutoffs: RiskCutoffs) -> Column:
-    """The tier that a churn probability falls in."""
-    return (
-        F.when(probability >= cutoffs.high_risk, HIGH_RISK)
-        .when(probability >= cutoffs.medium_risk, MEDIUM_RISK)
-        .otherwise(LOW_RISK)
-    )
+    """The tier that a churn probability falls in; null for null."""
+    lowest = {HIGH_RISK: cutoffs.high_risk, MEDIUM_RISK: cutoffs.medium_risk, LOW_RISK: 0}
+    return first_that_holds({tier: probability >= cutoff for tier, cutoff in lowest.items()})
 
 
 def campaign_groups(scores: DataFrame, personas: DataFrame) -> DataFrame:

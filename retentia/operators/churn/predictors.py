@@ -1,7 +1,8 @@
 """The label, the held-out split and the predictors that all churn classifiers share.
 
-Every predictor is categorical. The rows therefore collapse, in one pass, into weighted cells, and
-the many passes of fitting and tuning cost the same however large the base grows.
+The predictors are the segment features, so an online request holds all that a prediction needs.
+And since they are categorical, the rows collapse in one pass into weighted cells, on which the many
+passes of fitting and tuning cost the same however large the base grows.
 """
 
 from collections import defaultdict
@@ -21,10 +22,8 @@ from retentia.vocabulary import SEGMENT_FEATURES
 
 # The churn status is the label, so it can be neither a predictor nor part of the segment.
 CHURN_FEATURES = tuple(feature for feature in SEGMENT_FEATURES if feature != "churn_status")
-PREDICTORS = (*CHURN_FEATURES, "complaints")
 
 HELD_OUT_ONE_IN = 5
-MANY_COMPLAINTS = 4
 INDICATORS_PER_PREDICTOR = 20
 
 # Per predictor, the categories that have an indicator. A rare, unseen or missing one sets none.
@@ -37,7 +36,6 @@ def labelled_rows(model_view: DataFrame) -> DataFrame:
         "contract_id",
         "contract_value",
         *CHURN_FEATURES,
-        F.expr(f"string(least(negative_tickets, {MANY_COMPLAINTS})) AS complaints"),
         has_churned().alias("churned"),
         (contract_fold(HELD_OUT_ONE_IN) == 0).alias("held_out"),
     )
@@ -46,12 +44,12 @@ def labelled_rows(model_view: DataFrame) -> DataFrame:
 def stored_cells(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct combinations of ``keys`` and predictors: their rows as ``weight``, the churned as ``lost``."""
     counts = F.count("*").alias("weight"), F.count_if("churned").alias("lost")
-    return materialize(rows.groupBy(*keys, *PREDICTORS).agg(*counts))
+    return materialize(rows.groupBy(*keys, *CHURN_FEATURES).agg(*counts))
 
 
 def fit_encodings(cells: DataFrame, key: str) -> Mapping[object, Encoding]:
     """Per value of ``key``, the most frequent categories of each predictor that has more than one."""
-    counts = value_counts(cells, PREDICTORS, [key], "weight").where("category IS NOT NULL")
+    counts = value_counts(cells, CHURN_FEATURES, [key], "weight").where("category IS NOT NULL")
     frequent = top_rows(counts, [key, "column_name"], [F.desc("weight"), "category"], INDICATORS_PER_PREDICTOR)
     listed = frequent.groupBy(key, "column_name").agg(F.sort_array(F.collect_list("category")))
     encodings = defaultdict(dict)
@@ -68,10 +66,12 @@ def indicator_terms(encoding: Encoding) -> list[tuple[str, str]]:
 
 def with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Add the vector of indicators as ``features``."""
-    terms = [{"place": PREDICTORS.index(name), "category": category} for name, category in indicator_terms(encoding)]
+    terms = [
+        {"place": CHURN_FEATURES.index(name), "category": category} for name, category in indicator_terms(encoding)
+    ]
     indicators = F.expr("transform(_terms, term -> double(_own[term.place] <=> term.category))")
     working = {
         "_terms": constant(terms, "array<struct<place:int,category:string>>"),
-        "_own": computed_once(F.array(*PREDICTORS)),
+        "_own": computed_once(F.array(*CHURN_FEATURES)),
     }
     return rows.withColumns(working).withColumn("features", array_to_vector(indicators)).drop(*working)

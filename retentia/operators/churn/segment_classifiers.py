@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant
 from retentia.operators.churn import predictors
-from retentia.operators.churn.predictors import PREDICTORS, Encoding
+from retentia.operators.churn.predictors import CHURN_FEATURES, Encoding
 from retentia.runtime import cached, concurrently
 
 MIN_SEGMENT_ROWS = 100
@@ -91,7 +91,7 @@ def _corrected(start: Scorecard, cells: DataFrame, encoding: Encoding, lost: int
     with cached(featured.selectExpr("features", "lost / weight AS label", "weight", "log_odds")) as instances:
         model = learner.fit(instances)
 
-    weights = {name: dict(start.weights.get(name, {})) for name in PREDICTORS}
+    weights = {name: dict(start.weights.get(name, {})) for name in CHURN_FEATURES}
     for (name, category), correction in zip(predictors.indicator_terms(encoding), model.coefficients.tolist()):
         weights[name][category] = round(weights[name].get(category, 0) + correction, WEIGHT_DECIMALS)
     return Scorecard(round(start.intercept + model.intercept, WEIGHT_DECIMALS), weights)
@@ -99,12 +99,12 @@ def _corrected(start: Scorecard, cells: DataFrame, encoding: Encoding, lost: int
 
 def _with_log_odds(rows: DataFrame, cards: Sequence[Scorecard], place: Column) -> DataFrame:
     """Add each row's ``log_odds`` under the scorecard at its ``place``."""
-    weights = [[card.weights.get(name, {}) for card in cards] for name in PREDICTORS]
+    weights = [[card.weights.get(name, {}) for card in cards] for name in CHURN_FEATURES]
     working = {
         "_card": place,
         "_intercepts": constant([card.intercept for card in cards], "array<double>"),
         "_weights": constant(weights, "array<array<map<string,double>>>"),
     }
-    terms = (f"coalesce(_weights[{at}][_card][{name}], 0)" for at, name in enumerate(PREDICTORS))
+    terms = (f"coalesce(_weights[{at}][_card][{name}], 0)" for at, name in enumerate(CHURN_FEATURES))
     log_odds = F.expr(" + ".join(["_intercepts[_card]", *terms]))
     return rows.withColumns(working).withColumn("log_odds", log_odds).drop(*working)

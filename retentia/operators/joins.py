@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.columns import column, columns_of_type, quoted
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 # A key is hot if a sample suggests that it has this many rows. The heaviest are salted; the others

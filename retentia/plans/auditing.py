@@ -17,6 +17,8 @@ from retentia.sources.outputs import Outputs
 from retentia.sources.schemas import SCHEMAS, SOURCE_TABLES
 from retentia.vocabulary import CONTRACT_CATEGORIES, TICKET_CATEGORIES
 
+RAW_TABLES = (*SOURCE_TABLES, "customer_extract")
+
 # The tables that a complete installation has, and the columns that its settings rely on.
 EXPECTED_COLUMNS = {
     "contracts": ("contract_id", *CONTRACT_CATEGORIES),
@@ -41,16 +43,16 @@ def setup_check(
     the quality figures are null and the data is not ready.
     """
     catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
-    audit = audit_tables(catalog, {name: list(SCHEMAS[name]) for name in SOURCE_TABLES})
+    audit = audit_tables(catalog, {name: list(SCHEMAS[name]) for name in RAW_TABLES})
     sources = outputs.report("sources", table_states(audit))
-    if all(source["found"] for source in sources) and catalog.exists("customer_extract"):
+    if all(source["found"] for source in sources):
         customers = catalog.stored("customer_extract")
         issues = materialize(quality.issues(customers, rules))
         outputs.report("quality_issues", issues)
         score = quality.quality_score(customers, issues)
     else:
         score = local_table(spark, [(None, None, None, None, None, None, None, False)], _SCORE_SCHEMA)
-    source_rows = sum(source["row_count"] or 0 for source in sources)
+    source_rows = sum(source["row_count"] or 0 for source in sources if source["table_name"] in SOURCE_TABLES)
     return score.select(F.lit(source_rows).cast("bigint").alias("source_rows"), "*")
 
 
@@ -84,7 +86,7 @@ def dq_column_stats(spark: SparkSession, inputs: InputsLike, *, rules: Rules = C
 
 def dq_row_checks(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Count exact copies, all-null rows and kinds of columns in every raw table."""
-    return _per_table(Catalog(spark, inputs), (*SOURCE_TABLES, "customer_extract"), profiling.row_checks)
+    return _per_table(Catalog(spark, inputs), RAW_TABLES, profiling.row_checks)
 
 
 def dq_null_audit(spark: SparkSession, inputs: InputsLike) -> DataFrame:

@@ -6,6 +6,7 @@ stored ones, such as the ``churn_classifiers`` entry of an earlier run's output.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,32 @@ STANDARD_CUTOFFS = RiskCutoffs()
 STANDARD_TERMS = CampaignTerms()
 
 
+class ChurnModel:
+    """The current ``segments`` without their churn status, and their ``classifiers`` as loaded from storage."""
+
+    def __init__(self, segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None):
+        spark = segmentation.catalog.spark
+        self._catalog = segmentation.catalog
+        self.segments = segmentation.standard_model().restricted_to(CHURN_FEATURES)
+        if classifier_dir is None:
+            self._contracts = materialize(self._contracts)
+            classifier_dir = Outputs(spark, output_dir).path("churn_classifiers")
+            trained = fit_segment_classifiers(self._contracts.where("NOT held_out"))
+            classifier_store.save_segment_classifiers(spark, trained, classifier_dir)
+        self.classifiers = classifier_store.load_segment_classifiers(spark, classifier_dir)
+
+    def predictions(self) -> DataFrame:
+        """Every contract row with its segment, outcome and churn probability."""
+        return self.classifiers.predict(self._contracts)
+
+    @cached_property
+    def _contracts(self) -> DataFrame:
+        return assign(labelled_rows(model_rows(self._catalog)), self.segments)
+
+
 def churn_models_by_cluster(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Train and store a churn classifier per segment, and predict the held-out contracts."""
-    predicted = _predictions(Segmentation(spark, inputs), None, output_dir).where("held_out")
+    predicted = ChurnModel(Segmentation(spark, inputs), None, output_dir).predictions().where("held_out")
     return predicted.select("contract_id", "cluster_id", "model_scope", "churned", "churn_probability")
 
 
@@ -42,7 +66,7 @@ def churn_model_monitor(
     classifier_dir: str | None = None,
 ) -> DataFrame:
     """Measure each segment's classifier on the held-out contracts and flag those below the minimum quality."""
-    predicted = _predictions(Segmentation(spark, inputs), classifier_dir, None).where("held_out")
+    predicted = ChurnModel(Segmentation(spark, inputs), classifier_dir, None).predictions().where("held_out")
     return classifier_quality(predicted, ["cluster_id"], cutoffs.medium_risk)
 
 
@@ -106,21 +130,10 @@ def campaign_return_by_cluster(
     return campaigns.campaign_return(groups, segmentation.personas, terms)
 
 
-def _predictions(segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None) -> DataFrame:
-    """All rows with their probabilities, always from classifiers as loaded from storage."""
-    spark, model = segmentation.catalog.spark, segmentation.standard_model().restricted_to(CHURN_FEATURES)
-    rows = assign(labelled_rows(model_rows(segmentation.catalog)), model)
-    if classifier_dir is None:
-        rows, classifier_dir = materialize(rows), Outputs(spark, output_dir).path("churn_classifiers")
-        classifiers = fit_segment_classifiers(rows.where("NOT held_out"))
-        classifier_store.save_segment_classifiers(spark, classifiers, classifier_dir)
-    return classifier_store.load_segment_classifiers(spark, classifier_dir).predict(rows)
-
-
 def _risk_scores(
     segmentation: Segmentation, cutoffs: RiskCutoffs, classifier_dir: str | None, outputs: Outputs
 ) -> DataFrame:
-    active = _predictions(segmentation, classifier_dir, outputs.folder).where("NOT churned")
+    active = ChurnModel(segmentation, classifier_dir, outputs.folder).predictions().where("NOT churned")
     scores = with_personas(active, segmentation.personas).select(
         "contract_id",
         "cluster_id",

@@ -19,6 +19,9 @@ from retentia.settings import REPORT_DATE
 from retentia.sources.filesystem import Location
 from retentia.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
 
+# A backlog is worked off in batches, and a file counts however old its modification time is.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
+
 # How databases word the error for a table that is not there.
 _ABSENT_TABLE_PHRASES = ("does not exist", "doesn't exist", "invalid object name")
 
@@ -98,10 +101,10 @@ class Catalog:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that arrive in it, under its declared schema."""
         physical, location = self._physical(name), self._location(name)
-        reader = self.spark.readStream.options(**location.options)
         if location.table:
-            rows = reader.table(location.table)
+            rows = self.spark.readStream.options(**location.options).table(location.table)
         elif location.path:
+            reader = self.spark.readStream.options(**{**FILE_STREAM_OPTIONS, **location.options})
             rows = reader.load(self._as_listing(location.path), location.format, physical.schema)
         else:
             raise SourceError(f"Table {name} is in a database and cannot be read as a stream.")

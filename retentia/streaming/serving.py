@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.errors import SourceError
 from retentia.operators import rollups
+from retentia.operators.churn.campaigns import risk_tier
 from retentia.operators.cluster_reports import with_personas
 from retentia.operators.contract_views import model_view
 from retentia.operators.features import support_profile
@@ -15,17 +16,20 @@ from retentia.operators.joins import join_measured, stack
 from retentia.operators.kmodes.fitting import fit, stored_combinations
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.operators.requests import score_requests
+from retentia.plans.churn import STANDARD_CUTOFFS, ChurnModel
 from retentia.plans.scoring import batch_score
 from retentia.plans.segmentation import Segmentation, model_rows
 from retentia.plans.training import REPRODUCIBLE_FIT
 from retentia.runtime import concurrently
-from retentia.settings import KModesSettings
+from retentia.settings import KModesSettings, RiskCutoffs
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry, current_model
 from retentia.sources.outputs import Outputs
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import SEGMENT_FEATURES
 
+ANSWER_COLUMNS = ("request_id", "received_at", "is_valid", "cluster_id")
+
 # The ticket total only grows and comes early, so the newest version of a row is also the greatest.
 RESCORED_COLUMNS = (
     "contract_id",
@@ -47,9 +51,34 @@ def stream_score(
     """
     catalog = Catalog(spark, inputs)
     scored = score_requests(catalog.stream("score_requests"), current_model(catalog, required=True))
-    replies = scored.select("request_id", "received_at", "is_valid", "cluster_id", "distance")
     with Streams(Outputs(spark, output_dir)) as streams:
-        answers = streams.append("answers", replies, interval)
+        answers = streams.append("answers", scored.select(*ANSWER_COLUMNS, "distance"), interval)
+    return answers()
+
+
+def stream_churn_score(
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    cutoffs: RiskCutoffs = STANDARD_CUTOFFS,
+    classifier_dir: str | None = None,
+    interval: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Answer every delivered request with its segment, churn probability and risk tier, in ``churn_answers``.
+
+    A request gets what ``churn_risk_score`` gives a contract with the same features. The classifiers
+    are trained first unless ``classifier_dir`` names stored ones.
+    """
+    segmentation, outputs = Segmentation(spark, inputs, model_required=True), Outputs(spark, output_dir)
+    model = ChurnModel(segmentation, classifier_dir, outputs.folder)
+    predicted = model.classifiers.predict(score_requests(segmentation.catalog.stream("score_requests"), model.segments))
+    probability = F.when(F.col("is_valid"), F.col("churn_probability"))
+    replies = predicted.select(
+        *ANSWER_COLUMNS, probability.alias("churn_probability"), risk_tier(probability, cutoffs).alias("risk_tier")
+    )
+    with Streams(outputs) as streams:
+        answers = streams.append("churn_answers", replies, interval)
     return answers()
 
 

@@ -1,5 +1,6 @@
 """Churn classifiers by held-out accuracy, and the reports built on their probabilities."""
 
+import json
 import random
 import zlib
 from collections import Counter
@@ -7,9 +8,10 @@ from dataclasses import replace
 
 import pytest
 
+from retentia import Inputs, TableLocation
 from retentia.errors import SettingsError
 from retentia.operators.churn import campaigns
-from retentia.operators.churn.predictors import CHURN_FEATURES, PREDICTORS, labelled_rows
+from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
 from retentia.operators.churn.segment_classifiers import fit_segment_classifiers
 from retentia.plans import churn
 from retentia.plans.segmentation import model_rows
@@ -18,10 +20,11 @@ from retentia.settings import CampaignTerms, RiskCutoffs
 from retentia.sources.catalog import Catalog
 from retentia.sources.classifier_store import load_segment_classifiers, load_tuned_classifier
 from retentia.sources.model_store import current_model
+from retentia.streaming import serving
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, statement_records
 
-EXAMPLES = ", ".join(["cluster_id bigint", "churned boolean", *(f"{name} string" for name in PREDICTORS)])
+EXAMPLES = ", ".join(["cluster_id bigint", "churned boolean", *(f"{name} string" for name in CHURN_FEATURES)])
 
 
 def is_held_out(contract_id):
@@ -29,7 +32,7 @@ def is_held_out(contract_id):
 
 
 def example(cluster, churned, band):
-    return (cluster, churned, band, *["same"] * (len(PREDICTORS) - 1))
+    return (cluster, churned, band, *["same"] * (len(CHURN_FEATURES) - 1))
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +137,19 @@ def test_risk_scores_agree_with_training_and_add_up_in_campaigns(spark, medium,
     assert_rows(listed, [(group.cluster_id, group.risk_tier, group.contracts) for group in groups if group.contracts])
 
 
+def test_a_request_scores_like_the_contract_with_its_features(spark, medium, trained, tmp_path):
+    contracts = [row for row in statement_records("clustering_features", medium) if is_held_out(row["contract_id"])]
+    bodies = [*(json.dumps({"data": row}) for row in contracts), "ping"]
+    requests = [{"request_id": n, "received_at": made_up.YEAR_AGO, "body": body} for n, body in enumerate(bodies)]
+    models = {"segment_modes": TableLocation(f"{medium}/segment_modes.parquet")}
+    inputs = Inputs(made_up.write_tables(tmp_path, {"score_requests": requests}), tables=models)
+
+    *answers, invalid = sorted(serving.stream_churn_score(spark, inputs, classifier_dir=trained[1]).collect())
+    assert invalid[2:] == (False, None, None, None)
+    served = [(row["contract_id"], own.cluster_id, own.churn_probability) for row, own in zip(contracts, answers)]
+    assert_rows(served, [(row.contract_id, row.cluster_id, row.churn_probability) for row in trained[0]])
+
+
 def test_campaign_return_worked_by_hand(spark):
     rows = [(0, 100.0, 0.8, "ALTO"), (0, 200.0, 0.5, "MÉDIO"), (0, 900.0, 0.1, "BAIXO"), (3, 50.0, 0.1, "BAIXO")]
     scores = local_table(

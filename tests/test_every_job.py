@@ -9,7 +9,7 @@ from retentia.cli import jobs
 from retentia.errors import SourceError
 from retentia.statements import statement_names
 from tests.comparing import assert_matches_statement
-from tests.conftest import large_table_paths, spark_settings
+from tests.sessions import large_table_paths, spark_settings
 
 JOBS = jobs()
 RESTATED = sorted(JOBS.keys() & set(statement_names()))

@@ -19,7 +19,7 @@ from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, shared_folder
 from tests import made_up
 from tests.comparing import assert_rows
-from tests.conftest import spark_settings
+from tests.sessions import spark_settings
 
 WITHOUT_ADAPTIVE_SPLITS = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 WITH_ADAPTIVE_SPLITS = {

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches, stops and crashes."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -57,6 +58,14 @@ def test_a_crash_right_after_a_write_does_not_count_the_batch_twice(spark, awkwa
     assert_matches_statement(jobs()[name](spark, inputs, output_dir=tmp_path), name, awkward)
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path):
+    for modified in (time.time(), 1):
+        folder = made_up.write_tables(tmp_path, {"tickets": [{"opening_date": YEAR_AGO}]})
+        os.utime(max((tmp_path / "tickets.parquet").iterdir()), (modified, modified))
+        counts = ingestion.stream_ticket_daily_counts(spark, folder, output_dir=tmp_path / "output")
+    assert [row.tickets for row in counts.collect()] == [2, 2, 2]
+
+
 def test_a_running_stream_can_be_read_while_it_waits_for_more(spark, awkward, tmp_path):
     table = tmp_path / "ticket_daily_counts"
     with ThreadPoolExecutor(1) as pool:

@@ -41,7 +41,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("retentia").setLevel(logging.INFO)
     tables = read_table_locations(arguments.tables) if arguments.tables else {}
-    inputs = Inputs(arguments.data, arguments.as_of, tables, arguments.model_dir, arguments.model_version)
+    inputs = Inputs(
+        arguments.data, arguments.as_of, tables, arguments.model_dir, arguments.model_version, arguments.feature_dir
+    )
     try:
         options = {option.name: _option_value(option, arguments) for option in _options(arguments.job)}
         result = arguments.job(build_session(arguments.master), inputs, **options)
@@ -62,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=datetime.fromisoformat, default=REPORT_DATE, help="default: %(default)s")
     common.add_argument("--model-dir", help="model registry to use instead of the segment_modes table")
     common.add_argument("--model-version", help="default: the latest")
+    common.add_argument("--feature-dir", help="folder in which jobs share the joined contracts of an as-of time")
     common.add_argument("--master", help="Spark master, such as local[*]")
     common.add_argument("--save", help="new folder to store the result in, as Parquet")
     common.add_argument("--show", type=int, default=20, help="rows of the result to print (default: %(default)s)")

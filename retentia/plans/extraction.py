@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from retentia.functions.dates import months_before
 from retentia.operators import contract_views, quality, rollups, selection, summaries
+from retentia.operators.features import EXTRACT_RULES
 from retentia.operators.joins import side_by_side, stack
 from retentia.operators.ordering import with_rank
+from retentia.plans.segmentation import model_rows
 from retentia.runtime import concurrently, materialize
 from retentia.settings import SUPPORT_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
@@ -82,8 +84,7 @@ def first_contracts(spark: SparkSession, inputs: InputsLike, *, limit: int | Non
 
 def dataset_summary(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Summarize the contract view overall, by region and by churn status."""
-    catalog = Catalog(spark, inputs)
-    return summaries.dataset_summary(contract_views.contract_view(*catalog.sources(), catalog.as_of))
+    return summaries.dataset_summary(model_rows(Catalog(spark, inputs), EXTRACT_RULES))
 
 
 def ticket_rollup(spark: SparkSession, inputs: InputsLike, *, ticket_months: int = SUPPORT_MONTHS) -> DataFrame:

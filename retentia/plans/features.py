@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.operators import enrichment, summaries
-from retentia.operators.contract_views import contract_view, usable_contracts
-from retentia.operators.features import BANDS, with_extract_features
+from retentia.operators.contract_views import usable_contracts
+from retentia.operators.features import BANDS, EXTRACT_RULES, with_extract_features
 from retentia.operators.profiling import null_audit
 from retentia.plans.segmentation import model_rows
 from retentia.runtime import concurrently, materialize
@@ -77,7 +77,7 @@ def _extract_features(catalog: Catalog) -> DataFrame:
 
 def _view_and_fees(catalog: Catalog) -> tuple[DataFrame, enrichment.FeeStatistics]:
     """The view has exactly the usable contracts' fees, so they are measured without its joins."""
-    view = contract_view(*catalog.sources(), catalog.as_of)
+    view = model_rows(catalog, EXTRACT_RULES)
     return view, enrichment.fee_statistics(usable_contracts(catalog.table("contracts")))
 
 

@@ -12,6 +12,7 @@ from retentia.operators.kmodes.fitting import count_combinations
 from retentia.operators.kmodes.model import SegmentModel, as_categories, assign
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import current_model
+from retentia.sources.outputs import Outputs
 from retentia.sources.personas import load_personas
 from retentia.sources.schemas import SOURCE_TABLES
 
@@ -20,7 +21,14 @@ VIEWS = {MODEL_RULES: model_view, EXTRACT_RULES: contract_view}
 
 def model_rows(catalog: Catalog, rules: str = MODEL_RULES) -> DataFrame:
     """Every usable contract row with its features under ``rules``, as of the catalog's time."""
-    return VIEWS[rules](*catalog.sources(), catalog.as_of)
+
+    def build() -> DataFrame:
+        return VIEWS[rules](*catalog.sources(), catalog.as_of)
+
+    if catalog.inputs.feature_dir is None:
+        return build()
+    shared = Outputs(catalog.spark, catalog.inputs.feature_dir)
+    return shared.table_once(f"{rules}_view_{catalog.as_of:%Y%m%d_%H%M%S}", build)
 
 
 class Segmentation:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentia.errors import SourceError
 from retentia.operators.cluster_reports import cluster_figures
-from retentia.operators.contract_views import contract_view
 from retentia.operators.encoding import fit_dictionary
 from retentia.operators.features import EXTRACT_RULES
 from retentia.operators.kmodes import validation
@@ -20,7 +19,7 @@ from retentia.operators.kmodes.fitting import Clustering, fit, refine, stored_co
 from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.kmodes.seeding import cao_seeds, huang_starts
 from retentia.plans.features import clustering_features
-from retentia.plans.segmentation import Segmentation
+from retentia.plans.segmentation import Segmentation, model_rows
 from retentia.runtime import concurrently, local_table, materialize
 from retentia.settings import KModesSettings, require, require_cluster_count
 from retentia.sources.catalog import Catalog, InputsLike
@@ -70,7 +69,7 @@ def train_configured_model(
     Columns that the view lacks are skipped. The view itself is kept as a CSV snapshot.
     """
     catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
-    view = contract_view(*catalog.sources(), catalog.as_of)
+    view = model_rows(catalog, EXTRACT_RULES)
     features = [name for name in columns if name in view.columns]
     require(bool(features), f"The contract view has none of the columns {', '.join(columns)}.")
     view = materialize(view)

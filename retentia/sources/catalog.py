@@ -48,6 +48,9 @@ class Inputs:
     A table is ``<folder>/<name>.parquet``, a file or a folder, unless ``tables`` locates it
     elsewhere. Features are computed as of ``as_of``. Segment models come from the registry in
     ``model_dir``, or else from the ``segment_modes`` table; ``model_version`` defaults to the latest.
+
+    With a ``feature_dir``, the first job for an as-of time stores the joined and featured contracts
+    there, and later jobs read those instead of joining the sources again.
     """
 
     folder: str | None = None
@@ -55,6 +58,7 @@ class Inputs:
     tables: Mapping[str, TableLocation] = field(default_factory=dict)
     model_dir: str | None = None
     model_version: str | None = None
+    feature_dir: str | None = None
 
 
 InputsLike = Inputs | str | PathLike

@@ -28,7 +28,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/retentia-{uuid.uuid4().hex}").rstrip("/")
-        logger.info("Writing to %s", self.folder)
+        logger.info("Output folder: %s", self.folder)
 
     def path(self, name: str) -> str:
         """The path of the entry ``name``."""

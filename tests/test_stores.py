@@ -1,6 +1,7 @@
 """What is written comes back, and interrupted or repeated runs do no harm."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from retentia import Inputs
 from retentia.errors import ModelError, SettingsError, SourceError
 from retentia.operators.kmodes.model import SegmentModel
 from retentia.operators.merging import sum_per
-from retentia.plans import feature_store
+from retentia.plans import feature_store, reporting
 from retentia.runtime import local_table
 from retentia.sources import incremental_table
 from retentia.sources.csv_tables import load_csv, save_csv
@@ -121,3 +122,10 @@ def test_rebuilding_a_snapshot_replaces_only_that_one(spark, small, empty, tmp_p
         assert (store.load(march).count(), store.load(april).count()) == (rebuilt_size, sizes[april])
     with pytest.raises(SourceError):
         store.load(date(2020, 1, 1))
+
+
+def test_jobs_share_the_features_of_an_as_of_time(spark, awkward, empty, tmp_path):
+    reporting.risk_distribution(spark, Inputs(awkward, feature_dir=str(tmp_path)))
+    without_sources = Inputs(empty, feature_dir=str(tmp_path))
+    assert_matches_statement(reporting.cluster_profile(spark, without_sources), "cluster_profile", awkward)
+    assert reporting.cluster_profile(spark, replace(without_sources, as_of=datetime(2025, 1, 1))).isEmpty()

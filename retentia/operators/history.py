@@ -22,13 +22,14 @@ from retentia.operators.joins import join_salted, stack
 from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.rollups import is_strictly_negative, with_key
 from retentia.runtime import materialize
-from retentia.settings import MAX_MIX_SHIFT
+from retentia.settings import MAX_MIX_SHIFT, require
 
 
 class Timeline:
     """Contracts with what is needed to restate their features at the midnight of each of ``dates``."""
 
     def __init__(self, contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, dates: Sequence[date]):
+        require(bool(dates), "A timeline needs at least one snapshot date.")
         self._dates = sorted(dates)
         midnights = [f"TIMESTAMP_NTZ '{day}'" for day in self._dates]
         self._moment = f"array({', '.join(midnights)})[step]"

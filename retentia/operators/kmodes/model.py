@@ -90,6 +90,8 @@ def with_distances(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataF
     Comparing every feature with every mode would generate more code than the JVM compiles. Instead,
     each value is looked up once and yields a word that holds a small counter per mode, set to 1
     where the mode has another value. Adding these words counts the mismatches of many modes at once.
+    For the modes (a, x) and (b, x) and the row (a, y), the lookups give [0, 1] and [1, 1], whose sum
+    [1, 2] holds both distances. With ten features, a 64-bit word has room for fifteen modes.
     """
     features = next(iter(models.values())).features
     modes = by_run({run: model.modes for run, model in models.items()})

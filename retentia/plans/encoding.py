@@ -69,10 +69,10 @@ def encode_new_data(
     """Store codes fitted on contracts over a year old and apply them to the others, under every encoding."""
     catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
     contracts, is_older = _contracts(catalog).select("contract_id", "creation_date", *columns), _is_older(catalog)
+    known = materialize(contracts.where(is_older).select(*columns).distinct())
 
     def fit_and_store(encoding: str) -> CategoryDictionary:
-        fitted = fit_dictionary(contracts.where(is_older), columns, encoding)
-        return _stored(fitted, outputs.path(f"dictionary_{encoding}"))
+        return _stored(fit_dictionary(known, columns, encoding), outputs.path(f"dictionary_{encoding}"))
 
     coded = contracts.where(~is_older)
     for dictionary in concurrently(spark, (partial(fit_and_store, encoding) for encoding in CODE_COLUMNS)):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.dates import months_before
 from retentia.operators import contract_views, quality, rollups, selection, summaries
-from retentia.operators.features import EXTRACT_RULES
+from retentia.operators.features import EXTRACT_RULES, FEATURE_INPUTS
 from retentia.operators.joins import side_by_side, stack
 from retentia.operators.ordering import with_rank
 from retentia.plans.segmentation import model_rows
@@ -67,8 +67,8 @@ def contract_360(
 
     ``limit`` keeps only the first contracts by id, each still with its whole history.
     """
-    outputs = Outputs(spark, output_dir)
-    view = materialize(_view_of_first(Catalog(spark, inputs), limit, ticket_months))
+    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    view = materialize(contract_views.contract_view(*_limited(*catalog.sources(), limit), catalog.as_of, ticket_months))
     snapshot = partial(outputs.csv, "contract_360", view)
     concurrently(spark, [snapshot, lambda: outputs.report("dataset_summary", summaries.dataset_summary(view))])
     return view
@@ -77,7 +77,10 @@ def contract_360(
 def first_contracts(spark: SparkSession, inputs: InputsLike, *, limit: int | None = 100) -> DataFrame:
     """Preview the contract view: its first ``limit`` rows by id, numbered. 0 or None means all rows."""
     shown = ["contract_id", "contract_value", "total_tickets", "negative_tickets", "support_profile", "churn_status"]
-    view = _view_of_first(Catalog(spark, inputs), limit, SUPPORT_MONTHS).select(shown)
+    catalog = Catalog(spark, inputs)
+    contracts, tickets, cancellations = catalog.sources()
+    sources = _limited(contracts.select(*FEATURE_INPUTS), tickets, cancellations, limit)
+    view = contract_views.contract_view(*sources, catalog.as_of).select(shown)
     ranked = with_rank(view, [], selection.preview_order(), "row_rank")
     return ranked.select(F.col("row_rank").cast("int"), *shown)
 
@@ -151,9 +154,9 @@ def _extract(outputs: Outputs, name: str, rows: DataFrame, wanted: Column) -> Da
     return side_by_side(read, written)
 
 
-def _view_of_first(catalog: Catalog, limit: int | None, ticket_months: int) -> DataFrame:
-    contracts, *histories = catalog.sources()
-    if limit:
-        contracts = materialize(selection.first_rows(contract_views.usable_contracts(contracts), limit))
-        histories = selection.narrowed_to(contracts, *histories)
-    return contract_views.contract_view(contracts, *histories, catalog.as_of, ticket_months)
+def _limited(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, limit: int | None) -> list[DataFrame]:
+    """The sources, cut down to the first ``limit`` contracts and their whole history."""
+    if not limit:
+        return [contracts, tickets, cancellations]
+    first = materialize(selection.first_rows(contract_views.usable_contracts(contracts), limit))
+    return [first, *selection.narrowed_to(first, tickets, cancellations)]

@@ -2,7 +2,9 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
+from threading import Event
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,10 +17,11 @@ from retentia.operators.contract_views import training_base
 from retentia.operators.encoding import fit_dictionary
 from retentia.operators.joins import join_salted
 from retentia.operators.ordering import running_totals, top_rows, with_rank
+from retentia.plans import reporting
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, shared_folder
 from tests import made_up
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_statement, assert_rows
 from tests.sessions import spark_settings
 
 WITHOUT_ADAPTIVE_SPLITS = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -115,6 +118,23 @@ def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small):
     assert plan.count("PushedFilters: [IsNotNull(contract_id)") == 3
 
 
+def test_results_survive_the_loss_of_shuffle_output(spark, awkward, as_if_large):
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
+
+    def keep_losing_shuffle_output():
+        while not finished.wait(1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing_shuffle_output)
+        try:
+            assert_matches_statement(reporting.cluster_profile(spark, awkward), "cluster_profile", awkward)
+            assert_matches_statement(reporting.cluster_traits(spark, awkward), "cluster_traits", awkward)
+        finally:
+            finished.set()
+    losses.result()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -39,10 +39,14 @@ class Scorecard:
 
 @dataclass(frozen=True)
 class SegmentClassifiers:
-    """The scorecards of the segments that have their ``own``, and the ``fallback`` for all others."""
+    """The scorecards of the segments that have their ``own``, and the ``fallback`` for all others.
+
+    ``segment_version`` is the version of the segment model whose cluster ids they go by.
+    """
 
     fallback: Scorecard
     own: Mapping[int, Scorecard]
+    segment_version: str | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``model_scope`` and ``churn_probability`` to rows with a ``cluster_id``, in batch or on a stream."""

@@ -6,11 +6,12 @@ stored ones, such as the ``churn_classifiers`` entry of an earlier run's output.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentia.errors import ModelError
 from retentia.operators.churn import campaigns
 from retentia.operators.churn.metrics import classifier_quality
 from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
@@ -33,24 +34,29 @@ class ChurnModel:
     """The current ``segments`` without their churn status, and their ``classifiers`` as loaded from storage."""
 
     def __init__(self, segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None):
-        spark = segmentation.catalog.spark
         self._catalog = segmentation.catalog
+        self._stored_contracts: DataFrame | None = None
         self.segments = segmentation.standard_model().restricted_to(CHURN_FEATURES)
-        if classifier_dir is None:
-            self._contracts = materialize(self._contracts)
-            classifier_dir = Outputs(spark, output_dir).path("churn_classifiers")
-            trained = fit_segment_classifiers(self._contracts.where("NOT held_out"))
-            classifier_store.save_segment_classifiers(spark, trained, classifier_dir)
-        self.classifiers = classifier_store.load_segment_classifiers(spark, classifier_dir)
+        folder = classifier_dir or self._train(Outputs(self._catalog.spark, output_dir))
+        self.classifiers = classifier_store.load_segment_classifiers(self._catalog.spark, folder)
+        if self.classifiers.segment_version != self.segments.version:
+            raise ModelError(f"The classifiers in {folder} belong to segment model {self.classifiers.segment_version}.")
 
     def predictions(self) -> DataFrame:
         """Every contract row with its segment, outcome and churn probability."""
-        return self.classifiers.predict(self._contracts)
+        return self.classifiers.predict(self._stored_contracts or self._contracts())
 
-    @cached_property
     def _contracts(self) -> DataFrame:
         return assign(labelled_rows(model_rows(self._catalog)), self.segments)
 
+    def _train(self, outputs: Outputs) -> str:
+        """Train and store the classifiers, and return their folder."""
+        self._stored_contracts, folder = materialize(self._contracts()), outputs.path("churn_classifiers")
+        fitted = fit_segment_classifiers(self._stored_contracts.where("NOT held_out"))
+        classifiers = replace(fitted, segment_version=self.segments.version)
+        classifier_store.save_segment_classifiers(outputs.spark, classifiers, folder)
+        return folder
+
 
 def churn_models_by_cluster(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Train and store a churn classifier per segment, and predict the held-out contracts."""

@@ -17,7 +17,7 @@ from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
 from retentia.runtime import materialize
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import stored_models
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, versioned
 from retentia.vocabulary import HIGH_RISK
 
 LABELS = ("cluster_id", "persona", "risk", "recommended_action")
@@ -42,7 +42,7 @@ def batch_score(spark: SparkSession, inputs: InputsLike, *, output_dir: str | No
     if version is None:
         logger.warning("No segment model is stored, so no contract was scored.")
         return predictions
-    return Outputs(spark, output_dir).table(f"predictions/{version}/{as_of:%Y%m%d_%H%M%S}", predictions)
+    return Outputs(spark, output_dir).table(versioned(f"predictions/{as_of:%Y%m%d_%H%M%S}", version), predictions)
 
 
 def score_customers(

@@ -6,7 +6,8 @@ WITH cells AS (
     ]) AS category
     FROM model_rows
     UNION ALL
-    SELECT false, unnest(range(1, 11)), unnest(row_values) FROM (SELECT DISTINCT request_id, row_values FROM parsed_requests)
+    SELECT false, unnest(range(1, 11)), unnest(row_values)
+    FROM (SELECT DISTINCT request_id, row_values FROM parsed_requests)
 ),
 counted AS (
     SELECT

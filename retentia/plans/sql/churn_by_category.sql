@@ -7,6 +7,7 @@ SELECT
     sum(total_tickets)::BIGINT AS tickets
 FROM model_rows
 UNPIVOT (category FOR feature IN (
-    value_band, tenure_band, region, speed_band, support_profile, client_type, due_day_band, product_type, product_channel
+    value_band, tenure_band, region, speed_band, support_profile, client_type, due_day_band, product_type,
+    product_channel
 ))
 GROUP BY feature, category

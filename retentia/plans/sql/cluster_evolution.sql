@@ -13,9 +13,11 @@ counted AS (
     GROUP BY snapshot_date, cluster_id
 ),
 followed AS (
-    SELECT *, contracts - lag(contracts) OVER months AS net_change, abs(share_pct - first(share_pct) OVER months) AS moved
+    SELECT *, contracts - lag(contracts) OVER months AS net_change,
+        abs(share_pct - first(share_pct) OVER months) AS moved
     FROM counted
     WINDOW months AS (PARTITION BY cluster_id ORDER BY snapshot_date)
 )
-SELECT * EXCLUDE (moved), sum(moved) OVER (PARTITION BY snapshot_date) / 200 AS mix_shift, mix_shift > 0.1 AS needs_reclustering
+SELECT * EXCLUDE (moved), sum(moved) OVER (PARTITION BY snapshot_date) / 200 AS mix_shift,
+    mix_shift > 0.1 AS needs_reclustering
 FROM followed

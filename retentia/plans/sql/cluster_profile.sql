@@ -8,7 +8,8 @@ SELECT
     avg(tenure_months) AS tenure_mean,
     count(*) FILTER (churn_status != 'ativo') / count(*) * 100 AS churn_pct,
     avg(total_tickets) AS tickets_mean,
-    if(count(*) FILTER (region = 'curitiba') >= count(*) FILTER (region = 'interior'), 'curitiba', 'interior') AS main_region,
+    if(count(*) FILTER (region = 'curitiba') >= count(*) FILTER (region = 'interior'), 'curitiba', 'interior')
+        AS main_region,
     avg(speed_number) AS speed_mean,
     CASE WHEN value_mean IS NOT NULL
          THEN least(900, greatest(300, 800 - 4 * churn_pct - 20 * tickets_mean + 2 * value_mean)) END AS score,

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(opening_date) - lag(epoch_us(opening_date)) OVER (PARTITION BY contract_id ORDER BY opening_date) AS gap
+    SELECT *, epoch_us(opening_date) - lag(epoch_us(opening_date)) OVER (PARTITION BY contract_id ORDER BY opening_date)
+        AS gap
     FROM (
         SELECT DISTINCT contract_id, opening_date FROM tickets
         WHERE opening_date >= TIMESTAMP '2024-09-22' AND opening_date < TIMESTAMP '2025-09-22'

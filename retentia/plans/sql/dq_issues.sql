@@ -8,7 +8,8 @@ WITH counted AS (
 )
 SELECT
     column_name, issue,
-    CASE WHEN issue = 'duplicates' OR issue = 'missing' AND missing_pct > 10 THEN 'critical' ELSE 'warning' END AS severity,
+    CASE WHEN issue = 'duplicates' OR issue = 'missing' AND missing_pct > 10 THEN 'critical'
+        ELSE 'warning' END AS severity,
     affected_rows
 FROM counted
 WHERE affected_rows > 0 AND NOT (issue = 'missing' AND column_name = 'faturas_atraso_12m')

@@ -1,7 +1,8 @@
 -- uses: source_columns, source_cells
 SELECT
     c.table_name, c.column_name,
-    CASE WHEN data_type = 'string' THEN 'text' WHEN data_type IN ('int', 'double') THEN 'numeric' ELSE 'time' END AS column_kind,
+    CASE WHEN data_type = 'string' THEN 'text' WHEN data_type IN ('int', 'double') THEN 'numeric'
+        ELSE 'time' END AS column_kind,
     total_rows - count(cell) AS null_count,
     null_count / greatest(total_rows, 1) * 100 AS null_pct,
     avg(try_cast(cell AS DOUBLE)) FILTER (data_type IN ('int', 'double')) AS mean_value

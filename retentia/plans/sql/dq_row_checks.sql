@@ -1,5 +1,6 @@
 WITH cleaned AS (
-    SELECT * REPLACE (nullif(contract_value, 'NaN') AS contract_value, nullif(contract_amount, 'NaN') AS contract_amount)
+    SELECT * REPLACE (nullif(contract_value, 'NaN') AS contract_value,
+        nullif(contract_amount, 'NaN') AS contract_amount)
     FROM contracts
 ),
 records AS (

@@ -17,7 +17,8 @@ SELECT
     'Não' AS mesh_3,
     if(contract_value > 120, 'Sim', 'Não') AS club,
     if(contract_value > 140 OR regexp_matches(lower(final_product), 'hbo|premium|max'), 'Sim', 'Não') AS video_a,
-    if(contract_value > 110 OR regexp_matches(lower(final_product), 'paramount|plus|streaming'), 'Sim', 'Não') AS video_b,
+    if(contract_value > 110 OR regexp_matches(lower(final_product), 'paramount|plus|streaming'), 'Sim', 'Não')
+        AS video_b,
     if(contract_value > 130 AND tenure_months > 24, 'Sim', 'Não') AS insurance,
     if(tenure_months > 24 AND churn_status = 'ativo' AND negative_tickets <= 1 AND contract_value >= value_median,
         'Sim', 'Não') AS loyal,

@@ -6,7 +6,8 @@ WITH ids AS (
 counted AS (
     SELECT
         table_name, contract_id, count(*) AS n,
-        contract_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM contracts c WHERE c.contract_id = ids.contract_id) AS orphan
+        contract_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM contracts c WHERE c.contract_id = ids.contract_id) AS orphan
     FROM ids
     GROUP BY table_name, contract_id
 )

@@ -15,7 +15,8 @@ WITH measured AS (
         coalesce(t.resolved_tickets, 0) AS resolved_tickets,
         coalesce(t.had_ticket, 0) AS had_ticket,
         (EXISTS (
-            SELECT 1 FROM cancellations x WHERE x.contract_id = c.contract_id AND x.contract_cancellation_date IS NOT NULL
+            SELECT 1 FROM cancellations x
+            WHERE x.contract_id = c.contract_id AND x.contract_cancellation_date IS NOT NULL
         ))::INTEGER AS cancelled_flag
     FROM usable_contracts c
     LEFT JOIN ticket_counts t ON t.contract_id = c.contract_id

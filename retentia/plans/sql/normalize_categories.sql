@@ -1,11 +1,13 @@
 WITH cells AS (
     SELECT column_name, raw FROM (SELECT * FROM contracts WHERE contract_id IS NOT NULL)
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (
-        contract_type, client_type, business_sector, city, product_type, product_channel, cancellation_reason, churn_type
+        contract_type, client_type, business_sector, city, product_type, product_channel, cancellation_reason,
+        churn_type
     ))
 ),
 cleaned AS (
-    SELECT *, nullif(trim(regexp_replace(lower(strip_accents(raw)), '[\t-\r\x{85}\p{Z}]+', ' ', 'g')), '') AS clean FROM cells
+    SELECT *, nullif(trim(regexp_replace(lower(strip_accents(raw)), '[\t-\r\x{85}\p{Z}]+', ' ', 'g')), '') AS clean
+    FROM cells
 ),
 kept AS (
     SELECT column_name, clean, clean AS category FROM cleaned

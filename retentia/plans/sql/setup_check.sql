@@ -13,7 +13,8 @@ SELECT
     *,
     greatest(0, round_even(10 * (
         100 - 15 * critical_issues - 3 * warnings
-        - least(10, duplicate_rows / greatest(total_rows, 1) * 100) - least(5, empty_rows / greatest(total_rows, 1) * 100)
+        - least(10, duplicate_rows / greatest(total_rows, 1) * 100)
+        - least(5, empty_rows / greatest(total_rows, 1) * 100)
     ), 0) / 10) AS quality_score,
     CASE WHEN quality_score >= 90 THEN 'Excelente' WHEN quality_score >= 75 THEN 'Boa'
          WHEN quality_score >= 50 THEN 'Regular' ELSE 'Problemática' END AS grade,

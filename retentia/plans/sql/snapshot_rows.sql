@@ -11,7 +11,8 @@ measured AS (
         (SELECT count(*) FROM tickets t WHERE t.contract_id = d.contract_id AND opening_date < moment) AS opened,
         (
             SELECT count(*) FROM tickets t
-            WHERE t.contract_id = d.contract_id AND opening_date < moment AND regexp_matches(ticket_type, 'reclamacao|problema')
+            WHERE t.contract_id = d.contract_id AND opening_date < moment
+                AND regexp_matches(ticket_type, 'reclamacao|problema')
         ) AS negative,
         EXISTS (
             SELECT 1 FROM cancellations x WHERE x.contract_id = d.contract_id AND contract_cancellation_date < moment

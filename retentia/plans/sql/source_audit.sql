@@ -13,6 +13,7 @@ listed AS (
 )
 SELECT
     table_name, column_name,
-    CASE WHEN row_count IS NULL THEN 'missing_table' WHEN data_type IS NULL THEN 'missing_column' ELSE 'present' END AS finding,
+    CASE WHEN row_count IS NULL THEN 'missing_table' WHEN data_type IS NULL THEN 'missing_column'
+        ELSE 'present' END AS finding,
     row_count, column_position, data_type, is_nullable
 FROM listed

@@ -2,7 +2,8 @@ WITH outcomes AS (
     SELECT
         contract_id,
         cancellation_date IS NOT NULL OR EXISTS (
-            SELECT 1 FROM cancellations x WHERE x.contract_id = c.contract_id AND x.contract_cancellation_date IS NOT NULL
+            SELECT 1 FROM cancellations x
+            WHERE x.contract_id = c.contract_id AND x.contract_cancellation_date IS NOT NULL
         ) AS churned,
         coalesce(COLUMNS('^(city|contract_type|business_sector|product_channel)$'), 'MISSING')
     FROM contracts c

@@ -23,7 +23,7 @@ def load_segment_classifiers(spark: SparkSession, path: str) -> SegmentClassifie
     """Load what ``save_segment_classifiers`` stored."""
     stored = _description(spark, path)
     own = {int(cluster): Scorecard(**card) for cluster, card in stored["own"].items()}
-    return SegmentClassifiers(Scorecard(**stored["fallback"]), own)
+    return SegmentClassifiers(Scorecard(**stored["fallback"]), own, stored["segment_version"])
 
 
 def save_tuned_classifier(spark: SparkSession, classifier: TunedClassifier, path: str) -> None:

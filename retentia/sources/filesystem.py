@@ -1,12 +1,18 @@
 """Small files and listings on whatever file system Spark is configured for."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from retentia.errors import SettingsError
 
 
+def folder_name(text: str) -> str:
+    """``text``, which may come from the data, as the name of a single folder that it cannot lead out of."""
+    return quote(text, safe="").replace(".", "%2E")
+
+
 class Location:
     """A file or folder, addressed the way Spark's readers and writers address it."""
 

@@ -6,6 +6,7 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from retentia.operators.kmodes.model import SegmentModel
 from retentia.runtime import collect_bounded
 from retentia.settings import MAX_CLUSTERS
 from retentia.sources.catalog import Catalog
-from retentia.sources.filesystem import Location
+from retentia.sources.filesystem import Location, folder_name
 from retentia.vocabulary import SEGMENT_FEATURES
 
 VERSION_FORMAT = "%Y%m%d_%H%M%S"
@@ -42,7 +43,7 @@ class ModelRegistry:
 
     def versions(self) -> list[str]:
         """The published versions, oldest first."""
-        return self._root.folders_holding(PUBLISHED)
+        return sorted(map(unquote, self._root.folders_holding(PUBLISHED)))
 
     def publish(
         self, model: SegmentModel, settings: Mapping[str, object], dictionary: CategoryDictionary | None = None
@@ -78,12 +79,12 @@ class ModelRegistry:
             raise ModelError(f"No model is stored in {self._root}.")
         if version and version not in versions:
             raise ModelError(f"Model version {version} is not stored in {self._root}.")
-        return self._root / (version or versions[-1])
+        return self._root / folder_name(version or versions[-1])
 
     def _write(
         self, model: SegmentModel, settings: Mapping[str, object], dictionary: CategoryDictionary | None
     ) -> None:
-        folder = self._root / model.version
+        folder = self._root / folder_name(model.version)
         description = {"features": model.features, "rules": model.rules, **settings}
         (folder / "settings.json").write_text(json.dumps(description, indent=2, default=str))
         modes = model.to_table(self._spark).select(F.lit(model.version).alias("model_version"), "*")

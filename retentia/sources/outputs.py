@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from retentia.runtime import collect_bounded, shared_folder
 from retentia.sources.csv_tables import save_csv
-from retentia.sources.filesystem import Location
+from retentia.sources.filesystem import Location, folder_name
 
 MAX_REPORT_ROWS = 10_000
 COMPLETE = "_COMPLETE"
@@ -18,6 +18,11 @@ COMPLETE = "_COMPLETE"
 logger = logging.getLogger(__name__)
 
 
+def versioned(name: str, model_version: str | None) -> str:
+    """The entry ``name`` of one model version. Cluster ids mean nothing across versions, so each has its own."""
+    return f"{name}/{folder_name(model_version or 'none')}"
+
+
 class Outputs:
     """A job's output folder; by default a new one under the cluster's shared folder.
 

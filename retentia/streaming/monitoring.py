@@ -12,7 +12,7 @@ from retentia.operators.requests import score_requests
 from retentia.plans.segmentation import Segmentation
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import current_model
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, versioned
 from retentia.streaming.runner import Streams
 
 
@@ -31,7 +31,7 @@ def stream_cluster_drift(
 
     with Streams(Outputs(spark, output_dir)) as streams:
         daily_mix = streams.fold(
-            "daily_mix",
+            versioned("daily_mix", model.version),
             segmentation.catalog.stream("score_requests"),
             sum_per("request_day", "cluster_id"),
             interval,
@@ -58,7 +58,7 @@ def stream_incremental_modes(
 
     with Streams(Outputs(spark, output_dir)) as streams:
         proposal = streams.fold(
-            "proposed_modes",
+            versioned("proposed_modes", model.version),
             catalog.stream("score_requests"),
             sum_per("cluster_id", "feature", "category"),
             interval,

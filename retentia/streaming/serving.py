@@ -24,7 +24,7 @@ from retentia.runtime import concurrently
 from retentia.settings import KModesSettings, RiskCutoffs
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry, current_model
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, versioned
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import SEGMENT_FEATURES
 
@@ -88,9 +88,10 @@ def stream_rescore_contracts(
     """Update the support profile, segment and risk of each contract that a new ticket touches.
 
     Spark's state holds the ticket counts, one entry per contract. The contracts' other features are
-    stored on the first run and stand still from then on.
+    stored on the first run under a model version and stand still from then on.
     """
-    segmentation, outputs = Segmentation(spark, inputs), Outputs(spark, output_dir)
+    segmentation = Segmentation(spark, inputs)
+    outputs = Outputs(spark, Outputs(spark, output_dir).path(versioned("rescoring", segmentation.model.version)))
     base = outputs.table_once("contracts_before_tickets", lambda: _before_any_ticket(segmentation))
 
     def rescore(counts: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def retrain_and_serve(
     published = replace(catalog.inputs, model_dir=outputs.path("models"), model_version=version)
     jobs = [
         partial(batch_score, spark, published, output_dir=outputs.folder),
-        partial(stream_score, spark, published, output_dir=outputs.path(f"serving/{version}")),
+        partial(stream_score, spark, published, output_dir=outputs.path(versioned("serving", version))),
     ]
     predictions, answers = concurrently(spark, jobs)
     tallies = [

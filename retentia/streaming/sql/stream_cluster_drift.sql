@@ -1,5 +1,6 @@
 -- uses: scored_requests, cluster_profile
-WITH valid AS (SELECT DISTINCT request_id, received_at::DATE AS request_day, cluster_id FROM scored_requests WHERE is_valid),
+WITH valid AS (SELECT DISTINCT request_id, received_at::DATE AS request_day, cluster_id
+    FROM scored_requests WHERE is_valid),
 grid AS (
     SELECT request_day, unnest((SELECT list(cluster_id) FROM stored_modes WHERE is_latest)) AS cluster_id
     FROM (SELECT DISTINCT request_day FROM valid)
@@ -13,5 +14,6 @@ shares AS (
     FROM grid LEFT JOIN valid USING (request_day, cluster_id) LEFT JOIN cluster_profile USING (cluster_id)
     GROUP BY request_day, cluster_id
 )
-SELECT *, sum(abs(request_share - base_share)) OVER (PARTITION BY request_day) / 2 AS day_distance, day_distance > 0.1 AS alert
+SELECT *, sum(abs(request_share - base_share)) OVER (PARTITION BY request_day) / 2 AS day_distance,
+    day_distance > 0.1 AS alert
 FROM shares

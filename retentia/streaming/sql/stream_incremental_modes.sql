@@ -5,7 +5,8 @@ WITH ballots AS (
 ),
 counted AS (SELECT cluster_id, place, category, count(*) AS n FROM ballots WHERE category IS NOT NULL GROUP BY ALL),
 in_force AS (
-    SELECT cluster_id, unnest(range(1, 11)) AS place, unnest(mode_values) AS stored_value FROM stored_modes WHERE is_latest
+    SELECT cluster_id, unnest(range(1, 11)) AS place, unnest(mode_values) AS stored_value
+    FROM stored_modes WHERE is_latest
 )
 SELECT
     cluster_id, feature, stored_value,

@@ -3,13 +3,14 @@
 import json
 import random
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from retentia import Inputs, TableLocation
-from retentia.errors import SettingsError
+from retentia.errors import ModelError, SettingsError
 from retentia.operators.churn import campaigns
 from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
 from retentia.operators.churn.segment_classifiers import fit_segment_classifiers
@@ -108,35 +109,41 @@ def test_the_monitor_counts_what_the_pairs_say(spark, medium, trained, as_if_lar
     assert_rows(churn.churn_model_monitor(spark, medium, classifier_dir=trained[1]), expected)
 
 
-def test_risk_scores_agree_with_training_and_add_up_in_campaigns(spark, medium, trained, tmp_path):
-    scores = churn.churn_risk_score(spark, medium).collect()
-    assert len(scores) == sum(
-        row["churn_status"] == "ativo" for row in statement_records("clustering_features", medium)
-    )
-    held_out = sorted((row.contract_id, row.churn_probability) for row in scores if is_held_out(row.contract_id))
+@pytest.fixture(scope="module")
+def risk_scores(spark, medium):
+    """The scores of a separate run, which trains its own classifiers."""
+    return churn.churn_risk_score(spark, medium).collect()
+
+
+def test_risk_scores_cover_the_active_contracts_and_agree_with_training(medium, trained, risk_scores):
+    active = [row for row in statement_records("clustering_features", medium) if row["churn_status"] == "ativo"]
+    assert len(risk_scores) == len(active)
+    held_out = sorted((row.contract_id, row.churn_probability) for row in risk_scores if is_held_out(row.contract_id))
     assert held_out == sorted((row.contract_id, row.churn_probability) for row in trained[0] if not row.churned)
-    for row in scores:
-        assert row.risk_tier == (
-            "ALTO" if row.churn_probability >= 0.7 else "MÉDIO" if row.churn_probability >= 0.4 else "BAIXO"
-        )
+    for row in risk_scores:
+        assert row.risk_tier == ("BAIXO", "MÉDIO", "ALTO")[bisect_right([0.4, 0.7], row.churn_probability)]
+
+
+def test_campaign_groups_add_up_the_risk_scores(spark, medium, trained, risk_scores, tmp_path):
+    def fees(rows):
+        return sum(row.contract_value or 0 for row in rows)
 
     groups = churn.retention_campaign_groups(spark, medium, classifier_dir=trained[1], output_dir=tmp_path).collect()
-    assert len(groups) == 3 * len({row.cluster_id for row in scores})
+    assert len(groups) == 3 * len({row.cluster_id for row in risk_scores})
     for group in groups:
-        cluster = [
-            (row.risk_tier, row.contract_value or 0.0, row.churn_probability)
-            for row in scores
-            if row.cluster_id == group.cluster_id
-        ]
-        tier = [(fee, chance) for risk, fee, chance in cluster if risk == group.risk_tier]
-        expected = len(cluster), sum(row[1] for row in cluster), len(tier), sum(fee for fee, _ in tier), sum(
-            fee * chance for fee, chance in tier
-        )
-        assert group[3:] == pytest.approx(expected)
+        cluster = [row for row in risk_scores if row.cluster_id == group.cluster_id]
+        tier = [row for row in cluster if row.risk_tier == group.risk_tier]
+        at_risk = sum(fees([row]) * row.churn_probability for row in tier)
+        assert group[3:] == pytest.approx((len(cluster), fees(cluster), len(tier), fees(tier), at_risk))
     listed = spark.read.parquet(f"{tmp_path}/campaign_lists").groupBy("cluster_id", "risk_tier").count()
     assert_rows(listed, [(group.cluster_id, group.risk_tier, group.contracts) for group in groups if group.contracts])
 
 
+def test_classifiers_are_refused_under_another_segment_model(spark, awkward, trained):
+    with pytest.raises(ModelError, match="belong to segment model"):
+        churn.churn_risk_score(spark, awkward, classifier_dir=trained[1])
+
+
 def test_a_request_scores_like_the_contract_with_its_features(spark, medium, trained, tmp_path):
     contracts = [row for row in statement_records("clustering_features", medium) if is_held_out(row["contract_id"])]
     bodies = [*(json.dumps({"data": row}) for row in contracts), "ping"]

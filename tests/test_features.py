@@ -56,9 +56,8 @@ def test_the_two_rule_sets_differ_where_they_should(spark):
         "last_update": YEAR_AGO,
     }
     cancellation = {"contract_id": "1", "request_date": YEAR_AGO, "contract_cancellation_date": REPORT_DATE}
-    sources = frame(spark, "contracts", contract), frame(spark, "tickets", ticket), frame(
-        spark, "cancellations", cancellation
-    )
+    records = {"contracts": contract, "tickets": ticket, "cancellations": cancellation}
+    sources = [frame(spark, name, record) for name, record in records.items()]
     shown = [
         "region",
         "speed_number",

@@ -86,6 +86,12 @@ def test_the_registry_keeps_versions_and_ignores_unfinished_ones(spark, tmp_path
         registry.load("99990101_000000")
 
 
+def test_a_version_name_from_the_data_stays_inside_the_registry(spark, tmp_path):
+    registry, model = ModelRegistry(spark, tmp_path / "models"), SegmentModel(("a",), (0,), (("x",),), "../v 1:2")
+    registry.adopt(model)
+    assert registry.load() == model and [entry.name for entry in tmp_path.iterdir()] == ["models"]
+
+
 def test_each_load_counts_once_through_merges_replays_and_crashes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental_table, "LOADS_PER_MERGE", 2)
     loads = [local_table(spark, [("all", 10**load), (str(load), 1)], "key string, n bigint") for load in range(7)]

@@ -19,6 +19,9 @@ WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 EXACT_KS_SAMPLE_LIMIT = 10_000
+# Scaled statistics below and above which the p-value is 1 and 0 to twelve decimals.
+KS_CERTAIN_MATCH, KS_CERTAIN_DRIFT = 0.1, 4
+
 DISTANCES_PER_STEP = 1 << 16
 
 
@@ -53,36 +56,38 @@ def request_values(bodies: Sequence[bytes | None], features: Sequence[str]) -> l
 
 
 def ks_p_value(statistic: float, n: int, m: int) -> float:
-    """The chance that samples of ``n`` and ``m`` values from one distribution reach ``statistic``."""
-    if statistic == 0:
-        return 1.0
-    if max(n, m) <= EXACT_KS_SAMPLE_LIMIT:
-        return _exact_ks_tail(round(statistic * n * m), min(n, m), max(n, m))
+    """The chance that samples of ``n`` and ``m`` values from one distribution reach ``statistic``.
+
+    It is given to twelve decimals, so that rounding noise cannot push a chance of exactly 0.05 below it.
+    """
     scaled = statistic * math.sqrt(n * m / (n + m))
-    if scaled < 0.1:
-        return 1.0
-    return min(1.0, 2 * math.fsum((-1) ** (j - 1) * math.exp(-2 * (j * scaled) ** 2) for j in range(1, 101)))
+    if scaled > KS_CERTAIN_DRIFT:
+        return 0.0
+    if max(n, m) <= EXACT_KS_SAMPLE_LIMIT:
+        tail = 1 - _chance_of_staying_below(round(statistic * n * m), min(n, m), max(n, m))
+    elif scaled < KS_CERTAIN_MATCH:
+        tail = 1.0
+    else:
+        tail = 2 * math.fsum((-1) ** (term - 1) * math.exp(-2 * (term * scaled) ** 2) for term in range(1, 101))
+    return max(0.0, round(tail, 12))
 
 
-def _exact_ks_tail(gap: int, n: int, m: int) -> float:
-    """Draw the pooled values one by one and add up the chance of first reaching ``|i*m - j*n| >= gap``.
+def _chance_of_staying_below(gap: int, n: int, m: int) -> float:
+    """The share of all orderings of the pooled samples along which ``|i*m - j*n| < gap`` (Hodges 1958).
 
-    ``chance`` covers the counts ``i`` of first-sample draws that have not reached the gap so far
-    (Hodges 1958).
+    ``paths[j]`` counts the ways to get through ``i`` values of one sample and ``j`` of the other. It
+    is rescaled at every ``i``, since the true counts have thousands of digits.
     """
-    reached, lowest, chance = 0.0, 0, np.ones(1)
-    for drawn in range(n + m):
-        taken = np.arange(lowest, lowest + len(chance) + 1)
-        from_first = chance * (n - taken[:-1]) / (n + m - drawn)
-        chance = np.append(chance - from_first, 0.0)
-        chance[1:] += from_first
-        others = drawn + 1 - taken
-        inside = (np.abs(taken * m - others * n) < gap) & (taken <= n) & (others <= m)
-        reached += chance[~inside].sum()
-        if not inside.any():
-            break
-        lowest, chance = taken[inside][0], chance[inside]
-    return min(1.0, max(0.0, float(reached)))
+    paths, log_factors = np.zeros(m + 1), []
+    paths[0] = 1
+    for i in range(n + 1):
+        allowed = paths[max(0, (i * m - gap) // n + 1) : (i * m + gap - 1) // n + 1]
+        total = allowed.sum()
+        if total == 0:
+            return 0.0
+        allowed[:] = np.cumsum(allowed) / total
+        log_factors.append(math.log(total * i / (m + i)) if i else 0.0)
+    return math.exp(math.fsum(log_factors))
 
 
 def weighted_distance_sums(anchors: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -47,13 +47,16 @@ def stream_score(
 ) -> DataFrame:
     """Answer every delivered request with its cluster, under the model loaded at the start.
 
-    Answers are appended to the table ``answers``. An invalid request is answered as such.
+    Answers are appended to the table ``answers``, which also records the model version of each. An
+    invalid request is answered as such.
     """
     catalog = Catalog(spark, inputs)
-    scored = score_requests(catalog.stream("score_requests"), current_model(catalog, required=True))
+    model = current_model(catalog, required=True)
+    scored = score_requests(catalog.stream("score_requests"), model)
+    replies = scored.select(*ANSWER_COLUMNS, "distance", F.lit(model.version).alias("model_version"))
     with Streams(Outputs(spark, output_dir)) as streams:
-        answers = streams.append("answers", scored.select(*ANSWER_COLUMNS, "distance"), interval)
-    return answers()
+        answers = streams.append("answers", replies, interval)
+    return answers().drop("model_version")
 
 
 def stream_churn_score(

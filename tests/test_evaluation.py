@@ -1,6 +1,7 @@
 """Silhouettes, agreement and drift against their pair-by-pair definitions."""
 
 import random
+from math import comb
 
 import pytest
 
@@ -152,6 +153,17 @@ def test_exact_p_values_are_symmetric_and_match_counting(seed):
     assert ks_p_value(statistic, len(second), len(first)) == pytest.approx(p_value, abs=1e-12)
 
 
+def test_a_p_value_on_the_threshold_is_exact():
+    assert ks_p_value(1.0, 1, 39) == 0.05
+
+
+@pytest.mark.parametrize("steps", [50, 200, 400, 560, 3000])
+def test_the_largest_exact_samples_match_the_closed_form(steps):
+    n = 10_000
+    crossings = sum((-1) ** (turn + 1) * comb(2 * n, n - turn * steps) for turn in range(1, n // steps + 1))
+    assert ks_p_value(steps / n, n, n) == pytest.approx(2 * crossings / comb(2 * n, n), abs=2e-12)
+
+
 def test_large_samples_use_the_limiting_distribution():
     assert ks_p_value(1.3580986 / 100, 20_000, 20_000) == pytest.approx(0.05, abs=1e-6)
     assert ks_p_value(0.5 / 100, 20_000, 20_000) == pytest.approx(0.963945, abs=1e-6)

@@ -32,22 +32,15 @@ def join_salted(
 
     Rows of a ``hot`` key, found by sampling unless given, are dealt out by the task that read them,
     and their partners in ``other`` are copied to match. The result never depends on which keys are
-    hot. Spark still broadcasts ``other`` if it finds it small.
-
-    The keys' hash leads the join, so that sorting compares integers instead of ids that share their
-    leading zeros. It also gives an aggregated ``other`` a shuffle of its own, without which adaptive
-    execution could not split anything. Keys must therefore have the same types on both sides.
+    hot. Without any, this is a plain join, which reuses the partitioning or buckets of either side.
+    Spark still broadcasts ``other`` if it finds it small.
     """
     if hot is None:
         hot = hot_keys(rows, column(keys[0]))
-    if hot:
-        rows, other = _with_salt(rows, other, column(keys[0]), hot)
-        keys = [*keys, "_salt"]
-    renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
-    own, others = [quoted(key) for key in keys], list(renamed.values())
-    same_hash = f"xxhash64({', '.join(own)}) = xxhash64({', '.join(others)})"
-    matching = " AND ".join([same_hash, *(f"{left} = {right}" for left, right in zip(own, others))])
-    return rows.join(other.withColumnsRenamed(renamed), F.expr(matching), how).drop("_salt", *others)
+    if not hot:
+        return rows.join(other, list(keys), how)
+    rows, other = _with_salt(rows, other, column(keys[0]), hot)
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_measured(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retentia import Inputs, TableLocation
 from retentia.errors import RetentiaError, SettingsError
 from retentia.operators import distribution
 from retentia.operators.contract_views import training_base
@@ -18,6 +19,7 @@ from retentia.operators.encoding import fit_dictionary
 from retentia.operators.joins import join_salted
 from retentia.operators.ordering import running_totals, top_rows, with_rank
 from retentia.plans import reporting
+from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, shared_folder
 from tests import made_up
@@ -50,8 +52,8 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize(("hot", "settings"), [(None, WITHOUT_ADAPTIVE_SPLITS), ([], WITH_ADAPTIVE_SPLITS)])
-def test_a_hot_key_is_salted_or_else_split_by_spark(spark, skewed, as_if_large, hot, settings):
+@pytest.mark.parametrize(("hot", "settings"), [(None, WITHOUT_ADAPTIVE_SPLITS), (["1"], WITH_ADAPTIVE_SPLITS)])
+def test_a_hot_key_is_salted_or_split_by_spark_if_others_were(spark, skewed, as_if_large, hot, settings):
     with spark_settings(spark, settings):
         joined = join_salted(skewed, skewed.groupBy("key").agg(F.count("*").alias("copies")), ["key"], hot=hot)
         assert largest_task_share(joined) < 0.1
@@ -68,6 +70,16 @@ def test_either_side_of_the_fanning_join_may_be_hot(spark, skewed, as_if_large,
         assert largest_task_share(training_base(*map(table, ("contracts", "tickets", "cancellations")))) < 0.1
 
 
+def test_bucketed_contracts_are_not_shuffled(spark, small, tmp_path):
+    contracts = spark.read.parquet(f"{small}/contracts.parquet")
+    contracts.write.bucketBy(8, "contract_id").saveAsTable("bucketed_contracts", path=f"{tmp_path}/contracts")
+    inputs = Inputs(small, tables={"contracts": TableLocation(table="bucketed_contracts")})
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = clustering_features(spark, inputs)
+        assert plan_of(rows).count("Exchange") == 1
+        assert_matches_statement(rows, "clustering_features", small)
+
+
 def test_ranking_splits_a_single_group_and_its_copies(spark, skewed, as_if_large):
     ranked = with_rank(skewed.withColumn("group", F.lit(1)), ["group"], ["key"], "place")
     rows = sorted((row.place, row.key) for row in ranked.collect())

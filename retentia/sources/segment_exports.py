@@ -27,13 +27,16 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """One typed row per record of each file. Files are parsed where they lie, without a shuffle."""
     text = F.regexp_replace(F.decode("file_bytes", "UTF-16LE"), "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    split = files.select("file_name", computed_once(records).alias("records"))
-    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
-    placed = headed.withColumns({name: F.array_position("header", title) for name, title in EXPORT_FIELDS.items()})
-    rows = placed.select("file_name", *EXPORT_FIELDS, F.posexplode("records").alias("line", "record")).where("line > 0")
-    fields = rows.select("file_name", *EXPORT_FIELDS, computed_once(_fields(F.col("record"))).alias("fields"))
-    values = fields.select("file_name", *(_value_at(F.col(name)).alias(name) for name in EXPORT_FIELDS))
-    return values.withColumn("age", F.when(F.col("age").rlike(_AGE), F.col("age")).cast("double"))
+    raw = (
+        files.withColumn("records", computed_once(records))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+        .select("file_name", "header", F.posexplode("records").alias("line", "record"))
+        .where("line > 0")
+        .withColumn("fields", computed_once(_fields(F.col("record"))))
+        .withColumn("raw", computed_once(F.struct(*map(_field_for, EXPORT_FIELDS))))
+    )
+    values = raw.select("file_name", *(_value(F.col("raw")[name]).alias(name) for name in EXPORT_FIELDS))
+    return values.withColumn("age", computed_once(F.when(F.col("age").rlike(_AGE), F.col("age")).cast("double")))
 
 
 def _fields(record: Column) -> Column:
@@ -46,6 +49,10 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _value_at(position: Column) -> Column:
-    value = _unquoted(F.get("fields", position.cast("int") - 1))
-    return F.when(~value.isin(*MISSING_MARKS), value)
+def _field_for(name: str) -> Column:
+    position = F.array_position("header", EXPORT_FIELDS[name]).cast("int")
+    return F.get("fields", position - 1).alias(name)
+
+
+def _value(field: Column) -> Column:
+    return F.when(~_unquoted(field).isin(*MISSING_MARKS), _unquoted(field))

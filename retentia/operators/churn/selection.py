@@ -82,7 +82,8 @@ def _tune(training: DataFrame, encoding: Encoding, algorithms: Sequence[str], se
         return [TunedClassifier(algorithm, {}, None, encoding, None) for algorithm in algorithms]
     # A fold can be scored only if both outcomes occur inside it and outside it.
     folds = [fold for fold in range(FOLDS) if len({(own == fold, churned) for own, churned in present}) == 4]
-    featured = with_features(training, encoding)
+    # Forests draw their samples by row position, so the order is fixed to let the seed repeat them.
+    featured = with_features(training.sortWithinPartitions(training.columns), encoding)
     examples = materialize(featured.selectExpr("features", "double(churned) AS label", "weight", "fold"))
 
     def validate(algorithm: str, choice: int, fold: int) -> float:

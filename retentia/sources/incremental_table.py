@@ -24,7 +24,7 @@ class IncrementalTable:
     written, so neither a reader nor a repeated run ever sees half of one.
 
     Every 8th load absorbs the seven before it, every 64th the 63 before it, and so on, which keeps
-    the number of folders to read small. Absorbed folders stay, as the table's history.
+    the number of folders to read small. Absorbed folders stay; see ``superseded_folders``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge):
@@ -44,8 +44,7 @@ class IncrementalTable:
 
     def next_load(self) -> int:
         """The number of the first load that has not been applied. Loads count from 0."""
-        committed = self._root.folders_holding(COMMITTED)
-        return int(committed[-1].removeprefix("load-")) + 1 if committed else 0
+        return max(self._committed_loads(), default=-1) + 1
 
     def apply(self, changes: DataFrame, load: int) -> None:
         """Merge ``changes`` into the table as load number ``load``, unless that was done before."""
@@ -69,6 +68,16 @@ class IncrementalTable:
             return local_table(self._spark, [], self._schema)
         return self._merge(self._read(loads)) if len(loads) > 1 else self._read(loads)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the table nor a replay of its last load needs, for a cleanup job to remove."""
+        loads = self._committed_loads()
+        last = max(loads, default=-1)
+        needed = {*_folders_covering(0, last), *_folders_covering(0, last - 1)}
+        return [self._folder(load).path for load in loads if load not in needed]
+
+    def _committed_loads(self) -> list[int]:
+        return [int(name.removeprefix("load-")) for name in self._root.folders_holding(COMMITTED)]
+
     def _folder(self, load: int) -> Location:
         return self._root / f"load-{load:012d}"
 

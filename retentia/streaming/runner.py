@@ -70,7 +70,7 @@ class Streams:
                     fresh = _first_deliveries(fresh, number, once_per, f"{path}/seen")
                 table.apply(step(fresh) if step else fresh, number)
             if summary:
-                self._outputs.table(f"{name}/summary", summary(table.read()))
+                self._outputs.table(f"{name}/summary", summary(table.read(before_load=number + 1)))
 
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply), interval)
         return lambda: summary(table.read()) if summary else table.read()

@@ -105,6 +105,7 @@ def test_each_load_counts_once_through_merges_replays_and_crashes(spark, tmp_pat
     assert_rows(table.read(), [("all", 1_111_111), *((str(load), 1) for load in range(7))])
     assert_rows(table.read(before_load=3).where("key = 'all'"), [("all", 111)])
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
+    assert [folder[-1] for folder in table.superseded_folders()] == ["0", "1", "2", "4"]
     with pytest.raises(SourceError, match="load 8 is missing"):
         table.apply(loads[0], 9)
 

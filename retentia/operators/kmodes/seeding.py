@@ -54,7 +54,8 @@ def huang_starts(
     for run, model in drawn.items():
         taken: list[Mode] = []
         for position in range(clusters):
-            taken += [mode for mode in nearest[run, position] if mode not in taken][:1]
+            if free := next((mode for mode in nearest[run, position] if mode not in taken), None):
+                taken.append(free)
         kept_draws = SegmentModel.numbered(features, model.modes[: len(taken)])
         results.append(HuangStart(kept_draws, SegmentModel.numbered(features, taken)))
     return results

@@ -9,7 +9,7 @@ from retentia.functions.columns import constant, quoted
 from retentia.functions.numbers import contract_fold, or_zero, percent
 from retentia.operators.agreement import label_agreement
 from retentia.operators.kmodes.fitting import cao_starts, refine
-from retentia.operators.kmodes.model import DISTANCES, RUN, SegmentModel, assign, with_nearest
+from retentia.operators.kmodes.model import DISTANCES, RUN, SegmentModel, as_categories, assign, with_nearest
 from retentia.operators.silhouette import mismatch_silhouette
 from retentia.runtime import local_table, materialize
 from retentia.settings import MAX_UNCLASSIFIABLE_PCT, MIN_SILHOUETTE, MIN_STABILITY
@@ -119,7 +119,8 @@ def _split_into_folds(rows: DataFrame, features: Sequence[str], folds: int) -> t
     names = [quoted(feature) for feature in features]
     held_out_by_run = F.array(*(F.count_if(F.col("_fold") == run) for run in range(folds + 1)))
     counted = materialize(
-        rows.withColumn("_fold", contract_fold(folds))
+        as_categories(rows, features)
+        .withColumn("_fold", contract_fold(folds))
         .groupBy(*names)
         .agg(F.count("*").alias("_all"), held_out_by_run.alias("_by_run"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia import vocabulary as words
-from retentia.functions.columns import constant
+from retentia.functions.columns import computed_once, constant
 from retentia.functions.numbers import percent, summary_total
 from retentia.functions.text import or_label
 from retentia.operators.cluster_reports import with_empty_clusters
@@ -24,6 +24,8 @@ from retentia.operators.rollups import is_strictly_negative, with_key
 from retentia.runtime import materialize
 from retentia.settings import MAX_MIX_SHIFT, require
 
+CHANGING_FEATURES = ("tenure_band", "support_profile", "churn_status")
+
 
 class Timeline:
     """Contracts with what is needed to restate their features at the midnight of each of ``dates``."""
@@ -55,15 +57,26 @@ class Timeline:
     def separate_snapshots(self) -> dict[date, DataFrame]:
         """``snapshots`` as one table per date. The joins are done once, for all of them."""
         history = ("creation_date", "requested_at", "first_ticket_at", "cancelled_at", "negatives_by_step")
-        settled = (name for name in words.SEGMENT_FEATURES if name in self._contracts.columns)
+        settled = (name for name in words.SEGMENT_FEATURES if name not in CHANGING_FEATURES)
         stored = materialize(self._contracts.select("contract_id", *history, *settled))
         return {day: self._restated(stored, [step]) for step, day in enumerate(self._dates)}
 
-    def transitions(self, model: SegmentModel) -> DataFrame:
-        """A row per contract row and pair of successive snapshots, with ``from_cluster`` and ``to_cluster``."""
-        earlier = assign(self._restated(self._contracts, range(len(self._dates) - 1)), model)
-        moved_on = earlier.withColumnRenamed("cluster_id", "from_cluster").withColumn("step", F.col("step") + 1)
-        return assign(self._with_features_at_step(moved_on), model).withColumnRenamed("cluster_id", "to_cluster")
+    def transitions(self, model: SegmentModel, only_changes: bool = False) -> DataFrame:
+        """A row per contract row and pair of successive snapshots, with ``from_cluster`` and ``to_cluster``.
+
+        ``only_changes`` leaves out the pairs in which no feature changed. They are the great majority,
+        and nobody changes cluster in them.
+        """
+        changing = F.struct(*CHANGING_FEATURES)
+        earlier = self._restated(self._contracts, range(len(self._dates) - 1))
+        later = self._with_features_at_step(earlier.withColumns({"before": changing, "step": F.col("step") + 1}))
+        pairs = later.withColumn("states", computed_once(F.struct("before", changing.alias("after"))))
+        if only_changes:
+            pairs = pairs.where("states.before != states.after")
+        for state, cluster in (("before", "from_cluster"), ("after", "to_cluster")):
+            restored = pairs.withColumns({name: F.col("states")[state][name] for name in CHANGING_FEATURES})
+            pairs = assign(restored, model).withColumnRenamed("cluster_id", cluster)
+        return pairs
 
     def _restated(self, contracts: DataFrame, steps: Iterable[int]) -> DataFrame:
         expanded = contracts.withColumn("step", F.explode(constant(list(steps), "array<int>")))

@@ -65,7 +65,7 @@ def cluster_migration(spark: SparkSession, inputs: InputsLike, *, months: int =
 def high_risk_migration_alerts(spark: SparkSession, inputs: InputsLike, *, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """List the contracts that moved into a high-risk segment, month by month."""
     segmentation = Segmentation(spark, inputs)
-    transitions = _timeline(segmentation.catalog, months).transitions(segmentation.standard_model())
+    transitions = _timeline(segmentation.catalog, months).transitions(segmentation.standard_model(), only_changes=True)
     return history.high_risk_arrivals(transitions, segmentation.personas)
 
 

@@ -103,7 +103,7 @@ def _row_bytes(table: DataFrame) -> Column:
     arrays = [name for name, data_type in table.dtypes if data_type.startswith("array")]
     parts = [
         str(_BYTES_PER_FIELD * len(table.columns)),
-        *(f"coalesce(octet_length({quoted(name)}), 0)" for name in columns_of_type(table, "string")),
+        *(f"coalesce(octet_length({quoted(name)}), 0)" for name in columns_of_type(table, "string", "binary")),
         *(f"8 * coalesce(array_size({quoted(name)}), 0)" for name in arrays),
     ]
     return F.expr(" + ".join(parts))

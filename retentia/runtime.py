@@ -1,7 +1,8 @@
 """The few places where jobs touch the cluster itself: checkpoints, bounded collects, threads."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -37,6 +38,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for files that only the current run needs."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a Parquet table in the shared folder and return that table.
+
+    Prefer this to ``materialize`` for wide or large results: the files are several times smaller,
+    and each reader scans only the columns and row groups that it needs.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them.
 
@@ -62,6 +84,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail rather than cut it if it is not."""
     collected = rows.limit(bound + 1).collect()

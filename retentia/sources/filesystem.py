@@ -28,6 +28,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The full address, with scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._hadoop_path)
@@ -65,9 +69,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._system.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

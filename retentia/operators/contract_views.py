@@ -14,7 +14,7 @@ from retentia.functions.columns import columns_of_type, quoted
 from retentia.functions.numbers import nan_to_null, percent, summary_total
 from retentia.operators import rollups
 from retentia.operators.features import BANDS, model_churn_status, with_extract_features, with_model_features
-from retentia.operators.joins import hot_keys, join_salted
+from retentia.operators.joins import join_fanning, join_salted
 from retentia.settings import SUPPORT_MONTHS
 
 # What the contract view shows for a contract without recent tickets or without cancellations.
@@ -96,22 +96,10 @@ def with_churn_outcome(contracts: DataFrame, cancellations: DataFrame) -> DataFr
 
 
 def training_base(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Contracts with all-time ticket counts, once per cancellation record and at least once.
-
-    Either side of this join can be skewed. The few contracts with very many records are therefore
-    joined the other way around, so that it is their records that are dealt out over tasks.
-    """
+    """Contracts with all-time ticket counts, once per cancellation record and at least once."""
     described = usable_contracts(contracts).select(*TRAINING_BASE_COLUMNS)
     counts, records = rollups.ticket_counts(tickets), rollups.cancellation_records(cancellations)
-    busy = hot_keys(records, "contract_id")
-    is_busy = F.col("contract_id").isin(busy)
-    details = counts.join(records.where(~is_busy), "contract_id", "full")
-    joined = join_salted(described.where(~is_busy), details, ["contract_id"])
-    if busy:
-        one_per_busy_contract = F.broadcast(counts.where(is_busy))
-        counted = described.where(is_busy).join(one_per_busy_contract, "contract_id", "left")
-        joined = joined.unionByName(join_salted(records.where(is_busy), counted, ["contract_id"], "inner", busy))
-    return joined.fillna(LIFETIME_DEFAULTS)
+    return join_fanning(described, records, counts, "contract_id").fillna(LIFETIME_DEFAULTS)
 
 
 def definition_gaps(contracts: DataFrame, tickets: DataFrame, cancellations: DataFrame, as_of: datetime) -> DataFrame:

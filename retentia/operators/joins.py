@@ -7,42 +7,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import column, columns_of_type, quoted
+from retentia.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
-# A key is hot if a sample suggests that it has this many rows. The heaviest are salted; the others
-# join as usual, and adaptive execution can still split them.
+# A key is hot if a sample suggests that it has this many rows.
 HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.002
-MAX_SALTED_KEYS = 200
 
+# Hot keys are split until no part holds more than a quarter of an average task's rows.
+PARTS_PER_TASK = 4
 
-def hot_keys(rows: DataFrame, key: Column | str) -> list:
-    """The values of ``key``, null included, that have too many rows for one task. Only that column is read."""
-    sampled = rows.select(key).toDF("key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+
+def hot_keys(rows: DataFrame, *keys: Column | str) -> list:
+    """The values of the whole key, null included, that have too many rows for one task, heaviest first.
+
+    Only the key is read. The n-th heaviest value has at most an n-th of the rows, so beyond a few
+    values per task there are none that need splitting.
+    """
+    sampled = rows.select(_whole_key(keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     heavy = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
-    return [row["key"] for row in heavy.take(MAX_SALTED_KEYS)]
+    return [row["key"] for row in heavy.take(_most_parts(rows))]
 
 
 def join_salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence | None = None
 ) -> DataFrame:
-    """A left or inner join for ``rows`` that may be heavily skewed on the first of ``keys``.
+    """A left, inner, semi or anti join for ``rows`` that may be heavily skewed on ``keys``.
 
-    Rows of a ``hot`` key, found by sampling unless given, are dealt out by the task that read them,
-    and their partners in ``other`` are copied to match. The result never depends on which keys are
+    Rows of a ``hot`` key, as ``hot_keys`` finds them, are dealt out by the task that read them, and
+    their partners in ``other`` are copied to match. The result never depends on which keys are
     hot. Without any, this is a plain join, which reuses the partitioning or buckets of either side.
     Spark still broadcasts ``other`` if it finds it small.
     """
     if hot is None:
-        hot = hot_keys(rows, column(keys[0]))
+        hot = hot_keys(rows, *keys)
     if not hot:
         return rows.join(other, list(keys), how)
-    rows, other = _with_salt(rows, other, column(keys[0]), hot)
+    rows, other = _with_salt(rows, other, _whole_key(keys), hot)
     return rows.join(other, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_fanning(rows: DataFrame, records: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to their one row of ``per_key`` and to each of their ``records``.
+
+    A key yields the product of its rows and its records, which can be huge when neither is large.
+    Each such product is cut into a grid of tiles: a row belongs to one line of the grid and is
+    copied along it, and a record likewise to one column.
+    """
+    sides = stack([rows.selectExpr(key, "1 AS own"), records.selectExpr(key, "1 AS partners")])
+    own, partners = (F.greatest(F.count(side), F.lit(1)).cast("double") for side in ("own", "partners"))
+    tiles = F.least(F.ceil(own * partners / HOT_KEY_ROWS), F.lit(PARTS_PER_TASK * _most_parts(rows)))
+    lines = F.least(F.ceil(F.sqrt(tiles * own / partners)), tiles)
+    shape = lines.alias("_line"), F.ceil(tiles / lines).alias("_column")
+    grids = materialize(sides.groupBy(key).agg(*shape).where("_line * _column > 1"))
+    if grids.isEmpty():
+        return rows.join(per_key, key, "left").join(records, key, "left")
+
+    def tiled(table: DataFrame, own_axis: str | None) -> DataFrame:
+        placed = join_measured(table.withColumn("_place", F.monotonically_increasing_id()), grids, [key])
+        for axis in ("_line", "_column"):
+            size = F.coalesce(axis, F.lit(1))
+            one, every = F.pmod(F.xxhash64("_place"), size) + 1, F.explode(F.sequence(F.lit(1), size))
+            placed = placed.withColumn(axis, one if axis == own_axis else every)
+        return placed.drop("_place")
+
+    on = [key, "_line", "_column"]
+    joined = tiled(rows, "_line").join(tiled(per_key, None), on, "left").join(tiled(records, "_column"), on, "left")
+    return joined.drop("_line", "_column")
+
+
 def join_measured(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored or cached table: by broadcast if it measures small, and otherwise as ``join_salted`` does."""
     if is_broadcastable(stored):
@@ -70,7 +105,7 @@ def join_per_column(
         if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
             joined = joined.join(F.broadcast(part), on, "left")
         else:
-            joined = join_salted(joined, part, on, hot=hot_keys(rows, category))
+            joined = join_salted(joined, part, on, hot=hot_keys(rows, category, *keys))
     return joined.drop("_category")
 
 
@@ -90,13 +125,27 @@ def side_by_side(*summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
+def _whole_key(keys: Sequence[Column | str]) -> Column:
+    """One key as it is, and several as a hash that does not depend on the width of their types."""
+    parts = [column(key) if isinstance(key, str) else key for key in keys]
+    return parts[0] if len(parts) == 1 else F.xxhash64(*(part.cast("string") for part in parts))
+
+
+def _most_parts(rows: DataFrame) -> int:
+    return PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 def _with_salt(rows: DataFrame, other: DataFrame, key: Column, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """A row's partition serves as its salt: unlike its content, it splits exact copies, and a retry repeats it."""
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = key.isin([value for value in hot if value is not None])
-    own_salt = F.when(key.isNull() | is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("_salt", own_salt), other.withColumn("_salt", every_salt)
+    """A row's partition serves as its salt: unlike its content, it splits exact copies, and a retry repeats it.
+
+    Lighter keys get fewer salts, so that many hot keys do not multiply the copies of ``other``.
+    """
+    most, salts, rank = _most_parts(rows), F.lit(1), 1
+    while rank <= len(hot):
+        tier = [value for value in hot[rank - 1 : 4 * rank - 1] if value is not None]
+        salts, rank = F.when(key.isin(tier), max(most // rank, 1)).otherwise(salts), 4 * rank
+    own_salt = F.spark_partition_id() % F.when(key.isNull(), most).otherwise(salts)
+    return rows.withColumn("_salt", own_salt), other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.operators.joins import is_broadcastable, join_measured, stack
-from retentia.runtime import collect_bounded, local_table, materialize
+from retentia.operators.ordering import running_totals, with_rank
+from retentia.runtime import local_table, materialize, shuffle_partitions
 
 CONTRACT_KIND, DOCUMENT_KIND = "contract", "document"
 
 # Up to this many values go into the filter itself, where the source can skip data with them.
 MAX_INLINE_VALUES = 1_000
 
+# Up to this many first rows are picked by one task. More are ranked across the cluster.
+MAX_GATHERED_ROWS = 10_000
+
 
 def preview_order() -> list[Column]:
     """By id and then by fee, with missing fees last."""
@@ -21,7 +25,15 @@ def preview_order() -> list[Column]:
 
 def first_rows(contracts: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` rows in preview order; 0 or None means all."""
-    return contracts.orderBy(*preview_order()).limit(limit) if limit else contracts
+    if not limit:
+        return contracts
+    if limit <= MAX_GATHERED_ROWS:
+        return contracts.orderBy(*preview_order()).limit(limit)
+    # The last id is found from the ids alone, so only the wanted rows are sorted with all their columns.
+    counted = running_totals(contracts.groupBy("contract_id").count(), [], ["contract_id"], ["count"])
+    last_id = counted.where(F.col("count_through") - F.col("count") < limit).agg(F.max("contract_id")).first()[0]
+    ranked = with_rank(contracts.where(F.col("contract_id") <= F.lit(last_id)), [], preview_order(), "_rank")
+    return ranked.where(F.col("_rank") <= limit).drop("_rank")
 
 
 def named_contracts(contracts: DataFrame, contract_ids: Sequence[str], documents: Sequence[str]) -> DataFrame:
@@ -53,9 +65,9 @@ def listed_contracts(contracts: DataFrame, key_lists: DataFrame) -> DataFrame:
         join_measured(by_id, documents, ["customer_doc", "list_name"]).where("has_ids OR NOT has_documents"),
         join_measured(contracts, documents.where("NOT has_ids"), ["customer_doc"], "inner"),
     ]
-    unfiltered = lists.where("NOT (has_ids OR has_documents)")
-    if names := [row["list_name"] for row in collect_bounded(unfiltered, MAX_INLINE_VALUES, "lists without keys")]:
-        selections.append(contracts.withColumn("list_name", F.explode(F.lit(names))))
+    unfiltered = lists.where("NOT (has_ids OR has_documents)").select("list_name")
+    if not unfiltered.isEmpty():
+        selections.append(_once_per_list(contracts, unfiltered))
     return stack(selections).drop("has_ids", "has_documents")
 
 
@@ -68,3 +80,11 @@ def narrowed_to(selected: DataFrame, *histories: DataFrame) -> list[DataFrame]:
     if not is_broadcastable(ids):
         return list(histories)
     return [history.join(F.broadcast(ids), "contract_id", "left_semi") for history in histories]
+
+
+def _once_per_list(contracts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every row under each of ``lists``. The base is dealt out in shares, and each share gets a copy of the names."""
+    shares = shuffle_partitions(contracts.sparkSession)
+    dealt = contracts.withColumn("_share", F.pmod(F.hash("contract_id", F.spark_partition_id()), F.lit(shares)))
+    copied = lists.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(copied, "_share").drop("_share")

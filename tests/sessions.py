@@ -7,25 +7,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from retentia.operators import joins
+from retentia.runtime import session_settings
 
-
-@contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+ALWAYS_SHUFFLED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths that large ones do: several partitions and shuffled, salted joins."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+    with session_settings(spark, ALWAYS_SHUFFLED), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
         patch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)

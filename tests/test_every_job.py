@@ -7,9 +7,10 @@ import pytest
 
 from retentia.cli import jobs
 from retentia.errors import SourceError
+from retentia.runtime import session_settings
 from retentia.statements import statement_names
 from tests.comparing import assert_matches_statement
-from tests.sessions import large_table_paths, spark_settings
+from tests.sessions import large_table_paths
 
 JOBS = jobs()
 RESTATED = sorted(JOBS.keys() & set(statement_names()))
@@ -55,7 +56,7 @@ def on_sample_tables(request, spark, medium):
 
 @pytest.fixture(scope="class")
 def on_awkward_tables(request, spark, awkward):
-    with large_table_paths(spark), spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with large_table_paths(spark), session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         yield from side_by_side(request, partial(compare, spark, awkward))
 
 

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from retentia import Inputs, TableLocation
 from retentia.errors import RetentiaError, SettingsError
-from retentia.operators import distribution
+from retentia.operators import distribution, joins, selection
 from retentia.operators.contract_views import training_base
 from retentia.operators.encoding import fit_dictionary
 from retentia.operators.joins import join_salted
 from retentia.operators.ordering import running_totals, top_rows, with_rank
+from retentia.operators.target_encoding import leave_contract_out_rates
 from retentia.plans import reporting
 from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation
-from retentia.runtime import collect_bounded, local_table, shared_folder
+from retentia.runtime import collect_bounded, local_table, session_settings, shared_folder
 from tests import made_up
 from tests.comparing import assert_matches_statement, assert_rows
-from tests.sessions import spark_settings
+from tests.sessions import ALWAYS_SHUFFLED
 
 WITHOUT_ADAPTIVE_SPLITS = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 WITH_ADAPTIVE_SPLITS = {
@@ -54,7 +55,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize(("hot", "settings"), [(None, WITHOUT_ADAPTIVE_SPLITS), (["1"], WITH_ADAPTIVE_SPLITS)])
 def test_a_hot_key_is_salted_or_split_by_spark_if_others_were(spark, skewed, as_if_large, hot, settings):
-    with spark_settings(spark, settings):
+    with session_settings(spark, settings):
         joined = join_salted(skewed, skewed.groupBy("key").agg(F.count("*").alias("copies")), ["key"], hot=hot)
         assert largest_task_share(joined) < 0.1
         assert_rows(joined.groupBy("copies").count(), [(1, 60_000), (30_000, 30_000)])
@@ -66,15 +67,56 @@ def test_either_side_of_the_fanning_join_may_be_hot(spark, skewed, as_if_large,
         ids = skewed.select("key") if name == hot_table else spark.range(90_000).selectExpr("string(id)")
         return ids.toDF("contract_id").to(made_up.frame(spark, name).schema)
 
-    with spark_settings(spark, WITHOUT_ADAPTIVE_SPLITS):
+    with session_settings(spark, WITHOUT_ADAPTIVE_SPLITS):
         assert largest_task_share(training_base(*map(table, ("contracts", "tickets", "cancellations")))) < 0.1
 
 
+def test_a_key_that_is_light_on_both_sides_but_fans_out_is_split(spark):
+    def table(name):
+        ids = spark.range(50_000, numPartitions=4).selectExpr("string(IF(id < 2000, 0, id)) AS contract_id")
+        return ids.to(made_up.frame(spark, name).schema)
+
+    with session_settings(spark, {**WITHOUT_ADAPTIVE_SPLITS, **ALWAYS_SHUFFLED}):
+        joined = training_base(*map(table, ("contracts", "tickets", "cancellations"))).select("total_tickets")
+        assert largest_task_share(joined) < 0.1
+        assert_rows(joined.groupBy("total_tickets").count(), [(1, 48_000), (2_000, 4_000_000)])
+
+
+def test_hundreds_of_hot_keys_are_split_with_few_copies(spark, as_if_large):
+    rows = spark.range(90_000, numPartitions=40).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key")
+    other = spark.range(1_000).toDF("key")
+    with session_settings(spark, {**WITHOUT_ADAPTIVE_SPLITS, "spark.sql.shuffle.partitions": "100"}):
+        hot = joins.hot_keys(rows, "key")
+        assert len(hot) == 400 and joins._with_salt(rows, other, F.col("key"), hot)[1].count() < 7_000
+        assert largest_task_share(join_salted(rows, other, ["key"])) < 0.06
+
+
+def test_a_common_category_does_not_copy_the_tallies_of_its_contracts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(60_000).selectExpr("string(id div 2) AS contract_id", "id < 6000 AS churned", "'same' AS city")
+    rates = leave_contract_out_rates(rows, ["city"])
+    assert "_salt" not in plan_of(rates)
+    assert_rows(rates.select("churned", "city_rate").distinct(), [(True, 5_998 / 59_998), (False, 6_000 / 59_998)])
+
+
+def test_a_large_limit_is_spread_over_tasks(spark, as_if_large):
+    rows = spark.range(60_000).selectExpr("lpad(id div 7, 9, '0') AS contract_id", "double(id) AS contract_value")
+    first = selection.first_rows(rows, 25_000)
+    assert first.selectExpr("count(*)", "max(contract_value)").first() == (25_000, 24_999)
+    assert largest_task_share(first) < 0.3
+
+
+def test_any_number_of_lists_may_ask_for_the_whole_base(spark):
+    contracts = made_up.frame(spark, "contracts", {"contract_id": "1"}, {"contract_id": "2"})
+    lists = spark.range(1_500).selectExpr("string(id) AS list_name", "'email' AS kind", "'x' AS entry")
+    assert selection.listed_contracts(contracts, lists).select("list_name", "contract_id").distinct().count() == 3_000
+
+
 def test_bucketed_contracts_are_not_shuffled(spark, small, tmp_path):
     contracts = spark.read.parquet(f"{small}/contracts.parquet")
     contracts.write.bucketBy(8, "contract_id").saveAsTable("bucketed_contracts", path=f"{tmp_path}/contracts")
     inputs = Inputs(small, tables={"contracts": TableLocation(table="bucketed_contracts")})
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = clustering_features(spark, inputs)
         assert plan_of(rows).count("Exchange") == 1
         assert_matches_statement(rows, "clustering_features", small)

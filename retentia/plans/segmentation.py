@@ -28,7 +28,7 @@ def model_rows(catalog: Catalog, rules: str = MODEL_RULES) -> DataFrame:
     if catalog.inputs.feature_dir is None:
         return build()
     shared = Outputs(catalog.spark, catalog.inputs.feature_dir)
-    return shared.table_once(f"{rules}_view_{catalog.as_of:%Y%m%d_%H%M%S}", build)
+    return shared.table_once(f"{rules}_view_{catalog.as_of:%Y%m%d_%H%M%S}_{catalog.fingerprint(SOURCE_TABLES)}", build)
 
 
 class Segmentation:

@@ -1,5 +1,6 @@
 """Finding the input tables and reading them under their declared schemas."""
 
+import hashlib
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pathlib import Path
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from retentia.errors import SourceError
 from retentia.functions.columns import quoted
@@ -50,7 +52,7 @@ class Inputs:
     ``model_dir``, or else from the ``segment_modes`` table; ``model_version`` defaults to the latest.
 
     With a ``feature_dir``, the first job for an as-of time stores the joined and featured contracts
-    there, and later jobs read those instead of joining the sources again.
+    there, and later jobs read those instead of joining again, for as long as the sources do not change.
     """
 
     folder: str | None = None
@@ -122,6 +124,18 @@ class Catalog:
             required |= Location(self.spark, location.path).required_parquet_columns()
         return {location.columns.get(column, column) for column in required}
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest that changes when the tables do: by their files' names, sizes and times, or else by their rows."""
+        states = concurrently(self.spark, (partial(self._state, name) for name in names))
+        return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+
+    def _state(self, name: str) -> tuple:
+        rows, location = self.stored(name), self._location(name)
+        files = rows.inputFiles() if location.path else None
+        evidence = self.spark.read.load(files, "binaryFile").drop("content") if files else rows
+        checksum = evidence.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()[0]
+        return rows.dtypes, sorted(location.options.items()), checksum
+
     def _location(self, name: str) -> TableLocation:
         folder = self.inputs.folder
         return self.inputs.tables.get(name) or TableLocation(f"{folder}/{name}.parquet" if folder else None)

@@ -16,6 +16,10 @@ _RECORD = rf"\G({_FIELD}(?:\|{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_OF_RECORD = rf"\G({_FIELD})\|"
 _AGE = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 
+# On bytes read as Latin-1: all whole UTF-16LE characters from here on, and the broken one after them.
+_UP_TO_BROKEN_CHARACTER = r"(?s)\G((?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+)..?"
+_REPLACEMENT_CHARACTER = "\ufffd".encode("utf-16-le").decode("latin-1")
+
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as ``file_name`` and ``file_bytes``, ready for ``parse_exports``."""
@@ -24,8 +28,11 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """One typed row per record of each file. Files are parsed where they lie, without a shuffle."""
-    text = F.regexp_replace(F.decode("file_bytes", "UTF-16LE"), "\\A\ufeff", "")
+    """One typed row per record of each file. Files are parsed where they lie, without a shuffle.
+
+    A broken character, as at the end of a file that was cut off, is read as the replacement character.
+    """
+    text = F.regexp_replace(_decoded(F.col("file_bytes")), "\\A\ufeff", "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     raw = (
         files.withColumn("records", computed_once(records))
@@ -39,6 +46,11 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return values.withColumn("age", computed_once(F.when(F.col("age").rlike(_AGE), F.col("age")).cast("double")))
 
 
+def _decoded(content: Column) -> Column:
+    mended = F.regexp_replace(F.decode(content, "ISO-8859-1"), _UP_TO_BROKEN_CHARACTER, f"$1{_REPLACEMENT_CHARACTER}")
+    return F.decode(F.encode(mended, "ISO-8859-1"), "UTF-16LE")
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit("|")), F.lit(_FIELD_OF_RECORD), 1)
 

@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.errors import SourceError
+from retentia.functions.columns import quoted
 from retentia.sources.catalog import Catalog
 from retentia.sources.schemas import SCHEMAS
 
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*`"""
+# Quotes and comments are matched only to be passed over, since a semicolon inside them closes nothing.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*+\Z", re.DOTALL)
+
 
 def run_query(catalog: Catalog, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run a Spark SQL query in which the input tables go by their names.
@@ -19,11 +25,12 @@ def run_query(catalog: Catalog, text: str, parameters: Mapping[str, object] | No
     Each ``:name`` in the text is bound to a value of ``parameters``, never pasted in as text. The
     tables are visible to this query only, so views of the session are left alone.
     """
-    words = set(re.findall(r"\w+", text.lower()))
-    tables = {name: catalog.stored(name) for name in SCHEMAS if name in words and catalog.exists(name)}
-    statement = text.strip().rstrip(";")
+    known = dict.fromkeys((*SCHEMAS, *catalog.inputs.tables))
+    named = [name for name in known if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text) and catalog.exists(name)]
+    tables = {f"table_{number}": catalog.stored(name) for number, name in enumerate(named)}
+    statement = _CLOSING_SEMICOLON.sub(r"\1", text)
     if tables:
-        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{table}}})" for name, table in zip(named, tables))
         literal_braces = statement.replace("{", "{{").replace("}", "}}")
         statement = f"WITH {definitions} (\n{literal_braces}\n)"
     values = {name: _as_argument(value) for name, value in (parameters or {}).items()}

@@ -91,6 +91,22 @@ def test_sql_parameters_are_only_ever_values(spark, small):
     assert not spark.catalog.tableExists("contracts")
 
 
+@pytest.mark.parametrize("ending", ["", " -- it's all;", "; -- all", ";\n/* a; */ ;\n", " /* b */; /* c */"])
+def test_a_query_may_end_in_comments_and_name_any_located_table(spark, small, ending):
+    inputs = Inputs(tables={"own labels": TableLocation(f"{small}/personas.parquet")})
+    query = f"SELECT count(*), '; --' FROM `own labels`{ending}"
+    assert_rows(extraction.sql_source(spark, inputs, query=query), [(10, "; --")])
+
+
+def test_a_broken_export_file_keeps_its_whole_characters(spark):
+    # The damage is made up for the test: a file cut off within a character, and a lone surrogate.
+    whole = export_file([HEADER, "1|a\U0001f4e1|30|Sim", "2|b\U0001f4e1"])
+    contents = [whole[:-1], whole[:-2], whole.replace(b"\xe1\xdc", b"", 1)]
+    files = made_up.frame(spark, "segment_exports", *({"file_bytes": content} for content in contents))
+    segments = [row.segment for row in parse_exports(files).collect()]
+    assert segments == ["a\U0001f4e1", "b\ufffd\ufffd", "a\U0001f4e1", "b\ufffd", "a\ufffd", "b\U0001f4e1"]
+
+
 @pytest.mark.parametrize("parameters", [None, {"other": 1}])
 def test_a_parameter_without_a_value_is_named(spark, small, parameters):
     with pytest.raises(SourceError, match="city"):

@@ -11,6 +11,7 @@ from retentia.errors import ModelError, SettingsError, SourceError
 from retentia.operators.kmodes.model import SegmentModel
 from retentia.operators.merging import sum_per
 from retentia.plans import feature_store, reporting
+from retentia.plans.features import clustering_features
 from retentia.runtime import local_table
 from retentia.sources import incremental_table
 from retentia.sources.csv_tables import load_csv, save_csv
@@ -131,8 +132,15 @@ def test_rebuilding_a_snapshot_replaces_only_that_one(spark, small, empty, tmp_p
         store.load(date(2020, 1, 1))
 
 
-def test_jobs_share_the_features_of_an_as_of_time(spark, awkward, empty, tmp_path):
-    reporting.risk_distribution(spark, Inputs(awkward, feature_dir=str(tmp_path)))
-    without_sources = Inputs(empty, feature_dir=str(tmp_path))
-    assert_matches_statement(reporting.cluster_profile(spark, without_sources), "cluster_profile", awkward)
-    assert reporting.cluster_profile(spark, replace(without_sources, as_of=datetime(2025, 1, 1))).isEmpty()
+def test_jobs_share_features_only_for_the_same_sources_and_time(spark, awkward, empty, tmp_path):
+    folder, shared = made_up.write_tables(tmp_path / "data", made_up.awkward_tables()), tmp_path / "features"
+    inputs = Inputs(folder, feature_dir=str(shared))
+    rows = clustering_features(spark, inputs).count()
+    assert_matches_statement(reporting.cluster_profile(spark, inputs), "cluster_profile", awkward)
+    assert len(list(shared.glob("model_view*"))) == 1
+
+    clustering_features(spark, replace(inputs, as_of=datetime(2025, 1, 1)))
+    assert len(list(shared.glob("model_view*"))) == 2
+    assert clustering_features(spark, replace(inputs, folder=empty)).isEmpty()
+    made_up.write_tables(tmp_path / "data", {"contracts": [{"contract_id": "new"}]})
+    assert clustering_features(spark, inputs).count() == rows + 1

@@ -13,7 +13,7 @@ from retentia.operators.quality import CUSTOMER_RULES, Rules
 from retentia.runtime import local_table, materialize
 from retentia.sources.audit import audit_tables, table_states
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import job_outputs
 from retentia.sources.schemas import SCHEMAS, SOURCE_TABLES
 from retentia.vocabulary import CONTRACT_CATEGORIES, TICKET_CATEGORIES
 
@@ -42,7 +42,7 @@ def setup_check(
     The state of each source and the issues behind the score are reported. If a table is missing,
     the quality figures are null and the data is not ready.
     """
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "setup_check", output_dir)
     audit = audit_tables(catalog, {name: list(SCHEMAS[name]) for name in RAW_TABLES})
     sources = outputs.report("sources", table_states(audit))
     if all(source["found"] for source in sources):

@@ -20,11 +20,11 @@ from retentia.operators.churn.selection import compare_classifiers
 from retentia.operators.cluster_reports import with_personas
 from retentia.operators.kmodes.model import assign
 from retentia.plans.segmentation import Segmentation, model_rows
-from retentia.runtime import materialize
+from retentia.runtime import store
 from retentia.settings import CHURN_ALGORITHMS, CampaignTerms, RiskCutoffs
 from retentia.sources import classifier_store
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, job_outputs
 
 STANDARD_CUTOFFS = RiskCutoffs()
 STANDARD_TERMS = CampaignTerms()
@@ -51,7 +51,7 @@ class ChurnModel:
 
     def _train(self, outputs: Outputs) -> str:
         """Train and store the classifiers, and return their folder."""
-        self._stored_contracts, folder = materialize(self._contracts()), outputs.path("churn_classifiers")
+        self._stored_contracts, folder = store(self._contracts()), outputs.path("churn_classifiers")
         fitted = fit_segment_classifiers(self._stored_contracts.where("NOT held_out"))
         classifiers = replace(fitted, segment_version=self.segments.version)
         classifier_store.save_segment_classifiers(outputs.spark, classifiers, folder)
@@ -89,7 +89,8 @@ def churn_model_selection(
     rows = labelled_rows(model_rows(Catalog(spark, inputs)))
     report, chosen = compare_classifiers(rows, algorithms, cutoffs.medium_risk, seed)
     if chosen:
-        classifier_store.save_tuned_classifier(spark, chosen, Outputs(spark, output_dir).path("chosen_classifier"))
+        outputs = job_outputs(spark, inputs, "churn_model_selection", output_dir)
+        classifier_store.save_tuned_classifier(spark, chosen, outputs.path("chosen_classifier"))
     return report
 
 
@@ -102,7 +103,8 @@ def churn_risk_score(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score every active contract with its segment, churn probability and risk tier, and store the scores."""
-    return _risk_scores(Segmentation(spark, inputs), cutoffs, classifier_dir, Outputs(spark, output_dir))
+    outputs = job_outputs(spark, inputs, "churn_risk_score", output_dir)
+    return _risk_scores(Segmentation(spark, inputs), cutoffs, classifier_dir, outputs)
 
 
 def retention_campaign_groups(
@@ -114,7 +116,8 @@ def retention_campaign_groups(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Group active contracts by segment and risk, with the revenue at stake, and store each group's list."""
-    segmentation, outputs = Segmentation(spark, inputs), Outputs(spark, output_dir)
+    segmentation = Segmentation(spark, inputs)
+    outputs = job_outputs(spark, inputs, "retention_campaign_groups", output_dir)
     scores = _risk_scores(segmentation, cutoffs, classifier_dir, outputs)
     outputs.table("campaign_lists", scores, partition_by=("cluster_id", "risk_tier"))
     return campaigns.campaign_groups(scores, segmentation.personas)
@@ -131,7 +134,8 @@ def campaign_return_by_cluster(
 ) -> DataFrame:
     """Project each segment's return on a retention offer to its contracts at risk, under the given ``terms``."""
     segmentation = Segmentation(spark, inputs)
-    scores = _risk_scores(segmentation, cutoffs, classifier_dir, Outputs(spark, output_dir))
+    outputs = job_outputs(spark, inputs, "campaign_return_by_cluster", output_dir)
+    scores = _risk_scores(segmentation, cutoffs, classifier_dir, outputs)
     groups = campaigns.campaign_groups(scores, segmentation.personas)
     return campaigns.campaign_return(groups, segmentation.personas, terms)
 

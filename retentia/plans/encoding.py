@@ -18,7 +18,7 @@ from retentia.runtime import concurrently, materialize
 from retentia.settings import RECENT_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import load_dictionary, save_dictionary
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import job_outputs
 from retentia.vocabulary import CATEGORY_ORDERS, CONTRACT_CATEGORIES, SEGMENT_FEATURES
 
 # The result column of each encoding when they are shown side by side.
@@ -35,7 +35,8 @@ def category_dictionary(
 ) -> DataFrame:
     """Fit codes for ``columns``, or for all categorical ones, and store them for later jobs to load."""
     fitted = fit_dictionary(Catalog(spark, inputs).stored("contracts"), columns, encoding)
-    return _stored(fitted, Outputs(spark, output_dir).path("dictionary")).entries
+    outputs = job_outputs(spark, inputs, "category_dictionary", output_dir)
+    return _stored(fitted, outputs.path("dictionary")).entries
 
 
 def label_encode(spark: SparkSession, inputs: InputsLike, *, columns: Sequence[str] = CONTRACT_CATEGORIES) -> DataFrame:
@@ -67,7 +68,7 @@ def encode_new_data(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store codes fitted on contracts over a year old and apply them to the others, under every encoding."""
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "encode_new_data", output_dir)
     contracts, is_older = _contracts(catalog).select("contract_id", "creation_date", *columns), _is_older(catalog)
     known = materialize(contracts.where(is_older).select(*columns).distinct())
 
@@ -87,7 +88,7 @@ def encode_new_data(
 
 def encode_enriched_features(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Extract, enrich and ordinally encode the contracts into a numeric table, and store its dictionary."""
-    outputs = Outputs(spark, output_dir)
+    outputs = job_outputs(spark, inputs, "encode_enriched_features", output_dir)
     enriched = enriched_features(spark, inputs, output_dir=outputs.folder)
     fitted = fit_dictionary(enriched, list(CATEGORY_ORDERS), "ordinal")
     dictionary = _stored(fitted, outputs.path("enriched_dictionary"))
@@ -107,7 +108,8 @@ def normalize_categories(
     """Store the contracts with one spelling per category and rare ones merged, and report the distribution."""
     contracts = _contracts(Catalog(spark, inputs))
     spellings = normalization.fit_spellings(contracts, columns, max_categories, min_rows)
-    Outputs(spark, output_dir).table("standardized_contracts", normalization.standardize(contracts, spellings, columns))
+    outputs = job_outputs(spark, inputs, "normalize_categories", output_dir)
+    outputs.table("standardized_contracts", normalization.standardize(contracts, spellings, columns))
     return normalization.category_distribution(spellings)
 
 

@@ -15,7 +15,7 @@ from retentia.runtime import concurrently, local_table, materialize
 from retentia.settings import MIN_SILHOUETTE
 from retentia.sources.catalog import InputsLike
 from retentia.sources.model_store import stored_models
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, job_outputs
 from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
 
 # Verdicts and the figure that each must exceed, best first; anything else is low.
@@ -42,7 +42,8 @@ def evaluation_report(spark: SparkSession, inputs: InputsLike, *, output_dir: st
     steps = [
         lambda: silhouette.estimate_euclidean_silhouette(assign(combinations, model), model.features).collect(),
         lambda: agreement.model_agreement(combinations, [previous, model]).first(),
-        partial(_write_reports, Outputs(spark, output_dir), contracts, segmentation.personas),
+        outputs = job_outputs(spark, inputs, "evaluation_report", output_dir)
+        partial(_write_reports, outputs, contracts, segmentation.personas),
     ]
     clusters, stability, _ = concurrently(spark, steps)
     figures = {

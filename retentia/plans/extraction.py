@@ -12,10 +12,10 @@ from retentia.operators.features import EXTRACT_RULES, FEATURE_INPUTS
 from retentia.operators.joins import side_by_side, stack
 from retentia.operators.ordering import with_rank
 from retentia.plans.segmentation import model_rows
-from retentia.runtime import concurrently, materialize
+from retentia.runtime import concurrently, materialize, store
 from retentia.settings import SUPPORT_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import Outputs, job_outputs
 from retentia.sources.schemas import CUSTOMER_FILE_COLUMNS, SOURCE_TABLES
 from retentia.sources.sql import run_query
 
@@ -48,7 +48,7 @@ def extract_sources(
     Tickets are kept from ``ticket_months`` before the inputs' as-of time. The extracts replace the
     last ones, and their folder ``extracts`` can serve as the inputs of later jobs.
     """
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "extract_sources", output_dir)
     sources = dict(zip(SOURCE_TABLES, catalog.sources()))
     wanted = {"tickets": rollups.is_recent(catalog.as_of, ticket_months).eqNullSafe(True)}
     extracts = (partial(_extract, outputs, name, rows, wanted.get(name, F.lit(True))) for name, rows in sources.items())
@@ -67,8 +67,8 @@ def contract_360(
 
     ``limit`` keeps only the first contracts by id, each still with its whole history.
     """
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
-    view = materialize(contract_views.contract_view(*_limited(*catalog.sources(), limit), catalog.as_of, ticket_months))
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "contract_360", output_dir)
+    view = store(contract_views.contract_view(*_limited(*catalog.sources(), limit), catalog.as_of, ticket_months))
     snapshot = partial(outputs.csv, "contract_360", view)
     concurrently(spark, [snapshot, lambda: outputs.report("dataset_summary", summaries.dataset_summary(view))])
     return view

@@ -16,7 +16,7 @@ from retentia.settings import SNAPSHOT_MONTHS, require
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.csv_tables import load_csv
 from retentia.sources.incremental_table import IncrementalTable
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import job_outputs, resumable_outputs
 from retentia.sources.snapshot_store import SnapshotStore
 from retentia.vocabulary import SEGMENT_FEATURES
 
@@ -36,7 +36,7 @@ CURRENT_FEATURES = (
 
 def feature_store_roundtrip(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Save the feature table as CSV, replacing the last, and return it as read back from the files."""
-    outputs = Outputs(spark, output_dir)
+    outputs = job_outputs(spark, inputs, "feature_store_roundtrip", output_dir)
     details = ("contract_id", "trade_name", "creation_date", "contract_value", "tenure_months", "total_tickets")
     outputs.csv("features", model_rows(Catalog(spark, inputs)).select(*details, *SEGMENT_FEATURES))
     return load_csv(spark, outputs.path("features"))
@@ -51,7 +51,8 @@ def feature_snapshots(
     """
     catalog = Catalog(spark, inputs)
     dates = month_starts(catalog.as_of, months)
-    store = SnapshotStore(spark, Outputs(spark, output_dir).path("feature_snapshots"))
+    outputs = job_outputs(spark, inputs, "feature_snapshots", output_dir)
+    store = SnapshotStore(spark, outputs.path("feature_snapshots"))
     snapshots = Timeline(*catalog.sources(), dates).separate_snapshots()
     concurrently(spark, (partial(store.save, day, rows) for day, rows in snapshots.items()))
     return store.load(*dates)
@@ -68,7 +69,8 @@ def feature_store_upsert(
     require(loads >= 1, "loads must be at least 1.")
     contracts = usable_contracts(Catalog(spark, inputs).table("contracts"))
     rows = with_plan_features(contracts).select("contract_id", *CURRENT_FEATURES)
-    path = Outputs(spark, output_dir).path("current_features")
+    outputs = resumable_outputs(spark, "feature_store_upsert", output_dir)
+    path = outputs.path("current_features")
     table = IncrementalTable(spark, path, rows.schema, greatest_per("contract_id"))
     first, load_of_row = table.next_load(), _load_number(contracts, loads)
     for load in range(loads):

@@ -8,9 +8,9 @@ from retentia.operators.contract_views import usable_contracts
 from retentia.operators.features import BANDS, EXTRACT_RULES, with_extract_features
 from retentia.operators.profiling import null_audit
 from retentia.plans.segmentation import model_rows
-from retentia.runtime import concurrently, materialize
+from retentia.runtime import concurrently, store
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import job_outputs
 from retentia.vocabulary import ADDON_FLAGS, SEGMENT_FEATURES, SEGMENT_MEASURES
 
 
@@ -53,9 +53,10 @@ def enriched_features(spark: SparkSession, inputs: InputsLike, *, output_dir: st
 
     Fees are compared with the whole base, before any row is dropped.
     """
-    outputs, enriched = Outputs(spark, output_dir), _enriched(Catalog(spark, inputs))
+    outputs = job_outputs(spark, inputs, "enriched_features", output_dir)
+    enriched = _enriched(Catalog(spark, inputs))
     available = [name for name in enrichment.ANALYSIS_COLUMNS if name in enriched.columns]
-    candidates = materialize(enriched.select(available))
+    candidates = store(enriched.select(available))
     analysis = enrichment.analysis_table(enrichment.valid_rows(candidates))
     reports = [
         lambda: outputs.report("validity_funnel", enrichment.validity_funnel(candidates)),

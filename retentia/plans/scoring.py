@@ -17,7 +17,7 @@ from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
 from retentia.runtime import materialize
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import stored_models
-from retentia.sources.outputs import Outputs, versioned
+from retentia.sources.outputs import job_outputs, versioned
 from retentia.vocabulary import HIGH_RISK
 
 LABELS = ("cluster_id", "persona", "risk", "recommended_action")
@@ -42,7 +42,8 @@ def batch_score(spark: SparkSession, inputs: InputsLike, *, output_dir: str | No
     if version is None:
         logger.warning("No segment model is stored, so no contract was scored.")
         return predictions
-    return Outputs(spark, output_dir).table(versioned(f"predictions/{as_of:%Y%m%d_%H%M%S}", version), predictions)
+    outputs = job_outputs(spark, inputs, "batch_score", output_dir)
+    return outputs.table(versioned(f"predictions/{as_of:%Y%m%d_%H%M%S}", version), predictions)
 
 
 def score_customers(
@@ -54,22 +55,24 @@ def score_customers(
     limit: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Label the contracts that match the given ids and tax numbers, or else those of every stored key list.
+    """Label the contracts that match the given ids and tax numbers, or those of every stored key list.
 
-    ``limit`` keeps only the first contracts by id. The counts by cluster and risk are reported, and
-    with an ``output_dir`` the results are written as CSV.
+    An empty list does not filter, and ``limit`` keeps only the first contracts by id, or all if it is
+    0. The stored lists are used only if none of the three is given. The counts by cluster and risk
+    are reported, and with an ``output_dir`` the results are written as CSV.
     """
     segmentation = Segmentation(spark, inputs, model_required=True)
-    catalog, model, outputs = segmentation.catalog, segmentation.model, Outputs(spark, output_dir)
+    catalog, model = segmentation.catalog, segmentation.model
+    outputs = job_outputs(spark, inputs, "score_customers", output_dir)
     contracts, *histories = catalog.sources()
     needed = {"customer_name", "customer_doc", *FEATURE_INPUTS, *model.features}
     contracts = usable_contracts(contracts.select([name for name in contracts.columns if name in needed]))
-    if contract_ids or documents:
-        named = selection.named_contracts(contracts, contract_ids, documents)
+    if contract_ids or documents or limit is not None:
+        named = selection.first_rows(selection.named_contracts(contracts, contract_ids, documents), limit)
         chosen = named.withColumn("list_name", F.lit(AD_HOC_LIST))
     else:
         chosen = selection.listed_contracts(contracts, catalog.table("key_lists"))
-    chosen = materialize(selection.first_rows(chosen, limit))
+    chosen = materialize(chosen)
 
     featured = VIEWS[model.rules](chosen, *selection.narrowed_to(chosen, *histories), catalog.as_of)
     scored = cluster_reports.with_personas(segmentation.place(featured), segmentation.personas)

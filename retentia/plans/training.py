@@ -20,11 +20,11 @@ from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.kmodes.seeding import cao_seeds, huang_starts
 from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation, model_rows
-from retentia.runtime import concurrently, local_table, materialize
+from retentia.runtime import concurrently, local_table, materialize, store
 from retentia.settings import KModesSettings, require, require_cluster_count
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import job_outputs
 from retentia.vocabulary import CONTRACT_CATEGORIES, MISSING, SEGMENT_FEATURES, TICKET_CATEGORIES
 
 STANDARD_FIT = KModesSettings()
@@ -41,8 +41,8 @@ def train_segments(
 
     The clustered rows are also written as CSV for evaluation, and each cluster is described.
     """
-    outputs = Outputs(spark, output_dir)
-    rows = materialize(clustering_features(spark, inputs))
+    outputs = job_outputs(spark, inputs, "train_segments", output_dir)
+    rows = store(clustering_features(spark, inputs))
     model = fit(stored_combinations(rows, SEGMENT_FEATURES), SEGMENT_FEATURES, settings).final.model
     clustered = assign(rows, model)
     if model.modes:
@@ -68,11 +68,11 @@ def train_configured_model(
 
     Columns that the view lacks are skipped. The view itself is kept as a CSV snapshot.
     """
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "train_configured_model", output_dir)
     view = model_rows(catalog, EXTRACT_RULES)
     features = [name for name in columns if name in view.columns]
     require(bool(features), f"The contract view has none of the columns {', '.join(columns)}.")
-    view = materialize(view)
+    view = store(view)
     if view.isEmpty():
         raise SourceError("There are no contracts with an id to train on.")
 
@@ -140,7 +140,8 @@ def kmodes_warm_start(
     fitted = refine(materialize(segmentation.combinations()), {0: stored}, max_iterations)[0]
     evolved = fitted.final.model
     if evolved.modes:
-        registry = ModelRegistry(spark, Outputs(spark, output_dir).path("models"))
+        outputs = job_outputs(spark, inputs, "kmodes_warm_start", output_dir)
+        registry = ModelRegistry(spark, outputs.path("models"))
         registry.adopt(stored)
         registry.publish(evolved, {"evolved_from": stored.version, "max_iterations": max_iterations})
     changes = [sum(old != new for old, new in zip(*modes)) for modes in zip(stored.modes, evolved.modes)]

@@ -1,17 +1,23 @@
 """Where a job puts its tables and reports."""
 
 import csv
+import hashlib
 import io
 import logging
+import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from retentia.runtime import collect_bounded, shared_folder
+from retentia.runtime import collect_bounded, is_local
+from retentia.settings import require
+from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.csv_tables import save_csv
 from retentia.sources.filesystem import Location, folder_name
 
+OUTPUT_SETTING = "spark.retentia.outputDir"
 MAX_REPORT_ROWS = 10_000
 COMPLETE = "_COMPLETE"
 
@@ -24,15 +30,15 @@ def versioned(name: str, model_version: str | None) -> str:
 
 
 class Outputs:
-    """A job's output folder; by default a new one under the cluster's shared folder.
+    """A job's output folder.
 
     Everything goes into named entries of the folder. Running a job again replaces its own entries
     and leaves all others alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder or f"{shared_folder(spark)}/retentia-{uuid.uuid4().hex}").rstrip("/")
+        self.folder = str(folder).rstrip("/")
         logger.info("Output folder: %s", self.folder)
 
     def path(self, name: str) -> str:
@@ -71,3 +77,34 @@ class Outputs:
         """Log ``text`` and keep it as ``reports/<file_name>``."""
         logger.info("%s\n%s", file_name, text)
         Location(self.spark, self.path(f"reports/{file_name}")).write_text(text)
+
+
+def job_outputs(spark: SparkSession, inputs: InputsLike, job: str, folder: str | None) -> Outputs:
+    """The given ``folder``, or else the one that every run of ``job`` on the same tables shares."""
+    located = Catalog(spark, inputs).inputs
+    places = (located.folder, sorted((name, vars(location)) for name, location in located.tables.items()))
+    tables = hashlib.sha256(repr(places).encode()).hexdigest()[:12]
+    return Outputs(spark, folder or f"{output_root(spark)}/{job}/tables-{tables}")
+
+
+def resumable_outputs(spark: SparkSession, job: str, folder: str | None, interval: str | None = None) -> Outputs:
+    """The ``folder`` in which ``job`` goes on from its last run, or else a new one in which it starts empty."""
+    require(bool(folder or not interval), "A job that keeps running needs an output_dir to be read and resumed from.")
+    return Outputs(spark, folder or f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs without an ``output_dir`` write. Unlike the checkpoint folder, it is not meant to expire.
+
+    It is the session's ``spark.retentia.outputDir``. Without that, each Spark application gets a
+    folder of its own, so none ever replaces another's results unasked: in the warehouse on a
+    cluster, and a temporary one on a single machine.
+    """
+    return (spark.conf.get(OUTPUT_SETTING, None) or _application_folder(spark)).rstrip("/")
+
+
+@cache
+def _application_folder(spark: SparkSession) -> str:
+    if is_local(spark):
+        return tempfile.mkdtemp(prefix="retentia-output-")
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/retentia/{spark.sparkContext.applicationId}"

@@ -10,33 +10,22 @@ from retentia.runtime import local_table
 from retentia.sources.catalog import Catalog
 from retentia.sources.schemas import SCHEMAS
 
-# Starter labels for a ten-cluster model. Cluster numbers are arbitrary, so keep a table of your own
-# and fill it in after reading the cluster profiles.
-DEFAULT_PERSONAS = (
-    (0, "New, troubled", "ALTO", "Financial support"),
-    (1, "New, healthy", "BAIXO", "Keep engaged, offer upgrades"),
-    (2, "High value, not loyal", "MÉDIO-ALTO", "Urgent loyalty offer"),
-    (3, "High value, loyal", "BAIXO", "Premium service"),
-    (4, "Standard, capital", "MÉDIO", "Monitor, targeted offers"),
-    (5, "Low value, troubled", "ALTO", "Review viability, intensive support"),
-    (6, "Low value, stable", "BAIXO", "Gradual upgrades"),
-    (7, "Interior, not loyal", "MÉDIO", "Regional loyalty offer"),
-    (8, "Interior, loyal", "BAIXO", "Expand services"),
-    (9, "Low speed", "MÉDIO", "Upgrade offers"),
-)
-
 logger = logging.getLogger(__name__)
 
 
-def load_personas(catalog: Catalog, model: SegmentModel) -> DataFrame:
-    """The personas of the model's clusters: from the ``personas`` table, or else the starter labels.
+def load_personas(catalog: Catalog, model: SegmentModel, described: bool = False) -> DataFrame:
+    """The personas of the model's clusters, with their ``description`` if ``described``. There may be none.
 
     There is at most one per cluster, which is what makes them safe to broadcast.
     """
     if "personas" in catalog.inputs.tables or catalog.exists("personas"):
         personas = catalog.table("personas")
     else:
-        logger.warning("There is no personas table, so clusters get starter labels that may not suit them.")
+        logger.warning("There is no personas table, so clusters go by their numbers and have no risk.")
         schema = ", ".join(f"{name} {data_type}" for name, data_type in SCHEMAS["personas"].items())
-        personas = local_table(catalog.spark, DEFAULT_PERSONAS, schema)
+        personas = local_table(catalog.spark, [], schema)
+    if not described:
+        personas = personas.drop("description")
+    elif "description" not in personas.columns:
+        personas = personas.withColumn("description", F.lit(None).cast("string"))
     return F.broadcast(personas.where(F.col("cluster_id").isin(*model.cluster_ids)))

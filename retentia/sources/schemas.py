@@ -104,11 +104,14 @@ SCHEMAS = {
     "segment_exports": {"file_name": TEXT, "file_bytes": "binary"},
     "key_lists": {"list_name": TEXT, "kind": TEXT, "entry": TEXT},
     "segment_modes": {"model_version": TEXT, "cluster_id": "bigint", **dict.fromkeys(SEGMENT_FEATURES, TEXT)},
-    "personas": {"cluster_id": "bigint", "persona": TEXT, "risk": TEXT, "recommended_action": TEXT},
+    "personas": {
+        "cluster_id": "bigint",
+        **dict.fromkeys(("persona", "description", "risk", "recommended_action"), TEXT),
+    },
 }
 
 # Columns that a source may lack; the jobs that use them have a fallback.
-OPTIONAL_COLUMNS = {"contracts": {"birth_date"}}
+OPTIONAL_COLUMNS = {"contracts": {"birth_date"}, "personas": {"description"}}
 
 # The operational tables that everything else is derived from.
 SOURCE_TABLES = ("contracts", "tickets", "cancellations")

@@ -8,7 +8,7 @@ from retentia.operators.behaviour import billing_categories
 from retentia.operators.contract_views import usable_contracts
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.outputs import Outputs
+from retentia.sources.outputs import resumable_outputs
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import MISSING
 
@@ -23,7 +23,7 @@ def stream_ticket_daily_counts(
     tickets = Catalog(spark, inputs).stream("tickets").where("opening_date IS NOT NULL")
     dated = tickets.select(F.col("opening_date").cast("date").alias("opening_day"), *TICKET_DIMENSIONS).fillna(MISSING)
     marks = dated.unpivot("opening_day", None, "dimension", "category").withColumn("tickets", F.expr("1L"))
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "stream_ticket_daily_counts", output_dir, interval)) as streams:
         counts = streams.fold("ticket_daily_counts", marks, sum_per("opening_day", "dimension", "category"), interval)
     return counts()
 
@@ -36,7 +36,7 @@ def stream_daily_usage(
     Days are stored per kind of use, since a late record can change which kind leads.
     """
     amounts = usage.usage_amounts(Catalog(spark, inputs).stream("events"))
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "stream_daily_usage", output_dir, interval)) as streams:
         totals = streams.fold("daily_usage", amounts, sum_per("user_id", "usage_day", "event_type"), interval)
     return usage.daily_categories(totals())
 
@@ -50,7 +50,7 @@ def billing_daily_categories(
     those go out at every ``interval`` while the daily table is updated once a day.
     """
     categories = billing_categories(usable_contracts(Catalog(spark, inputs).stream("contracts")))
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "billing_daily_categories", output_dir, interval)) as streams:
         streams.append("critical_billing_events", categories.where("is_critical"), interval)
         days = streams.fold("billing_daily", categories, greatest_per("contract_id", "billing_day"), interval and DAILY)
     return days()

@@ -12,7 +12,7 @@ from retentia.operators.requests import score_requests
 from retentia.plans.segmentation import Segmentation
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import current_model
-from retentia.sources.outputs import Outputs, versioned
+from retentia.sources.outputs import resumable_outputs, versioned
 from retentia.streaming.runner import Streams
 
 
@@ -29,7 +29,7 @@ def stream_cluster_drift(
         valid = score_requests(requests, model).where("is_valid")
         return valid.selectExpr("date(received_at) AS request_day", "cluster_id", "1L AS requests")
 
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "stream_cluster_drift", output_dir, interval)) as streams:
         daily_mix = streams.fold(
             versioned("daily_mix", model.version),
             segmentation.catalog.stream("score_requests"),
@@ -56,7 +56,7 @@ def stream_incremental_modes(
         counts = value_counts(score_requests(requests, model), model.features, ["cluster_id"])
         return counts.where("category IS NOT NULL").withColumnsRenamed({"column_name": "feature", "weight": "votes"})
 
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "stream_incremental_modes", output_dir, interval)) as streams:
         proposal = streams.fold(
             versioned("proposed_modes", model.version),
             catalog.stream("score_requests"),

@@ -24,7 +24,7 @@ from retentia.runtime import concurrently
 from retentia.settings import KModesSettings, RiskCutoffs
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry, current_model
-from retentia.sources.outputs import Outputs, versioned
+from retentia.sources.outputs import Outputs, job_outputs, resumable_outputs, versioned
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import SEGMENT_FEATURES
 
@@ -54,7 +54,7 @@ def stream_score(
     model = current_model(catalog, required=True)
     scored = score_requests(catalog.stream("score_requests"), model)
     replies = scored.select(*ANSWER_COLUMNS, "distance", F.lit(model.version).alias("model_version"))
-    with Streams(Outputs(spark, output_dir)) as streams:
+    with Streams(resumable_outputs(spark, "stream_score", output_dir, interval)) as streams:
         answers = streams.append("answers", replies, interval)
     return answers().drop("model_version")
 
@@ -73,7 +73,8 @@ def stream_churn_score(
     A request gets what ``churn_risk_score`` gives a contract with the same features. The classifiers
     are trained first unless ``classifier_dir`` names stored ones.
     """
-    segmentation, outputs = Segmentation(spark, inputs, model_required=True), Outputs(spark, output_dir)
+    segmentation = Segmentation(spark, inputs, model_required=True)
+    outputs = resumable_outputs(spark, "stream_churn_score", output_dir, interval)
     model = ChurnModel(segmentation, classifier_dir, outputs.folder)
     predicted = model.classifiers.predict(score_requests(segmentation.catalog.stream("score_requests"), model.segments))
     probability = F.when(F.col("is_valid"), F.col("churn_probability"))
@@ -94,7 +95,8 @@ def stream_rescore_contracts(
     stored on the first run under a model version and stand still from then on.
     """
     segmentation = Segmentation(spark, inputs)
-    outputs = Outputs(spark, Outputs(spark, output_dir).path(versioned("rescoring", segmentation.model.version)))
+    outputs = resumable_outputs(spark, "stream_rescore_contracts", output_dir, interval)
+    outputs = Outputs(spark, outputs.path(versioned("rescoring", segmentation.model.version)))
     base = outputs.table_once("contracts_before_tickets", lambda: _before_any_ticket(segmentation))
 
     def rescore(counts: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def retrain_and_serve(
 
     Per cluster, the result sets its size in training beside what batch and stream scoring gave it.
     """
-    catalog, outputs = Catalog(spark, inputs), Outputs(spark, output_dir)
+    catalog, outputs = Catalog(spark, inputs), job_outputs(spark, inputs, "retrain_and_serve", output_dir)
     trained = fit(stored_combinations(model_rows(catalog), SEGMENT_FEATURES), SEGMENT_FEATURES, settings).final
     if not trained.model.modes:
         raise SourceError("There are no contracts with an id to train on.")

@@ -7,8 +7,10 @@ from retentia.errors import ModelError
 from retentia.operators import selection
 from retentia.operators.kmodes.model import SegmentModel
 from retentia.plans import scoring
+from retentia.runtime import shared_folder
 from retentia.sources.csv_tables import load_csv
 from retentia.sources.model_store import ModelRegistry
+from retentia.sources.outputs import output_root
 from tests import made_up
 from tests.comparing import assert_rows, statement_records
 
@@ -58,15 +60,17 @@ def test_named_customers_must_match_both_lists(spark, awkward, tmp_path, monkeyp
     assert (tmp_path / "reports" / "prediction_summary.csv").exists()
 
 
-def test_a_limit_keeps_the_first_contracts_and_default_personas_fill_in(spark, tmp_path):
+def test_a_limit_alone_scores_the_first_contracts_even_without_personas(spark, tmp_path):
     tables = made_up.awkward_tables()
-    del tables["personas"]
-    documents = [f"doc-{number}" for number in range(60)]
-    scored = scoring.score_customers(
-        spark, made_up.write_tables(tmp_path, tables), documents=documents, limit=20
-    ).collect()
-    ids = [
-        row["contract_id"] for row in tables["contracts"] if row.get("contract_id") is not None and row["customer_doc"]
-    ]
+    del tables["personas"], tables["key_lists"]
+    scored = scoring.score_customers(spark, made_up.write_tables(tmp_path, tables), limit=20).collect()
+    ids = [row["contract_id"] for row in tables["contracts"] if row.get("contract_id") is not None]
     assert sorted(row.contract_id for row in scored) == sorted(ids)[:20]
-    assert {row.persona for row in scored if row.cluster_id == 0} == {"New, troubled"}
+    assert all((row.persona, row.risk) == (f"Cluster {row.cluster_id}", "N/A") for row in scored)
+
+
+def test_two_runs_without_a_folder_leave_one_copy_outside_scratch(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, made_up.awkward_tables())
+    files = [file for _ in range(2) for file in scoring.batch_score(spark, folder).inputFiles()]
+    assert len({file.rpartition("/")[0] for file in files}) == 1
+    assert output_root(spark) in files[0] and shared_folder(spark) not in files[0]

@@ -1,14 +1,12 @@
 """How far two labelings of the same rows agree."""
 
 from collections.abc import Sequence
-from itertools import combinations as pairs_of
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.columns import constant
+from retentia.functions.columns import column
 from retentia.functions.numbers import percent
-from retentia.operators.kmodes.model import SegmentModel, assign
 
 
 def label_agreement(
@@ -38,17 +36,19 @@ def label_agreement(
     )
 
 
-def model_agreement(combinations: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
-    """``label_agreement`` between each model and every later one, on the same weighted combinations."""
-    labels = [f"_label_{number}" for number in range(len(models))]
-    for label, model in zip(labels, models):
-        combinations = assign(combinations, model).withColumnRenamed("cluster_id", label)
-    labelled = combinations.groupBy(*labels).agg(F.sum("weight").alias("weight"))
-    comparisons = [
-        {"older": older, "newer": newer, "older_version": models[older].version, "newer_version": models[newer].version}
-        for older, newer in pairs_of(range(len(models)), 2)
-    ]
-    schema = "array<struct<older:int,newer:int,older_version:string,newer_version:string>>"
-    compared = labelled.select(F.array(*labels).alias("labels"), "weight", F.inline(constant(comparisons, schema)))
-    compared = compared.withColumns({side: F.get("labels", side) for side in ("older", "newer")})
-    return label_agreement(compared, "older", "newer", ["older_version", "newer_version"], "weight")
+def model_agreement(assignments: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``label_agreement`` between each version and every later one.
+
+    ``assignments`` has each weighted combination of ``features`` once per ``model_version``.
+    Combinations that all versions label alike are merged before the versions are paired.
+    """
+    labels = F.array_sort(F.collect_list(F.struct("model_version", "cluster_id"))).alias("labels")
+    labelled = assignments.groupBy(*map(column, features), "weight").agg(labels)
+    merged = labelled.groupBy("labels").agg(F.sum("weight").alias("weight"))
+    pairs = merged.select("*", F.posexplode("labels").alias("place", "own")).selectExpr(
+        "weight",
+        "own.model_version AS older_version",
+        "own.cluster_id AS older",
+        "inline(slice(labels, place + 2, size(labels))) AS (newer_version, newer)",
+    )
+    return label_agreement(pairs, "older", "newer", ["older_version", "newer_version"], "weight")

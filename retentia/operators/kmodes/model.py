@@ -76,6 +76,13 @@ def assign(rows: DataFrame, model: SegmentModel) -> DataFrame:
     return placed if model.modes else placed.where("false")
 
 
+def assign_under_each(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
+    """``assign`` under all ``models`` in one pass: each row once per ``model_version``."""
+    version = F.get(constant([model.version for model in models], "array<string>"), RUN)
+    placed = with_nearest(rows, dict(enumerate(models))).withColumn("model_version", version)
+    return placed.where("model_version IS NOT NULL").drop(RUN, DISTANCES)
+
+
 def with_nearest(rows: DataFrame, models: Mapping[int, SegmentModel]) -> DataFrame:
     """``with_distances``, plus the ``cluster_id`` and ``distance`` of the nearest mode."""
     ids = constant(by_run({run: model.cluster_ids for run, model in models.items()}), "array<array<bigint>>")

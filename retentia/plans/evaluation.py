@@ -9,12 +9,12 @@ from retentia.errors import SourceError
 from retentia.operators import agreement, cluster_composition, cluster_reports, silhouette
 from retentia.operators.kmodes import validation
 from retentia.operators.kmodes.fitting import stored_combinations
-from retentia.operators.kmodes.model import assign
+from retentia.operators.kmodes.model import assign, assign_under_each
 from retentia.plans.segmentation import Segmentation
-from retentia.runtime import concurrently, local_table, materialize
-from retentia.settings import MIN_SILHOUETTE
+from retentia.runtime import collect_bounded, concurrently, local_table, materialize, store
+from retentia.settings import MAX_CLUSTERS, MIN_SILHOUETTE
 from retentia.sources.catalog import InputsLike
-from retentia.sources.model_store import stored_models
+from retentia.sources.model_store import previous_model
 from retentia.sources.outputs import Outputs, job_outputs
 from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
 
@@ -32,17 +32,16 @@ def evaluation_report(spark: SparkSession, inputs: InputsLike, *, output_dir: st
     segmentation = Segmentation(spark, inputs, model_required=True)
     model = segmentation.model
     needed = dict.fromkeys(("cluster_id", *model.features, *SEGMENT_FEATURES, *SEGMENT_MEASURES))
-    contracts = materialize(segmentation.contracts().select(*needed))
+    contracts = store(segmentation.contracts().select(*needed))
     if contracts.isEmpty():
         raise SourceError("There are no contracts with an id to evaluate the model on.")
     combinations = stored_combinations(contracts, model.features)
-    earlier = [other for other in stored_models(segmentation.catalog) if other.version < model.version]
-    previous = earlier[-1] if earlier else model
+    outputs = job_outputs(spark, inputs, "evaluation_report", output_dir)
+    both_versions = assign_under_each(combinations, [previous_model(segmentation.catalog, model), model])
 
     steps = [
         lambda: silhouette.estimate_euclidean_silhouette(assign(combinations, model), model.features).collect(),
-        lambda: agreement.model_agreement(combinations, [previous, model]).first(),
-        outputs = job_outputs(spark, inputs, "evaluation_report", output_dir)
+        lambda: agreement.model_agreement(both_versions, model.features).first(),
         partial(_write_reports, outputs, contracts, segmentation.personas),
     ]
     clusters, stability, _ = concurrently(spark, steps)
@@ -95,13 +94,14 @@ def kmodes_frequency_distance(spark: SparkSession, inputs: InputsLike) -> DataFr
 def model_agreement(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Measure how far each pair of stored model versions agrees on today's contracts."""
     segmentation = Segmentation(spark, inputs)
-    return agreement.model_agreement(segmentation.combinations(), stored_models(segmentation.catalog))
+    assignments = segmentation.over_all_versions(partial(assign_under_each, segmentation.combinations()))
+    return agreement.model_agreement(assignments, segmentation.model.features)
 
 
 def unclassifiable_rate(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Compare the stored models by cost and by the share of contracts that they cannot place unambiguously."""
     segmentation = Segmentation(spark, inputs)
-    return validation.unclassifiable_rates(segmentation.combinations(), stored_models(segmentation.catalog))
+    return segmentation.over_all_versions(partial(validation.unclassifiable_rates, segmentation.combinations()))
 
 
 def _verdict(figure: str, thresholds: dict[str, float]) -> Column:
@@ -110,7 +110,9 @@ def _verdict(figure: str, thresholds: dict[str, float]) -> Column:
 
 
 def _write_reports(outputs: Outputs, contracts: DataFrame, personas: DataFrame) -> None:
-    figures = materialize(cluster_reports.cluster_figures(contracts, with_fee_spread=True).orderBy("cluster_id"))
+    computed = cluster_reports.cluster_figures(contracts, with_fee_spread=True)
+    clusters = sorted(collect_bounded(computed, MAX_CLUSTERS, "cluster figures"), key=lambda row: row["cluster_id"])
+    figures = local_table(outputs.spark, clusters, computed.schema)
     metrics = cluster_reports.business_metrics(figures)
     reports = {
         "cluster_profiles": cluster_reports.with_personas(cluster_reports.profile(figures), personas),

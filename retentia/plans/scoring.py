@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.functions.columns import constant
 from retentia.functions.dates import timestamp
 from retentia.operators import cluster_reports, selection
 from retentia.operators.contract_views import usable_contracts
 from retentia.operators.features import FEATURE_INPUTS
-from retentia.operators.kmodes.model import RUN, as_categories, with_nearest
+from retentia.operators.kmodes.model import as_categories, assign_under_each
 from retentia.operators.ordering import top_rows
 from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
 from retentia.runtime import materialize
-from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.model_store import stored_models
+from retentia.sources.catalog import InputsLike
 from retentia.sources.outputs import job_outputs, versioned
 from retentia.vocabulary import HIGH_RISK
 
@@ -84,13 +82,11 @@ def score_customers(
 
 
 def kmodes_assign(spark: SparkSession, inputs: InputsLike) -> DataFrame:
-    """Assign every contract to its nearest mode under each stored model, in one pass."""
-    catalog = Catalog(spark, inputs)
-    models = stored_models(catalog)
-    rows = as_categories(model_rows(catalog, models[0].rules), models[0].features)
-    placed = with_nearest(rows, dict(enumerate(models)))
-    version = F.get(constant([model.version for model in models], "array<string>"), RUN).alias("model_version")
-    return placed.select("contract_id", version, "cluster_id", "distance").where("model_version IS NOT NULL")
+    """Assign every contract to its nearest mode under each stored model."""
+    segmentation = Segmentation(spark, inputs)
+    rows = as_categories(model_rows(segmentation.catalog, segmentation.model.rules), segmentation.model.features)
+    columns = ("contract_id", "model_version", "cluster_id", "distance")
+    return segmentation.over_all_versions(lambda models: assign_under_each(rows, models).select(*columns))
 
 
 def prediction_summary(spark: SparkSession, inputs: InputsLike) -> DataFrame:

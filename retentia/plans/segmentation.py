@@ -1,5 +1,6 @@
 """The starting point of every job that looks at contracts through a stored segment model."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from retentia.operators.features import EXTRACT_RULES, MODEL_RULES
 from retentia.operators.kmodes.fitting import count_combinations
 from retentia.operators.kmodes.model import SegmentModel, as_categories, assign
 from retentia.sources.catalog import Catalog, InputsLike
-from retentia.sources.model_store import current_model
+from retentia.sources.model_store import current_model, over_all_versions
 from retentia.sources.outputs import Outputs
 from retentia.sources.personas import load_personas
 from retentia.sources.schemas import SOURCE_TABLES
@@ -50,6 +51,10 @@ class Segmentation:
             raise ModelError(f"This job needs a model of the segment features, which {self.model.version} is not.")
         return self.model
 
+    def over_all_versions(self, compute: Callable[[list[SegmentModel]], DataFrame]) -> DataFrame:
+        """The rows that ``compute`` gives for the stored versions on the model's features, a group at a time."""
+        return over_all_versions(self.catalog, self.model, compute)
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Put each row with its nearest mode, on those features of the model that the rows have."""
         usable = self.model.restricted_to(rows.columns)

@@ -1,20 +1,21 @@
 """Storing and loading segment models and category dictionaries."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.errors import ModelError
 from retentia.operators.encoding import ENTRY_SCHEMA, CategoryDictionary
+from retentia.operators.joins import stack
 from retentia.operators.kmodes.model import SegmentModel
-from retentia.runtime import collect_bounded
+from retentia.runtime import collect_bounded, store
 from retentia.settings import MAX_CLUSTERS
 from retentia.sources.catalog import Catalog
 from retentia.sources.filesystem import Location, folder_name
@@ -24,8 +25,8 @@ VERSION_FORMAT = "%Y%m%d_%H%M%S"
 PUBLISHED = "_PUBLISHED"
 DICTIONARY_FILE = "_dictionary.json"
 
-# The most modes that are loaded at once to compare all versions.
-MAX_STORED_MODES = 10_000
+# Jobs over all versions work through them in groups of about this many modes.
+MODES_PER_PASS = 5_000
 
 NO_MODEL = SegmentModel(SEGMENT_FEATURES)
 
@@ -63,7 +64,7 @@ class ModelRegistry:
         folder = self._published(version)
         description = json.loads((folder / "settings.json").read_text())
         modes = collect_bounded(self._spark.read.parquet((folder / "modes").path), MAX_CLUSTERS, "modes")
-        return replace(_models_of(modes, description["features"])[0], rules=description["rules"])
+        return replace(_latest_of(modes, description["features"]), rules=description["rules"])
 
     def settings(self, version: str | None = None) -> dict:
         """The features and settings stored with the given version, or the latest."""
@@ -119,21 +120,37 @@ def current_model(catalog: Catalog, required: bool = False) -> SegmentModel:
     if catalog.exists("segment_modes"):
         modes = catalog.table("segment_modes")
         wanted = modes.where(F.col("model_version") == version) if version else modes
-        model = _models_of(wanted.orderBy(F.desc("model_version")).take(MAX_CLUSTERS + 1), SEGMENT_FEATURES)[-1]
+        model = _latest_in(wanted)
     if not model.modes and (version or required):
         raise ModelError(f"Model version {version} is not stored." if version else "No segment model is stored.")
     return model
 
 
-def stored_models(catalog: Catalog) -> list[SegmentModel]:
-    """All versions that share the current one's features, oldest first, or else one model without modes."""
+def previous_model(catalog: Catalog, model: SegmentModel) -> SegmentModel:
+    """The last version before ``model`` on the same features, or ``model`` itself if there is none."""
     if catalog.inputs.model_dir:
         registry = ModelRegistry(catalog.spark, catalog.inputs.model_dir)
-        current, models = current_model(catalog), map(registry.load, registry.versions())
-        return [own for own in models if (own.features, own.rules) == (current.features, current.rules)] or [NO_MODEL]
-    if not catalog.exists("segment_modes"):
-        return [NO_MODEL]
-    return _models_of(collect_bounded(catalog.table("segment_modes"), MAX_STORED_MODES, "modes"), SEGMENT_FEATURES)
+        earlier = (registry.load(version) for version in reversed(registry.versions()) if version < model.version)
+        return next(_comparable(earlier, model), model)
+    previous = _latest_in(catalog.table("segment_modes").where(F.col("model_version") < model.version))
+    return previous if previous.modes else model
+
+
+def over_all_versions(
+    catalog: Catalog, current: SegmentModel, compute: Callable[[list[SegmentModel]], DataFrame]
+) -> DataFrame:
+    """The rows that ``compute`` gives for all stored versions on the features of ``current``, however many.
+
+    It is called for one group of versions at a time, oldest first, and a full group's rows are stored
+    before the next is loaded. With nothing stored, it gets one model without modes.
+    """
+    finished, group = [], []
+    for model in _all_versions(catalog, current):
+        if sum(len(member.modes) for member in group) >= MODES_PER_PASS:
+            finished.append(store(compute(group)))
+            group = []
+        group.append(model)
+    return stack([*finished, compute(group or [NO_MODEL])])
 
 
 def save_dictionary(dictionary: CategoryDictionary, path: str) -> None:
@@ -152,12 +169,36 @@ def load_dictionary(spark: SparkSession, path: str) -> CategoryDictionary:
     return CategoryDictionary(spark.read.schema(ENTRY_SCHEMA).parquet(path), **json.loads(description.read_text()))
 
 
-def _models_of(rows: list[Row], features: Sequence[str]) -> list[SegmentModel]:
-    models = []
+def _all_versions(catalog: Catalog, current: SegmentModel) -> Iterator[SegmentModel]:
+    if catalog.inputs.model_dir:
+        registry = ModelRegistry(catalog.spark, catalog.inputs.model_dir)
+        yield from _comparable(map(registry.load, registry.versions()), current)
+    elif catalog.exists("segment_modes"):
+        modes = catalog.table("segment_modes")
+        # A page is longer than any model, and its last version may be cut off, so the next page starts with that one.
+        while len(page := modes.orderBy("model_version").take(2 * MODES_PER_PASS)) == 2 * MODES_PER_PASS:
+            *whole, last = _models_of(page, SEGMENT_FEATURES)
+            yield from whole
+            modes = catalog.table("segment_modes").where(F.col("model_version") >= last.version)
+        yield from _models_of(page, SEGMENT_FEATURES)
+
+
+def _comparable(models: Iterable[SegmentModel], other: SegmentModel) -> Iterator[SegmentModel]:
+    return (model for model in models if (model.features, model.rules) == (other.features, other.rules))
+
+
+def _latest_in(modes: DataFrame) -> SegmentModel:
+    return _latest_of(modes.orderBy(F.desc("model_version")).take(MAX_CLUSTERS + 1), SEGMENT_FEATURES)
+
+
+def _latest_of(rows: list[Row], features: Sequence[str]) -> SegmentModel:
+    return [NO_MODEL, *_models_of(rows, features)][-1]
+
+
+def _models_of(rows: list[Row], features: Sequence[str]) -> Iterator[SegmentModel]:
     ordered = sorted(rows, key=lambda row: (row["model_version"], row["cluster_id"]))
     for version, group in groupby(ordered, key=lambda row: row["model_version"]):
         clusters = {row["cluster_id"]: tuple(row[feature] for feature in features) for row in group}
         if len(clusters) > MAX_CLUSTERS:
             raise ModelError(f"Model version {version} has more than {MAX_CLUSTERS} clusters.")
-        models.append(SegmentModel(tuple(features), tuple(clusters), tuple(clusters.values()), version))
-    return models or [NO_MODEL]
+        yield SegmentModel(tuple(features), tuple(clusters), tuple(clusters.values()), version)

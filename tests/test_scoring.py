@@ -1,16 +1,19 @@
 """Choosing the model and the customers to score, and what scoring leaves behind."""
 
+from itertools import combinations
+
 import pytest
 
 from retentia import Inputs, TableLocation
 from retentia.errors import ModelError
 from retentia.operators import selection
 from retentia.operators.kmodes.model import SegmentModel
-from retentia.plans import scoring
+from retentia.plans import evaluation, scoring
 from retentia.runtime import shared_folder
 from retentia.sources.csv_tables import load_csv
 from retentia.sources.model_store import ModelRegistry
 from retentia.sources.outputs import output_root
+from retentia.vocabulary import SEGMENT_FEATURES
 from tests import made_up
 from tests.comparing import assert_rows, statement_records
 
@@ -74,3 +77,23 @@ def test_two_runs_without_a_folder_leave_one_copy_outside_scratch(spark, tmp_pat
     files = [file for _ in range(2) for file in scoring.batch_score(spark, folder).inputFiles()]
     assert len({file.rpartition("/")[0] for file in files}) == 1
     assert output_root(spark) in files[0] and shared_folder(spark) not in files[0]
+
+
+def test_any_number_of_stored_versions_is_worked_through(spark, tmp_path):
+    versions = [f"2025_{number:04d}" for number in range(26)]
+    modes = [
+        {**dict.fromkeys(SEGMENT_FEATURES, "other"), "model_version": version, "cluster_id": cluster}
+        | {"product_type": str((cluster + shift) % 400)}
+        for shift, version in enumerate(versions)
+        for cluster in range(400)
+    ]
+    contracts = [{"contract_id": str(number), "product_type": str(100 + number % 2)} for number in range(4)]
+    tables = {"contracts": contracts, "tickets": [], "cancellations": [], "segment_modes": modes}
+    folder = made_up.write_tables(tmp_path, tables)
+
+    assigned = scoring.kmodes_assign(spark, folder).where("contract_id = '0'").select("model_version", "cluster_id")
+    assert_rows(assigned, zip(versions, range(100, 0, -1)))
+    agreements = evaluation.model_agreement(spark, folder)
+    assert_rows(agreements, [(*pair, 4, 1.0, 0.0) for pair in combinations(versions, 2)])
+    assert evaluation.unclassifiable_rate(spark, folder).where("used_clusters = 2").count() == len(versions)
+    assert evaluation.evaluation_report(spark, folder).first()["model_version"] == versions[-1]

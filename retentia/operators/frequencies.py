@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant, quoted
@@ -16,12 +16,14 @@ def value_counts(
 
     Categories are the values as text, null included. A row counts once, or as its ``weight`` column.
     """
-    values = ", ".join(f"string({quoted(name)})" for name in columns)
-    exploded = f"posexplode(CAST(array({values}) AS array<string>)) AS (_place, category)"
-    cells = rows.selectExpr(*keys, f"{weight or '1L'} AS weight", exploded)
+    cells = rows.selectExpr(*keys, f"{weight or '1L'} AS weight", _exploded(columns))
     counted = cells.groupBy(*keys, "_place", "category").agg(F.sum("weight").alias("weight"))
-    name = F.get(constant(list(columns), "array<string>"), "_place")
-    return counted.select(*keys, name.alias("column_name"), "category", "weight")
+    return counted.select(*keys, _column_name(columns), "category", "weight")
+
+
+def value_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same table without a shuffle: every value of ``columns`` on a row of its own, with ``weight`` 1."""
+    return rows.selectExpr(_exploded(columns)).select(_column_name(columns), "category", F.expr("1L AS weight"))
 
 
 def with_placeholders(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,3 +31,12 @@ def with_placeholders(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     placeholders = [(name, None, 0) for name in columns]
     schema = "column_name string, category string, weight bigint"
     return counts.unionByName(local_table(counts.sparkSession, placeholders, schema))
+
+
+def _exploded(columns: Sequence[str]) -> str:
+    values = ", ".join(f"string({quoted(name)})" for name in columns)
+    return f"posexplode(CAST(array({values}) AS array<string>)) AS (_place, category)"
+
+
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.get(constant(list(columns), "array<string>"), "_place").alias("column_name")

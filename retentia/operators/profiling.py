@@ -10,14 +10,18 @@ from retentia.functions.columns import columns_of_type, constant, quoted
 from retentia.functions.numbers import or_zero, percent
 from retentia.functions.text import or_label
 from retentia.operators.frequencies import value_counts, with_placeholders
-from retentia.operators.joins import side_by_side, stack
+from retentia.operators.joins import join_measured, side_by_side, stack
 from retentia.operators.ordering import top_rows
+from retentia.runtime import materialize
 from retentia.vocabulary import NOT_AVAILABLE
 
 # A text column is categorical with fewer distinct values than this, or with more rows per value.
 FEW_CATEGORIES = 20
 ROWS_PER_CATEGORY = 10
 
+# Rows of up to this many columns cost less to shuffle whole than to read twice.
+NARROW_TABLE_COLUMNS = 6
+
 # 2**14 registers give a standard error of 0.8%. An estimate within 20% of a limit decides nothing.
 SKETCH_BITS = 14
 SKETCH_DOUBT = 0.2
@@ -132,13 +136,18 @@ def null_audit(rows: DataFrame) -> DataFrame:
 
 
 def row_checks(rows: DataFrame) -> DataFrame:
-    """One row: all rows, exact copies, all-null rows, and the columns of each kind."""
+    """One row: all rows, exact copies, all-null rows, and the columns of each kind.
+
+    Rows are always compared in full. In a wide table, only those whose hash repeats are shuffled for that.
+    """
     fields = [f"field_{place}" for place in range(len(rows.columns))]
-    copies = rows.selectExpr(*_values(rows).values()).toDF(*fields).groupBy(*fields).count()
+    values = rows.selectExpr(*_values(rows).values()).toDF(*fields)
+    suspects, unique_rows = _with_repeated_hash(values) if len(fields) > NARROW_TABLE_COLUMNS else (values, 0)
     is_empty = " AND ".join(f"{field} IS NULL" for field in fields)
     kinds = list(_kinds(rows).values())
+    copies = suspects.groupBy(*fields).count()
     return copies.selectExpr(
-        "coalesce(sum(count), 0) AS total_rows",
+        f"coalesce(sum(count), 0) + {unique_rows} AS total_rows",
         "coalesce(sum(count - 1), 0) AS duplicate_rows",
         f"coalesce(sum(IF({is_empty}, count, 0)), 0) AS empty_rows",
         *(f"{kinds.count(kind)} AS {kind}_columns" for kind in COLUMN_KINDS),
@@ -194,6 +203,17 @@ def _kinds(rows: DataFrame) -> dict[str, str]:
     }
 
 
+def _with_repeated_hash(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that may be copies or all null, and the number of the others."""
+    hashed = rows.withColumn("hash", F.xxhash64(*rows.columns))
+    is_suspect = (F.col("count") > 1) | (F.col("hash") == F.xxhash64(F.lit(None)))
+    # All other hashes are summed up under null, which joins nothing.
+    suspect_hash = F.when(is_suspect, F.col("hash")).alias("hash")
+    counts = materialize(hashed.groupBy("hash").count().groupBy(suspect_hash).count())
+    others = counts.where("hash IS NULL").agg(F.sum("count")).first()[0] or 0
+    return join_measured(hashed, counts.select("hash"), ["hash"], "left_semi"), others
+
+
 def _values(rows: DataFrame) -> dict[str, str]:
     """Each column as SQL, with NaN as null."""
     floating = columns_of_type(rows, "float", "double")

@@ -10,7 +10,7 @@ from retentia.functions.bands import first_that_holds
 from retentia.functions.columns import column, columns_of_type, quoted
 from retentia.functions.numbers import nan_to_null, or_zero, parse_number, percent, round_half_even
 from retentia.operators.distribution import mean, quantile, standard_deviation, value_distribution
-from retentia.operators.frequencies import value_counts, with_placeholders
+from retentia.operators.frequencies import value_cells, value_counts, with_placeholders
 from retentia.operators.joins import side_by_side
 from retentia.operators.profiling import row_checks
 from retentia.runtime import local_table
@@ -132,7 +132,7 @@ def typed_columns(rows: DataFrame, mapping: Mapping[str, str], types: Mapping[st
 
 
 def _checked(rows: DataFrame, rules: Rules) -> DataFrame:
-    """One row per rule with its counts. Values are counted first, so each distinct one is parsed once."""
+    """One row per rule with its counts. Only the values of columns that must be unique are shuffled."""
     listing = [
         (name, name in rows.columns, rule.required, rule.unique, rule.numeric, rule.minimum, rule.maximum)
         for name, rule in rules.items()
@@ -142,7 +142,10 @@ def _checked(rows: DataFrame, rules: Rules) -> DataFrame:
 
     floating = columns_of_type(rows, "float", "double")
     cleaned = rows.withColumns({name: nan_to_null(quoted(name)) for name in floating})
-    counts = with_placeholders(value_counts(cleaned, [name for name in rules if name in rows.columns]), list(rules))
+    present = [name for name in rules if name in rows.columns]
+    grouped = value_counts(cleaned, [name for name in present if rules[name].unique])
+    loose = value_cells(cleaned, [name for name in present if not rules[name].unique])
+    counts = with_placeholders(grouped.unionByName(loose), list(rules))
     numeric_counts = (
         F.expr(f"IF(is_numeric, sum(IF({fails}, weight, 0)), NULL) AS {check}")
         for check, fails in _NUMERIC_CHECKS.items()

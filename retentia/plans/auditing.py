@@ -1,6 +1,7 @@
 """Jobs that check the sources before anything is built on them."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from retentia.operators import contract_views, enrichment, profiling, quality
 from retentia.operators.features import model_tenure
 from retentia.operators.joins import stack
 from retentia.operators.quality import CUSTOMER_RULES, Rules
-from retentia.runtime import local_table, materialize
+from retentia.runtime import concurrently, local_table, materialize
 from retentia.sources.audit import audit_tables, table_states
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.outputs import job_outputs
@@ -131,4 +132,5 @@ def approx_value_quantiles(spark: SparkSession, inputs: InputsLike) -> DataFrame
 
 def _per_table(catalog: Catalog, names: Sequence[str], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     catalog.open_all(names)
-    return stack(describe(catalog.stored(name)).select(F.lit(name).alias("table_name"), "*") for name in names)
+    described = concurrently(catalog.spark, (partial(describe, catalog.stored(name)) for name in names))
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(names, described))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retentia import Inputs, TableLocation
 from retentia.errors import RetentiaError, SettingsError
-from retentia.operators import distribution, joins, selection
+from retentia.operators import distribution, joins, profiling, selection
 from retentia.operators.contract_views import training_base
 from retentia.operators.encoding import fit_dictionary
 from retentia.operators.joins import join_salted
@@ -154,6 +154,15 @@ def test_running_totals_and_quantiles_match_a_plain_sort(spark, as_if_large, par
     assert_rows(described, [*expected, ("none", *[None] * 6)])
 
 
+def test_only_rows_with_a_repeated_hash_are_compared_in_full(spark):
+    # Nulls do not enter a hash, so the last two rows share one without being copies.
+    rows = [*((str(number), *"abcdef") for number in (1, 1, 1, *range(2, 50))), [None] * 7]
+    rows += [("x", *[None] * 6), (*[None] * 6, "x")]
+    table = local_table(spark, rows, ", ".join(f"column_{place} string" for place in range(7)))
+    assert profiling._with_repeated_hash(table)[0].count() == 6
+    assert profiling.row_checks(table).first()[:3] == (54, 2, 1)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_rows(skewed, ["key"], ["payload"], 3)))
 

@@ -2,6 +2,7 @@
 
 import operator
 import re
+import unicodedata
 from collections.abc import Iterable
 from functools import reduce
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 from retentia.functions.numbers import round_half_even
 
+# The small Latin letters that carry an accent, and each without it.
+_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if not unicodedata.is_normalized("NFD", letter))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether ``text`` contains one of ``keywords``; null for null."""
@@ -22,6 +27,12 @@ def is_padded_spelling(text: Column, spellings: Iterable[str]) -> Column:
     return text.rlike(rf"\A\p{{IsWhite_Space}}*(?:{choices})\p{{IsWhite_Space}}*\z")
 
 
+def folded(text: Column | str) -> Column:
+    """``text`` in lower case, without accents in either Unicode form, and with single blanks between words only."""
+    plain = F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), _ACCENTED, _UNACCENTED)
+    return F.trim(F.regexp_replace(plain, r"\p{IsWhite_Space}+", " "))
+
+
 def first_number(text: Column | str) -> Column:
     """The first run of ASCII digits as a double, whatever unit follows; null without digits."""
     return F.regexp_substr(text, F.lit("[0-9]+")).cast("double")

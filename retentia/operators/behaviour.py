@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retentia.functions.bands import Bands
 from retentia.functions.dates import elapsed_seconds, period_start, timestamp
 from retentia.functions.numbers import parse_number
+from retentia.functions.text import folded
 from retentia.operators.rollups import with_key
 from retentia.settings import SUPPORT_MONTHS
 from retentia.vocabulary import MISSING, VALUE_TIERS
@@ -58,13 +59,13 @@ def payment_profile(customers: DataFrame) -> DataFrame:
 def billing_categories(contracts: DataFrame) -> DataFrame:
     """The billing state that each usable contract row reports on its load day. Works on a stream.
 
-    There is no invoice table, so arrears are read from suspensions and involuntary cancellations,
+    This needs no invoices: arrears are read from suspensions and involuntary cancellations,
     disputes from price-driven requests and negative fees, and the trend from the fee against the
     fee at signing. Arrears and disputes are critical.
     """
-    status, reason = _plain("contract_status"), _plain("cancellation_reason")
+    status, reason = folded("contract_status"), folded("cancellation_reason")
     fee, signed_fee = F.col("contract_value"), F.col("contract_amount")
-    defaulted = reason.startswith("inadimpl") | _plain("churn_type").startswith("involunt")
+    defaulted = reason.startswith("inadimpl") | folded("churn_type").startswith("involunt")
     payment = (
         F.when(defaulted, "inadimplente")
         .when(status == "suspenso", "em_atraso")
@@ -73,7 +74,7 @@ def billing_categories(contracts: DataFrame) -> DataFrame:
         .when(status.isNotNull(), "sem_cobrança")
     )
     arrears = F.when(defaulted, "desligado").when(status == "suspenso", "suspenso")
-    dispute = F.when(reason.startswith("preço"), "preço").when(fee < 0, "estorno")
+    dispute = F.when(reason.startswith("preco"), "preço").when(fee < 0, "estorno")
     change = F.when((fee > 0) & (signed_fee > 0), F.try_divide(fee, signed_fee) - 1)
     trend = (
         F.when(change > MIN_FEE_CHANGE, "crescimento")
@@ -108,7 +109,3 @@ def _contacts_per_minute(tickets: DataFrame, start: Column, end: Column) -> Data
             F.max(opened).alias("last"),
         )
     )
-
-
-def _plain(name: str) -> Column:
-    return F.lower(F.trim(name))

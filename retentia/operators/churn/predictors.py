@@ -1,40 +1,35 @@
 """The label, the held-out split and the predictors that all churn classifiers share.
 
-The predictors are the segment features, so an online request holds all that a prediction needs.
+The usual predictors are the segment features, so an online request holds all that a prediction needs.
 And since they are categorical, the rows collapse in one pass into weighted cells, on which the many
 passes of fitting and tuning cost the same however large the base grows.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentia.functions.columns import computed_once, constant
-from retentia.functions.numbers import contract_fold
+from retentia.functions.numbers import contract_fold, is_finite
 from retentia.operators.features import has_churned
-from retentia.operators.frequencies import value_counts
-from retentia.operators.ordering import top_rows
 from retentia.runtime import materialize
-from retentia.vocabulary import SEGMENT_FEATURES
+from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
 
 # The churn status is the label, so it can be neither a predictor nor part of the segment.
 CHURN_FEATURES = tuple(feature for feature in SEGMENT_FEATURES if feature != "churn_status")
 
 HELD_OUT_ONE_IN = 5
-INDICATORS_PER_PREDICTOR = 20
-
-# Per predictor, the categories that have an indicator. A rare, unseen or missing one sets none.
-Encoding = Mapping[str, Sequence[str]]
 
 
 def labelled_rows(model_view: DataFrame) -> DataFrame:
-    """The id, fee, predictors and outcome of each row, and whether its contract is ``held_out`` for testing."""
+    """The id, measures, features and outcome of each row, and whether its contract is ``held_out`` for testing."""
     return model_view.select(
         "contract_id",
-        "contract_value",
+        *SEGMENT_MEASURES,
         *CHURN_FEATURES,
         has_churned().alias("churned"),
         (contract_fold(HELD_OUT_ONE_IN) == 0).alias("held_out"),
@@ -42,36 +37,63 @@ def labelled_rows(model_view: DataFrame) -> DataFrame:
 
 
 def stored_cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct combinations of ``keys`` and predictors: their rows as ``weight``, the churned as ``lost``."""
-    counts = F.count("*").alias("weight"), F.count_if("churned").alias("lost")
-    return materialize(rows.groupBy(*keys, *CHURN_FEATURES).agg(*counts))
-
-
-def fit_encodings(cells: DataFrame, key: str) -> Mapping[object, Encoding]:
-    """Per value of ``key``, the most frequent categories of each predictor that has more than one."""
-    counts = value_counts(cells, CHURN_FEATURES, [key], "weight").where("category IS NOT NULL")
-    frequent = top_rows(counts, [key, "column_name"], [F.desc("weight"), "category"], INDICATORS_PER_PREDICTOR)
-    listed = frequent.groupBy(key, "column_name").agg(F.sort_array(F.collect_list("category")))
-    encodings = defaultdict(dict)
-    for group, predictor, categories in sorted(listed.collect(), key=lambda row: row["column_name"]):
-        if len(categories) > 1:
-            encodings[group][predictor] = categories
-    return encodings
-
-
-def indicator_terms(encoding: Encoding) -> list[tuple[str, str]]:
-    """The predictor and category behind each place of the feature vector."""
-    return [(predictor, category) for predictor, categories in encoding.items() for category in categories]
-
-
-def with_features(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add the vector of indicators as ``features``."""
-    terms = [
-        {"place": CHURN_FEATURES.index(name), "category": category} for name, category in indicator_terms(encoding)
-    ]
-    indicators = F.expr("transform(_terms, term -> double(_own[term.place] <=> term.category))")
-    working = {
-        "_terms": constant(terms, "array<struct<place:int,category:string>>"),
-        "_own": computed_once(F.array(*CHURN_FEATURES)),
-    }
-    return rows.withColumns(working).withColumn("features", array_to_vector(indicators)).drop(*working)
+    """The distinct combinations of outcome and ``keys``, with their rows as ``weight``.
+
+    They are sorted, so that neither a solver's sums nor a forest's samples depend on the order of the input.
+    """
+    cells = rows.groupBy("churned", *keys).agg(F.count("*").alias("weight"))
+    return materialize(cells.sortWithinPartitions("churned", *keys))
+
+
+def category_terms(features: Sequence[str], scope: Column | None = None) -> Column:
+    """Each row's categories as terms ``<feature>=<category>``, led by ``<scope>=`` if one is given."""
+    lead = [] if scope is None else [scope.cast("string"), F.lit("=")]
+    terms = F.array(*(F.concat(*lead, F.lit(f"{name}="), name) for name in features))
+    return F.array_compact(terms.cast("array<string>"))
+
+
+def all_terms(cells: DataFrame, terms: Column) -> list[str]:
+    """Every term that occurs, however rarely. A model has one weight for each, and its penalty tames the rare ones."""
+    return sorted(row[0] for row in cells.select(F.explode(terms)).distinct().collect())
+
+
+def with_features(rows: DataFrame, terms: Column, vocabulary: Sequence[str], numbers: Sequence[Column]) -> DataFrame:
+    """Add the sparse vector ``features``: an indicator per term of ``vocabulary``, then the ``numbers``."""
+    parts = {f"_number_{place}": number for place, number in enumerate(numbers)}
+    rows, inputs = rows.withColumns({**parts, "_terms": terms}), list(parts)
+    if vocabulary:
+        rows = CountVectorizerModel.from_vocabulary(list(vocabulary), "_terms", "_indicators").transform(rows)
+        inputs.insert(0, "_indicators")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).drop("_terms", *inputs)
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """How rows become vectors. A category outside the ``vocabulary`` sets no indicator.
+
+    ``measures`` enter on a logarithmic scale, which keeps outliers in check, and as 0 where they are missing.
+    """
+
+    features: Sequence[str]
+    vocabulary: Sequence[str]
+    measures: Sequence[str]
+
+    @classmethod
+    def fit(cls, cells: DataFrame, predictors: Sequence[str]) -> "Encoding":
+        """The encoding of ``predictors`` with all the categories of ``cells``."""
+        features = [name for name in predictors if name in CHURN_FEATURES]
+        measures = [name for name in predictors if name not in CHURN_FEATURES]
+        return cls(features, all_terms(cells, category_terms(features)), measures)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``."""
+        scaled = [F.when(is_finite(name), F.asinh(name)).otherwise(0) for name in self.measures]
+        return with_features(rows, category_terms(self.features), self.vocabulary, scaled)
+
+
+def fit_model(learner: Estimator, examples: DataFrame) -> Model:
+    """The fitted model without its training summary, which would drag the whole session into every task."""
+    model = learner.fit(examples)
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model

@@ -1,31 +1,32 @@
 """One logistic churn classifier per segment, and a global one for segments too small for their own.
 
-The global classifier is fitted first. Each segment's is then fitted on that segment's rows alone,
-as a penalized correction to the global one: a large segment is free to differ, and a small one stays
-close to what the whole base shows.
+The global classifier is fitted first. Each segment's is then fitted on that segment's rows as a
+penalized correction to the global one: a large segment is free to differ, and a small one stays close
+to what the whole base shows. The corrections have no category in common, so all are fitted in the same
+passes over the data.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant
 from retentia.operators.churn import predictors
-from retentia.operators.churn.predictors import CHURN_FEATURES, Encoding
-from retentia.runtime import cached, concurrently
+from retentia.operators.churn.predictors import CHURN_FEATURES
 
 MIN_SEGMENT_ROWS = 100
 
 # Ridge penalties, as the precision of a normal prior on each weight.
 GLOBAL_PRIOR, SEGMENT_PRIOR = 2, 100
-MIN_PENALTY = 1e-6
+# The global log-odds enter the corrections magnified by this, so that the penalty hardly shrinks them.
+GLOBAL_EMPHASIS = 100
 
-# Weights are rounded well above the noise of summation order, so a refit gives the very same ones.
+SOLVER = {"maxIter": 1_000, "tol": 1e-8}
 WEIGHT_DECIMALS = 5
 
 
@@ -58,47 +59,50 @@ class SegmentClassifiers:
 
 
 def fit_segment_classifiers(training: DataFrame, min_rows: int = MIN_SEGMENT_ROWS) -> SegmentClassifiers:
-    """Fit the global classifier, and one for each segment with ``min_rows`` rows and both outcomes.
-
-    The segments' fits run side by side, each spread over the cluster however large its segment is.
-    """
-    cells = predictors.stored_cells(training, "cluster_id")
-    # Every cell counts for its segment and, under a null scope, for the whole base.
-    scoped = cells.withColumn("scope", F.expr("explode(array(cluster_id, NULL))"))
-    encodings = predictors.fit_encodings(scoped, "scope")
-    totals = scoped.groupBy("scope").agg(F.sum("lost"), F.expr("sum(weight - lost)")).collect()
-    outcomes = {scope: (lost, kept) for scope, lost, kept in totals}
-
-    def fit(scope: int | None, start: Scorecard, prior: float) -> Scorecard:
-        own = cells if scope is None else cells.where(F.col("cluster_id") == scope)
-        return _corrected(start, own, encodings[scope], *outcomes.get(scope, (0, 0)), prior)
-
-    fallback = fit(None, Scorecard(), GLOBAL_PRIOR)
-    segments = sorted(outcomes.keys() - {None})
-    eligible = [cluster for cluster in segments if all(outcomes[cluster]) and sum(outcomes[cluster]) >= min_rows]
-    fits = (partial(fit, cluster, fallback, SEGMENT_PRIOR) for cluster in eligible)
-    return SegmentClassifiers(fallback, dict(zip(eligible, concurrently(training.sparkSession, fits))))
-
-
-def _corrected(start: Scorecard, cells: DataFrame, encoding: Encoding, lost: int, kept: int, prior: float) -> Scorecard:
-    """``start`` plus the ridge-penalized correction that ``cells`` call for; with nothing to learn, their rate."""
-    if not (lost and kept and encoding):
-        return Scorecard(math.log((lost + 0.5) / (kept + 0.5)))
-
-    featured = _with_log_odds(predictors.with_features(cells, encoding), [start], F.lit(0))
-    # Spark weighs the penalty against the mean curvature of the loss, not against its sum.
-    penalty = max(prior * (lost + kept) / (lost * kept), MIN_PENALTY)
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", offsetCol="log_odds", regParam=penalty, tol=1e-3
-    )
-    # A cell is one binomial observation. As two heavy rows of 0 and 1, it would make the solver diverge.
-    with cached(featured.selectExpr("features", "lost / weight AS label", "weight", "log_odds")) as instances:
-        model = learner.fit(instances)
-
-    weights = {name: dict(start.weights.get(name, {})) for name in CHURN_FEATURES}
-    for (name, category), correction in zip(predictors.indicator_terms(encoding), model.coefficients.tolist()):
-        weights[name][category] = round(weights[name].get(category, 0) + correction, WEIGHT_DECIMALS)
-    return Scorecard(round(start.intercept + model.intercept, WEIGHT_DECIMALS), weights)
+    """Fit the global classifier, and one for each segment with ``min_rows`` rows and both outcomes."""
+    cells = predictors.stored_cells(training, "cluster_id", *CHURN_FEATURES)
+    counts = (F.expr(f"sum(IF({outcome}, weight, 0))") for outcome in ("churned", "NOT churned"))
+    outcomes = cells.groupBy("cluster_id").agg(*counts).collect()
+    all_lost, all_kept = (sum(row[place] for row in outcomes) for place in (1, 2))
+    if not (all_lost and all_kept):
+        return SegmentClassifiers(Scorecard(math.log((all_lost + 0.5) / (all_kept + 0.5))), {})
+
+    intercept, weights, _ = _ridge_fit(cells, F.lit(0), GLOBAL_PRIOR / (all_lost + all_kept), [])
+    fallback = _corrected(Scorecard(), 0, intercept, weights[0])
+    sizes = {cluster: lost + kept for cluster, lost, kept in outcomes if lost and kept and lost + kept >= min_rows}
+    if not sizes:
+        return SegmentClassifiers(fallback, {})
+
+    eligible = _with_log_odds(cells.where(F.col("cluster_id").isin(*sizes)), [fallback], F.lit(0))
+    emphasized, penalty = F.col("log_odds") * GLOBAL_EMPHASIS, SEGMENT_PRIOR / sum(sizes.values())
+    intercept, weights, (slope,) = _ridge_fit(eligible, F.col("cluster_id"), penalty, [emphasized])
+    own = {cluster: _corrected(fallback, slope * GLOBAL_EMPHASIS, intercept, weights[cluster]) for cluster in sizes}
+    return SegmentClassifiers(fallback, dict(sorted(own.items())))
+
+
+def _ridge_fit(
+    cells: DataFrame, scope: Column, penalty: float, numbers: Sequence[Column]
+) -> tuple[float, Mapping[int, Mapping[tuple[str, str], float]], list[float]]:
+    """The intercept, per ``scope`` the weight of each predictor and category, and the slopes of ``numbers``."""
+    terms = predictors.category_terms(CHURN_FEATURES, scope)
+    vocabulary = predictors.all_terms(cells, terms)
+    examples = predictors.with_features(cells, terms, vocabulary, numbers).withColumn("label", F.expr("int(churned)"))
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, **SOLVER)
+    model = predictors.fit_model(learner, examples)
+    coefficients, weights = model.coefficients.toArray().tolist(), defaultdict(dict)
+    for term, weight in zip(vocabulary, coefficients):
+        owner, name, category = term.split("=", 2)
+        weights[int(owner)][name, category] = weight
+    return model.intercept, weights, coefficients[len(vocabulary) :]
+
+
+def _corrected(start: Scorecard, slope: float, shift: float, corrections: Mapping[tuple[str, str], float]) -> Scorecard:
+    """``start`` times ``slope``, with ``shift`` added to its intercept and ``corrections`` to its weights."""
+    scaled = {(name, own): slope * weight for name, part in start.weights.items() for own, weight in part.items()}
+    weights = {name: {} for name in CHURN_FEATURES}
+    for term in sorted(scaled.keys() | corrections.keys()):
+        weights[term[0]][term[1]] = round(scaled.get(term, 0) + corrections.get(term, 0), WEIGHT_DECIMALS)
+    return Scorecard(round(slope * start.intercept + shift, WEIGHT_DECIMALS), weights)
 
 
 def _with_log_odds(rows: DataFrame, cards: Sequence[Scorecard], place: Column) -> DataFrame:

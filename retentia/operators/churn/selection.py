@@ -3,31 +3,35 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.numbers import hashed_uniform
 from retentia.operators.churn.metrics import classifier_quality
-from retentia.operators.churn.predictors import Encoding, fit_encodings, stored_cells, with_features
+from retentia.operators.churn.predictors import CHURN_FEATURES, Encoding, fit_model, stored_cells
 from retentia.operators.joins import stack
 from retentia.runtime import concurrently, local_table, materialize
 from retentia.settings import CHURN_ALGORITHMS, require
+from retentia.vocabulary import SEGMENT_MEASURES
 
 FOLDS = 5
+MAX_TRIES = 50
 
-# The settings tried for each algorithm.
+# Per algorithm, the settings to try, by the names of Spark ML's parameters.
+SearchSpace = Mapping[str, Sequence[Mapping[str, float]]]
+
+# Iterations are upper limits only: solvers stop at convergence, and boosting when the left-out fold stops gaining.
 SEARCH_SPACE = {
-    "gradient_boosting": [{"maxIter": 8, "stepSize": 0.4, "maxDepth": depth} for depth in (2, 3)],
-    "random_forest": [{"numTrees": 30, "minInstancesPerNode": 5, "maxDepth": depth} for depth in (5, 7)],
-    "logistic_regression": [{"maxIter": 25, "tol": 1e-4, "regParam": penalty} for penalty in (0.01, 0.1)],
+    "gradient_boosting": [{"maxIter": 200, "stepSize": 0.3, "validationTol": 1e-3, "maxDepth": own} for own in (2, 3)],
+    "random_forest": [{"numTrees": 60, "minInstancesPerNode": 5, "maxDepth": depth} for depth in (5, 8)],
+    "logistic_regression": [{"maxIter": 1_000, "regParam": penalty} for penalty in (0.003, 0.03, 0.3)],
 }
 
 _REPORT_SCHEMA = """algorithm string, train_rows bigint, test_rows bigint, cv_auc double, test_auc double,
@@ -46,26 +50,33 @@ class TunedClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_probability``."""
-        scored = self.model.transform(with_features(rows, self.encoding))
+        scored = self.model.transform(self.encoding.apply(rows))
         return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("churn_probability"))
 
 
+class _Trial(NamedTuple):
+    area: float
+    boosted_trees: int
+
+
 def compare_classifiers(
-    rows: DataFrame, algorithms: Sequence[str], cutoff: float, seed: int
+    rows: DataFrame, search_space: SearchSpace, predictors: Sequence[str], cutoff: float, seed: int
 ) -> tuple[DataFrame, TunedClassifier | None]:
-    """Tune each algorithm on the training rows and test it on the held-out ones.
+    """Tune each algorithm of ``search_space`` on the training rows and test it on the held-out ones.
 
     Returns a row per algorithm and the classifier with the best cross-validated area under the
     ROC curve. The held-out rows take no part in that choice.
     """
-    unknown = sorted(set(algorithms) - set(CHURN_ALGORITHMS))
-    require(bool(algorithms) and not unknown, f"Unknown algorithms {unknown}; choose from {CHURN_ALGORITHMS}.")
+    _require_among("algorithms", list(search_space), CHURN_ALGORITHMS)
+    _require_among("predictors", predictors, (*CHURN_FEATURES, *SEGMENT_MEASURES))
+    tries = list(map(len, search_space.values()))
+    require(all(tries) and sum(tries) <= MAX_TRIES, f"Give settings for every algorithm, at most {MAX_TRIES} in all.")
     fold = F.when(~F.col("held_out"), F.floor(hashed_uniform(seed, "contract_id") * FOLDS))
-    cells = stored_cells(rows.withColumn("fold", fold), "held_out", "fold", "churned")
+    cells = stored_cells(rows.withColumn("fold", fold), "held_out", "fold", *predictors)
     sizes = dict(cells.groupBy("held_out").sum("weight").collect())
 
     training = cells.where("NOT held_out")
-    tuned = _tune(training, fit_encodings(training, "held_out")[False], sorted(set(algorithms)), seed)
+    tuned = _tune(training, Encoding.fit(training, predictors), dict(sorted(search_space.items())), seed)
     chosen = max((own for own in tuned if own.cv_auc is not None), key=lambda own: own.cv_auc, default=None)
     tested = _test(tuned, cells.where("held_out"), cutoff)
     report = [
@@ -75,33 +86,44 @@ def compare_classifiers(
     return local_table(rows.sparkSession, report, _REPORT_SCHEMA), chosen
 
 
-def _tune(training: DataFrame, encoding: Encoding, algorithms: Sequence[str], seed: int) -> list[TunedClassifier]:
+def _require_among(what: str, chosen: Sequence[str], known: Sequence[str]) -> None:
+    unknown = sorted(set(chosen) - set(known))
+    require(bool(chosen) and not unknown, f"Unknown {what} {unknown}; choose from {known}.")
+
+
+def _tune(training: DataFrame, encoding: Encoding, search_space: SearchSpace, seed: int) -> list[TunedClassifier]:
     """All fits of all algorithms share one pool, so the long boosting fits do not hold up the others."""
     present = training.select("fold", "churned").distinct().collect()
-    if not encoding or len({row["churned"] for row in present}) < 2:
-        return [TunedClassifier(algorithm, {}, None, encoding, None) for algorithm in algorithms]
+    if len({row["churned"] for row in present}) < 2:
+        return [TunedClassifier(algorithm, {}, None, encoding, None) for algorithm in search_space]
     # A fold can be scored only if both outcomes occur inside it and outside it.
     folds = [fold for fold in range(FOLDS) if len({(own == fold, churned) for own, churned in present}) == 4]
-    # Forests draw their samples by row position, so the order is fixed to let the seed repeat them.
-    featured = with_features(training.sortWithinPartitions(training.columns), encoding)
-    examples = materialize(featured.selectExpr("features", "double(churned) AS label", "weight", "fold"))
+    examples = materialize(encoding.apply(training).selectExpr("features", "int(churned) AS label", "weight", "fold"))
 
-    def validate(algorithm: str, choice: int, fold: int) -> float:
-        model = _fit(examples.where(F.col("fold") != fold), algorithm, choice, seed)
-        predicted = model.transform(examples.where(F.col("fold") == fold))
-        return BinaryClassificationEvaluator(weightCol="weight", numBins=0).evaluate(predicted)
+    def validate(algorithm: str, choice: int, fold: int) -> _Trial:
+        marked, settings = examples.withColumn("left_out", F.col("fold") == fold), search_space[algorithm][choice]
+        if algorithm == "gradient_boosting":
+            model = _fit(marked, algorithm, {**settings, "validationIndicatorCol": "left_out"}, seed)
+        else:
+            model = _fit(marked.where("NOT left_out"), algorithm, settings, seed)
+        evaluator = BinaryClassificationEvaluator(weightCol="weight", numBins=0)
+        trees = model.getNumTrees if algorithm == "gradient_boosting" else 0
+        return _Trial(evaluator.evaluate(model.transform(marked.where("left_out"))), trees)
 
-    tries = [(name, *each) for name in algorithms for each in product(range(len(SEARCH_SPACE[name])), folds)]
-    areas = dict(zip(tries, concurrently(training.sparkSession, (partial(validate, *each) for each in tries))))
+    tries = [(name, at, fold) for name, own in search_space.items() for at in range(len(own)) for fold in folds]
+    trials = dict(zip(tries, concurrently(training.sparkSession, (partial(validate, *each) for each in tries))))
 
     def refit(algorithm: str) -> TunedClassifier:
-        choices = range(len(SEARCH_SPACE[algorithm])) if folds else ()
-        means = {choice: fmean(areas[algorithm, choice, fold] for fold in folds) for choice in choices}
-        best = max(means, key=means.get, default=0)
-        model = _fit(examples, algorithm, best, seed)
-        return TunedClassifier(algorithm, SEARCH_SPACE[algorithm][best], means.get(best), encoding, model)
+        choices = range(len(search_space[algorithm])) if folds else ()
+        areas = {choice: fmean(trials[algorithm, choice, fold].area for fold in folds) for choice in choices}
+        best = max(areas, key=areas.get, default=0)
+        settings = dict(search_space[algorithm][best])
+        if trees := max((trials[algorithm, best, fold].boosted_trees for fold in folds), default=0):
+            settings["maxIter"] = trees
+        model = _fit(examples, algorithm, settings, seed)
+        return TunedClassifier(algorithm, settings, areas.get(best), encoding, model)
 
-    return concurrently(training.sparkSession, (partial(refit, algorithm) for algorithm in algorithms))
+    return concurrently(training.sparkSession, (partial(refit, algorithm) for algorithm in search_space))
 
 
 def _test(tuned: Sequence[TunedClassifier], held_out: DataFrame, cutoff: float) -> dict[str, tuple]:
@@ -115,14 +137,10 @@ def _test(tuned: Sequence[TunedClassifier], held_out: DataFrame, cutoff: float)
     return results
 
 
-def _fit(examples: DataFrame, algorithm: str, choice: int, seed: int) -> Model:
+def _fit(examples: DataFrame, algorithm: str, settings: Mapping[str, object], seed: int) -> Model:
     learners = {
         "gradient_boosting": partial(GBTClassifier, seed=seed),
         "random_forest": partial(RandomForestClassifier, seed=seed),
         "logistic_regression": LogisticRegression,
     }
-    model = learners[algorithm](weightCol="weight", **SEARCH_SPACE[algorithm][choice]).fit(examples)
-    if isinstance(model, HasTrainingSummary):
-        # The summary drags the whole session into every task, which fails once it has observed metrics.
-        model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return model
+    return fit_model(learners[algorithm](weightCol="weight", **settings), examples)

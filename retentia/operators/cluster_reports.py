@@ -41,6 +41,12 @@ def with_personas(rows: DataFrame, personas: DataFrame) -> DataFrame:
     return rows.join(personas, "cluster_id", "left").withColumns(stand_ins)
 
 
+def segment_per_id(segmented: DataFrame) -> DataFrame:
+    """One row per ``contract_id``, with the lowest ``cluster_id`` and the mean fee among its rows."""
+    figures = F.min("cluster_id").alias("cluster_id"), F.avg("contract_value").alias("contract_value")
+    return segmented.groupBy("contract_id").agg(*figures)
+
+
 def cluster_figures(segmented: DataFrame, with_fee_spread: bool = False) -> DataFrame:
     """Per cluster: size, share, churn, region split and means, unrounded.
 

@@ -26,6 +26,8 @@ class Merge:
 
 
 KEEP_ALL = Merge("keep")
+# Each load is the whole table.
+KEEP_LATEST = Merge("latest")
 
 
 def sum_per(*keys: str) -> Merge:

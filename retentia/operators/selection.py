@@ -1,6 +1,8 @@
 """Choosing some of the contracts, and narrowing their history to match."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ MAX_INLINE_VALUES = 1_000
 # Up to this many first rows are picked by one task. More are ranked across the cluster.
 MAX_GATHERED_ROWS = 10_000
 
+KEY_RANGES = 32
+
 
 def preview_order() -> list[Column]:
     """By id and then by fee, with missing fees last."""
@@ -82,6 +86,21 @@ def narrowed_to(selected: DataFrame, *histories: DataFrame) -> list[DataFrame]:
     return [history.join(F.broadcast(ids), "contract_id", "left_semi") for history in histories]
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, position: Column) -> DataFrame:
+    """The rows of ``stored`` that match one of ``keys`` on all its columns, reading little else.
+
+    ``stored`` is sorted by the first of those columns, and ``position`` is that column as a number.
+    The keys' span is cut into cells, and only the occupied stretch of each is read, so one old key
+    among recent ones does not draw in everything between.
+    """
+    leading = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(position), F.max(position)).first()
+    cell = F.floor((position.cast("double") - F.lit(lowest)) * KEY_RANGES / float((highest or 0) - (lowest or 0) + 1))
+    stretches = keys.groupBy(cell).agg(F.min(leading), F.max(leading)).collect()
+    is_near = reduce(operator.or_, (leading.between(first, last) for _, first, last in stretches), F.lit(False))
+    return join_measured(stored.where(is_near), keys, keys.columns, "left_semi").select(stored.columns)
+
+
 def _once_per_list(contracts: DataFrame, lists: DataFrame) -> DataFrame:
     """Every row under each of ``lists``. The base is dealt out in shares, and each share gets a copy of the names."""
     shares = shuffle_partitions(contracts.sparkSession)

@@ -7,17 +7,18 @@ stored ones, such as the ``churn_classifiers`` entry of an earlier run's output.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.errors import ModelError
-from retentia.operators.churn import campaigns
+from retentia.operators.churn import campaigns, uplift
 from retentia.operators.churn.metrics import classifier_quality
 from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
 from retentia.operators.churn.segment_classifiers import fit_segment_classifiers
-from retentia.operators.churn.selection import compare_classifiers
-from retentia.operators.cluster_reports import with_personas
+from retentia.operators.churn.selection import SEARCH_SPACE, SearchSpace, compare_classifiers
+from retentia.operators.cluster_reports import segment_per_id, with_personas
 from retentia.operators.kmodes.model import assign
 from retentia.plans.segmentation import Segmentation, model_rows
 from retentia.runtime import store
@@ -29,15 +30,17 @@ from retentia.sources.outputs import Outputs, job_outputs
 STANDARD_CUTOFFS = RiskCutoffs()
 STANDARD_TERMS = CampaignTerms()
 
+CHOSEN_CLASSIFIER = "chosen_classifier"
+
 
 class ChurnModel:
     """The current ``segments`` without their churn status, and their ``classifiers`` as loaded from storage."""
 
-    def __init__(self, segmentation: Segmentation, classifier_dir: str | None, output_dir: str | None):
+    def __init__(self, segmentation: Segmentation, classifier_dir: str | None, outputs: Outputs):
         self._catalog = segmentation.catalog
         self._stored_contracts: DataFrame | None = None
         self.segments = segmentation.standard_model().restricted_to(CHURN_FEATURES)
-        folder = classifier_dir or self._train(Outputs(self._catalog.spark, output_dir))
+        folder = classifier_dir or self._train(outputs)
         self.classifiers = classifier_store.load_segment_classifiers(self._catalog.spark, folder)
         if self.classifiers.segment_version != self.segments.version:
             raise ModelError(f"The classifiers in {folder} belong to segment model {self.classifiers.segment_version}.")
@@ -60,7 +63,8 @@ class ChurnModel:
 
 def churn_models_by_cluster(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Train and store a churn classifier per segment, and predict the held-out contracts."""
-    predicted = ChurnModel(Segmentation(spark, inputs), None, output_dir).predictions().where("held_out")
+    outputs = job_outputs(spark, inputs, "churn_models_by_cluster", output_dir)
+    predicted = ChurnModel(Segmentation(spark, inputs), None, outputs).predictions().where("held_out")
     return predicted.select("contract_id", "cluster_id", "model_scope", "churned", "churn_probability")
 
 
@@ -72,7 +76,8 @@ def churn_model_monitor(
     classifier_dir: str | None = None,
 ) -> DataFrame:
     """Measure each segment's classifier on the held-out contracts and flag those below the minimum quality."""
-    predicted = ChurnModel(Segmentation(spark, inputs), classifier_dir, None).predictions().where("held_out")
+    outputs = job_outputs(spark, inputs, "churn_model_monitor", None)
+    predicted = ChurnModel(Segmentation(spark, inputs), classifier_dir, outputs).predictions().where("held_out")
     return classifier_quality(predicted, ["cluster_id"], cutoffs.medium_risk)
 
 
@@ -81,19 +86,53 @@ def churn_model_selection(
     inputs: InputsLike,
     *,
     algorithms: Sequence[str] = CHURN_ALGORITHMS,
+    search_space: SearchSpace = SEARCH_SPACE,
+    predictors: Sequence[str] = CHURN_FEATURES,
     cutoffs: RiskCutoffs = STANDARD_CUTOFFS,
     seed: int = 42,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Compare kinds of churn classifier by cross-validation, test each, and store the best with its settings."""
+    """Compare kinds of churn classifier by cross-validation, test each, and store the best with its settings.
+
+    ``search_space`` replaces the settings tried for the algorithms that it names. ``predictors`` may
+    also name the six measures behind the features, which makes nearly every row a cell of its own.
+    """
     rows = labelled_rows(model_rows(Catalog(spark, inputs)))
-    report, chosen = compare_classifiers(rows, algorithms, cutoffs.medium_risk, seed)
+    tried = {name: search_space.get(name, SEARCH_SPACE.get(name, ())) for name in algorithms}
+    report, chosen = compare_classifiers(rows, tried, predictors, cutoffs.medium_risk, seed)
     if chosen:
         outputs = job_outputs(spark, inputs, "churn_model_selection", output_dir)
-        classifier_store.save_tuned_classifier(spark, chosen, outputs.path("chosen_classifier"))
+        classifier_store.save_tuned_classifier(spark, chosen, outputs.path(CHOSEN_CLASSIFIER))
     return report
 
 
+def serve_chosen_classifier(
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    cutoffs: RiskCutoffs = STANDARD_CUTOFFS,
+    classifier_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give every contract its churn probability and risk tier by the stored winner of model selection.
+
+    ``classifier_dir`` is the ``chosen_classifier`` entry of an earlier selection. Without it, one runs first.
+    """
+    outputs = job_outputs(spark, inputs, "serve_chosen_classifier", output_dir)
+    if classifier_dir is None:
+        churn_model_selection(spark, inputs, cutoffs=cutoffs, output_dir=outputs.folder)
+    classifier = classifier_store.load_tuned_classifier(spark, classifier_dir or outputs.path(CHOSEN_CLASSIFIER))
+    scores = classifier.predict(labelled_rows(model_rows(Catalog(spark, inputs)))).select(
+        "contract_id",
+        "held_out",
+        "churned",
+        F.lit(classifier.algorithm).alias("algorithm"),
+        "churn_probability",
+        campaigns.risk_tier(F.col("churn_probability"), cutoffs).alias("risk_tier"),
+    )
+    return outputs.table("chosen_predictions", scores)
+
+
 def churn_risk_score(
     spark: SparkSession,
     inputs: InputsLike,
@@ -140,10 +179,29 @@ def campaign_return_by_cluster(
     return campaigns.campaign_return(groups, segmentation.personas, terms)
 
 
+def campaign_uplift_by_cluster(
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    follow_up_days: int = 90,
+    horizon_months: int = STANDARD_TERMS.horizon_months,
+) -> DataFrame:
+    """Measure each segment's return on past retention campaigns, by who left within ``follow_up_days`` of a contact.
+
+    Segments ignore the churn status, which would otherwise sort contracts by the very outcome measured.
+    """
+    segmentation = Segmentation(spark, inputs)
+    catalog, segments = segmentation.catalog, segmentation.standard_model().restricted_to(CHURN_FEATURES)
+    contacts, cancellations = catalog.table("campaigns"), catalog.table("cancellations")
+    members = uplift.campaign_members(contacts, cancellations, catalog.as_of, timedelta(follow_up_days))
+    contracts = segment_per_id(assign(model_rows(catalog), segments))
+    return uplift.measured_return(members.join(contracts, "contract_id"), horizon_months)
+
+
 def _risk_scores(
     segmentation: Segmentation, cutoffs: RiskCutoffs, classifier_dir: str | None, outputs: Outputs
 ) -> DataFrame:
-    active = ChurnModel(segmentation, classifier_dir, outputs.folder).predictions().where("NOT churned")
+    active = ChurnModel(segmentation, classifier_dir, outputs).predictions().where("NOT churned")
     scores = with_personas(active, segmentation.personas).select(
         "contract_id",
         "cluster_id",

@@ -104,13 +104,19 @@ class Catalog:
         self.open_all(SOURCE_TABLES)
         return tuple(self.table(name) for name in SOURCE_TABLES)
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that arrive in it, under its declared schema."""
+    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
+        """The table as a stream of the files that arrive in it, under its declared schema.
+
+        A stream that is triggered seldom must take the ``whole_backlog`` each time, or it would fall behind.
+        """
         physical, location = self._physical(name), self._location(name)
         if location.table:
             rows = self.spark.readStream.options(**location.options).table(location.table)
         elif location.path:
-            reader = self.spark.readStream.options(**{**FILE_STREAM_OPTIONS, **location.options})
+            options = {**FILE_STREAM_OPTIONS, **location.options}
+            if whole_backlog:
+                options = {key: value for key, value in options.items() if not key.lower().endswith("pertrigger")}
+            reader = self.spark.readStream.options(**options)
             rows = reader.load(self._as_listing(location.path), location.format, physical.schema)
         else:
             raise SourceError(f"Table {name} is in a database and cannot be read as a stream.")

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from retentia.errors import ModelError
+from retentia.operators.churn.predictors import Encoding
 from retentia.operators.churn.segment_classifiers import Scorecard, SegmentClassifiers
 from retentia.operators.churn.selection import TunedClassifier
 from retentia.sources.filesystem import Location
@@ -31,12 +32,13 @@ def save_tuned_classifier(spark: SparkSession, classifier: TunedClassifier, path
     folder = Location(spark, path)
     PipelineModel([classifier.model]).write().overwrite().save((folder / "model").claim())
     description = {name: value for name, value in vars(classifier).items() if name != "model"}
-    (folder / DESCRIPTION_FILE).write_text(json.dumps(description, indent=2))
+    (folder / DESCRIPTION_FILE).write_text(json.dumps(description, indent=2, default=asdict))
 
 
 def load_tuned_classifier(spark: SparkSession, path: str) -> TunedClassifier:
     """Load what ``save_tuned_classifier`` stored."""
     description = _description(spark, path)
+    description["encoding"] = Encoding(**description["encoding"])
     return TunedClassifier(**description, model=PipelineModel.load((Location(spark, path) / "model").path))
 
 

@@ -1,14 +1,14 @@
 """A Parquet table that is kept up to date load by load, with every load applied exactly once."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from retentia.errors import SourceError
-from retentia.operators.merging import Merge
+from retentia.operators.merging import KEEP_LATEST, Merge
 from retentia.runtime import local_table
 from retentia.sources.filesystem import Location
 
@@ -25,13 +25,15 @@ class IncrementalTable:
 
     Every 8th load absorbs the seven before it, every 64th the 63 before it, and so on, which keeps
     the number of folders to read small. Absorbed folders stay; see ``superseded_folders``.
+    Files are ``sorted_by`` the columns that readers filter on, so that Parquet can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Merge, sorted_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
         self._merge = merge
+        self._sorted_by = sorted_by
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "IncrementalTable":
@@ -55,26 +57,40 @@ class IncrementalTable:
             (self._root / DESCRIPTION_FILE).write_text(json.dumps(description))
         elif not self._is_committed(load - 1):
             raise SourceError(f"Load {load} cannot be applied to {self._root}: load {load - 1} is missing.")
-        absorbed = list(_folders_covering(load - _span(load) + 1, load - 1))
-        rows = changes.unionByName(self._read(absorbed)) if absorbed else changes
-        self._merge(rows).write.parquet(self._folder(load).path, mode="overwrite")
+        absorbed = [] if self._keeps_latest() else list(_folders_covering(load - _span(load) + 1, load - 1))
+        rows = self._merge(changes.unionByName(self._read(absorbed)) if absorbed else changes)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*self._sorted_by)
+        rows.write.parquet(self._folder(load).path, mode="overwrite")
         (self._folder(load) / COMMITTED).write_text("")
 
-    def read(self, before_load: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given load."""
-        end = self.next_load() if before_load is None else before_load
-        loads = list(_folders_covering(0, end - 1))
+    def read(
+        self, before_load: int | None = None, narrowed: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it stands, or as it stood before the given load.
+
+        ``narrowed`` picks the wanted keys from the stored rows, before any are shuffled to be merged.
+        """
+        loads = self._state_after((self.next_load() if before_load is None else before_load) - 1)
         if not loads:
             return local_table(self._spark, [], self._schema)
-        return self._merge(self._read(loads)) if len(loads) > 1 else self._read(loads)
+        rows = narrowed(self._read(loads)) if narrowed else self._read(loads)
+        return self._merge(rows) if len(loads) > 1 else rows
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the table nor a replay of its last load needs, for a cleanup job to remove."""
         loads = self._committed_loads()
         last = max(loads, default=-1)
-        needed = {*_folders_covering(0, last), *_folders_covering(0, last - 1)}
+        needed = {*self._state_after(last), *self._state_after(last - 1)}
         return [self._folder(load).path for load in loads if load not in needed]
 
+    def _keeps_latest(self) -> bool:
+        return self._merge.rule == KEEP_LATEST.rule
+
+    def _state_after(self, load: int) -> list[int]:
+        folders = list(_folders_covering(0, load))
+        return folders[:1] if self._keeps_latest() else folders
+
     def _committed_loads(self) -> list[int]:
         return [int(name.removeprefix("load-")) for name in self._root.folders_holding(COMMITTED)]
 

@@ -85,6 +85,28 @@ CANCELLATIONS = {
     "last_update": TIME,
 }
 
+# A row is an invoice as it stood at one load.
+INVOICES = {
+    "invoice_id": "bigint",
+    "last_update": TIME,
+    "contract_id": TEXT,
+    "amount_cents": "bigint",
+    "due_date": "date",
+    "payment_date": "date",
+    "dispute_date": "date",
+    "dispute_type": TEXT,
+}
+
+CAMPAIGNS = {
+    "contact_id": "bigint",
+    "contract_id": TEXT,
+    "campaign": TEXT,
+    "campaign_type": TEXT,
+    "contact_date": TIME,
+    "is_control": "boolean",
+    "cost": "double",
+}
+
 # Canonical name and header of each column of the flat customer file, which holds only text.
 CUSTOMER_FILE_COLUMNS = {
     "customer_id": "cliente_id",
@@ -98,6 +120,9 @@ SCHEMAS = {
     "contracts": CONTRACTS,
     "tickets": TICKETS,
     "cancellations": CANCELLATIONS,
+    "invoices": INVOICES,
+    "campaigns": CAMPAIGNS,
+    "usage_records": {"record_id": "bigint", "contract_id": TEXT, "started_at": TIME, "megabytes": "bigint"},
     "customer_extract": dict.fromkeys(CUSTOMER_FILE_COLUMNS.values(), TEXT),
     "events": {"ts": TIME, "user_id": "bigint", "event_type": TEXT, "value": "double"},
     "score_requests": {"request_id": "bigint", "received_at": TIME, "body": TEXT},

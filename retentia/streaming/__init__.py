@@ -2,7 +2,7 @@
 
 A job works through the files that have arrived and returns. Run again with the same ``output_dir``,
 it resumes where it stopped, without losing or recounting a row. Given an ``interval`` such as
-``"30 seconds"``, it keeps running until it is stopped.
+``"30 seconds"``, it keeps running until it is stopped, and then needs an ``output_dir``.
 
 No row is dropped for being late, so there are no watermarks. Instead of growing Spark's state
 without end, counts by day live in stored tables, which a late row simply adds to.

@@ -1,5 +1,7 @@
 """Streams that keep daily categories of support, usage and billing up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from retentia.operators import usage
 from retentia.operators.behaviour import billing_categories
 from retentia.operators.contract_views import usable_contracts
 from retentia.operators.merging import greatest_per, sum_per
+from retentia.operators.selection import rows_with_keys
 from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.incremental_table import IncrementalTable
 from retentia.sources.outputs import resumable_outputs
 from retentia.streaming.runner import Streams
 from retentia.vocabulary import MISSING
@@ -31,14 +35,25 @@ def stream_ticket_daily_counts(
 def stream_daily_usage(
     spark: SparkSession, inputs: InputsLike, *, interval: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each subscriber's daily usage, with its main kind and its level.
+    """Keep each subscriber's daily usage, with its main kind and its level, in the table ``daily_usage``.
 
-    Days are stored per kind of use, since a late record can change which kind leads.
+    A late record can change which kind leads, so sums per kind are kept too. Each batch writes anew
+    just the days of the subscribers that it touches.
     """
-    amounts = usage.usage_amounts(Catalog(spark, inputs).stream("events"))
-    with Streams(resumable_outputs(spark, "stream_daily_usage", output_dir, interval)) as streams:
-        totals = streams.fold("daily_usage", amounts, sum_per("user_id", "usage_day", "event_type"), interval)
-    return usage.daily_categories(totals())
+    outputs = resumable_outputs(spark, "stream_daily_usage", output_dir, interval)
+    amounts, day_keys = usage.usage_amounts(Catalog(spark, inputs).stream("events")), ("usage_day", "user_id")
+    # A day's count of records only grows and comes first, so its newest row is also its greatest.
+    schema, newest = usage.daily_categories(amounts).schema, greatest_per("user_id", "usage_day")
+    days = IncrementalTable(spark, outputs.path("daily_usage"), schema, newest, day_keys)
+
+    def correct_days(kinds: IncrementalTable, batch: DataFrame, number: int) -> None:
+        touched = partial(rows_with_keys, keys=batch.select(*day_keys).distinct(), position=F.unix_date("usage_day"))
+        days.apply(usage.daily_categories(kinds.read(number + 1, touched)), number)
+
+    with Streams(outputs) as streams:
+        per_kind = sum_per("user_id", "usage_day", "event_type")
+        streams.fold("usage_by_kind", amounts, per_kind, interval, sorted_by=day_keys, then=correct_days)
+    return days.read()
 
 
 def billing_daily_categories(
@@ -47,10 +62,14 @@ def billing_daily_categories(
     """Keep each contract's billing categories per load day, from that day's latest row.
 
     Arrears and disputes are also appended to ``critical_billing_events``. When the job keeps running,
-    those go out at every ``interval`` while the daily table is updated once a day.
+    those go out at every ``interval``, while the daily table takes in the whole backlog once a day.
     """
-    categories = billing_categories(usable_contracts(Catalog(spark, inputs).stream("contracts")))
+    catalog = Catalog(spark, inputs)
+    prompt, daily = (
+        billing_categories(usable_contracts(catalog.stream("contracts", whole_backlog)))
+        for whole_backlog in (False, bool(interval))
+    )
     with Streams(resumable_outputs(spark, "billing_daily_categories", output_dir, interval)) as streams:
-        streams.append("critical_billing_events", categories.where("is_critical"), interval)
-        days = streams.fold("billing_daily", categories, greatest_per("contract_id", "billing_day"), interval and DAILY)
+        streams.append("critical_billing_events", prompt.where("is_critical"), interval)
+        days = streams.fold("billing_daily", daily, greatest_per("contract_id", "billing_day"), interval and DAILY)
     return days()

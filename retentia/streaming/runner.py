@@ -1,13 +1,14 @@
 """Running a stream, and folding its micro-batches into a stored table exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retentia.operators.merging import KEEP_ALL, Merge
+from retentia.operators.merging import KEEP_ALL, KEEP_LATEST, Merge
+from retentia.operators.selection import rows_with_keys
 from retentia.runtime import cached, local_table
 from retentia.sources.incremental_table import IncrementalTable
 from retentia.sources.outputs import Outputs
@@ -52,25 +53,31 @@ class Streams:
         step: Step | None = None,
         once_per: str | None = None,
         summary: Step | None = None,
+        sorted_by: Sequence[str] = (),
+        then: Callable[[IncrementalTable, DataFrame, int], None] | None = None,
     ) -> Callable[[], DataFrame]:
         """Merge each micro-batch into the table ``name``. Returns a function that reads the result.
 
         A batch is applied as the load of its own number, so one that Spark replays after a failure
         is not applied twice. ``step`` first turns it into rows of the table; with ``once_per``, only
         the first delivery of each value of that column gets that far. A ``summary`` of the table is
-        stored as ``<name>/summary`` after every batch, and is then the result.
+        added to ``<name>/summary`` as a new version after every batch, and is then the result.
+        ``then`` gets the table, the batch and its number after each load, to keep other tables in step.
         """
         spark, path = rows.sparkSession, self._outputs.path(name)
         schema = step(local_table(spark, [], rows.schema)).schema if step else rows.schema
-        table = IncrementalTable(spark, path, schema, merge)
+        table = IncrementalTable(spark, path, schema, merge, sorted_by)
 
         def apply(batch: DataFrame, number: int) -> None:
-            with _computed(batch) if step else nullcontext(batch) as fresh:
+            with _computed(batch) if step or then else nullcontext(batch) as fresh:
                 if once_per:
                     fresh = _first_deliveries(fresh, number, once_per, f"{path}/seen")
                 table.apply(step(fresh) if step else fresh, number)
+                if then:
+                    then(table, fresh, number)
             if summary:
-                self._outputs.table(f"{name}/summary", summary(table.read(before_load=number + 1)))
+                current = summary(table.read(before_load=number + 1))
+                IncrementalTable(spark, f"{path}/summary", current.schema, KEEP_LATEST).apply(current, number)
 
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply), interval)
         return lambda: summary(table.read()) if summary else table.read()
@@ -91,12 +98,11 @@ def _computed(batch: DataFrame) -> Iterator[DataFrame]:
 def _first_deliveries(batch: DataFrame, number: int, key: str, path: str) -> DataFrame:
     """The distinct rows of ``batch`` whose ``key`` no earlier batch had, however long ago.
 
-    Keys are remembered on disk rather than in memory. Only the batch's own range of them is read,
-    which is little, as keys are handed out in order.
+    Keys are remembered on disk rather than in memory, in order. Only the stretches around the batch's
+    own keys are read, and only those keys themselves are shuffled.
     """
-    keys = batch.select(key)
-    seen = IncrementalTable(batch.sparkSession, path, keys.schema, KEEP_ALL)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    earlier = seen.read(before_load=number).where(F.col(key).between(lowest, highest))
-    seen.apply(keys.distinct(), number)
+    keys = batch.select(key).distinct()
+    seen = IncrementalTable(batch.sparkSession, path, keys.schema, KEEP_ALL, sorted_by=[key])
+    earlier = seen.read(before_load=number, narrowed=lambda stored: rows_with_keys(stored, keys, F.col(key)))
+    seen.apply(keys, number)
     return batch.distinct().join(earlier, key, "left_anti")

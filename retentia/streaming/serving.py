@@ -12,7 +12,7 @@ from retentia.operators.churn.campaigns import risk_tier
 from retentia.operators.cluster_reports import with_personas
 from retentia.operators.contract_views import model_view
 from retentia.operators.features import support_profile
-from retentia.operators.joins import join_measured, stack
+from retentia.operators.joins import stack
 from retentia.operators.kmodes.fitting import fit, stored_combinations
 from retentia.operators.merging import greatest_per, sum_per
 from retentia.operators.requests import score_requests
@@ -23,6 +23,7 @@ from retentia.plans.training import REPRODUCIBLE_FIT
 from retentia.runtime import concurrently
 from retentia.settings import KModesSettings, RiskCutoffs
 from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.keyed_table import KeyedTable
 from retentia.sources.model_store import ModelRegistry, current_model
 from retentia.sources.outputs import Outputs, job_outputs, resumable_outputs, versioned
 from retentia.streaming.runner import Streams
@@ -75,7 +76,7 @@ def stream_churn_score(
     """
     segmentation = Segmentation(spark, inputs, model_required=True)
     outputs = resumable_outputs(spark, "stream_churn_score", output_dir, interval)
-    model = ChurnModel(segmentation, classifier_dir, outputs.folder)
+    model = ChurnModel(segmentation, classifier_dir, outputs)
     predicted = model.classifiers.predict(score_requests(segmentation.catalog.stream("score_requests"), model.segments))
     probability = F.when(F.col("is_valid"), F.col("churn_probability"))
     replies = predicted.select(
@@ -92,16 +93,15 @@ def stream_rescore_contracts(
     """Update the support profile, segment and risk of each contract that a new ticket touches.
 
     Spark's state holds the ticket counts, one entry per contract. The contracts' other features are
-    stored on the first run under a model version and stand still from then on.
+    stored by id on the first run under a model version and stand still from then on.
     """
     segmentation = Segmentation(spark, inputs)
-    outputs = resumable_outputs(spark, "stream_rescore_contracts", output_dir, interval)
-    outputs = Outputs(spark, outputs.path(versioned("rescoring", segmentation.model.version)))
-    base = outputs.table_once("contracts_before_tickets", lambda: _before_any_ticket(segmentation))
+    job_folder = resumable_outputs(spark, "stream_rescore_contracts", output_dir, interval)
+    outputs = Outputs(spark, job_folder.path(versioned("rescoring", segmentation.model.version)))
+    base = KeyedTable(spark, outputs.path("contracts_by_id"), "contract_id", lambda: _before_any_ticket(segmentation))
 
     def rescore(counts: DataFrame) -> DataFrame:
-        touched = join_measured(base, counts, ["contract_id"], "inner")
-        placed = segmentation.place(touched.withColumn("support_profile", support_profile()))
+        placed = segmentation.place(base.join(counts).withColumn("support_profile", support_profile()))
         return with_personas(placed, segmentation.personas).select("contract_row", *RESCORED_COLUMNS)
 
     totals = rollups.ticket_counts(segmentation.catalog.stream("tickets"))

@@ -21,6 +21,7 @@ BUSY_CONTRACT = "0000000007"
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -202,6 +203,31 @@ def awkward_tables() -> dict[str, list[dict]]:
             "body": rng.choice(odd_bodies) if number % 5 == 0 else body,
         }
 
+    def day(most_days: int) -> date | None:
+        return (instant := moment(most_days)) and instant.date()
+
+    def invoice(number: int) -> dict:
+        return {
+            "invoice_id": number // 2,
+            "last_update": YEAR_AGO + timedelta(days=number % 2),
+            "contract_id": contract_id(),
+            "due_date": day(230),
+            "payment_date": day(230),
+            **pick(amount_cents=[-500, 0, 9_990, 12_000, 15_000], dispute_type=["Multa", "MULTA\t", ""]),
+        }
+
+    def contact(number: int) -> dict:
+        kinds = pick(campaign=["Fica", "FICA", ""], campaign_type=["retencao", "RETENCAO", "promocao"])
+        terms = pick(is_control=[True, False, False], cost=[NAN, -1.0, 0.0, 40.0])
+        return {"contact_id": number, "contract_id": contract_id(), "contact_date": moment(400), **kinds, **terms}
+
+    def usage_record(number: int) -> dict:
+        amount = pick(megabytes=[-1, 0, 10, 4_000])
+        return {"record_id": number, "contract_id": contract_id(), "started_at": moment(200), **amount}
+
+    def redelivered(records: list[dict]) -> list[dict]:
+        return [*records, *records[::9]]
+
     requests = [request(number) for number in range(200)]
     lists = [
         ("both", "contract", ids[:90]),
@@ -237,9 +263,13 @@ def awkward_tables() -> dict[str, list[dict]]:
             {
                 "cluster_id": cluster,
                 "persona": f"Persona {cluster}",
+                "description": f"Description {cluster}",
                 "risk": risk,
                 "recommended_action": f"Action {cluster}",
             }
             for cluster, risk in [(0, "ALTO"), (1, "BAIXO"), (2, "MÉDIO-ALTO"), (5, "ALTO"), (9, "BAIXO")]
         ],
+        "invoices": redelivered([invoice(number) for number in range(600)]),
+        "campaigns": redelivered([contact(number) for number in range(300)]),
+        "usage_records": redelivered([usage_record(number) for number in range(500)]),
     }

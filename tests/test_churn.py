@@ -12,16 +12,17 @@ import pytest
 from retentia import Inputs, TableLocation
 from retentia.errors import ModelError, SettingsError
 from retentia.operators.churn import campaigns
-from retentia.operators.churn.predictors import CHURN_FEATURES, labelled_rows
+from retentia.operators.churn.metrics import classifier_quality
+from retentia.operators.churn.predictors import CHURN_FEATURES
 from retentia.operators.churn.segment_classifiers import fit_segment_classifiers
 from retentia.plans import churn
-from retentia.plans.segmentation import model_rows
 from retentia.runtime import local_table
 from retentia.settings import CampaignTerms, RiskCutoffs
 from retentia.sources.catalog import Catalog
 from retentia.sources.classifier_store import load_segment_classifiers, load_tuned_classifier
 from retentia.sources.model_store import current_model
 from retentia.streaming import serving
+from retentia.vocabulary import SEGMENT_MEASURES
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, statement_records
 
@@ -95,6 +96,21 @@ def test_segments_learn_opposite_patterns_and_odd_rows_get_a_probability(spark):
     assert all(0 < row.churn_probability < 1 for row in predicted)
 
 
+@pytest.mark.parametrize(("categories", "rows_each"), [(60, 2_000), (5_000, 24)])
+def test_every_category_gets_a_weight(spark, categories, rows_each):
+    # Only categories beyond the twenty most frequent say anything about churn.
+    rows = spark.range((categories + 20) * rows_each).selectExpr(f"id div {rows_each} % {categories} AS band", "id")
+    training = rows.selectExpr(
+        "id % 2 AS cluster_id",
+        "pmod(hash(id), 10) < IF(band < 20, 5, 1 + band % 2 * 8) AS churned",
+        f"string(band) AS {CHURN_FEATURES[0]}",
+        *(f"'same' AS {name}" for name in CHURN_FEATURES[1:]),
+    )
+    classifiers = fit_segment_classifiers(training)
+    assert len(classifiers.fallback.weights[CHURN_FEATURES[0]]) == categories
+    assert classifier_quality(classifiers.predict(training), [], 0.4).first().auc > 0.8
+
+
 def test_the_monitor_counts_what_the_pairs_say(spark, medium, trained, as_if_large):
     expected = []
     for cluster in {row.cluster_id for row in trained[0]}:
@@ -176,15 +192,37 @@ def test_model_selection_stores_the_classifier_it_measured(spark, medium, tmp_pa
     (chosen,) = [row for row in report if row.chosen]
     assert len(report) == 3 and chosen.cv_auc == max(row.cv_auc for row in report) and chosen.test_auc >= 0.7
 
-    stored = load_tuned_classifier(spark, f"{tmp_path}/chosen_classifier")
-    predicted = stored.predict(labelled_rows(model_rows(Catalog(spark, medium))).where("held_out")).collect()
-    assert (stored.algorithm, len(predicted)) == (chosen.algorithm, chosen.test_rows)
+    served = churn.serve_chosen_classifier(spark, medium, classifier_dir=f"{tmp_path}/chosen_classifier")
+    predicted = served.where("held_out").collect()
+    assert (predicted[0].algorithm, len(predicted)) == (chosen.algorithm, chosen.test_rows)
     assert brute_force.area_under_curve(predicted) == pytest.approx(chosen.test_auc)
 
 
+@pytest.mark.parametrize(
+    ("algorithm", "settings"),
+    [("gradient_boosting", {"maxIter": 90}), ("random_forest", {"numTrees": 3}), ("logistic_regression", {})],
+)
+def test_any_kind_of_winner_is_served_with_the_settings_and_predictors_given(
+    spark, awkward, tmp_path, algorithm, settings
+):
+    choices = {"search_space": {algorithm: [settings]}, "predictors": ["region", *SEGMENT_MEASURES]}
+    churn.churn_model_selection(spark, awkward, algorithms=[algorithm], output_dir=tmp_path, **choices)
+    stored = load_tuned_classifier(spark, f"{tmp_path}/chosen_classifier")
+    assert stored.settings.keys() == settings.keys() and stored.settings.get("maxIter", 0) < 90
+    served = churn.serve_chosen_classifier(spark, awkward, classifier_dir=f"{tmp_path}/chosen_classifier").collect()
+    assert len(served) == len(statement_records("clustering_features", awkward))
+    assert all(0 <= row.churn_probability <= 1 and row.algorithm == algorithm for row in served)
+
+
 def test_invalid_settings_are_refused(spark, small):
     with pytest.raises(SettingsError, match="perceptron"):
         churn.churn_model_selection(spark, small, algorithms=["perceptron"])
+    with pytest.raises(SettingsError, match="churn_status"):
+        churn.churn_model_selection(spark, small, predictors=["churn_status"])
+    with pytest.raises(SettingsError, match="at most 50"):
+        churn.churn_model_selection(spark, small, search_space={"random_forest": [{}] * 50})
+    with pytest.raises(ModelError, match="No churn classifier"):
+        churn.serve_chosen_classifier(spark, small, classifier_dir=small)
     for changes in ({"medium_risk": 0.8}, {"medium_risk": -0.1}, {"high_risk": 1.1}):
         with pytest.raises(SettingsError):
             replace(RiskCutoffs(), **changes)

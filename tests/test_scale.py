@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from threading import Event
@@ -23,6 +24,7 @@ from retentia.plans import reporting
 from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, session_settings, shared_folder
+from retentia.sources import keyed_table
 from tests import made_up
 from tests.comparing import assert_matches_statement, assert_rows
 from tests.sessions import ALWAYS_SHUFFLED
@@ -163,6 +165,34 @@ def test_only_rows_with_a_repeated_hash_are_compared_in_full(spark):
     assert profiling.row_checks(table).first()[:3] == (54, 2, 1)
 
 
+def scanned_rows(spark, action):
+    """The records that the stages of ``action`` read from files and caches."""
+    context = spark.sparkContext
+    group = str(uuid.uuid4())
+    context.setJobGroup(group, "measured")
+    result = action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(figures.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_one_old_key_does_not_draw_in_all_keys_since(spark, tmp_path):
+    spark.range(100_000, numPartitions=50).write.parquet(f"{tmp_path}/seen")
+    stored, keys = spark.read.parquet(f"{tmp_path}/seen"), local_table(spark, zip([5, 99_990, 100_003]), "id long")
+    found, scanned = scanned_rows(spark, selection.rows_with_keys(stored, keys, F.col("id")).collect)
+    assert sorted(row.id for row in found) == [5, 99_990] and 0 < scanned < 5_000
+
+
+def test_a_keyed_table_reads_only_the_buckets_of_the_wanted_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 2_000)
+    rows = spark.range(100_000).selectExpr("string(id) AS key", "id")
+    table = keyed_table.KeyedTable(spark, f"{tmp_path}/base", "key", lambda: rows)
+    found, scanned = scanned_rows(spark, table.join(local_table(spark, zip(["7", "77777", "x"]), "key string")).collect)
+    assert sorted(row.id for row in found) == [7, 77_777] and 0 < scanned < 7_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_rows(skewed, ["key"], ["payload"], 3)))
 

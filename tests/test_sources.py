@@ -14,6 +14,7 @@ from retentia.errors import SourceError
 from retentia.plans import auditing, dashboard, extraction
 from retentia.sources.catalog import Catalog
 from retentia.sources.segment_exports import EXPORT_FIELDS
+from retentia.sources.segment_exports import parse_exports
 from tests import made_up
 from tests.comparing import assert_matches_statement, assert_rows
 from tests.made_up import export_file

@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from retentia import Inputs, TableLocation
 from retentia.cli import jobs
+from retentia.errors import SettingsError
+from retentia.operators.behaviour import billing_categories
 from retentia.operators.requests import parse_requests
 from retentia.runtime import local_table
 from retentia.sources.incremental_table import IncrementalTable
-from retentia.streaming import ingestion, serving
+from retentia.streaming import ingestion, monitoring, serving
 from tests import brute_force, made_up
 from tests.comparing import assert_matches_statement, assert_rows, run_statement, statement_records
 from tests.made_up import YEAR_AGO
@@ -66,19 +68,54 @@ def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, t
     assert [row.tickets for row in counts.collect()] == [2, 2, 2]
 
 
-def test_a_running_stream_can_be_read_while_it_waits_for_more(spark, awkward, tmp_path):
-    table = tmp_path / "ticket_daily_counts"
+def first_load_while_running(spark, job, inputs, table):
+    """The rows of a running job's stored ``table`` after its first batch, and the job's result once it is stopped."""
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(
-            ingestion.stream_ticket_daily_counts, spark, awkward, interval="1 second", output_dir=tmp_path
-        )
-        while not (job.done() or any(table.glob("*/_COMMITTED"))):
+        running = pool.submit(job, spark, inputs, interval="1 second", output_dir=table.parent)
+        while not (running.done() or any(table.glob("*/_COMMITTED"))):
             time.sleep(0.1)
-        (query,) = spark.streams.active
-        counts = IncrementalTable.open(spark, table).read().collect()
-        query.stop()
-    assert_matches_statement(job.result(), "stream_ticket_daily_counts", awkward)
-    assert_rows(job.result(), counts)
+        rows = IncrementalTable.open(spark, table).read().collect()
+        for query in spark.streams.active:
+            query.stop()
+    return rows, running.result()
+
+
+@pytest.mark.parametrize("table", ["ticket_daily_counts", "daily_usage"])
+def test_a_running_stream_can_be_read_while_it_waits_for_more(spark, awkward, tmp_path, table):
+    stored, result = first_load_while_running(spark, jobs()[f"stream_{table}"], awkward, tmp_path / table)
+    assert_matches_statement(result, f"stream_{table}", awkward)
+    assert_rows(result, stored)
+
+
+def test_a_daily_billing_run_drains_more_files_than_one_trigger_holds(spark, tmp_path):
+    contracts = [{"contract_id": str(number), "last_update": YEAR_AGO} for number in range(3)]
+    inputs = one_file_per_batch(None, "contracts", made_up.write_tables(tmp_path, {"contracts": contracts}, files=3))
+    table = tmp_path / "output" / "billing_daily"
+    assert len(first_load_while_running(spark, ingestion.billing_daily_categories, inputs, table)[0]) == 3
+
+
+def test_a_job_that_keeps_running_needs_a_folder(spark, awkward):
+    with pytest.raises(SettingsError, match="output_dir"):
+        serving.stream_score(spark, awkward, interval="1 second")
+
+
+def test_a_summary_stays_readable_while_the_next_is_written(spark, awkward, tmp_path):
+    requests, readers = made_up.awkward_tables()["score_requests"], []
+    inputs = one_file_per_batch(awkward, "score_requests", tmp_path)
+    for arrived in (requests[:50], requests[50:]):
+        made_up.write_tables(tmp_path, {"score_requests": arrived})
+        result = monitoring.stream_incremental_modes(spark, inputs, output_dir=tmp_path / "output").collect()
+        (summary,) = tmp_path.glob("output/proposed_modes/*/summary")
+        readers.append((IncrementalTable.open(spark, summary).read(), result))
+    for reader, result in readers:
+        assert_rows(reader, result)
+
+
+def test_critical_billing_events_are_found_in_any_spelling(spark):
+    # Spellings that are made up for the test.
+    reasons = ({"cancellation_reason": text} for text in ("preco alto", "PREC\u0327O alto", "\u00a0Inadimplência"))
+    contracts = made_up.frame(spark, "contracts", *reasons, {"contract_status": "Suspenso\t"})
+    assert [row.is_critical for row in billing_categories(contracts).collect()] == [True] * 4
 
 
 def test_only_well_formed_requests_are_valid_and_only_strings_count(spark):

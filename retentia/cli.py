@@ -35,6 +35,11 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
+def needs_options(job: Job) -> bool:
+    """Whether a job cannot run on its inputs alone."""
+    return any(option.default is option.empty for option in _options(job))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. Returns the exit status."""
     arguments = _parser().parse_args(argv)
@@ -99,7 +104,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: object,
         form = {"type": lambda text: _mapping(text, get_args(kind)[1]), "metavar": "JSON"}
     else:
         form = {"type": kind}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **form)
+    is_required = default is inspect.Parameter.empty
+    need = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
+    command.add_argument(f"--{name.replace('_', '-')}", **need, **form)
 
 
 def _mapping(text: str, value_type: type) -> dict:

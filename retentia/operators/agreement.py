@@ -1,12 +1,15 @@
 """How far two labelings of the same rows agree."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import column
 from retentia.functions.numbers import percent
+from retentia.operators.joins import side_by_side, stack
+from retentia.operators.kmodes.model import SegmentModel, assign
+from retentia.runtime import materialize
 
 
 def label_agreement(
@@ -52,3 +55,17 @@ def model_agreement(assignments: DataFrame, features: Sequence[str]) -> DataFram
         "inline(slice(labels, place + 2, size(labels))) AS (newer_version, newer)",
     )
     return label_agreement(pairs, "older", "newer", ["older_version", "newer_version"], "weight")
+
+
+def relabelling(clustered: DataFrame, models: Mapping[str, SegmentModel]) -> DataFrame:
+    """Per named model: how the labels that it gives differ from the rows' own ``cluster_id``, and its cost."""
+    features = dict.fromkeys(name for model in models.values() for name in model.features)
+    counted = clustered.groupBy(F.col("cluster_id").alias("stored_id"), *map(column, features)).count()
+    combinations = materialize(counted)
+    placed = stack(assign(combinations, model).withColumn("model", F.lit(name)) for name, model in models.items())
+    losses = placed.groupBy("model").agg(
+        F.expr("sum(IF(cluster_id <=> stored_id, 0, count)) AS changed_rows"), F.expr("sum(count * distance) AS cost")
+    )
+    agreements = label_agreement(placed, "stored_id", "cluster_id", ["model"], "count")
+    figures = side_by_side(agreements, losses, keys=["model"])
+    return figures.select("model", "contracts", "changed_rows", "cost", "adjusted_rand", "consistency_pct")

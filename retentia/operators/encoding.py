@@ -5,7 +5,7 @@ column may have as many categories as rows.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +39,21 @@ class CategoryDictionary:
     encoding: str
     null_label: str | None
 
-    def encode(self, rows: DataFrame, suffix: str = CODE_SUFFIX) -> DataFrame:
+    def restricted_to(self, columns: Sequence[str] | None) -> "CategoryDictionary":
+        """The same codes for those of ``columns`` that were fitted, or for all if None."""
+        kept = {name: kind for name, kind in self.source_types.items() if columns is None or name in columns}
+        return replace(self, source_types=kept)
+
+    def encode(self, rows: DataFrame, suffix: str = CODE_SUFFIX, unseen_as_null: bool = True) -> DataFrame:
         """Add ``<column><suffix>`` for every fitted column that ``rows`` has.
 
         An unseen value gets -1, except that label encoding gives it the code of null if that
-        was fitted.
+        was fitted and ``unseen_as_null`` is set.
         """
         names = self._fitted_among(rows.columns)
         categories = {name: _category(name, self.source_types[name], self.null_label) for name in names}
         coded = join_per_column(rows, self.entries.select("column_name", "category", "code"), categories, suffix)
-        fallbacks = self._null_codes() if self.encoding == "label" else {}
+        fallbacks = self._null_codes() if self.encoding == "label" and unseen_as_null else {}
         return coded.withColumns(
             {name + suffix: F.coalesce(column(name + suffix), F.lit(fallbacks.get(name, NO_CODE))) for name in names}
         )
@@ -61,7 +66,7 @@ class CategoryDictionary:
         return decoded.withColumns({name: column(name).try_cast(self.source_types[name]) for name in names})
 
     def _fitted_among(self, columns: Sequence[str]) -> list[str]:
-        if not self.source_types:
+        if not self.source_types and self.entries.isEmpty():
             raise ModelError("No column was fitted, so there are no codes to apply.")
         return [name for name in self.source_types if name in columns]
 

@@ -58,6 +58,11 @@ class DailyUsage:
         ]
 
 
+def metered_records(usage_records: DataFrame) -> DataFrame:
+    """The records of monitored lines that have a contract, a time and an amount of 0 or more, each once."""
+    return usage_records.where("contract_id IS NOT NULL AND started_at IS NOT NULL AND megabytes >= 0").distinct()
+
+
 def time_of_day(records: DataFrame) -> DataFrame:
     """Per user, the records in each slot of the week and the busiest slot, the earliest on ties."""
     timed = _attributable(records).selectExpr("user_id", "weekday(ts) AS weekday", "hour(ts) AS hour")

@@ -1,8 +1,10 @@
 """Jobs that sort customers into categories of behaviour."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retentia.operators import behaviour, usage
+from retentia.functions.dates import timestamp
+from retentia.operators import behaviour, invoices, usage
 from retentia.operators.engagement import engagement
 from retentia.settings import SUPPORT_MONTHS, USAGE_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
@@ -20,6 +22,12 @@ def payment_profile(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     return behaviour.payment_profile(Catalog(spark, inputs).table("customer_extract").toDF(*CUSTOMER_FILE_COLUMNS))
 
 
+def invoice_payment_categories(spark: SparkSession, inputs: InputsLike) -> DataFrame:
+    """Classify each contract's payment habit, arrears, disputes and the trend of its bills, from its invoices."""
+    catalog = Catalog(spark, inputs)
+    return invoices.payment_categories(catalog.table("invoices"), catalog.as_of.date())
+
+
 def engagement_categories(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Classify each customer's satisfaction, digital use, response to promotions and openness to new products."""
     catalog = Catalog(spark, inputs)
@@ -39,3 +47,11 @@ def usage_trend(spark: SparkSession, inputs: InputsLike, *, months: int = USAGE_
 def usage_change(spark: SparkSession, inputs: InputsLike, *, months: int = USAGE_MONTHS) -> DataFrame:
     """Say whether each subscriber's usage changed abruptly, and when, or gradually, or not at all."""
     return usage.change(usage.daily_usage(Catalog(spark, inputs).table("events"), months))
+
+
+def line_usage_change(spark: SparkSession, inputs: InputsLike, *, months: int = USAGE_MONTHS) -> DataFrame:
+    """Say whether the megabytes on each contract's monitored line changed abruptly, and when, or gradually."""
+    catalog = Catalog(spark, inputs)
+    past = usage.metered_records(catalog.table("usage_records")).where(F.col("started_at") < timestamp(catalog.as_of))
+    records = past.selectExpr("contract_id AS user_id", "started_at AS ts", "double(megabytes) AS value")
+    return usage.change(usage.daily_usage(records, months)).withColumnRenamed("user_id", "contract_id")

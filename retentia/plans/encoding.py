@@ -1,4 +1,4 @@
-"""Jobs that turn categories into numbers. A stored dictionary's ``decode`` turns them back."""
+"""Jobs that turn categories into numbers and back."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -39,6 +39,54 @@ def category_dictionary(
     return _stored(fitted, outputs.path("dictionary")).entries
 
 
+def encode_table(
+    spark: SparkSession, inputs: InputsLike, *, table: str, dictionary_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace all or the named columns of any table by their codes in a stored dictionary, as ``<column>_code``.
+
+    Columns that either side lacks are skipped, and nothing is fitted.
+    """
+    dictionary = load_dictionary(spark, dictionary_dir).restricted_to(columns)
+    return dictionary.encode(Catalog(spark, inputs).stored(table)).drop(*dictionary.source_types)
+
+
+def decode_table(
+    spark: SparkSession, inputs: InputsLike, *, table: str, dictionary_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Turn all or the named columns of a table that ``encode_table`` coded back into values of their original types."""
+    dictionary = load_dictionary(spark, dictionary_dir).restricted_to(columns)
+    decoded = dictionary.decode(Catalog(spark, inputs).stored(table))
+    return decoded.drop(*(name + CODE_SUFFIX for name in dictionary.source_types))
+
+
+def apply_stored_dictionary(
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    columns: Sequence[str] = ("contract_type", "contract_status", "cancellation_reason"),
+    dictionary_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Code the cancellations with the contracts' dictionary, and show what each code decodes to.
+
+    The dictionary is fitted and stored first unless ``dictionary_dir`` names one. A column that has
+    no entries in it keeps its values and gets null codes.
+    """
+    outputs = job_outputs(spark, inputs, "apply_stored_dictionary", output_dir)
+    if dictionary_dir is None:
+        category_dictionary(spark, inputs, output_dir=outputs.folder)
+    stored = load_dictionary(spark, dictionary_dir or outputs.path("dictionary"))
+    listed = stored.entries.select("column_name").where(F.col("column_name").isin(*columns)).distinct().collect()
+    dictionary = stored.restricted_to([row["column_name"] for row in listed])
+
+    rows = Catalog(spark, inputs).table("cancellations")
+    if dictionary.source_types:
+        rows = dictionary.decode(dictionary.encode(rows).drop(*dictionary.source_types))
+    codes = [name + CODE_SUFFIX for name in columns]
+    uncoded = {code: F.lit(None).cast("bigint") for code in codes if code not in rows.columns}
+    return rows.withColumns(uncoded).select("contract_id", "request_date", *codes, *columns)
+
+
 def label_encode(spark: SparkSession, inputs: InputsLike, *, columns: Sequence[str] = CONTRACT_CATEGORIES) -> DataFrame:
     """Replace categorical columns of the contracts by alphabetical codes."""
     return _codes(_contracts(Catalog(spark, inputs)), columns, "label")

@@ -1,5 +1,6 @@
 """Jobs that judge how well separated, pure and stable the segments are."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,12 @@ from retentia.operators.kmodes import validation
 from retentia.operators.kmodes.fitting import stored_combinations
 from retentia.operators.kmodes.model import assign, assign_under_each
 from retentia.plans.segmentation import Segmentation
+from retentia.plans.training import CLUSTERED_ROWS, train_segments
 from retentia.runtime import collect_bounded, concurrently, local_table, materialize, store
-from retentia.settings import MAX_CLUSTERS, MIN_SILHOUETTE
-from retentia.sources.catalog import InputsLike
-from retentia.sources.model_store import previous_model
+from retentia.settings import MAX_CLUSTERS, MIN_SILHOUETTE, require
+from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.csv_tables import load_csv
+from retentia.sources.model_store import current_model, previous_model
 from retentia.sources.outputs import Outputs, job_outputs
 from retentia.vocabulary import SEGMENT_FEATURES, SEGMENT_MEASURES
 
@@ -23,6 +26,9 @@ QUALITY_VERDICTS = {"BOA": MIN_SILHOUETTE, "MODERADA": 0.1}
 STABILITY_VERDICTS = {"ALTA": 90, "MODERADA": 70}
 LOW_VERDICT = "BAIXA"
 
+_LABEL_CHECK_SCHEMA = """model string, contracts bigint, changed_rows bigint, cost bigint, adjusted_rand double,
+    consistency_pct double, stability_verdict string"""
+
 
 def evaluation_report(spark: SparkSession, inputs: InputsLike, *, output_dir: str | None = None) -> DataFrame:
     """Judge the current model's separation and its agreement with the version before, and write the segment reports.
@@ -61,6 +67,30 @@ def evaluation_report(spark: SparkSession, inputs: InputsLike, *, output_dir: st
     )
 
 
+def stored_label_check(
+    spark: SparkSession, inputs: InputsLike, *, clustered_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Predict the rows that training stored again, from their stored features, and compare with their stored labels.
+
+    ``clustered_dir`` and the inputs' ``model_dir`` name what an earlier ``train_segments`` stored;
+    without both, it runs first. The rows are checked against that ``trained`` model, and against the
+    one ``served`` from the ``segment_modes`` table if there is any.
+    """
+    located = Catalog(spark, inputs).inputs
+    require(bool(clustered_dir) == bool(located.model_dir), "Give both clustered_dir and model_dir, or neither.")
+    if not clustered_dir:
+        outputs = job_outputs(spark, inputs, "stored_label_check", output_dir)
+        if train_segments(spark, inputs, output_dir=outputs.folder).isEmpty():
+            return local_table(spark, [], _LABEL_CHECK_SCHEMA)
+        clustered_dir, located = outputs.path(CLUSTERED_ROWS), replace(located, model_dir=outputs.path("models"))
+    models = {
+        "trained": current_model(Catalog(spark, located), required=True),
+        "served": current_model(Catalog(spark, replace(located, model_dir=None, model_version=None))),
+    }
+    checked = agreement.relabelling(load_csv(spark, clustered_dir), models)
+    return checked.withColumn("stability_verdict", _verdict("consistency_pct", STABILITY_VERDICTS))
+
+
 def silhouette_euclidean(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Measure exactly how well the segments are separated, by Euclidean distance on label codes."""
     segmentation = Segmentation(spark, inputs)

@@ -1,16 +1,20 @@
 """Jobs that watch for drift in the data and for movement between segments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.functions.dates import elapsed_seconds, month_starts, period_start
-from retentia.operators import drift, history
+from retentia.operators import behaviour_drift, drift, history
+from retentia.operators.cluster_reports import segment_per_id
 from retentia.operators.joins import stack
 from retentia.operators.requests import parse_requests
 from retentia.plans.segmentation import Segmentation, model_rows
-from retentia.runtime import local_table
-from retentia.settings import DRIFT_SIGNIFICANCE, RECENT_MONTHS, SNAPSHOT_MONTHS
+from retentia.runtime import local_table, materialize
+from retentia.settings import DRIFT_SIGNIFICANCE, RECENT_MONTHS, SNAPSHOT_MONTHS, require
 from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.outputs import job_outputs
 from retentia.vocabulary import SEGMENT_FEATURES
 
 
@@ -69,5 +73,24 @@ def high_risk_migration_alerts(spark: SparkSession, inputs: InputsLike, *, month
     return history.high_risk_arrivals(transitions, segmentation.personas)
 
 
+def segment_behaviour_alerts(
+    spark: SparkSession, inputs: InputsLike, *, periods: int = 6, output_dir: str | None = None
+) -> DataFrame:
+    """Follow each segment's daily usage, late payments and complaints over the last ``periods`` of 30 days.
+
+    A period whose mean is more than a tenth away from that of all the earlier ones is reported as an alert.
+    """
+    require(periods >= 1, "periods must be at least 1.")
+    segmentation = Segmentation(spark, inputs)
+    catalog, outputs = segmentation.catalog, job_outputs(spark, inputs, "segment_behaviour_alerts", output_dir)
+    end = catalog.as_of.date()
+    start = end - timedelta(periods * behaviour_drift.PERIOD_DAYS)
+    measures = behaviour_drift.observations(*map(catalog.table, ("usage_records", "invoices", "tickets")), start, end)
+    segments = segment_per_id(segmentation.contracts())
+    figures = materialize(behaviour_drift.behaviour_by_period(measures, segments, start))
+    outputs.report("behaviour_alerts", figures.where("alert").orderBy("period_start", "cluster_id", "measure"))
+    return figures
+
+
 def _timeline(catalog: Catalog, months: int) -> history.Timeline:
     return history.Timeline(*catalog.sources(), month_starts(catalog.as_of, months))

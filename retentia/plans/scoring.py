@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 from retentia.functions.dates import timestamp
 from retentia.operators import cluster_reports, selection
 from retentia.operators.contract_views import usable_contracts
+from retentia.operators.encoding import CODE_SUFFIX, CategoryDictionary
 from retentia.operators.features import FEATURE_INPUTS
-from retentia.operators.kmodes.model import as_categories, assign_under_each
+from retentia.operators.kmodes.model import SegmentModel, as_categories, assign, assign_under_each
 from retentia.operators.ordering import top_rows
 from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
+from retentia.plans.training import train_configured_model
 from retentia.runtime import materialize
-from retentia.sources.catalog import InputsLike
+from retentia.sources.catalog import Catalog, InputsLike
+from retentia.sources.model_store import ModelRegistry
 from retentia.sources.outputs import job_outputs, versioned
+from retentia.sources.personas import load_personas
 from retentia.vocabulary import HIGH_RISK
 
 LABELS = ("cluster_id", "persona", "risk", "recommended_action")
@@ -81,6 +86,50 @@ def score_customers(
     return results
 
 
+def score_configured_model(
+    spark: SparkSession,
+    inputs: InputsLike,
+    *,
+    contract_ids: Sequence[str] = (),
+    limit: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Label the contract view by a model of ``train_configured_model`` and the dictionary stored with it.
+
+    The model is the inputs' version in their ``model_dir``; without that folder, one is trained and
+    published first. No ``contract_ids`` means all, and ``limit`` keeps only the first by id. A
+    category that the dictionary lacks differs from every mode.
+    """
+    located = Catalog(spark, inputs).inputs
+    if located.model_dir is None:
+        outputs = job_outputs(spark, inputs, "score_configured_model", output_dir)
+        train_configured_model(spark, inputs, output_dir=outputs.folder)
+        located = replace(located, model_dir=outputs.path("models"))
+    segmentation = Segmentation(spark, located, model_required=True)
+    catalog, model = segmentation.catalog, segmentation.model
+    dictionary = ModelRegistry(spark, located.model_dir).dictionary(model.version)
+
+    contracts, *histories = catalog.sources()
+    if contract_ids or limit:
+        named = selection.named_contracts(usable_contracts(contracts), contract_ids, ())
+        contracts = materialize(selection.first_rows(named, limit))
+        histories = selection.narrowed_to(contracts, *histories)
+    view = VIEWS[model.rules](contracts, *histories, catalog.as_of)
+    model = model.restricted_to(view.columns)
+    placed = _assign_by_codes(as_categories(view, model.features), model, dictionary)
+    return cluster_reports.with_personas(placed, load_personas(catalog, model, described=True)).select(
+        "contract_id",
+        *model.features,
+        "cluster_id",
+        "distance",
+        "persona",
+        "description",
+        "risk",
+        "recommended_action",
+        timestamp(catalog.as_of).alias("predicted_at"),
+    )
+
+
 def kmodes_assign(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Assign every contract to its nearest mode under each stored model."""
     segmentation = Segmentation(spark, inputs)
@@ -101,3 +150,14 @@ def high_risk_contracts(spark: SparkSession, inputs: InputsLike, *, shown: int =
     first = top_rows(at_risk, [], ["contract_id", F.asc_nulls_last("customer_name"), "cluster_id"], shown)
     total = F.lit(at_risk.count()).cast("bigint")
     return first.select(F.col("place").alias("row_rank"), *at_risk.columns, total.alias("high_risk_total"))
+
+
+def _assign_by_codes(rows: DataFrame, model: SegmentModel, dictionary: CategoryDictionary) -> DataFrame:
+    """``assign``, with the rows and the modes both translated by ``dictionary``."""
+    codes = tuple(name + CODE_SUFFIX for name in model.features)
+
+    def coded(table: DataFrame) -> DataFrame:
+        return as_categories(dictionary.encode(table, unseen_as_null=False), codes)
+
+    modes = sorted(coded(model.to_table(rows.sparkSession)).select("cluster_id", *codes).collect())
+    return assign(coded(rows), replace(model, features=codes, modes=tuple(tuple(mode[1:]) for mode in modes)))

@@ -31,6 +31,7 @@ STANDARD_FIT = KModesSettings()
 CONFIGURED_FIT = KModesSettings(clusters=7, starts=10)
 REPRODUCIBLE_FIT = KModesSettings(init="cao")
 
+CLUSTERED_ROWS = "clustered_contracts"
 OVERVIEW_COLUMNS = ("cluster_id", "contracts", "value_mean", "main_region", "churn_pct", "tickets_mean")
 
 
@@ -39,7 +40,7 @@ def train_segments(
 ) -> DataFrame:
     """Cluster all contracts on the ten features, publish the model and return each row's cluster.
 
-    The clustered rows are also written as CSV for evaluation, and each cluster is described.
+    The clustered rows are also written as CSV for ``stored_label_check``, and each cluster is described.
     """
     outputs = job_outputs(spark, inputs, "train_segments", output_dir)
     rows = store(clustering_features(spark, inputs))
@@ -49,7 +50,7 @@ def train_segments(
         overview = cluster_figures(clustered).select(*OVERVIEW_COLUMNS).orderBy("cluster_id")
         steps = [
             partial(ModelRegistry(spark, outputs.path("models")).publish, model, asdict(settings)),
-            partial(outputs.csv, "clustered_contracts", clustered),
+            partial(outputs.csv, CLUSTERED_ROWS, clustered),
             partial(outputs.report, "trained_clusters", overview),
         ]
         concurrently(spark, steps)

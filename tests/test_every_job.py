@@ -5,17 +5,23 @@ from functools import partial
 
 import pytest
 
-from retentia.cli import jobs
-from retentia.errors import SourceError
+from retentia.cli import jobs, needs_options
+from retentia.errors import RetentiaError
 from retentia.runtime import session_settings
 from retentia.statements import statement_names
 from tests.comparing import assert_matches_statement
 from tests.sessions import large_table_paths
 
-JOBS = jobs()
+JOBS = {name: job for name, job in jobs().items() if not needs_options(job)}
 RESTATED = sorted(JOBS.keys() & set(statement_names()))
 
-REFUSE_EMPTY_TABLES = {"evaluation_report", "retrain_and_serve", "train_configured_model"}
+REFUSE_EMPTY_TABLES = {
+    "evaluation_report",
+    "retrain_and_serve",
+    "score_configured_model",
+    "serve_chosen_classifier",
+    "train_configured_model",
+}
 ROWS_FROM_EMPTY_TABLES = {
     "approx_column_cardinality": 50,
     "approx_value_quantiles": 12,
@@ -41,7 +47,7 @@ def compare(spark, folder, name):
 
 def run_without_rows(spark, folder, name):
     if name in REFUSE_EMPTY_TABLES:
-        with pytest.raises(SourceError, match="no contracts"):
+        with pytest.raises(RetentiaError, match="no contracts|No churn classifier"):
             JOBS[name](spark, folder)
     elif name in RESTATED:
         compare(spark, folder, name)

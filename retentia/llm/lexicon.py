@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import ahocorasick
@@ -17,7 +18,7 @@ LOOKALIKES = {
     "e": "еЕεΕ3",
     "g": "ɡ9",
     "h": "һНΗ",
-    "i": "іІιΙı1!",
+    "i": "іІιΙı!",
     "j": "јЈ",
     "k": "кКκΚ",
     "l": "ӏ",
@@ -35,6 +36,9 @@ LOOKALIKES = {
     "z": "Ζ",
 }
 
+# This digit stands for either i or l, so folding leaves it and matching accepts it for both.
+I_OR_L = "1"
+
 # Plain numbers, and signs that no letter follows, mean what they say and stand in for nothing.
 _LITERAL = re.compile(r"[0-9](?<![\w@$].)[0-9]*+(?![\w@$])|[@$](?<![@$].)[@$]*+(?!\w)|!(?:(?<!\w.)|(?![a-z0-9]))")
 _HAS_STAND_IN = re.compile("[0-9@$!]")
@@ -77,18 +81,20 @@ class Matcher:
     """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
-        self._automaton = ahocorasick.Automaton()
-        for number, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
+        entries = defaultdict(list)
+        for number, term in [*((None, phrase) for phrase in exceptions), *enumerate(terms)]:
             if words := folded_words(term):
-                pattern = _searchable(words)
-                pattern = pattern.rstrip() if term.endswith(STEM_MARK) else pattern
-                self._automaton.add_word(pattern, (len(pattern), number))
+                pattern = _spaced(words).rstrip() if term.endswith(STEM_MARK) else _spaced(words)
+                entries[_blurred(pattern)].append((pattern, number))
+        self._automaton = ahocorasick.Automaton()
+        for key, patterns in entries.items():
+            self._automaton.add_word(key, patterns)
         self._automaton.make_automaton()
 
     def hits(self, words: Sequence[str]) -> list[int]:
         """The number of the term at each place where one counts, among folded ``words``."""
         found, covered_to = [], 0
-        for _, end, number in sorted(self._matches(_searchable(words)), key=lambda match: (match[0], -match[1])):
+        for _, end, number in sorted(self._matches(_spaced(words)), key=lambda match: (match[0], -match[1])):
             if end > covered_to:
                 covered_to = end
                 if number is not None:
@@ -96,12 +102,17 @@ class Matcher:
         return found
 
     def _matches(self, text: str) -> Iterator[tuple[int, int, int | None]]:
-        for last, (length, number) in self._automaton.iter(text) if len(self._automaton) else ():
+        for last, patterns in self._automaton.iter(_blurred(text)) if len(self._automaton) else ():
             is_bare_stem = text[last] != " " and text[last + 1] == " "
-            if not is_bare_stem:
-                yield last + 1 - length, last + 1, number
+            for pattern, number in () if is_bare_stem else patterns:
+                start = last + 1 - len(pattern)
+                if all(found in (wanted, I_OR_L) for found, wanted in zip(text[start : last + 1], pattern)):
+                    yield start, last + 1, number
+
+
+def _spaced(words: Sequence[str]) -> str:
+    return f" {' '.join(words)} "
 
 
-def _searchable(words: Sequence[str]) -> str:
-    """Words between blanks. As ``1`` stands for either ``i`` or ``l``, the search does not tell those apart."""
-    return f" {' '.join(words)} ".replace("l", "i")
+def _blurred(text: str) -> str:
+    return text.replace("i", I_OR_L).replace("l", I_OR_L)

@@ -1,18 +1,19 @@
 """Toxicity scores from a weighted lexicon, which labelled texts can extend and reweigh."""
 
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.llm.batches import map_slices, ship_library, text_or_empty
 from retentia.llm.labelled import labelled_sample
 from retentia.llm.lexicon import STEM_MARK, Matcher, folded_words
+from retentia.runtime import store
 
 TOXIC_SCORE = 0.7
 
@@ -53,6 +54,7 @@ _STEM_LENGTHS = range(3, 9)
 # One text vouches for a stem with at most this many different words.
 _WORDS_PER_TEXT = 3
 _NEW_TERM_WEIGHT = 16.0
+_EXPLAINED_LOGIT = 3.0
 _PRIOR_SPREAD = 5.0
 _FITTING_STEPS = 300
 
@@ -75,16 +77,18 @@ SEED_LEXICON = Lexicon(SEED_WEIGHTS)
 
 @dataclass(frozen=True)
 class LexiconSettings:
-    """Learning reads at most ``max_labelled_rows`` texts and adds at most ``max_new_terms`` words and stems.
+    """Learning reads at most ``max_labelled_rows`` texts and adds up to ``max_new_terms`` terms a pass.
 
     A term is added if toxic texts use it ``min_lift`` times as often as clean ones, and the log
-    likelihood ratio against chance is at least ``min_evidence``.
+    likelihood ratio against chance is at least ``min_evidence``. Each of the ``passes`` looks only at
+    the toxic texts that the lexicon still misses.
     """
 
     max_labelled_rows: int = 12_000
     max_new_terms: int = 5_000
     min_lift: float = 20.0
     min_evidence: float = 10.0
+    passes: int = 2
 
 
 def fit_lexicon(
@@ -95,8 +99,14 @@ def fit_lexicon(
     ``labels`` has ``doc_id`` and ``label`` (1 for toxic). Without usable labels, the result is ``seed``.
     """
     sample = labelled_sample(documents, labels, settings.max_labelled_rows)
-    new_terms = dict.fromkeys(_telling_terms(sample, seed, settings), _NEW_TERM_WEIGHT)
-    return _reweighed(replace(seed, weights={**new_terms, **seed.weights}), sample)
+    lexicon = seed
+    for _ in range(settings.passes):
+        missed = store(drop_toxic(sample.where("label = 1"), lexicon))
+        terms = _telling_terms(missed.union(sample.where("label = 0")), lexicon, settings)
+        if not terms:
+            break
+        lexicon = _extended(lexicon, terms, missed)
+    return _reweighed(lexicon, sample)
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
@@ -116,7 +126,7 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold:
     return documents.where(_assessor(lexicon)(text_or_empty())["score"] < threshold)
 
 
-def _assessor(lexicon: Lexicon):
+def _assessor(lexicon: Lexicon) -> Callable[[Column], Column]:
     matcher, terms, weights = lexicon.matcher(), list(lexicon.weights), list(lexicon.weights.values())
     fields = {"score": pa.float64(), "n_words": pa.int64(), "n_hits": pa.int64(), "terms": pa.list_(pa.string())}
 
@@ -137,9 +147,9 @@ def _per_hundred(n_words: int) -> float:
     return 100 / (n_words + PADDING_WORDS)
 
 
-def _telling_terms(sample: DataFrame, seed: Lexicon, settings: LexiconSettings) -> list[str]:
-    """Words and stems that toxic texts use far more often than chance allows, without those that a stem covers."""
-    counts = map_slices(sample, lambda batch: _count_terms(batch, seed), "term string, toxic long, clean long")
+def _telling_terms(sample: DataFrame, known: Lexicon, settings: LexiconSettings) -> list[str]:
+    """Words and stems that toxic texts use far more often than chance allows, the most telling first."""
+    counts = map_slices(sample, lambda batch: _count_terms(batch, known), "term string, toxic long, clean long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
     if not (sizes.get(0) and sizes.get(1)):
@@ -150,19 +160,49 @@ def _telling_terms(sample: DataFrame, seed: Lexicon, settings: LexiconSettings)
         for count, chance in ((toxic, share), (clean, 1 - share))
     )
     is_lifted = toxic / share >= settings.min_lift * clean / (1 - share)
-    telling = totals.where(is_lifted & (evidence >= settings.min_evidence)).orderBy(evidence.desc(), "term")
-    terms = {row["term"] for row in telling.take(settings.max_new_terms)}
-    return sorted(term for term in terms if terms.isdisjoint(_stems(term.removesuffix(STEM_MARK))))
+    telling = totals.where(is_lifted & (evidence >= settings.min_evidence))
+    best = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").take(settings.max_new_terms)
+    return _without_overlaps([row["term"] for row in best])
+
+
+def _without_overlaps(terms: Sequence[str]) -> list[str]:
+    """Of terms that are stems of one another, keep the first."""
+    kept, kept_stems = {}, set()
+    for term in terms:
+        stems = _stems(term.removesuffix(STEM_MARK))
+        if term not in kept_stems and kept.keys().isdisjoint(stems):
+            kept[term] = None
+            kept_stems.update(stems)
+    return list(kept)
+
+
+def _extended(lexicon: Lexicon, terms: Sequence[str], missed: DataFrame) -> Lexicon:
+    """Add those of ``terms`` that occur in several texts which the terms before them leave unexplained.
+
+    Near copies of one toxic text make each of its rare words look telling. This passes them over.
+    """
+    candidate = replace(lexicon, weights={**lexicon.weights, **dict.fromkeys(terms, _NEW_TERM_WEIGHT)})
+    occurrences = defaultdict(dict)
+    for text, (_, rates) in enumerate(_hit_rates(candidate, missed)):
+        for term, rate in rates:
+            occurrences[term][text] = rate
+    weights, logits = dict(lexicon.weights), defaultdict(lambda: lexicon.bias)
+    for number, (term, weight) in enumerate(candidate.weights.items()):
+        if term in weights or sum(logits[text] < _EXPLAINED_LOGIT for text in occurrences[number]) > 1:
+            weights.setdefault(term, weight)
+            for text, rate in occurrences[number].items():
+                logits[text] += weights[term] * rate
+    return replace(lexicon, weights=weights)
 
 
 def _stems(word: str) -> list[str]:
     return [word[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(word)]
 
 
-def _count_terms(batch: pa.RecordBatch, seed: Lexicon) -> dict:
+def _count_terms(batch: pa.RecordBatch, known: Lexicon) -> dict:
     clean, toxic = by_label = Counter(), Counter()
     for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-        words = set(folded_words(text)) - seed.weights.keys()
+        words = set(folded_words(text)) - known.weights.keys()
         stems = Counter(stem for word in words for stem in _stems(word))
         by_label[label].update(words)
         for least in range(_WORDS_PER_TEXT):
@@ -175,8 +215,8 @@ def _count_terms(batch: pa.RecordBatch, seed: Lexicon) -> dict:
     }
 
 
-def _reweighed(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Logistic regression on the sample's hits, with no negative weight and a normal prior around the given ones."""
+def _hit_rates(lexicon: Lexicon, sample: DataFrame) -> list[tuple[int, list[tuple[int, float]]]]:
+    """Per text of the bounded sample, in a fixed order: its label, and each term's hits per hundred words."""
     matcher = lexicon.matcher()
 
     def rates(batch: pa.RecordBatch) -> dict:
@@ -187,7 +227,12 @@ def _reweighed(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
         return {"label": batch["label"], "rates": pa.array(per_text, pa.map_(pa.int32(), pa.float64()))}
 
     collected = map_slices(sample, rates, "label int, rates map<int, double>").collect()
-    texts = sorted((label, sorted(rates.items())) for label, rates in collected)
+    return sorted((label, sorted(own.items())) for label, own in collected)
+
+
+def _reweighed(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
+    """Logistic regression on the sample's hits, with no negative weight and a normal prior around the given ones."""
+    texts = _hit_rates(lexicon, sample)
     if not texts:
         return lexicon
     # The bias is the weight of one more term, which every text has at rate 1.

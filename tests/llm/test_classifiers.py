@@ -28,7 +28,7 @@ def seed_hits(text: str) -> list[str]:
         ("You IDIOT!You idiot, idiot!!", ["idiot"] * 3),
         ("1d10t, 1oser, $tup!d m0r0n, tr@sh$$$", ["idiot", "loser", "stupid", "moron", "trash"]),
         ("ѕсum ｉｄｉｏｔ 𝐥𝐨𝐬𝐞𝐫 mo​ron ΤRΑSΗ", ["scum", "idiot", "loser", "moron", "trash"]),
-        ("an oxymoron, a closer look at 10537", []),
+        ("an oxymoron, a closer look at 10537, ioser, ldlot", []),
         ("take out the trash can, you trash", ["trash"]),
         ("an idiot-proof\ngarbage  collector", []),
         ("shut\n up", ["shut up"]),

@@ -30,7 +30,8 @@ def jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]:
+                is_public = function.__module__ == module.name and not name.startswith("_")
+                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]:
                     found[name] = function
     return dict(sorted(found.items()))
 

@@ -1,4 +1,4 @@
--- uses: source_columns
+-- uses: table_columns
 WITH expected AS (
     SELECT unnest(['contracts', 'tickets', 'cancellations', 'invoices']) AS table_name, 'contract_id' AS column_name
     UNION ALL SELECT 'tickets', unnest(['ticket_type', 'support_origin'])
@@ -9,7 +9,7 @@ WITH expected AS (
 ),
 listed AS (
     SELECT *, max(total_rows) OVER (PARTITION BY table_name) AS row_count
-    FROM source_columns FULL JOIN expected USING (table_name, column_name)
+    FROM table_columns FULL JOIN expected USING (table_name, column_name)
 )
 SELECT
     table_name, column_name,

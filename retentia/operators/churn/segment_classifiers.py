@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from retentia.functions.columns import constant
 from retentia.operators.churn import predictors
 from retentia.operators.churn.predictors import CHURN_FEATURES
+from retentia.operators.joins import stack
+from retentia.runtime import local_table
 
 MIN_SEGMENT_ROWS = 100
 
-# Ridge penalties, as the precision of a normal prior on each weight.
-GLOBAL_PRIOR, SEGMENT_PRIOR = 2, 100
-# The global log-odds enter the corrections magnified by this, so that the penalty hardly shrinks them.
-GLOBAL_EMPHASIS = 100
+# Each weight is drawn towards 0 as if this many more rows had only its category, and half of them had churned.
+GLOBAL_PRIOR_ROWS, SEGMENT_PRIOR_ROWS = 8, 400
 
-SOLVER = {"maxIter": 1_000, "tol": 1e-8}
+MAX_SOLVER_STEPS = 1_000
 WEIGHT_DECIMALS = 5
 
 
@@ -67,33 +67,40 @@ def fit_segment_classifiers(training: DataFrame, min_rows: int = MIN_SEGMENT_ROW
     if not (all_lost and all_kept):
         return SegmentClassifiers(Scorecard(math.log((all_lost + 0.5) / (all_kept + 0.5))), {})
 
-    intercept, weights, _ = _ridge_fit(cells, F.lit(0), GLOBAL_PRIOR / (all_lost + all_kept), [])
+    weights, (intercept,) = _penalized_fit(cells, F.lit(0), GLOBAL_PRIOR_ROWS, {"intercept": F.lit(1.0)})
     fallback = _corrected(Scorecard(), 0, intercept, weights[0])
-    sizes = {cluster: lost + kept for cluster, lost, kept in outcomes if lost and kept and lost + kept >= min_rows}
-    if not sizes:
+    segments = sorted(cluster for cluster, lost, kept in outcomes if lost and kept and lost + kept >= min_rows)
+    if not segments:
         return SegmentClassifiers(fallback, {})
 
-    eligible = _with_log_odds(cells.where(F.col("cluster_id").isin(*sizes)), [fallback], F.lit(0))
-    emphasized, penalty = F.col("log_odds") * GLOBAL_EMPHASIS, SEGMENT_PRIOR / sum(sizes.values())
-    intercept, weights, (slope,) = _ridge_fit(eligible, F.col("cluster_id"), penalty, [emphasized])
-    own = {cluster: _corrected(fallback, slope * GLOBAL_EMPHASIS, intercept, weights[cluster]) for cluster in sizes}
-    return SegmentClassifiers(fallback, dict(sorted(own.items())))
+    eligible = _with_log_odds(cells.where(F.col("cluster_id").isin(segments)), [fallback], F.lit(0))
+    shared = {"shift": F.lit(1.0), "slope": F.col("log_odds")}
+    weights, (shift, slope) = _penalized_fit(eligible, F.col("cluster_id"), SEGMENT_PRIOR_ROWS, shared)
+    return SegmentClassifiers(fallback, {own: _corrected(fallback, slope, shift, weights[own]) for own in segments})
 
 
-def _ridge_fit(
-    cells: DataFrame, scope: Column, penalty: float, numbers: Sequence[Column]
-) -> tuple[float, Mapping[int, Mapping[tuple[str, str], float]], list[float]]:
-    """The intercept, per ``scope`` the weight of each predictor and category, and the slopes of ``numbers``."""
+def _penalized_fit(
+    cells: DataFrame, scope: Column, prior_rows: int, numbers: Mapping[str, Column]
+) -> tuple[Mapping[int, Mapping[tuple[str, str], float]], list[float]]:
+    """Per ``scope``, the weight of each predictor and category, and the unpenalized factors of ``numbers``.
+
+    The penalty is given as prior rows, which act like a ridge (Greenland and Mansournia 2015). Spark's own
+    would be scaled by each category's frequency, and rare ones would then slow the solver several times.
+    """
     terms = predictors.category_terms(CHURN_FEATURES, scope)
     vocabulary = predictors.all_terms(cells, terms)
-    examples = predictors.with_features(cells, terms, vocabulary, numbers).withColumn("label", F.expr("int(churned)"))
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, **SOLVER)
-    model = predictors.fit_model(learner, examples)
-    coefficients, weights = model.coefficients.toArray().tolist(), defaultdict(dict)
+    outcomes = (([term], label, prior_rows // 2) for term in vocabulary for label in (0, 1))
+    prior = local_table(cells.sparkSession, outcomes, "terms array<string>, label int, weight bigint")
+    observed = cells.withColumns({"terms": terms, "label": F.col("churned").cast("int"), **numbers})
+    rows = stack([observed, prior]).fillna(0, list(numbers)).coalesce(cells.rdd.getNumPartitions())
+
+    learner = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=MAX_SOLVER_STEPS)
+    examples = predictors.with_features(rows, F.col("terms"), vocabulary, list(map(F.col, numbers)))
+    coefficients, weights = predictors.fit_model(learner, examples).coefficients.toArray().tolist(), defaultdict(dict)
     for term, weight in zip(vocabulary, coefficients):
         owner, name, category = term.split("=", 2)
         weights[int(owner)][name, category] = weight
-    return model.intercept, weights, coefficients[len(vocabulary) :]
+    return weights, coefficients[len(vocabulary) :]
 
 
 def _corrected(start: Scorecard, slope: float, shift: float, corrections: Mapping[tuple[str, str], float]) -> Scorecard:

@@ -120,7 +120,8 @@ def serve_chosen_classifier(
     """
     outputs = job_outputs(spark, inputs, "serve_chosen_classifier", output_dir)
     if classifier_dir is None:
-        churn_model_selection(spark, inputs, cutoffs=cutoffs, output_dir=outputs.folder)
+        if churn_model_selection(spark, inputs, cutoffs=cutoffs, output_dir=outputs.folder).where("chosen").isEmpty():
+            raise ModelError("No churn classifier was chosen, as there are too few contracts of each outcome.")
     classifier = classifier_store.load_tuned_classifier(spark, classifier_dir or outputs.path(CHOSEN_CLASSIFIER))
     scores = classifier.predict(labelled_rows(model_rows(Catalog(spark, inputs)))).select(
         "contract_id",

@@ -82,7 +82,8 @@ def stored_label_check(
         outputs = job_outputs(spark, inputs, "stored_label_check", output_dir)
         if train_segments(spark, inputs, output_dir=outputs.folder).isEmpty():
             return local_table(spark, [], _LABEL_CHECK_SCHEMA)
-        clustered_dir, located = outputs.path(CLUSTERED_ROWS), replace(located, model_dir=outputs.path("models"))
+        clustered_dir = outputs.path(CLUSTERED_ROWS)
+        located = replace(located, model_dir=outputs.path("models"), model_version=None)
     models = {
         "trained": current_model(Catalog(spark, located), required=True),
         "served": current_model(Catalog(spark, replace(located, model_dir=None, model_version=None))),

@@ -104,7 +104,7 @@ def score_configured_model(
     if located.model_dir is None:
         outputs = job_outputs(spark, inputs, "score_configured_model", output_dir)
         train_configured_model(spark, inputs, output_dir=outputs.folder)
-        located = replace(located, model_dir=outputs.path("models"))
+        located = replace(located, model_dir=outputs.path("models"), model_version=None)
     segmentation = Segmentation(spark, located, model_required=True)
     catalog, model = segmentation.catalog, segmentation.model
     dictionary = ModelRegistry(spark, located.model_dir).dictionary(model.version)

@@ -25,9 +25,14 @@ TOKEN_ID = np.dtype("<u4")
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+def text_or_empty(name: str = "text") -> Column:
+    """The column as ``text``, with null read as the empty text."""
+    return F.coalesce(name, F.lit("")).alias("text")
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id``, as a long, and ``text``, with null read as the empty text."""
+    return documents.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.errors import SettingsError
-from retentia.llm.batches import TOKEN_ID, binaries, bounds_of, map_slices, owners, text_or_empty
+from retentia.llm.batches import TOKEN_ID, binaries, bounds_of, ids_and_texts, map_slices, owners
 from retentia.llm.packing_plan import plan_runs
 from retentia.llm.tokenizing import library_encoder
 from retentia.operators.ordering import with_rank
@@ -121,5 +121,5 @@ def _cut(documents: DataFrame, tokenizer: bytes, settings: PackingSettings) -> D
             "token_ids": binaries(ids, piece_bounds),
         }
 
-    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty())
+    rows = ids_and_texts(documents)
     return map_slices(rows, cut, "doc_id long, start long, length long, doc_tokens long, token_ids binary")

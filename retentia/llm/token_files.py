@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.errors import SettingsError
-from retentia.llm.batches import ship_library, slices, text_or_empty
+from retentia.llm.batches import ids_and_texts, ship_library, slices
 from retentia.llm.plane_format import PLANES, PlaneReader, PlaneWriter
 from retentia.llm.tokenizing import library_encoder
 from retentia.operators.ordering import running_totals
@@ -70,8 +70,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([entry])
 
     ship_library(spark)
-    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 

@@ -7,6 +7,7 @@ models are averaged after each pass.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.llm.batches import binaries, items_of, map_slices, owners, text_or_empty
+from retentia.llm.batches import binaries, ids_and_texts, items_of, map_slices, owners
 from retentia.llm.labelled import labelled_sample
 from retentia.llm.subwords import hashed_features
-from retentia.runtime import store
+from retentia.runtime import cached
 
 GOOD_SCORE = 0.3
 
@@ -67,9 +68,12 @@ def fit_quality_model(
     embeddings = np.random.default_rng(settings.seed).uniform(-spread, spread, shape).astype(np.float32)
     model = QualityModel(embeddings, np.zeros((settings.dimensions + 1, _CLASSES), np.float32), settings)
     if shards:
-        bags = store(_bags(sample, settings)).withColumn("shard", F.pmod("text_hash", F.lit(shards)).cast("int"))
-        for number in range(settings.passes):
-            model = _averaged_pass(bags.repartitionById(shards, "shard"), model, number)
+        hashed = sample.withColumn("text_hash", F.xxhash64("text"))
+        dealt = hashed.repartitionById(shards, F.pmod("text_hash", F.lit(shards)).cast("int"))
+        # Features are several times the size of their texts, so they are made where they are used and stay there.
+        with cached(_bags(dealt, settings)) as bags:
+            for number in range(settings.passes):
+                model = _averaged_pass(bags, model, number)
     return model
 
 
@@ -92,8 +96,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
         ]
         return {"doc_id": batch["doc_id"], "score": (1 + np.tanh((bias + np.mean(means, axis=0)) / 2)) / 2}
 
-    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    return map_slices(rows, score, "doc_id long, score double", max_bytes=_SLICE_BYTES)
+    return map_slices(ids_and_texts(documents), score, "doc_id long, score double", max_bytes=_SLICE_BYTES)
 
 
 def _bags(sample: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -113,18 +116,21 @@ def _bags(sample: DataFrame, settings: QualitySettings) -> DataFrame:
         }
 
     schema = "text_hash long, label int, buckets binary, shares binary"
-    return map_slices(sample.withColumn("text_hash", F.xxhash64("text")), bag, schema, max_bytes=_SLICE_BYTES)
+    return map_slices(sample, bag, schema, max_bytes=_SLICE_BYTES)
 
 
 def _averaged_pass(bags: DataFrame, model: QualityModel, number: int) -> QualityModel:
+    """The mean of the models that a pass over each partition of ``bags`` leads to."""
     start = bags.sparkSession.sparkContext.broadcast(model)
 
-    def train(shard: pa.Table) -> pa.Table:
-        trained = _descend(start.value, shard.sort_by("text_hash"), number)
-        layers = {"embeddings": [trained.embeddings.tobytes()], "output": [trained.output.tobytes()]}
-        return pa.table({"shard": shard["shard"][:1], **layers})
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            shard = pa.Table.from_batches(parts).sort_by("text_hash")
+            own = _descend(start.value, shard, number)
+            layers = {"embeddings": [own.embeddings.tobytes()], "output": [own.output.tobytes()]}
+            yield pa.record_batch({"first_hash": shard["text_hash"][:1].to_numpy(), **layers})
 
-    trained = sorted(bags.groupBy("shard").applyInArrow(train, "shard int, embeddings binary, output binary").collect())
+    trained = sorted(bags.mapInArrow(train, "first_hash long, embeddings binary, output binary").collect())
     start.unpersist()
     embeddings, output = (
         np.mean([np.frombuffer(row[layer], np.float32) for row in trained], axis=0)

@@ -150,8 +150,9 @@ def _with_salt(rows: DataFrame, other: DataFrame, key: Column, hot: Sequence) ->
 
 def _row_bytes(table: DataFrame) -> Column:
     arrays = [name for name, data_type in table.dtypes if data_type.startswith("array")]
+    fields = sum(data_type.count(",") + 1 for _, data_type in table.dtypes)
     parts = [
-        str(_BYTES_PER_FIELD * len(table.columns)),
+        str(_BYTES_PER_FIELD * fields),
         *(f"coalesce(octet_length({quoted(name)}), 0)" for name in columns_of_type(table, "string", "binary")),
         *(f"8 * coalesce(array_size({quoted(name)}), 0)" for name in arrays),
     ]

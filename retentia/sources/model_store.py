@@ -178,6 +178,8 @@ def _all_versions(catalog: Catalog, current: SegmentModel) -> Iterator[SegmentMo
         # A page is longer than any model, and its last version may be cut off, so the next page starts with that one.
         while len(page := modes.orderBy("model_version").take(2 * MODES_PER_PASS)) == 2 * MODES_PER_PASS:
             *whole, last = _models_of(page, SEGMENT_FEATURES)
+            if not whole:
+                raise ModelError(f"Model version {last.version} has more than {MAX_CLUSTERS} rows.")
             yield from whole
             modes = catalog.table("segment_modes").where(F.col("model_version") >= last.version)
         yield from _models_of(page, SEGMENT_FEATURES)

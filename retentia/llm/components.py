@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentia.operators.joins import join_measured
 from retentia.runtime import store
 
 
@@ -10,12 +11,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id reachable over ``links``, for all ids that reach a smaller one.
 
     ``links`` has two columns of ids. Each step only takes minima, which are combined before the
-    shuffle, and joins them back, which adaptive execution splits, so no neighbourhood is gathered.
+    shuffle, and joins them back under a salt, so no neighbourhood is gathered.
     The number of steps grows with the logarithm of the longest chain.
     """
     edges = store(_downward(links))
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(store(_large_star(edges))))
     return edges.toDF("doc_id", "component_id")
 
 
@@ -27,13 +28,14 @@ def _downward(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each node to the smallest id in its neighbourhood."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_measured(edges, store(least), ["low"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return _downward(edges.join(least, "high").selectExpr("if(low = least, high, low) AS node", "least"))
+    tied = join_measured(edges, store(least), ["high"])
+    return _downward(tied.selectExpr("if(low = least, high, low) AS node", "least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from retentia.errors import SettingsError
 from retentia.functions.columns import column
-from retentia.llm.batches import text_or_empty
+from retentia.llm.batches import ids_and_texts
 from retentia.llm.components import connected_components
 from retentia.llm.shingles import PARITY_WORDS, set_profiles, shared_grams
-from retentia.operators.joins import hot_keys, join_measured, join_salted
+from retentia.operators.joins import join_measured, join_salted
 from retentia.runtime import store
 
 DOCUMENTS_PER_TILE = 1_000
@@ -54,8 +54,8 @@ class JaccardJoin:
         copies = self.members.where("doc_id != representative").select("doc_id")
         needs = self.members.where("doc_id = representative AND n_shingles > 0")
         needs = needs.withColumn("least_shared", self._least_overlap())
-        self._sets = shared_grams(join_measured(texts, copies, ["doc_id"], "left_anti"), needs, settings.width)
-        self._segments = store(_segments(self._sets, settings.fragments))
+        self._sets = shared_grams(texts, copies, needs, settings.width)
+        self._segments = store(_cut_into_segments(self._sets, settings.fragments))
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives: ``doc_id``, the smaller ``other_id``, ``overlap`` and ``similarity``.
@@ -76,7 +76,7 @@ class JaccardJoin:
         centrality = F.struct(F.col("largest_partner") / F.col("n_shingles"), "doc_id")
         hub = F.max_by(F.struct("doc_id", "n_shingles", "largest_partner"), centrality).alias("other")
         hubs = prefixes.groupBy("gram").agg(hub, F.count("*").alias("sharers")).where("sharers > 1").drop("sharers")
-        spokes = store(prefixes.join(hubs, "gram"))
+        spokes = store(join_salted(prefixes, store(hubs), ["gram"], "inner"))
         to_hubs = spokes.where(_sizes_allow()).where("doc_id != other.doc_id").select("doc_id", "other.doc_id")
         stars = connected_components(self._verified(to_hubs).select("doc_id", "other_id"))
 
@@ -107,8 +107,8 @@ class JaccardJoin:
             F.max("is_outsider").alias("is_open"),
         )
         bitmaps = self._sets.selectExpr("doc_id", "n_shingles - size(grams) AS unshared", "parities")
-        contested = prefixes.join(lists.where("is_open"), "gram").where("largest_partner >= smallest")
-        contested = store(contested.drop("smallest", "is_open").join(bitmaps, "doc_id"))
+        listed = join_salted(prefixes, store(lists.where("is_open").drop("is_open")), ["gram"], "inner")
+        contested = store(listed.where("largest_partner >= smallest").drop("smallest").join(bitmaps, "doc_id"))
 
         outsiders = contested.where("is_outsider").withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
         own_tile = F.pmod(F.xxhash64("doc_id"), "tiles") + 1
@@ -128,7 +128,7 @@ class JaccardJoin:
         pairs = store(candidates.toDF("doc_id", "other_id").distinct())
         own = pairs.join(self._segments, "doc_id")
         others = self._segments.toDF("other_id", "other_shingles", "fragment", "other_grams")
-        partial = join_salted(own, others, ["other_id", "fragment"], "inner", hot_keys(pairs, "other_id"))
+        partial = join_salted(own, others, ["other_id", "fragment"], "inner")
         summed = partial.groupBy("doc_id", "other_id", F.expr("n_shingles + other_shingles AS both")).agg(
             F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("overlap")
         )
@@ -145,7 +145,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = Jacca
 
 
 def _one_text_per_id(documents: DataFrame) -> DataFrame:
-    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty())
+    texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull())
     repeated = store(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return texts
@@ -161,7 +161,7 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
     return store(matched.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")))
 
 
-def _segments(sets: DataFrame, fragments: int) -> DataFrame:
+def _cut_into_segments(sets: DataFrame, fragments: int) -> DataFrame:
     """Each document's grams per ``fragment``. The cuts are quantiles of one arbitrary gram of every document."""
     any_gram = F.get("grams", F.pmod(F.hash("doc_id"), F.size("grams")))
     quantiles = sets.agg(F.percentile_approx(any_gram, [cut / fragments for cut in range(fragments)])).first()[0]
@@ -180,4 +180,4 @@ def _sizes_allow() -> Column:
 
 def _labelled(rows: DataFrame, key: str, components: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` the component of the id in ``key``, which is that id itself if it has no other."""
-    return rows.join(components.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
+    return join_measured(rows, components.toDF(key, name), [key]).withColumn(name, F.coalesce(name, key))

@@ -1,8 +1,8 @@
 """The word shingles of a corpus, and their global order from the rarest to the most frequent.
 
 A shingle is known by a 64-bit hash. There are about as many as there are words in the corpus, so they
-cross the one shuffle that counts them packed into binary blocks, at some ten bytes each, and never as
-rows. Those that occur in a single document, usually the great majority, go no further.
+cross the one shuffle that counts them packed into binary blocks, one per batch of texts and share of
+the hashes. Those that occur in a single document, usually the great majority, go no further.
 """
 
 import hashlib
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retentia.llm.batches import binaries, bounds_of, items_of, map_slices, mixed, owners, run_bounds
+from retentia.operators.joins import PARTS_PER_TASK, join_measured
 from retentia.runtime import session_settings, shuffle_partitions, store
 
 SHINGLES_PER_TASK = 1_000_000
 PARITY_WORDS = 8
 
 # Shingles that several documents of a sample share are too frequent to be sent to one task. They
-# travel with their document instead, and come last in the order. No result depends on which they are.
+# travel with their document instead, and the sample gives their place in the order. Any order gives
+# the same links, so no result depends on the sample.
 HOT_SAMPLE = 0.002
 HOT_SAMPLE_DOCUMENTS = 4
 MAX_HOT_SHINGLES = 500_000
@@ -34,7 +36,7 @@ _LAST_CLASS = 63
 # Ids are scrambled by a Lehmer step before they are dealt out, which Spark and NumPy compute alike.
 _ID_MODULUS, _ID_FACTOR = 2**31 - 1, 950_706_376
 
-_BLOCKS = "task int, values binary, doc_ids binary"
+_BLOCKS = "share int, values binary, doc_ids binary"
 _SETS = "doc_id long, n_shingles long, grams array<long>, parities array<long>"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -80,67 +82,82 @@ def set_profiles(texts: DataFrame, width: int) -> DataFrame:
     return map_slices(texts, profile, "doc_id long, n_shingles long, digest binary")
 
 
-def shared_grams(texts: DataFrame, needs: DataFrame, width: int) -> DataFrame:
+def shared_grams(texts: DataFrame, copies: DataFrame, needs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and the sorted ``grams`` that also occur in another document, as a stored table.
 
-    ``needs`` gives each document's ``n_shingles`` and the ``least_shared`` with which it could still
-    be similar to another. Documents that share fewer are left out. ``parities`` is a bitmap in which
-    each gram flips one bit, so two sets differ in at least as many grams as their bitmaps do in bits.
+    The ids in ``copies`` are passed over. ``needs`` gives each other document's ``n_shingles`` and the
+    ``least_shared`` with which it could still be similar to another; one that shares fewer is left out.
+    ``parities`` is a bitmap in which each gram flips one bit, so two sets differ in at least as many
+    grams as their bitmaps do in bits.
     """
     spark = texts.sparkSession
     total = needs.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = max(math.ceil(total / SHINGLES_PER_TASK), min(shuffle_partitions(spark), math.ceil(total / 100_000)), 1)
-    hot = spark.sparkContext.broadcast(_hot_shingles(texts, width))
-
-    def deal(batch: pa.RecordBatch) -> dict:
-        hashes, bounds = shingle_sets(batch["text"], width)
-        doc_ids = batch["doc_id"].to_numpy()[owners(bounds)]
-        address = np.where(_among(hashes, hot.value), mixed(doc_ids.astype(np.uint64)), hashes)
-        return _packed(address % tasks, hashes, doc_ids)
-
-    def count(blocks: pa.Table) -> pa.Table:
-        hashes, doc_ids = _unpacked(blocks)
-        distinct = pa.array(hashes).dictionary_encode().indices.to_numpy()
-        frequency = np.bincount(distinct)[distinct]
-        classes = np.where(_among(hashes, hot.value), _LAST_CLASS, np.minimum(2 * np.log2(frequency), _LAST_CLASS))
-        shared = classes > 0
-        grams = (classes[shared].astype(np.uint64) << _HASH_BITS) | (hashes[shared] >> (64 - _HASH_BITS))
-        return pa.table(_packed(_home(doc_ids[shared], tasks), grams, doc_ids[shared]))
-
-    def gather(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
-        grams, doc_ids = _unpacked(blocks)
-        order = np.argsort(doc_ids, kind="stable")
-        first, last = (np.searchsorted(doc_ids[order], sizes["doc_id"].to_numpy(), side) for side in ("left", "right"))
-        may_link = last - first >= sizes["least_shared"].to_numpy()
-        spans = zip(first[may_link], last[may_link], strict=True)
-        sets = [np.sort(grams[order[start:end]]).view(np.int64) for start, end in spans]
-        return (
-            sizes.filter(may_link)
-            .select(["doc_id", "n_shingles"])
-            .append_column("grams", pa.array(sets, pa.list_(pa.int64())))
-            .append_column("parities", pa.array(list(map(_parities, sets)), pa.list_(pa.int64())))
-        )
-
-    def by_task(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(tasks, "task").groupBy("task")
-
-    counted = by_task(map_slices(texts, deal, _BLOCKS)).applyInArrow(count, _BLOCKS)
-    homes = needs.withColumn("task", _home(F.col("doc_id"), tasks).cast("int"))
-    sets = by_task(counted).cogroup(by_task(homes)).applyInArrow(gather, _SETS)
+    shares = max(math.ceil(total / SHINGLES_PER_TASK), min(shuffle_partitions(spark), math.ceil(total / 100_000)), 1)
+    originals, sample = (
+        join_measured(rows, copies, ["doc_id"], "left_anti") for rows in (texts, texts.sample(HOT_SAMPLE, seed=0))
+    )
+    hot = spark.sparkContext.broadcast(_hot_shingles(sample, width))
+
+    def by_share(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(shares, PARTS_PER_TASK * shuffle_partitions(spark)), "share").groupBy("share")
+
+    dealt = map_slices(originals, lambda batch: _deal(batch, width, hot.value, shares), _BLOCKS)
+    counted = by_share(dealt).applyInArrow(lambda blocks: _count(blocks, hot.value, shares), _BLOCKS)
+    homes = needs.withColumn("share", _home(F.col("doc_id"), shares).cast("int"))
+    sets = by_share(counted).cogroup(by_share(homes)).applyInArrow(_gather, _SETS)
     # The shuffle of all shingles is by far the largest, and of no use once its result is stored.
     with session_settings(spark, _DROP_SHUFFLE_FILES):
         return store(sets)
 
 
-def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
+def _deal(batch: pa.RecordBatch, width: int, hot: pa.Table, shares: int) -> dict:
+    """Put each shingle into the share in which it is counted."""
+    hashes, bounds = shingle_sets(batch["text"], width)
+    doc_ids = batch["doc_id"].to_numpy()[owners(bounds)]
+    address = np.where(_estimates(hashes, hot) > 0, mixed(doc_ids.astype(np.uint64)), hashes)
+    return _packed(address % shares, hashes, doc_ids)
+
+
+def _count(blocks: pa.Table, hot: pa.Table, shares: int) -> pa.Table:
+    """Turn the shingles that several documents share into grams, and send these to their documents."""
+    hashes, doc_ids = _unpacked(blocks)
+    distinct = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    estimates = _estimates(hashes, hot)
+    frequency = np.where(estimates > 0, estimates, np.bincount(distinct)[distinct])
+    classes = np.minimum(2 * np.log2(frequency), _LAST_CLASS)
+    shared = classes > 0
+    grams = (classes[shared].astype(np.uint64) << _HASH_BITS) | (hashes[shared] >> (64 - _HASH_BITS))
+    return pa.table(_packed(_home(doc_ids[shared], shares), grams, doc_ids[shared]))
+
+
+def _gather(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
+    """Put together the grams of each document that has enough of them."""
+    grams, doc_ids = _unpacked(blocks)
+    order = np.argsort(doc_ids, kind="stable")
+    first, last = (np.searchsorted(doc_ids[order], sizes["doc_id"].to_numpy(), side) for side in ("left", "right"))
+    may_link = last - first >= sizes["least_shared"].to_numpy()
+    spans = zip(first[may_link], last[may_link], strict=True)
+    sets = [np.sort(grams[order[start:end]]).view(np.int64) for start, end in spans]
+    return (
+        sizes.filter(may_link)
+        .select(["doc_id", "n_shingles"])
+        .append_column("grams", pa.array(sets, pa.list_(pa.int64())))
+        .append_column("parities", pa.array(list(map(_parities, sets)), pa.list_(pa.int64())))
+    )
+
+
+def _hot_shingles(sample: DataFrame, width: int) -> pa.Table:
+    """The ``hash`` of each hot shingle, and an ``estimate`` of its documents."""
+
     def count(batch: pa.RecordBatch) -> dict:
         hashes, documents = np.unique(shingle_sets(batch["text"], width)[0], return_counts=True)
         return {"hash": hashes.view(np.int64), "documents": documents}
 
-    sampled = map_slices(texts.sample(HOT_SAMPLE, seed=0), count, "hash long, documents long")
+    sampled = map_slices(sample, count, "hash long, documents long")
     counts = sampled.groupBy("hash").agg(F.sum("documents").alias("documents"))
     hottest = counts.where(F.col("documents") >= HOT_SAMPLE_DOCUMENTS).orderBy(F.desc("documents"))
-    return hottest.limit(MAX_HOT_SHINGLES).toArrow()["hash"].to_numpy().view(np.uint64)
+    estimate = (F.col("documents") / HOT_SAMPLE).alias("estimate")
+    return hottest.limit(MAX_HOT_SHINGLES).select("hash", estimate).toArrow()
 
 
 def _parities(grams: np.ndarray) -> np.ndarray:
@@ -148,21 +165,22 @@ def _parities(grams: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(grams % bits, minlength=bits) % 2).view(np.int64)
 
 
-def _home[Ids: (Column, np.ndarray)](doc_ids: Ids, tasks: int) -> Ids:
-    """The task that gathers each document's grams."""
-    return (doc_ids % _ID_MODULUS + _ID_MODULUS) * _ID_FACTOR % _ID_MODULUS % tasks
+def _home[Ids: (Column, np.ndarray)](doc_ids: Ids, shares: int) -> Ids:
+    """The share in which each document's grams are gathered."""
+    return (doc_ids % _ID_MODULUS + _ID_MODULUS) * _ID_FACTOR % _ID_MODULUS % shares
 
 
-def _among(hashes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(hashes), pa.array(chosen)).to_numpy(zero_copy_only=False)
+def _estimates(hashes: np.ndarray, hot: pa.Table) -> np.ndarray:
+    """The estimated documents of each shingle that is hot, and 0 for the others."""
+    return hot["estimate"].take(pc.index_in(hashes.view(np.int64), hot["hash"])).fill_null(0).to_numpy()
 
 
-def _packed(task: np.ndarray, values: np.ndarray, doc_ids: np.ndarray) -> dict:
-    """One block per task. A document's entries stay together, so the shuffle compresses its repeated id away."""
-    order = np.argsort(task.astype(np.min_scalar_type(task.max(initial=0))), kind="stable")
-    bounds = run_bounds(task[order])
+def _packed(share: np.ndarray, values: np.ndarray, doc_ids: np.ndarray) -> dict:
+    """One block per share. A document's entries stay together, so the shuffle compresses its repeated id away."""
+    order = np.argsort(share.astype(np.min_scalar_type(share.max(initial=0))), kind="stable")
+    bounds = run_bounds(share[order])
     return {
-        "task": task[order[bounds[:-1]]].astype(np.int32),
+        "share": share[order[bounds[:-1]]].astype(np.int32),
         "values": binaries(values[order], bounds),
         "doc_ids": binaries(doc_ids[order], bounds),
     }

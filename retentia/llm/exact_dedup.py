@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retentia.functions.columns import column
 from retentia.llm.batches import map_slices, ship_library, text_or_empty
 from retentia.llm.fuse_filter import FuseFilter, build_filter
-from retentia.operators.joins import join_measured, stack
+from retentia.operators.joins import join_measured, join_salted, stack
 from retentia.runtime import scratch_path, shuffle_partitions, store
 
 KEY_DIGITS = 15
@@ -92,11 +92,12 @@ def deduplicate(documents: DataFrame, batches: int = 2) -> DataFrame:
     Other columns are ignored, and no rows give no rows.
     """
     snapshots, decisions = [], []
-    parts = _id_ranges(documents, batches)
-    for part in parts:
-        folder = None if part is parts[-1] else scratch_path(documents.sparkSession, "snapshot")
-        decisions.append(ingest_batch(part, snapshots, folder))
-        snapshots.append(Snapshot(folder, part))
+    *older, newest = _id_ranges(documents, batches)
+    for batch in older:
+        snapshot = Snapshot(scratch_path(documents.sparkSession, "snapshot"), batch)
+        decisions.append(ingest_batch(batch, snapshots, snapshot.folder))
+        snapshots.append(snapshot)
+    decisions.append(ingest_batch(newest, snapshots))
     decided, group = store(stack(decisions)), ["keep_id", "text_sha256"]
     sizes = store(decided.where(F.col("keep_id").isNotNull()).groupBy(*group).count().where("count > 1"))
     return join_measured(decided, sizes, group).selectExpr(
@@ -106,24 +107,27 @@ def deduplicate(documents: DataFrame, batches: int = 2) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that ``deduplicate`` keeps, with all their columns. Of repeats of a kept row, one stays."""
-    grouped = store(deduplicate(documents, batches).where("group_size > 1").select("doc_id", "text_sha256", "kept"))
-    verdicts = store(grouped.groupBy("doc_id").agg(F.collect_set(F.struct("text_sha256", "kept")).alias("verdicts")))
-    rows = documents.select("doc_id", "text", F.struct(*map(column, documents.columns)).alias("row"))
-    judged = join_measured(rows, verdicts, ["doc_id"]).withColumn(
-        "kept", F.try_element_at(F.map_from_entries("verdicts"), _digest())
-    )
-    unique = judged.where(F.col("kept").isNull()).select("row")
-    first_of_group = judged.where("kept").groupBy("doc_id", _digest()).agg(F.first("row").alias("row")).select("row")
-    return unique.union(first_of_group).select("row.*")
+    counted = deduplicate(documents, batches).where("group_size > 1").groupBy("doc_id", "text_sha256", "kept").count()
+    surplus = store(counted.where("NOT kept OR count > 1"))
+    per_id = store(surplus.groupBy("doc_id").agg(F.listagg("text_sha256", " ").alias("digests")))
+    rows = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("row"))
+    stays = F.col("digests").isNull() | ~F.col("digests").contains(_digest("row.text"))
+    kept = join_measured(rows, per_id, ["doc_id"]).where(stays).select("row.*")
+
+    repeated = surplus.where("kept")
+    if repeated.isEmpty():
+        return kept
+    repeats = join_measured(rows, repeated, ["doc_id"], "inner").where(F.col("text_sha256") == _digest("row.text"))
+    return kept.union(repeats.dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))
 
 
-def _normalized() -> Column:
+def _normalized(text: str = "text") -> Column:
     """Single blanks, which are most of the white space, are not matched and so not copied."""
-    return F.regexp_replace(text_or_empty(), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+    return F.regexp_replace(text_or_empty(text), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
 
 
-def _digest() -> Column:
-    return F.sha2(_normalized(), 256)
+def _digest(text: str = "text") -> Column:
+    return F.sha2(_normalized(text), 256)
 
 
 def _key() -> Column:
@@ -194,5 +198,5 @@ def _compare_bytes(texts: DataFrame, batch_age: int) -> DataFrame:
     originals = texts.groupBy("text").agg(F.min(F.struct("age", "doc_id"))["doc_id"].alias("keep_id"))
     digest = F.sha2("text", 256)
     incoming = texts.where(F.col("age") == batch_age).withColumn("text_sha256", digest)
-    matched = join_measured(incoming, store(originals.withColumn("text_sha256", digest)), ["text_sha256", "text"])
+    matched = join_salted(incoming, store(originals.withColumn("text_sha256", digest)), ["text_sha256", "text"])
     return matched.select("doc_id", "text_sha256", "keep_id").distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.errors import ModelError
-from retentia.llm.batches import TOKEN_ID, binaries, bytes_of, items_of, map_slices, text_or_empty
+from retentia.llm.batches import TOKEN_ID, binaries, bytes_of, ids_and_texts, items_of, map_slices
 from retentia.llm.tokenizing import WordwiseEncoder
 
 # How the public byte-level vocabularies split a text into the pieces that are encoded separately.
@@ -26,6 +26,9 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 
 REMEMBERED_PAIRS = 600_000
 
+_ENCODED = "doc_id long, token_ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 
 def encode_documents(documents: DataFrame, ranks_file: bytes) -> DataFrame:
     """``doc_id`` and ``token_ids`` (binary, little-endian 32-bit) by the ranks of a ``.tiktoken`` file.
@@ -34,12 +37,7 @@ def encode_documents(documents: DataFrame, ranks_file: bytes) -> DataFrame:
     empty text has no ids; a text of any length is encoded whole. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def encode(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "token_ids": binaries(*_text_encoder(shared.value).encode(batch["text"]))}
-
-    rows = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    return map_slices(rows, encode, "doc_id long, token_ids binary")
+    return map_slices(ids_and_texts(documents), lambda batch: _encoded(batch, shared.value), _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
@@ -48,16 +46,15 @@ def decode_documents(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     Null ids count as none. An id that the vocabulary lacks decodes to the replacement character.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(ranks_file)
+    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
+    return map_slices(rows, lambda batch: _decoded(batch, shared.value), _DECODED, sized_by="token_ids")
 
-    def decode(batch: pa.RecordBatch) -> dict:
-        spellings = _spellings(shared.value)
-        ids, bounds = items_of(batch["token_ids"], TOKEN_ID)
-        data, token_bounds = bytes_of(spellings.take(np.minimum(ids, len(spellings) - 1)))
-        decoded = binaries(data, token_bounds[bounds])
-        return {"doc_id": batch["doc_id"], "token_ids": batch["token_ids"], "decoded": decoded}
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
-    return map_slices(rows, decode, "doc_id long, token_ids binary, decoded binary", sized_by="token_ids")
+def encode_and_decode(documents: DataFrame, ranks_file: bytes) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task instead of two."""
+    shared = documents.sparkSession.sparkContext.broadcast(ranks_file)
+    texts = ids_and_texts(documents)
+    return map_slices(texts, lambda batch: _decoded(_encoded(batch, shared.value), shared.value), _DECODED)
 
 
 def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
@@ -131,6 +128,17 @@ class BacktrackingEncoder:
         return parts == ([left, right] if left else [right])
 
 
+def _encoded(batch: pa.RecordBatch, ranks_file: bytes) -> dict:
+    return {"doc_id": batch["doc_id"], "token_ids": binaries(*_text_encoder(ranks_file).encode(batch["text"]))}
+
+
+def _decoded(batch: pa.RecordBatch | dict, ranks_file: bytes) -> dict:
+    spellings = _spellings(ranks_file)
+    ids, bounds = items_of(batch["token_ids"], TOKEN_ID)
+    data, token_bounds = bytes_of(spellings.take(np.minimum(ids, len(spellings) - 1)))
+    return {"doc_id": batch["doc_id"], "token_ids": batch["token_ids"], "decoded": binaries(data, token_bounds[bounds])}
+
+
 @lru_cache(maxsize=1)
 def _text_encoder(ranks_file: bytes) -> WordwiseEncoder:
     encoder = BacktrackingEncoder(parse_ranks(ranks_file))

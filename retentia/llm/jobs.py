@@ -112,8 +112,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded bytes."""
     ranks = read_vocabulary(BYTE_PAIR_RANKS, tokenizer_dir)
-    encoded = byte_pairs.encode_documents(read_table(spark, folder, "documents"), ranks)
-    return byte_pairs.decode_documents(encoded, ranks).select(
+    return byte_pairs.encode_and_decode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         _token_count(),
         F.sha2("token_ids", 256).alias("ids_sha256"),

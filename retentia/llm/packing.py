@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from retentia.errors import SettingsError
 from retentia.llm.batches import TOKEN_ID, binaries, bounds_of, ids_and_texts, map_slices, owners
-from retentia.llm.packing_plan import plan_runs
+from retentia.llm.packing_plan import lay_out, plan_runs
 from retentia.llm.tokenizing import library_encoder
+from retentia.operators.joins import join_measured
 from retentia.operators.ordering import with_rank
 from retentia.runtime import collect_bounded, local_table, store
 
@@ -21,16 +22,20 @@ class PackingSettings:
 
     The solver combines up to ``depth`` pieces and sees lengths rounded up to a multiple of ``step``,
     which costs less than ``step`` ids of padding per piece and shrinks the problem by ``step`` squared.
+    Beyond that, a share ``max_padding`` is accepted to keep pieces whole; with infinity, none is ever split.
     """
 
     window: int = 2048
     end_id: int = 1
     depth: int = 3
     step: int = 4
+    max_padding: float = 0.002
 
     def __post_init__(self) -> None:
         if min(self.window, self.depth, self.step) < 1 or self.window % self.step:
             raise SettingsError("window, depth and step must be positive, and step must divide window.")
+        if not self.max_padding >= 0:
+            raise SettingsError("max_padding must be 0 or more.")
 
 
 @dataclass(frozen=True)
@@ -63,16 +68,21 @@ class Packing:
 def pack_documents(documents: DataFrame, tokenizer: bytes, settings: PackingSettings = PackingSettings()) -> Packing:
     """Tokenize every row, cut it into whole windows and a remainder, and give each piece its place.
 
-    A null or empty text is the end id alone, and a text of any length is kept whole. Repeated rows
+    Remainders that fit together badly, such as many copies of just over half a window, are split once
+    more. A null or empty text is the end id alone, and a text of any length loses no id. Repeated rows
     and rows without ``doc_id`` are packed like any other; pieces of equal size are placed in the order
     of ``doc_id``. Other columns are ignored, and no rows give no pieces.
     """
     pieces = store(_cut(documents, tokenizer, settings).withColumn("piece_id", F.monotonically_increasing_id()))
-    return Packing(pieces, place_pieces(pieces, settings), settings.window)
+    positions = _positions(pieces, settings)
+    crossing = store(positions.where("head < length").select("piece_id", "head"))
+    if not crossing.isEmpty():
+        pieces = _split(pieces, crossing)
+    return Packing(pieces, _places(positions, settings.window), settings.window)
 
 
-def place_pieces(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
-    """``piece_id``, ``sequence_id`` and ``offset`` for stored pieces no longer than the window.
+def _positions(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
+    """Each piece's ``position`` along all sequences, and its ``head``: the ids that fit before the next border.
 
     Only the histogram is collected. The plan says where the n-th piece of each size goes, so the
     pieces are numbered within their size, however many share it, and look their place up.
@@ -80,29 +90,49 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings) -> DataFrame:
     size = F.expr(f"(length + {settings.step - 1}) div {settings.step}")
     sized = pieces.select("piece_id", "doc_id", "start", "length", size.alias("size"))
     numbered = with_rank(sized, ["size"], ["doc_id", "start", "piece_id"], "number")
-    within_run = F.col("number") - 1 - F.col("pieces_before")
-    placed = numbered.join(F.broadcast(_plan(sized, settings)), "size").where(
-        within_run.between(0, F.col("per_sequence") * F.col("sequences") - 1)
+    return (
+        numbered.join(F.broadcast(_plan(sized, settings)), "size")
+        .withColumn("in_stripe", F.expr("number - 1 - pieces_before"))
+        .where("in_stripe BETWEEN 0 AND pieces - 1")
+        .withColumn("position", F.expr("origin + in_stripe div together * stride") * settings.step)
+        .withColumn("head", F.least("length", settings.window - F.col("position") % settings.window))
     )
-    sequence_id = F.col("first_sequence") + F.call_function("div", within_run, F.col("per_sequence"))
-    in_order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "number")
-    offset = F.sum("length").over(in_order) - F.col("length")
-    return placed.withColumn("sequence_id", sequence_id).select("piece_id", "sequence_id", offset.alias("offset"))
 
 
 def _plan(sized: DataFrame, settings: PackingSettings) -> DataFrame:
-    """The runs as a table. Their number is bounded by the window, whatever the size of the corpus."""
-    histogram = np.zeros(settings.window // settings.step + 1, np.int64)
+    """The stripes as a table. Their number is bounded by the window, whatever the size of the corpus."""
+    capacity = settings.window // settings.step
+    histogram = np.zeros(capacity + 1, np.int64)
     for size, count in collect_bounded(sized.groupBy("size").count(), len(histogram), "piece sizes"):
         histogram[size] = count
     rows, placed = [], [0] * len(histogram)
-    for run in plan_runs(histogram, settings.depth):
-        rows.append((*run, placed[run.size]))
-        placed[run.size] += run.per_sequence * run.sequences
-    schema = "size long, per_sequence long, first_sequence long, sequences long, pieces_before long"
+    for stripe in lay_out(plan_runs(histogram, settings.depth), capacity, settings.max_padding):
+        rows.append((*stripe, placed[stripe.size]))
+        placed[stripe.size] += stripe.pieces
+    schema = "size long, pieces long, together long, origin long, stride long, pieces_before long"
     return local_table(sized.sparkSession, rows, schema)
 
 
+def _parts(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``head`` and any rest, which lies ``skip`` ids further on and has the complement of its id."""
+    parts = "stack(2, piece_id, 0L, head, ~piece_id, head, length - head) AS (part_id, skip, part_length)"
+    stacked = pieces.selectExpr("*", parts).where("part_length > 0").drop("piece_id", "length")
+    return stacked.withColumnsRenamed({"part_id": "piece_id", "part_length": "length"})
+
+
+def _places(positions: DataFrame, window: int) -> DataFrame:
+    parts = _parts(positions).withColumn("sequence_id", F.expr(f"(position + skip) div {window}"))
+    in_order = Window.partitionBy("sequence_id").orderBy("position", F.desc("size"), "number")
+    return parts.select("piece_id", "sequence_id", (F.sum("length").over(in_order) - F.col("length")).alias("offset"))
+
+
+def _split(pieces: DataFrame, crossing: DataFrame) -> DataFrame:
+    headed = join_measured(pieces, crossing, ["piece_id"]).withColumn("head", F.coalesce("head", "length"))
+    first, count = ((F.col(name) * TOKEN_ID.itemsize).cast("int") for name in ("skip", "length"))
+    moved = {"start": F.expr("start + skip"), "token_ids": F.substring("token_ids", first + 1, count)}
+    return _parts(headed).withColumns(moved).select(pieces.columns)
+
+
 def _cut(documents: DataFrame, tokenizer: bytes, settings: PackingSettings) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 

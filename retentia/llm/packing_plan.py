@@ -22,6 +22,19 @@ class Run(NamedTuple):
     sequences: int
 
 
+class Stripe(NamedTuple):
+    """``pieces`` of one size, ``together`` at a time, at every ``stride`` from ``origin``.
+
+    Positions count along all sequences laid end to end.
+    """
+
+    size: int
+    pieces: int
+    together: int
+    origin: int
+    stride: int
+
+
 class _OpenSequences(NamedTuple):
     room: int
     first: int
@@ -49,6 +62,34 @@ def plan_runs(histogram: np.ndarray, depth: int) -> list[Run]:
     return [*runs, *_best_fit(left, sequences)]
 
 
+def lay_out(runs: list[Run], capacity: int, max_padding: float) -> list[Stripe]:
+    """The ``runs`` as stripes that leave at most a share ``max_padding`` of room, and under one sequence more.
+
+    If the runs leave more, the emptiest sequences are given up. Their pieces follow the other
+    sequences end to end, and one that then crosses a border has to be cut there.
+    """
+    if not runs:
+        return []
+    size, per_sequence, first, sequences = np.array(runs).T
+    # Between two neighbouring borders, all sequences hold the same sizes.
+    borders = np.unique([first, first + sequences])
+    opening, closing = np.searchsorted(borders, [first, first + sequences])
+    changes = np.zeros(len(borders), np.int64)
+    np.add.at(changes, opening, size * per_sequence)
+    np.subtract.at(changes, closing, size * per_sequence)
+    kept = _kept_sequences(np.diff(borders), np.cumsum(changes)[:-1], capacity, max_padding)
+    kept_before = [0, *np.cumsum(kept).tolist()]
+
+    stripes, end = [], kept_before[-1] * capacity
+    for run, low, high in zip(runs, opening, closing, strict=True):
+        staying = run.per_sequence * (kept_before[high] - kept_before[low])
+        moving = run.per_sequence * run.sequences - staying
+        stripes.append(Stripe(run.size, staying, run.per_sequence, kept_before[low] * capacity, capacity))
+        stripes.append(Stripe(run.size, moving, 1, end, run.size))
+        end += moving * run.size
+    return [stripe for stripe in stripes if stripe.pieces]
+
+
 def exact_fillings(room: int, depth: int, smallest: int = 1) -> Iterator[tuple[int, ...]]:
     """Every way to write ``room`` as a sum of at most ``depth`` ascending sizes."""
     yield (room,)
@@ -118,6 +159,14 @@ class _ActiveSet:
         self.repeats, self.columns = self.repeats[others], self.columns[others]
 
 
+def _kept_sequences(counts: np.ndarray, fills: np.ndarray, capacity: int, max_padding: float) -> np.ndarray:
+    """The ``counts`` of the fullest groups whose room is tolerable, and 0 for the others if that saves a sequence."""
+    room, fullest_first = counts * (capacity - fills), np.argsort(-fills, kind="stable")
+    is_loose = np.zeros(len(counts), bool)
+    is_loose[fullest_first] = np.cumsum(room[fullest_first]) > max_padding * (counts @ fills)
+    return counts * ~is_loose if room[is_loose].sum() >= capacity else counts
+
+
 def _best_fit(histogram: np.ndarray, next_sequence: int) -> Iterator[Run]:
     """Best fit, largest first, on whole groups of equally full sequences at a time."""
     capacity, groups = len(histogram) - 1, set()

@@ -1,5 +1,6 @@
 """Packing keeps every id exactly once and leaves little room unused."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from retentia.errors import SettingsError
 from retentia.llm.jobs import PACKING_TOKENIZER
 from retentia.llm.packing import PackingSettings, pack_documents
-from retentia.llm.packing_plan import exact_fillings, plan_runs, solve_repeats
+from retentia.llm.packing_plan import exact_fillings, lay_out, plan_runs, solve_repeats
 from retentia.llm.tokenizing import read_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, in_any_order, library_ids, prose
 
@@ -55,6 +56,42 @@ def test_least_squares_finds_what_best_fit_misses():
     assert max(run.first_sequence + run.sequences for run in plan_runs(histogram, 3)) == 100
 
 
+@settings(deadline=None, database=None)
+@given(histograms, st.sampled_from([0, 0.01, 0.2]))
+def test_a_layout_holds_every_piece_within_the_accepted_padding(histogram, max_padding):
+    capacity, placed, filled = len(histogram) - 1, np.zeros_like(histogram), Counter()
+    for stripe in lay_out(plan_runs(histogram, 3), capacity, max_padding):
+        placed[stripe.size] += stripe.pieces
+        for piece in range(stripe.pieces):
+            position = stripe.origin + piece // stripe.together * stripe.stride
+            filled.update(cell // capacity for cell in range(position, position + stripe.size))
+    assert (placed == histogram).all()
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values(), default=0) <= capacity
+    assert len(filled) * capacity < (1 + max_padding) * filled.total() + capacity
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_over_half_a_window_are_split_rather_than_padded(spark, tokenizer):
+    texts = [prose(n if n % 10 == 0 else 0, 38 + n % 3) for n in range(200)]
+    encoded = library_ids(tokenizer, texts, 1)
+    window = 4 * (min(map(len, encoded)) // 2 - 1)
+    given = documents(spark, list(enumerate(texts)))
+    whole = pack_documents(given, tokenizer, PackingSettings(window, max_padding=math.inf))
+    assert whole.pieces.count() == whole.sequences().count() == len(texts)
+
+    packing = pack_documents(given, tokenizer, PackingSettings(window))
+    pieces = packing.pieces.join(packing.places, "piece_id").collect()
+    rejoined, filled = [[] for _ in texts], Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.length) == (len(rejoined[piece.doc_id]), len(ids_of(piece.token_ids)))
+        rejoined[piece.doc_id] += ids_of(piece.token_ids)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert rejoined == encoded
+    assert max(filled.values()) <= window and filled.total() > 0.97 * window * len(filled)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_pieces_tile_both_documents_and_sequences(spark, tokenizer):
     rows = [*ODD_ROWS, *((100 + n, prose(n, n % 90)) for n in range(300)), *((500 + n, "a copy") for n in range(150))]

@@ -24,6 +24,7 @@ from retentia.operators.ordering import running_totals
 from retentia.sources.filesystem import Location
 
 _MANIFEST = "shard long, file string, n_documents long, n_ids long, n_bytes long"
+_RANGE_KEY_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([entry])
 
     ship_library(spark)
-    ordered = ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
+    _in_id_order(documents).mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +101,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(read_shards, "doc_id long, start long, token_ids binary")
 
 
+def _in_id_order(documents: DataFrame) -> DataFrame:
+    """Sorted ranges of rows. A frequent or missing id is spread by how its texts open, which keeps their order."""
+    ranges = ids_and_texts(documents).repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_KEY_CHARACTERS)))
+    return ranges.sortWithinPartitions("doc_id", "text")
+
+
 def _arrow_location(uri: str) -> tuple[FileSystem, str]:
     """Arrow knows Hadoop's scheme ``s3a`` as ``s3``."""
     scheme, _, rest = uri.partition(":")

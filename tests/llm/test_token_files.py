@@ -64,6 +64,14 @@ def test_a_corpus_is_read_back_in_id_order(spark, tmp_path, planes):
     assert read_manifest(spark, str(folder)).count() > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_an_id_are_spread_over_the_files(spark, tmp_path):
+    rows = [(n if n % 2 else None, prose(n, 20)) for n in range(800)]
+    write_token_files(documents(spark, rows), str(tmp_path), read_vocabulary(FILE_TOKENIZER))
+    sizes = [file.n_documents for file in read_manifest(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 def test_no_documents_give_an_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), read_vocabulary(FILE_TOKENIZER))
     assert read_token_files(spark, str(tmp_path)).count() == 0

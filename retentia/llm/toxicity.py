@@ -53,6 +53,7 @@ EXCEPTION_PHRASES = (
 _STEM_LENGTHS = range(3, 9)
 # One text vouches for a stem with at most this many different words.
 _WORDS_PER_TEXT = 3
+_CLEAN_TEXTS_PER_EXCEPTION = 3
 _NEW_TERM_WEIGHT = 16.0
 _EXPLAINED_LOGIT = 3.0
 _PRIOR_SPREAD = 5.0
@@ -96,7 +97,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` by the terms that mark toxic texts, then fit all weights, starting from the seed's.
 
-    ``labels`` has ``doc_id`` and ``label`` (1 for toxic). Without usable labels, the result is ``seed``.
+    Harmless words that merely begin with a toxic stem become exceptions. ``labels`` has ``doc_id`` and
+    ``label`` (1 for toxic). Without usable labels, the result is ``seed``.
     """
     sample = labelled_sample(documents, labels, settings.max_labelled_rows)
     lexicon = seed
@@ -106,7 +108,8 @@ def fit_lexicon(
         if not terms:
             break
         lexicon = _extended(lexicon, terms, missed)
-    return _reweighed(lexicon, sample)
+    harmless = _harmless_words(sample, lexicon, settings)
+    return _reweighed(replace(lexicon, exceptions=(*lexicon.exceptions, *harmless)), sample)
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
@@ -195,6 +198,25 @@ def _extended(lexicon: Lexicon, terms: Sequence[str], missed: DataFrame) -> Lexi
     return replace(lexicon, weights=weights)
 
 
+def _harmless_words(sample: DataFrame, lexicon: Lexicon, settings: LexiconSettings) -> list[str]:
+    """The words under the lexicon's stems that several clean texts use, and fewer toxic ones."""
+    stems = {term for term in lexicon.weights if term.endswith(STEM_MARK)}
+    shortest = _STEM_LENGTHS[0]
+    openings = {stem[:shortest] for stem in stems}
+
+    def stemmed_words(batch: pa.RecordBatch) -> dict:
+        words = [
+            [word for word in set(folded_words(text)) if word[:shortest] in openings and stems & set(_stems(word))]
+            for text in batch["text"].to_pylist()
+        ]
+        return {"label": batch["label"], "words": pa.array(words, pa.list_(pa.string()))}
+
+    used = map_slices(sample, stemmed_words, "label int, words array<string>").withColumn("word", F.explode("words"))
+    counts = used.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    harmless = counts.where(f"clean >= {_CLEAN_TEXTS_PER_EXCEPTION} AND clean > toxic")
+    return [row["word"] for row in harmless.orderBy(F.desc("clean"), "word").take(settings.max_new_terms)]
+
+
 def _stems(word: str) -> list[str]:
     return [word[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(word)]
 

@@ -68,6 +68,18 @@ def test_labels_teach_new_stems_and_acquit_seed_words(spark):
     assert kept == {number for number in range(400, 600) if number % 8}
 
 
+def test_a_harmless_word_under_a_toxic_stem_becomes_an_exception(spark):
+    def text(number: int) -> str:
+        marks = [f"zorb{prose(1_000 + 4 * number + n, 1)}" for n in range(4)] if number % 8 == 0 else []
+        return " ".join([prose(number, 100), *marks, "zorbing " * 5 * (number % 40 == 1)])
+
+    given = documents(spark, [(number, text(number)) for number in range(600)])
+    lexicon = fit_lexicon(given, labels(spark, [(number, int(number % 8 == 0)) for number in range(400)]))
+    kept = {row.doc_id for row in drop_toxic(given, lexicon).where("doc_id >= 400").collect()}
+    assert set(lexicon.exceptions) - set(SEED_LEXICON.exceptions) == {"zorbing"}
+    assert kept == {number for number in range(400, 600) if number % 8}
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_without_usable_labels_the_defaults_score(spark, rows):
     given, unusable = documents(spark, rows), labels(spark, [(1, None), (2, 7), (None, 1), (999, 1)])

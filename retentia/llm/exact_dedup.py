@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from retentia.functions.columns import column
 from retentia.llm.batches import map_slices, ship_library, text_or_empty
 from retentia.llm.fuse_filter import FuseFilter, build_filter
+from retentia.llm.id_sets import IdSet
 from retentia.operators.joins import join_measured, join_salted, stack
 from retentia.runtime import scratch_path, shuffle_partitions, store
 
@@ -70,7 +71,7 @@ def ingest_batch(batch: DataFrame, earlier: Sequence[Snapshot], snapshot_folder:
     hits = [_bucket_hits(groups.select("key"), snapshot) for snapshot in earlier]
 
     shared_keys = store(stack(rows.select("key") for rows in (groups.where("count > 1"), *hits)))
-    suspects = store(join_measured(keyed, shared_keys, ["key"], "left_semi").select("doc_id"))
+    suspects = join_measured(keyed, shared_keys, ["key"], "left_semi")
     sources = zip((*(snapshot.documents for snapshot in earlier), batch), (*hits, suspects), strict=True)
     texts = store(stack(_texts(rows, ids).withColumn("age", F.lit(age)) for age, (rows, ids) in enumerate(sources)))
     copies = store(_compare_bytes(texts, len(earlier)))
@@ -107,18 +108,19 @@ def deduplicate(documents: DataFrame, batches: int = 2) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that ``deduplicate`` keeps, with all their columns. Of repeats of a kept row, one stays."""
-    counted = deduplicate(documents, batches).where("group_size > 1").groupBy("doc_id", "text_sha256", "kept").count()
-    surplus = store(counted.where("NOT kept OR count > 1"))
-    per_id = store(surplus.groupBy("doc_id").agg(F.listagg("text_sha256", " ").alias("digests")))
-    rows = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("row"))
-    stays = F.col("digests").isNull() | ~F.col("digests").contains(_digest("row.text"))
-    kept = join_measured(rows, per_id, ["doc_id"]).where(stays).select("row.*")
-
-    repeated = surplus.where("kept")
+    decisions = deduplicate(documents, batches)
+    per_id = decisions.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    affected = store(per_id.agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).where("rows > 1 OR NOT kept"))
+    kept, repeated = IdSet(affected).others(documents), affected.where("kept")
     if repeated.isEmpty():
         return kept
-    repeats = join_measured(rows, repeated, ["doc_id"], "inner").where(F.col("text_sha256") == _digest("row.text"))
-    return kept.union(repeats.dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))
+
+    # An id with several rows does not say which of them stay, so these go by their texts.
+    repeated_ids, key = IdSet(repeated), ["doc_id", "text_sha256"]
+    staying = store(repeated_ids.members(decisions.where("kept").select(key)).distinct())
+    row = F.struct(*map(column, documents.columns)).alias("row")
+    repeats = repeated_ids.members(documents).select("doc_id", _digest().alias("text_sha256"), row)
+    return kept.union(join_measured(repeats, staying, key, "left_semi").dropDuplicates(key).select("row.*"))
 
 
 def _normalized(text: str = "text") -> Column:
@@ -186,7 +188,7 @@ def _bucket_hits(keys: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    rows = join_measured(documents.select("doc_id", "text"), wanted.select("doc_id"), ["doc_id"], "left_semi")
+    rows = IdSet(wanted).members(documents.select("doc_id", "text"))
     return rows.select(F.col("doc_id").cast("long"), _normalized().alias("text"))
 
 

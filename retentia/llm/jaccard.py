@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.errors import SettingsError
-from retentia.functions.columns import column
 from retentia.llm.batches import ids_and_texts
 from retentia.llm.components import connected_components
+from retentia.llm.id_sets import IdSet
 from retentia.llm.shingles import PARITY_WORDS, set_profiles, shared_grams
 from retentia.operators.joins import join_measured, join_salted
 from retentia.runtime import store
@@ -51,7 +51,7 @@ class JaccardJoin:
         self._percent = settings.percent
         texts = _one_text_per_id(documents)
         self.members = _with_representatives(store(set_profiles(texts, settings.width)))
-        copies = self.members.where("doc_id != representative").select("doc_id")
+        copies = IdSet(self.members.where("doc_id != representative"))
         needs = self.members.where("doc_id = representative AND n_shingles > 0")
         needs = needs.withColumn("least_shared", self._least_overlap())
         self._sets = shared_grams(texts, copies, needs, settings.width)
@@ -139,9 +139,7 @@ class JaccardJoin:
 
 def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its class. Rows without an id or words stay."""
-    dropped = store(JaccardJoin(documents, settings).classes().where("doc_id != component_id").select("doc_id"))
-    rows = documents.select("doc_id", F.struct(*map(column, documents.columns)).alias("row"))
-    return join_measured(rows, dropped, ["doc_id"], "left_anti").select("row.*")
+    return IdSet(JaccardJoin(documents, settings).classes().where("doc_id != component_id")).others(documents)
 
 
 def _one_text_per_id(documents: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retentia.llm.batches import binaries, bounds_of, items_of, map_slices, mixed, owners, run_bounds
-from retentia.operators.joins import PARTS_PER_TASK, join_measured
+from retentia.llm.id_sets import IdSet
+from retentia.operators.joins import PARTS_PER_TASK
 from retentia.runtime import session_settings, shuffle_partitions, store
 
 SHINGLES_PER_TASK = 1_000_000
@@ -82,7 +83,7 @@ def set_profiles(texts: DataFrame, width: int) -> DataFrame:
     return map_slices(texts, profile, "doc_id long, n_shingles long, digest binary")
 
 
-def shared_grams(texts: DataFrame, copies: DataFrame, needs: DataFrame, width: int) -> DataFrame:
+def shared_grams(texts: DataFrame, copies: IdSet, needs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and the sorted ``grams`` that also occur in another document, as a stored table.
 
     The ids in ``copies`` are passed over. ``needs`` gives each other document's ``n_shingles`` and the
@@ -93,9 +94,7 @@ def shared_grams(texts: DataFrame, copies: DataFrame, needs: DataFrame, width: i
     spark = texts.sparkSession
     total = needs.agg(F.sum("n_shingles")).first()[0] or 0
     shares = max(math.ceil(total / SHINGLES_PER_TASK), min(shuffle_partitions(spark), math.ceil(total / 100_000)), 1)
-    originals, sample = (
-        join_measured(rows, copies, ["doc_id"], "left_anti") for rows in (texts, texts.sample(HOT_SAMPLE, seed=0))
-    )
+    originals, sample = copies.others(texts), copies.others(texts.sample(HOT_SAMPLE, seed=0))
     hot = spark.sparkContext.broadcast(_hot_shingles(sample, width))
 
     def by_share(rows: DataFrame) -> GroupedData:

@@ -62,5 +62,13 @@ def test_dropping_keeps_one_row_per_text_and_all_columns(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(wanted)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_id_may_hold_many_repeated_texts(spark):
+    rows = [*((7, f"text {n % 100}") for n in range(300)), *((n, f"text {n}") for n in range(5, 200))]
+    wanted = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    kept = drop_exact_duplicates(documents(spark, rows), batches=1)
+    assert in_any_order(kept.select("text", "doc_id").collect()) == in_any_order(wanted.items())
+
+
 def test_no_rows_give_no_rows(spark):
     assert deduplicate(documents(spark, [])).count() == 0

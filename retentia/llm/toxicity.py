@@ -82,7 +82,8 @@ class LexiconSettings:
 
     A term is added if toxic texts use it ``min_lift`` times as often as clean ones, and the log
     likelihood ratio against chance is at least ``min_evidence``. Each of the ``passes`` looks only at
-    the toxic texts that the lexicon still misses.
+    the toxic texts that the lexicon still misses. A label is taken to be right at odds of
+    ``label_odds`` to 1; with infinity, none is ever doubted.
     """
 
     max_labelled_rows: int = 12_000
@@ -90,6 +91,7 @@ class LexiconSettings:
     min_lift: float = 20.0
     min_evidence: float = 10.0
     passes: int = 2
+    label_odds: float = 100.0
 
 
 def fit_lexicon(
@@ -109,7 +111,7 @@ def fit_lexicon(
             break
         lexicon = _extended(lexicon, terms, missed)
     harmless = _harmless_words(sample, lexicon, settings)
-    return _reweighed(replace(lexicon, exceptions=(*lexicon.exceptions, *harmless)), sample)
+    return _reweighed(replace(lexicon, exceptions=(*lexicon.exceptions, *harmless)), sample, settings.label_odds)
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
@@ -252,8 +254,12 @@ def _hit_rates(lexicon: Lexicon, sample: DataFrame) -> list[tuple[int, list[tupl
     return sorted((label, sorted(own.items())) for label, own in collected)
 
 
-def _reweighed(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Logistic regression on the sample's hits, with no negative weight and a normal prior around the given ones."""
+def _reweighed(lexicon: Lexicon, sample: DataFrame, label_odds: float) -> Lexicon:
+    """Logistic regression on the sample's hits, with no negative weight and a normal prior around the given ones.
+
+    Every text pulls on the weights with the same total force, so a few that are full of a term cannot
+    decide on it. The first fit believes every label; the second weighs each against what the others taught.
+    """
     texts = _hit_rates(lexicon, sample)
     if not texts:
         return lexicon
@@ -261,13 +267,15 @@ def _reweighed(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
     bias_term = len(lexicon.weights)
     cells = [(row, *hit) for row, (_, hits) in enumerate(texts) for hit in (*hits, (bias_term, 1.0))]
     row, term, rate = map(np.array, zip(*cells, strict=True))
-    labels = np.array([label for label, _ in texts])
+    signs = np.array([2 * label - 1 for label, _ in texts])
     weights = prior = np.array([*lexicon.weights.values(), lexicon.bias])
+    pull = rate / np.bincount(row, rate)[row]
     # A bound on each weight's curvature, so that no step can overshoot.
-    curvature = np.bincount(term, rate * np.bincount(row, rate)[row]) / 4 + _PRIOR_SPREAD**-2
-    for _ in range(_FITTING_STEPS):
-        error = (1 + np.tanh(np.bincount(row, rate * weights[term]) / 2)) / 2 - labels
-        weights = weights - (np.bincount(term, rate * error[row]) + (weights - prior) / _PRIOR_SPREAD**2) / curvature
+    curvature = np.bincount(term, rate) / 4 + _PRIOR_SPREAD**-2
+    for trust in np.repeat([math.inf, math.log(label_odds)], _FITTING_STEPS):
+        logits = np.bincount(row, rate * weights[term])
+        error = (np.tanh(logits / 2) - np.tanh((logits + trust * signs) / 2)) / 2
+        weights = weights - (np.bincount(term, pull * error[row]) + (weights - prior) / _PRIOR_SPREAD**2) / curvature
         weights[:bias_term] = np.maximum(weights[:bias_term], 0)
     *fitted, bias = weights.tolist()
     return replace(lexicon, weights=dict(zip(lexicon.weights, fitted, strict=True)), bias=bias)

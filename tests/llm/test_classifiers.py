@@ -80,6 +80,16 @@ def test_a_harmless_word_under_a_toxic_stem_becomes_an_exception(spark):
     assert kept == {number for number in range(400, 600) if number % 8}
 
 
+def test_a_few_wrong_labels_do_not_acquit_a_term(spark):
+    def text(number: int) -> str:
+        return prose(number, 150) + " idiot" * (300 if number in (1, 2, 3) else 3 * (number % 8 == 0))
+
+    given = documents(spark, [(number, text(number)) for number in range(600)])
+    lexicon = fit_lexicon(given, labels(spark, [(number, int(number % 8 == 0)) for number in range(400)]))
+    kept = {row.doc_id for row in drop_toxic(given, lexicon).where("doc_id >= 400").collect()}
+    assert kept == {number for number in range(400, 600) if number % 8}
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_without_usable_labels_the_defaults_score(spark, rows):
     given, unusable = documents(spark, rows), labels(spark, [(1, None), (2, 7), (None, 1), (999, 1)])

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from retentia.errors import SettingsError
 from retentia.llm.batches import bounds_of, ship_library
 from retentia.llm.centroids import CentroidGraph, fit_centroids, unit
+from retentia.operators.joins import join_measured
 from retentia.operators.ordering import top_rows
 from retentia.runtime import store
 
 _FOUND = "query_id long, vec_id long, score double"
-_LEAST_PROBES = 4
 _LEAST_SAMPLE_PER_LIST = 16
 
 
@@ -46,10 +47,24 @@ class IndexSettings:
     tuning_queries: int = 256
     tile_rows: int = 1_024
 
+    def __post_init__(self) -> None:
+        counts = (self.neighbours, self.list_size, self.replicas, self.sample_rows, self.tuning_queries, self.tile_rows)
+        if min(*counts, self.replica_ratio) < 1 or not 0 <= self.target_recall <= 1:
+            raise SettingsError("target_recall must be from 0 to 1, and every other setting of an index at least 1.")
+
+    @property
+    def contenders(self) -> int:
+        """How many vectors it takes to fill an answer, since one of them may be the query itself."""
+        return self.neighbours + 1
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has each vector with its ``lists``. A search reads up to ``probes`` lists within ``prune_ratio``."""
+    """``postings`` has each vector with its ``lists``. A search reads up to ``probes`` lists within ``prune_ratio``.
+
+    A posting ``is_outranked`` if enough copies of its vector have smaller ids to fill any answer.
+    Passing over those changes no result, and keeps the work linear in a group of copies.
+    """
 
     postings: DataFrame
     graph: CentroidGraph
@@ -60,10 +75,13 @@ class VectorIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``; a query never finds its own id.
 
-        A long list is cut into pages and its queries into blocks, and each task takes one of each.
+        Each list has a vector of its own, and a query reads enough lists to fill its answer. A long list
+        is cut into pages and its queries into blocks, and each task takes one of each.
         """
+        ship_library(queries.sparkSession)
         routed = store(_usable(queries, self.graph.centroids.shape[1]).withColumn("lists", self._probed_lists()))
-        asking, stored = (rows.withColumn("list", F.explode("lists")).drop("lists") for rows in (routed, self.postings))
+        contending = self.postings.where("NOT is_outranked").drop("is_outranked")
+        asking, stored = (rows.withColumn("list", F.explode("lists")).drop("lists") for rows in (routed, contending))
         parts, count = F.ceil(F.count("*") / self.settings.tile_rows), self.settings.neighbours
         blocks = asking.groupBy("list").agg(parts.alias("block"))
         pages = stored.groupBy("list").agg(parts.alias("page"))
@@ -77,13 +95,26 @@ class VectorIndex:
         tiles = tiled(asking, "block", "page").cogroup(tiled(stored, "page", "block"))
         return _ranked(tiles.applyInArrow(lambda block, page: _closest(block, page, count), _FOUND).distinct(), count)
 
+    def recall(self, queries: DataFrame, sample_rows: int = 256) -> float:
+        """The share of their true neighbours that up to ``sample_rows`` of ``queries`` find; 1 if there are none.
+
+        The truth comes from comparing those queries with every posting.
+        """
+        ship_library(queries.sparkSession)
+        usable = store(_usable(queries, self.graph.centroids.shape[1]))
+        asked = _sample(usable, usable.count(), sample_rows)
+        truth = _brute_force(self.postings, asked, self.settings.neighbours)
+        found = self.search(usable.where(F.col("vec_id").isin(asked["vec_id"].to_pylist())))
+        true_pairs, found_pairs = (set(rows.select("query_id", "vec_id").collect()) for rows in (truth, found))
+        return len(true_pairs & found_pairs) / len(true_pairs) if true_pairs else 1.0
+
     def _probed_lists(self) -> Column:
         graph = self.postings.sparkSession.sparkContext.broadcast(self.graph)
-        probes, ratio = self.probes, self.prune_ratio
+        least, most, ratio = self.settings.contenders, self.probes, self.prune_ratio
 
         def probed(query: np.ndarray) -> np.ndarray:
-            lists, distances = graph.value.search(query, probes)
-            return lists[: max(np.count_nonzero(distances <= ratio * distances[0]), _LEAST_PROBES)]
+            lists, distances = graph.value.search(query, most)
+            return lists[: max(np.count_nonzero(distances <= ratio * distances[0]), least)]
 
         @F.arrow_udf("array<long>")
         def probe_all(embeddings: pa.Array) -> pa.Array:
@@ -111,7 +142,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         return pa.ListArray.from_arrays(bounds_of((chosen >= 0).sum(axis=1)), chosen[chosen >= 0])
 
     probes, prune_ratio = _reach(vectors, sample[: settings.tuning_queries], graph, settings)
-    return VectorIndex(store(vectors.withColumn("lists", lists_of("embedding"))), graph, probes, prune_ratio, settings)
+    postings = _with_outranked(vectors, settings.contenders).withColumn("lists", lists_of("embedding"))
+    return VectorIndex(store(postings), graph, probes, prune_ratio, settings)
 
 
 def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -121,6 +153,14 @@ def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _with_outranked(vectors: DataFrame, contenders: int) -> DataFrame:
+    """Add ``is_outranked``. Each task passes on only its first copies of a vector, so no group is gathered."""
+    hashed, equal = vectors.withColumn("hash", F.xxhash64("embedding")), ["hash", "embedding"]
+    last = top_rows(hashed, equal, ["vec_id"], contenders).where(F.col("place") == contenders)
+    marked = join_measured(hashed, store(last.select(*equal, F.col("vec_id").alias("last_id"))), equal)
+    return marked.selectExpr("vec_id", "embedding", "coalesce(vec_id > last_id, false) AS is_outranked")
+
+
 def _sample(vectors: DataFrame, n_vectors: int, max_rows: int) -> pa.Table:
     """At most ``max_rows`` rows, in an arbitrary but repeatable order. Tasks thin out their own rows first."""
     lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_vectors, 1))).alias("lot")
@@ -130,17 +170,11 @@ def _sample(vectors: DataFrame, n_vectors: int, max_rows: int) -> pa.Table:
 
 def _reach(vectors: DataFrame, queries: pa.Table, graph: CentroidGraph, settings: IndexSettings) -> tuple[int, float]:
     """The probes and the pruning ratio, each of which may lose half of the neighbours that can be spared."""
-    if len(graph.centroids) <= _LEAST_PROBES:
-        return _LEAST_PROBES, math.inf
+    if len(graph.centroids) <= settings.contenders:
+        return settings.contenders, math.inf
     # Taking copies the rows, so that the rest of the sample does not travel with them.
     asked = queries.take(np.arange(len(queries)))
-
-    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _closest(asked, pa.table(batch), settings.neighbours).to_batches()
-
-    truth = _ranked(vectors.mapInArrow(brute_force, _FOUND), settings.neighbours)
-    found = vectors.join(F.broadcast(truth), "vec_id").toArrow()
+    found = vectors.join(F.broadcast(_brute_force(vectors, asked, settings.neighbours)), "vec_id").toArrow()
     homes = graph.lists_for(unit(_matrix(found["embedding"])), settings.replicas, settings.replica_ratio)
     places, ratios = [], []
     for query_id, query in zip(asked["vec_id"].to_numpy(), unit(_matrix(asked["embedding"])), strict=True):
@@ -149,7 +183,17 @@ def _reach(vectors: DataFrame, queries: pa.Table, graph: CentroidGraph, settings
             places.append(np.isin(lists, own_lists).argmax())
             ratios.append(distances[places[-1]] / distances[0])
     place, ratio = np.quantile([places, ratios], (1 + settings.target_recall) / 2, axis=1, method="higher")
-    return max(int(place) + 1, _LEAST_PROBES), float(ratio)
+    return max(int(place) + 1, settings.contenders), float(ratio)
+
+
+def _brute_force(vectors: DataFrame, queries: pa.Table, count: int) -> DataFrame:
+    """The true ``count`` nearest of a few ``queries``, which travel with the tasks."""
+
+    def closest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _closest(queries, pa.table(batch), count).to_batches()
+
+    return _ranked(vectors.select("vec_id", "embedding").mapInArrow(closest, _FOUND), count)
 
 
 def _closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:

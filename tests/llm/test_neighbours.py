@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retentia.errors import SettingsError
 from retentia.llm.centroids import fit_centroids, unit
 from retentia.llm.neighbours import IndexSettings, build_index
 from retentia.runtime import local_table
@@ -13,7 +14,8 @@ from retentia.runtime import local_table
 
 def embeddings(spark, rows):
     table = local_table(spark, rows, "vec_id long, embedding array<float>").repartition(3)
-    return table.withColumns(dict.fromkeys(("list", "lists", "page", "score", "lot"), F.lit(None).cast("string")))
+    clashing = ("list", "lists", "page", "score", "lot", "hash", "is_outranked")
+    return table.withColumns(dict.fromkeys(clashing, F.lit(None).cast("string")))
 
 
 def test_lists_are_balanced_and_the_graph_finds_the_nearest():
@@ -56,6 +58,45 @@ def test_copies_of_one_vector_tie_to_the_smallest_ids(spark):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 3, 9, 12, 15]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_group_of_copies_is_indexed_whole_but_compared_only_through_its_first(spark):
+    vectors = np.random.default_rng(0).normal(size=(900, 8))
+    vectors[::3] = vectors[0]
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(table, IndexSettings(list_size=30))
+    contending = index.postings.where("NOT is_outranked AND vec_id % 3 = 0")
+    assert index.postings.count() == 900 and {row.vec_id for row in contending.collect()} == set(range(0, 18, 3))
+    found = index.search(table.where("vec_id % 3 = 0")).orderBy("query_id", "rank").select("query_id", "vec_id")
+    assert found.collect() == [
+        (query, vec_id) for query in range(0, 900, 3) for vec_id in [n for n in range(0, 900, 3) if n != query][:5]
+    ]
+
+
+def test_lists_of_single_vectors_still_fill_every_answer(spark):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([np.tile(random.normal(size=8), (1_000, 1)), random.normal(size=(30, 8))])
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(table, IndexSettings(neighbours=40, list_size=16, target_recall=0))
+    assert index.search(table.where("vec_id >= 1000")).count() == 30 * 40
+
+
+def test_recall_is_measured_against_brute_force(spark):
+    vectors = np.random.default_rng(0).normal(size=(2_000, 24)).astype(np.float32)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, queries = build_index(table, IndexSettings(list_size=16, target_recall=0)), table.where("vec_id < 40")
+    exact = unit(vectors.astype(float))
+    truth = {(row, vec_id) for row, own in enumerate(exact[:40] @ exact.T) for vec_id in np.argsort(-own)[1:6]}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries).collect()}
+    assert index.recall(queries) == len(truth & found) / len(truth) < 1
+    assert index.recall(queries.limit(0)) == 1
+
+
+@pytest.mark.parametrize("wrong", [{"neighbours": 0}, {"replica_ratio": 0.9}, {"target_recall": 1.1}])
+def test_settings_out_of_range_are_refused(wrong):
+    with pytest.raises(SettingsError):
+        IndexSettings(**wrong)
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [2, 2]), (2, [0, 3]), (2, [-1, 0])]
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 0, 0]]

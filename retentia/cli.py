@@ -2,21 +2,18 @@
 
 import argparse
 import inspect
-import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields, is_dataclass, replace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
-from types import UnionType
-from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from retentia import plans, streaming
 from retentia.errors import RetentiaError
+from retentia.options import add_commands, keyword_options, option_values
 from retentia.session import build_session
 from retentia.settings import REPORT_DATE
 from retentia.sources.catalog import Inputs, read_table_locations
@@ -38,7 +35,7 @@ def jobs() -> dict[str, Job]:
 
 def needs_options(job: Job) -> bool:
     """Whether a job cannot run on its inputs alone."""
-    return any(option.default is option.empty for option in _options(job))
+    return any(option.default is option.empty for option in keyword_options(job))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.data, arguments.as_of, tables, arguments.model_dir, arguments.model_version, arguments.feature_dir
     )
     try:
-        options = {option.name: _option_value(option, arguments) for option in _options(arguments.job)}
+        options = option_values(arguments)
         result = arguments.job(build_session(arguments.master), inputs, **options)
     except RetentiaError as error:
         print(f"retentia: {error}", file=sys.stderr)
@@ -76,47 +73,5 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, help="rows of the result to print (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="retentia", description="Customer segmentation and churn analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[common], help=description.partition("\n")[0], description=description, allow_abbrev=False
-        )
-        command.set_defaults(job=job)
-        for option in _options(job):
-            if is_dataclass(option.default):
-                for field in fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
-            else:
-                _add_option(command, option.name, option.annotation, option.default)
+    add_commands(parser, jobs(), common)
     return parser
-
-
-def _options(job: Job) -> list[inspect.Parameter]:
-    return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
-
-
-def _add_option(command: argparse.ArgumentParser, name: str, annotation: object, default: object) -> None:
-    """Lists take several values, mappings a JSON object, and everything else one value of its type."""
-    kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
-    if get_origin(kind) is Sequence:
-        form = {"nargs": "+"}
-    elif get_origin(kind) is Mapping:
-        form = {"type": lambda text: _mapping(text, get_args(kind)[1]), "metavar": "JSON"}
-    else:
-        form = {"type": kind}
-    is_required = default is inspect.Parameter.empty
-    need = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
-    command.add_argument(f"--{name.replace('_', '-')}", **need, **form)
-
-
-def _mapping(text: str, value_type: type) -> dict:
-    entries = json.loads(text)
-    return {key: value_type(**value) for key, value in entries.items()} if is_dataclass(value_type) else entries
-
-
-def _option_value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:
-    if is_dataclass(option.default):
-        given = {field.name: getattr(arguments, field.name) for field in fields(option.default)}
-        return replace(option.default, **given)
-    return getattr(arguments, option.name)

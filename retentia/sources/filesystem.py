@@ -61,9 +61,13 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,9 +1,12 @@
 """Running jobs from the command line."""
 
+import argparse
 import json
+from dataclasses import dataclass
 from pathlib import Path
 
 from retentia.cli import jobs, main
+from retentia.options import add_commands, option_values
 from retentia.sources.model_store import ModelRegistry
 from tests.comparing import assert_rows
 
@@ -34,6 +37,21 @@ def test_a_failure_is_one_clear_line(spark, tmp_path, capsys):
     assert "retentia: Table tickets is missing" in capsys.readouterr().err
 
 
+def test_options_take_the_types_of_their_arguments():
+    @dataclass(frozen=True)
+    class Settings:
+        sizes: tuple[int, ...] = (1,)
+        rate: float = 0.5
+
+    def job(spark, *, target: str, limit: int | None = None, settings: Settings = Settings()):
+        """Do nothing."""
+
+    parser = argparse.ArgumentParser()
+    add_commands(parser, {"job": job}, argparse.ArgumentParser(add_help=False))
+    given = option_values(parser.parse_args(["job", "--target", "7", "--limit", "8", "--sizes", "2", "3"]))
+    assert given == {"target": "7", "limit": 8, "settings": Settings([2, 3], 0.5)}
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -65,6 +65,18 @@ class JaccardJoin:
         prefixes = self._prefixes().withColumns({"component_id": F.col("doc_id"), "is_outsider": F.lit(True)})
         return self._verified(self._open_pairs(prefixes))
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, the number of other documents that it links with.
+
+        Documents with equal sets are counted and never paired. Otherwise this costs what ``links`` does.
+        """
+        sizes = store(self.members.where("n_shingles > 0").groupBy("representative").count())
+        ends = store(self.links().selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)"))
+        partners = join_measured(ends, sizes, ["representative"]).select("own", "count")
+        totals = partners.union(sizes.selectExpr("representative", "count - 1")).groupBy("own").agg(F.sum("count"))
+        counted = join_measured(self.members, store(totals.toDF("representative", "n_links")), ["representative"])
+        return counted.selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
     def classes(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 

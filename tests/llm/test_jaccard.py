@@ -65,6 +65,18 @@ def test_classes_and_links_match_all_pairs(spark, settings):
     assert {tuple(row) for row in join.links().select("doc_id", "other_id", "overlap").collect()} == links
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark):
+    texts = dict(sorted((doc_id, text or "") for doc_id, text in families() if doc_id is not None))
+    sets = {doc_id: shingle_set(text, 5) for doc_id, text in texts.items()}
+    expected = dict.fromkeys(sets, 0)
+    for (one, ones), (other, others) in combinations(sets.items(), 2):
+        overlap = len(ones & others)
+        if overlap and 100 * overlap >= 80 * (len(ones) + len(others) - overlap):
+            expected[one] += 1
+            expected[other] += 1
+    assert sorted(JaccardJoin(documents(spark, families())).link_counts().collect()) == sorted(expected.items())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_salting_and_tiling_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(shingles, "HOT_SAMPLE", 0.2)

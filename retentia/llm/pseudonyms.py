@@ -134,7 +134,10 @@ def _ip_address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Is a day of the calendar from 1900 to 2099. A day gets the same new day in every format."""
+    """Is a day of the calendar from 1900 to 2099. A day gets the same new day in every format.
+
+    Written month first, a new day can look like another one written day first, just as real dates do.
+    """
     rows, columns = DATE_RADICES
 
     def moved(form: Column) -> Column:

@@ -21,7 +21,7 @@ from retentia.operators.features import has_churned, with_history_features, with
 from retentia.operators.joins import join_salted, stack
 from retentia.operators.kmodes.model import SegmentModel, assign
 from retentia.operators.rollups import is_strictly_negative, with_key
-from retentia.runtime import materialize
+from retentia.runtime import store
 from retentia.settings import MAX_MIX_SHIFT, require
 
 CHANGING_FEATURES = ("tenure_band", "support_profile", "churn_status")
@@ -58,7 +58,7 @@ class Timeline:
         """``snapshots`` as one table per date. The joins are done once, for all of them."""
         history = ("creation_date", "requested_at", "first_ticket_at", "cancelled_at", "negatives_by_step")
         settled = (name for name in words.SEGMENT_FEATURES if name not in CHANGING_FEATURES)
-        stored = materialize(self._contracts.select("contract_id", *history, *settled))
+        stored = store(self._contracts.select("contract_id", *history, *settled))
         return {day: self._restated(stored, [step]) for step, day in enumerate(self._dates)}
 
     def transitions(self, model: SegmentModel, only_changes: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators.joins import is_broadcastable, join_measured, stack
 from retentia.operators.ordering import running_totals, with_rank
-from retentia.runtime import local_table, materialize, shuffle_partitions
+from retentia.runtime import local_table, materialize, shuffle_partitions, store
 
 CONTRACT_KIND, DOCUMENT_KIND = "contract", "document"
 
@@ -64,7 +64,7 @@ def listed_contracts(contracts: DataFrame, key_lists: DataFrame) -> DataFrame:
     ids = entries.where(is_id).selectExpr("list_name", "entry AS contract_id", "has_documents")
     documents = entries.where(is_document).selectExpr("list_name", "entry AS customer_doc", "has_ids")
 
-    by_id = materialize(join_measured(contracts, ids, ["contract_id"], "inner"))
+    by_id = store(join_measured(contracts, ids, ["contract_id"], "inner"))
     selections = [
         join_measured(by_id, documents, ["customer_doc", "list_name"]).where("has_ids OR NOT has_documents"),
         join_measured(contracts, documents.where("NOT has_ids"), ["customer_doc"], "inner"),

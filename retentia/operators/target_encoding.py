@@ -9,7 +9,7 @@ from retentia.functions.columns import column, quoted
 from retentia.operators.frequencies import value_counts
 from retentia.operators.joins import join_measured, join_per_column
 from retentia.operators.kmodes.model import as_categories
-from retentia.runtime import materialize
+from retentia.runtime import concurrently, materialize, store
 
 
 def leave_contract_out_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,17 +18,17 @@ def leave_contract_out_rates(rows: DataFrame, columns: Sequence[str]) -> DataFra
     All rows of a contract are left out together, so its own outcome never leaks into its rates. A
     category that only this contract has falls back to the rate of all other contracts.
     """
-    outcomes = materialize(as_categories(rows, columns).select("contract_id", "churned", *map(quoted, columns)))
-    seen, lost = outcomes.agg(F.count("*"), F.count_if("churned")).first()
+    outcomes = store(as_categories(rows, columns).select("contract_id", "churned", *map(quoted, columns)))
+    passes = [
+        outcomes.agg(F.count("*"), F.count_if("churned")).first,
+        lambda: _category_tallies(outcomes, columns, []),
+        lambda: _own_tallies(outcomes, columns),
+    ]
+    (seen, lost), all_tallies, (marked, own_tallies) = concurrently(rows.sparkSession, passes)
     everyone = F.struct(F.lit(seen).alias("seen"), F.lit(lost).alias("lost"))
 
-    # Most contracts have a single row, which is its own tally; only the others need a lookup.
-    per_contract = outcomes.groupBy("contract_id").agg(_tally("1").alias("contract"))
-    marked = join_measured(outcomes, materialize(per_contract.where("contract.seen > 1")), ["contract_id"])
-    own_tallies = _category_tallies(marked.where("contract IS NOT NULL"), columns, ["contract_id"])
-
     categories = {name: column(name) for name in columns}
-    joined = join_per_column(marked, _category_tallies(outcomes, columns, []), categories, "_all")
+    joined = join_per_column(marked, all_tallies, categories, "_all")
     joined = join_per_column(joined, own_tallies, categories, "_own", ["contract_id"])
     overall = _rate_without(everyone, F.col("contract"))
     rates = (
@@ -47,6 +47,16 @@ def _category_tallies(rows: DataFrame, columns: Sequence[str], keys: Sequence[st
     return materialize(counts.groupBy(*keys, "column_name", "category").agg(_tally("weight").alias("tally")))
 
 
+def _own_tallies(outcomes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with the tally of their ``contract``, and those tallies per category.
+
+    Most contracts have a single row, which is its own tally; only the others get one here.
+    """
+    per_contract = outcomes.groupBy("contract_id").agg(_tally("1").alias("contract"))
+    marked = join_measured(outcomes, materialize(per_contract.where("contract.seen > 1")), ["contract_id"])
+    return marked, _category_tallies(marked.where("contract IS NOT NULL"), columns, ["contract_id"])
+
+
 def _rate_without(whole: Column, own: Column) -> Column:
     own_lost, own_seen = F.coalesce(own["lost"], F.col("churned").cast("int")), F.coalesce(own["seen"], F.lit(1))
     return F.try_divide(whole["lost"] - own_lost, whole["seen"] - own_seen)

@@ -14,7 +14,7 @@ from retentia.operators.rollups import with_key
 from retentia.operators.target_encoding import leave_contract_out_rates
 from retentia.plans.features import enriched_features
 from retentia.plans.segmentation import model_rows
-from retentia.runtime import concurrently, materialize
+from retentia.runtime import concurrently, materialize, store
 from retentia.settings import RECENT_MONTHS
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import load_dictionary, save_dictionary
@@ -95,7 +95,7 @@ def label_encode(spark: SparkSession, inputs: InputsLike, *, columns: Sequence[s
 def ordinal_encode(spark: SparkSession, inputs: InputsLike) -> DataFrame:
     """Encode the segment features in their business order, so that codes can be compared."""
     rows = model_rows(Catalog(spark, inputs)).select("contract_id", *SEGMENT_FEATURES)
-    return _codes(materialize(rows), SEGMENT_FEATURES, "ordinal")
+    return _codes(store(rows), SEGMENT_FEATURES, "ordinal")
 
 
 def category_codes(

@@ -16,7 +16,7 @@ from retentia.operators.kmodes.model import SegmentModel, as_categories, assign,
 from retentia.operators.ordering import top_rows
 from retentia.plans.segmentation import VIEWS, Segmentation, model_rows
 from retentia.plans.training import train_configured_model
-from retentia.runtime import materialize
+from retentia.runtime import store
 from retentia.sources.catalog import Catalog, InputsLike
 from retentia.sources.model_store import ModelRegistry
 from retentia.sources.outputs import job_outputs, versioned
@@ -75,11 +75,11 @@ def score_customers(
         chosen = named.withColumn("list_name", F.lit(AD_HOC_LIST))
     else:
         chosen = selection.listed_contracts(contracts, catalog.table("key_lists"))
-    chosen = materialize(chosen)
+    chosen = store(chosen)
 
     featured = VIEWS[model.rules](chosen, *selection.narrowed_to(chosen, *histories), catalog.as_of)
     scored = cluster_reports.with_personas(segmentation.place(featured), segmentation.personas)
-    results = materialize(scored.select("list_name", "contract_id", "customer_name", "contract_value", *LABELS))
+    results = store(scored.select("list_name", "contract_id", "customer_name", "contract_value", *LABELS))
     outputs.report("prediction_summary", cluster_reports.prediction_summary(results))
     if output_dir:
         outputs.csv("scored_customers", results)
@@ -112,7 +112,7 @@ def score_configured_model(
     contracts, *histories = catalog.sources()
     if contract_ids or limit:
         named = selection.named_contracts(usable_contracts(contracts), contract_ids, ())
-        contracts = materialize(selection.first_rows(named, limit))
+        contracts = store(selection.first_rows(named, limit))
         histories = selection.narrowed_to(contracts, *histories)
     view = VIEWS[model.rules](contracts, *histories, catalog.as_of)
     model = model.restricted_to(view.columns)
@@ -146,7 +146,7 @@ def prediction_summary(spark: SparkSession, inputs: InputsLike) -> DataFrame:
 def high_risk_contracts(spark: SparkSession, inputs: InputsLike, *, shown: int = 10) -> DataFrame:
     """Count the contracts in high-risk segments and list the first ``shown`` by id."""
     scored = Segmentation(spark, inputs).scored().where(F.col("risk") == HIGH_RISK)
-    at_risk = materialize(scored.select("contract_id", "customer_name", "cluster_id", "persona"))
+    at_risk = store(scored.select("contract_id", "customer_name", "cluster_id", "persona"))
     first = top_rows(at_risk, [], ["contract_id", F.asc_nulls_last("customer_name"), "cluster_id"], shown)
     total = F.lit(at_risk.count()).cast("bigint")
     return first.select(F.col("place").alias("row_rank"), *at_risk.columns, total.alias("high_risk_total"))

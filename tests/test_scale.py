@@ -20,7 +20,7 @@ from retentia.operators.encoding import fit_dictionary
 from retentia.operators.joins import join_salted
 from retentia.operators.ordering import running_totals, top_rows, with_rank
 from retentia.operators.target_encoding import leave_contract_out_rates
-from retentia.plans import reporting
+from retentia.plans import encoding, reporting, scoring
 from retentia.plans.features import clustering_features
 from retentia.plans.segmentation import Segmentation
 from retentia.runtime import collect_bounded, local_table, session_settings, shared_folder
@@ -211,6 +211,11 @@ def test_scoring_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small):
     assert plan.count("PushedFilters: [IsNotNull(contract_id)") == 3
 
 
+@pytest.mark.parametrize("job", [encoding.ordinal_encode, encoding.target_encode, scoring.score_customers])
+def test_rows_per_contract_are_kept_in_columns_between_passes(spark, small, job):
+    assert "FileScan parquet" in plan_of(job(spark, small).select("contract_id"))
+
+
 def test_results_survive_the_loss_of_shuffle_output(spark, awkward, as_if_large):
     environment, finished = spark.sparkContext._jsc.sc().env(), Event()
 

@@ -77,9 +77,10 @@ def _extract_features(catalog: Catalog) -> DataFrame:
 
 
 def _view_and_fees(catalog: Catalog) -> tuple[DataFrame, enrichment.FeeStatistics]:
-    """The view has exactly the usable contracts' fees, so they are measured without its joins."""
-    view = model_rows(catalog, EXTRACT_RULES)
-    return view, enrichment.fee_statistics(usable_contracts(catalog.table("contracts")))
+    """The view has exactly the usable contracts' fees, so they are measured without its joins, and beside them."""
+    contracts = usable_contracts(catalog.table("contracts"))
+    passes = [lambda: model_rows(catalog, EXTRACT_RULES), lambda: enrichment.fee_statistics(contracts)]
+    return tuple(concurrently(catalog.spark, passes))
 
 
 def _enriched(catalog: Catalog) -> DataFrame:

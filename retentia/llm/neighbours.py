@@ -154,9 +154,11 @@ def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _with_outranked(vectors: DataFrame, contenders: int) -> DataFrame:
-    """Add ``is_outranked``. Each task passes on only its first copies of a vector, so no group is gathered."""
+    """Add ``is_outranked``. Only vectors with a frequent hash are ranked, and each task passes on just its first."""
     hashed, equal = vectors.withColumn("hash", F.xxhash64("embedding")), ["hash", "embedding"]
-    last = top_rows(hashed, equal, ["vec_id"], contenders).where(F.col("place") == contenders)
+    frequent = store(hashed.groupBy("hash").count().where(F.col("count") > contenders).select("hash"))
+    suspects = join_measured(hashed, frequent, ["hash"], "left_semi")
+    last = top_rows(suspects, equal, ["vec_id"], contenders).where(F.col("place") == contenders)
     marked = join_measured(hashed, store(last.select(*equal, F.col("vec_id").alias("last_id"))), equal)
     return marked.selectExpr("vec_id", "embedding", "coalesce(vec_id > last_id, false) AS is_outranked")
 

@@ -62,7 +62,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its strong findings, counted by kind and digested, and all spans as ``kind:start:end``."""
+    """Per document: its strong findings, counted by kind and digested, and all spans as ``kind:start:end``.
+
+    A strong finding spans its whole match: an assignment reaches from its name to the end of its value.
+    """
     strong = F.filter("spans", lambda span: span["kind"].isin(*credentials.STRONG_KINDS))
 
     def count(kind: str) -> Column:
@@ -71,7 +74,7 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return credentials.find_credentials(read_table(spark, folder, "documents")).select(
+    return credentials.find_credentials(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, credentials.STRONG_KINDS),
         F.sha2(listed(strong), 256).alias("base_sha256"),

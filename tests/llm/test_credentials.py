@@ -61,5 +61,14 @@ def test_weak_parts_need_a_counterpart_in_reach_and_scope(spark):
     assert [[span.kind for span in row.spans] for row in found] == list(cases.values())
 
 
+def test_whole_matches_move_only_the_start_of_strong_assignments(spark):
+    texts = ["user=nobody token=not-a-real-token pwd=madeup", f"user=nobody{' ' * 25}token=not-a-real-token"]
+    found = find_credentials(documents(spark, list(enumerate(texts))), reach=30, whole_matches=True)
+    assert [[(span.kind, span.start, span.is_linked) for span in spans] for _, spans in sorted(found.collect())] == [
+        [("account", 5, True), ("assign", 12, True), ("password", 39, True)],
+        [("assign", 36, False)],
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_credentials(documents(spark, [])).count() == 0

@@ -48,13 +48,29 @@ def test_both_round_trips_report_the_same_ids(spark, small):
 def test_findings_are_counted_and_listed(spark, tmp_path):
     # The credentials are made up for the test.
     folder = write_tables(spark, tmp_path, [(1, "user=nobody token=0123456789abcdef"), (2, None)])
-    strong = "assign:18:34,hex:18:34"
+    strong = "assign:12:34,hex:18:34"
     assert jobs.credential_findings(spark, folder).orderBy("doc_id").collect() == [
         (1, 1, 0, 1, hashlib.sha256(strong.encode()).hexdigest(), f"account:5:11,{strong}"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        "😀é API_Key' : 'not.a-real/1'": "assign:3:27",
+        "password = not.a-real1": "",
+        "secret=AKIAEXAMPLE0EXAMPL": "assign:0:25,access:7:25",
+        "0123456789abcdeapikey=not.a-real/1": "hex:0:16,assign:15:34",
+        "token=secret = not.a-real/1 passwd:not.a-real/1": "assign:28:47",
+    }
+    found = jobs.credential_findings(spark, write_tables(spark, tmp_path, list(enumerate(cases))))
+    assert found.orderBy("doc_id").drop("doc_id").collect() == [
+        (*map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for spans in cases.values()
+    ]
+
+
 def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     # The insults and the card number are made up for the test.
     planted = ["you stupid worthless idiot", prose(1, 200), prose(1, 200), prose(1, 205), "card 4111111111111111"]

Drop early invoice loads before choosing each latest state

Symptom: segment_behaviour_alerts shuffled the whole invoice history to report on 180 days.
Evidence: On 0.13 GB it wrote and read 240 MB of shuffle, 84 MB of it for 3.38 million states by invoice_id; the due-date filter could only follow that step.
Fix: Find the first load of any state due in the periods and drop older states, which can replace none of them. If a due state has no load time, nothing is dropped.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 454 s, shuffle 2.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2822 -> 2311 s, shuffle 17.74 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 7.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 679 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.dates import timestamp
 from retentia.functions.numbers import sums_of
-from retentia.operators.invoices import due_invoices, is_late
+from retentia.operators.invoices import due_invoices, is_late, without_early_loads
 from retentia.operators.joins import stack
 from retentia.operators.rollups import is_negative
 from retentia.operators.usage import metered_records
@@ -27,7 +27,7 @@ def observations(
         return within.withColumn("day", F.col(moment).cast("date"))
 
     metered = dated(metered_records(usage_records), "started_at")
-    billed = due_invoices(invoices.drop("dispute_date", "dispute_type"), end)
+    billed = due_invoices(without_early_loads(invoices, start, end).drop("dispute_date", "dispute_type"), end)
     is_complaint = is_negative().eqNullSafe(True)
     return {
         "daily_usage": metered.groupBy("contract_id", "day").agg(F.expr("sum(double(megabytes)) AS value")),

@@ -25,6 +25,16 @@ def due_invoices(invoices: DataFrame, today: date) -> DataFrame:
     return current.where((F.col("amount_cents") > 0) & (F.col("due_date") < today))
 
 
+def without_early_loads(invoices: DataFrame, start: date, end: date) -> DataFrame:
+    """Drop the states loaded before all that are due from ``start`` up to ``end``: they can replace none of those.
+
+    Any state may replace one without a load time, so all are kept if such a one is due.
+    """
+    due = invoices.where((F.col("due_date") >= start) & (F.col("due_date") < end))
+    first_load, undated = due.selectExpr("string(min(last_update))", "count_if(last_update IS NULL)").first()
+    return invoices if undated else invoices.where(F.col("last_update") >= F.lit(first_load).cast("timestamp_ntz"))
+
+
 def is_late() -> Column:
     """Whether an invoice was not paid by its due date."""
     return F.isnull("payment_date") | (F.col("payment_date") > F.col("due_date"))

Drop copies of usage records and sum their days in one shuffle

Symptom: segment_behaviour_alerts shuffled nearly every usage record twice, once to drop copies and once to sum each day.
Evidence: On 0.13 GB those two steps wrote 48 and 34 MB of 196, and the second only took 2.47 million rows down to 2.33 million.
Fix: Partition the records by contract once for both steps. Very busy contracts keep the two spread shuffles, so no task gathers one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 454 s, shuffle 2.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2822 -> 2311 s, shuffle 17.74 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 7.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 679 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from retentia.functions.dates import timestamp
 from retentia.functions.numbers import sums_of
 from retentia.operators.invoices import due_invoices, is_late, without_early_loads
-from retentia.operators.joins import stack
+from retentia.operators.joins import split_hot, stack
 from retentia.operators.rollups import is_negative
 from retentia.operators.usage import metered_records
+from retentia.runtime import shuffle_partitions
 
 PERIOD_DAYS = 30
 MAX_RELATIVE_CHANGE = 0.1
@@ -23,14 +24,12 @@ def observations(
     """Per measure, the ``contract_id``, ``day`` and ``value`` of each observation from ``start`` up to ``end``."""
 
     def dated(rows: DataFrame, moment: str) -> DataFrame:
-        within = rows.where((F.col(moment) >= timestamp(start)) & (F.col(moment) < timestamp(end)))
-        return within.withColumn("day", F.col(moment).cast("date"))
+        return _within(rows, moment, start, end).withColumn("day", F.col(moment).cast("date"))
 
-    metered = dated(metered_records(usage_records), "started_at")
     billed = due_invoices(without_early_loads(invoices, start, end).drop("dispute_date", "dispute_type"), end)
     is_complaint = is_negative().eqNullSafe(True)
     return {
-        "daily_usage": metered.groupBy("contract_id", "day").agg(F.expr("sum(double(megabytes)) AS value")),
+        "daily_usage": _daily_megabytes(_within(usage_records, "started_at", start, end)),
         "late_payment": dated(billed, "due_date").withColumn("value", is_late().cast("double")),
         "negative_contact": dated(tickets, "opening_date").withColumn("value", is_complaint.cast("double")),
     }
@@ -62,3 +61,19 @@ def behaviour_by_period(measures: Mapping[str, DataFrame], segments: DataFrame,
     means = periods.select(*keys, "observations", mean.alias("mean_value"), baseline.alias("baseline"))
     is_alert = (F.round(F.abs(change), 9) > MAX_RELATIVE_CHANGE).eqNullSafe(True)
     return means.withColumns({"relative_change": change, "alert": is_alert})
+
+
+def _within(rows: DataFrame, moment: str, start: date, end: date) -> DataFrame:
+    return rows.where((F.col(moment) >= timestamp(start)) & (F.col(moment) < timestamp(end)))
+
+
+def _daily_megabytes(records: DataFrame) -> DataFrame:
+    """Per ``contract_id`` and ``day``, the megabytes of the metered records as ``value``.
+
+    One shuffle by contract serves both to drop copies and to sum. A task then does both steps, so
+    there are twice as many tasks. The records of very busy contracts are spread anew for each step.
+    """
+    busy, others = split_hot(records, "contract_id")
+    gathered = others.repartition(2 * shuffle_partitions(records.sparkSession), "contract_id")
+    day, total = F.col("started_at").cast("date").alias("day"), F.expr("sum(double(megabytes)) AS value")
+    return stack(metered_records(part).groupBy("contract_id", day).agg(total) for part in (gathered, busy))

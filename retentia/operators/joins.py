@@ -31,6 +31,14 @@ def hot_keys(rows: DataFrame, *keys: Column | str) -> list:
     return [row["key"] for row in heavy.take(_most_parts(rows))]
 
 
+def split_hot(rows: DataFrame, key: str, hot: Sequence | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is ``hot``, as ``hot_keys`` finds them, and all others, with those that have no key."""
+    if hot is None:
+        hot = hot_keys(rows, key)
+    is_hot = column(key).isNotNull() & column(key).isin([value for value in hot if value is not None])
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def join_salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence | None = None
 ) -> DataFrame:

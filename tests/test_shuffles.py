@@ -3,9 +3,10 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retentia.operators import behaviour_drift
+from retentia.operators import behaviour_drift, joins
 from retentia.runtime import session_settings
 from retentia.sources.schemas import SCHEMAS
 from tests import made_up
@@ -18,6 +19,11 @@ DAY = timedelta(1)
 NOON = datetime(2025, 4, 1, 12)
 
 
+@pytest.fixture(params=[[], ["1", None]], ids=["no hot key", "hot keys"])
+def any_hot_keys(request, monkeypatch):
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: request.param)
+
+
 def shuffled(rows, metric="shuffleRecordsWritten"):
     """The total of ``metric`` over all shuffles that computing ``rows`` takes."""
 
@@ -86,3 +92,36 @@ def test_without_a_due_invoice_nothing_is_late(spark):
     columns = "invoice_id last_update contract_id amount_cents due_date"
     invoices = listed(spark, "invoices", columns, (1, NOON, "1", 9, END), (2, None, "1", 9, None))
     assert_rows(observed(spark, "late_payment", invoices=invoices), [])
+
+
+def usage_by_the_minute(spark, contract_id):
+    started = "TIMESTAMP_NTZ '2025-04-01' + make_dt_interval(0, 0, int(id)) AS started_at"
+    columns = "id + 1 AS record_id", f"{contract_id} AS contract_id", started, "1 AS megabytes"
+    return generated(spark, "usage_records", 60_000, *columns)
+
+
+def test_usage_records_are_shuffled_once(spark):
+    assert shuffled(observed(spark, "daily_usage", usage_records=usage_by_the_minute(spark, "id % 500"))) == 60_000
+
+
+def test_the_usage_of_a_very_busy_contract_is_not_gathered_in_one_task(spark, as_if_large):
+    daily = observed(spark, "daily_usage", usage_records=usage_by_the_minute(spark, "IF(id % 3 = 0, 0, id)"))
+    days = daily.withColumn("task", F.spark_partition_id()).where("contract_id = '0'").collect()
+    assert len({day.task for day in days}) > 4 and sum(day.value for day in days) == 20_000
+
+
+def test_only_whole_copies_of_a_usage_record_are_dropped(spark, any_hot_keys):
+    records = [
+        *[(1, "1", NOON, 1), (None, "1", NOON, 2), (1, "", NOON, 0)] * 2,
+        (1, "1", NOON, 4),
+        (1, "1", NOON + TICK, 4),
+        (2, "1", NOON + DAY, 8),
+        (3, "1", NOON + DAY, 8),
+        (4, None, NOON, 1),
+        (5, "1", None, 1),
+        (6, "2", NOON, None),
+        (7, "2", NOON, -1),
+    ]
+    usage = listed(spark, "usage_records", "record_id contract_id started_at megabytes", *records)
+    expected = [("1", NOON.date(), 11.0), ("1", NOON.date() + DAY, 16.0), ("", NOON.date(), 0.0)]
+    assert_rows(observed(spark, "daily_usage", usage_records=usage), expected)

Join invoices and tickets to their segments without summing first

Symptom: segment_behaviour_alerts shuffled invoices and tickets to sum them per contract and period, and again to join their segments.
Evidence: On 0.13 GB the sum alone wrote 18 MB of 157 and left 1.86 million rows to join, as a contract has about one invoice a period.
Fix: Sum only daily usage first. The other measures go straight into the join, which salts very busy contracts; nothing is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 454 s, shuffle 2.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2822 -> 2311 s, shuffle 17.74 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 7.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 679 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -1,16 +1,17 @@
 """Following what the contracts of each segment do, period by period."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentia.functions.columns import constant
 from retentia.functions.dates import timestamp
 from retentia.functions.numbers import sums_of
 from retentia.operators.invoices import due_invoices, is_late, without_early_loads
-from retentia.operators.joins import split_hot, stack
-from retentia.operators.rollups import is_negative
+from retentia.operators.joins import hot_keys, join_salted, split_hot, stack
+from retentia.operators.rollups import is_negative, with_key
 from retentia.operators.usage import metered_records
 from retentia.runtime import shuffle_partitions
 
@@ -18,10 +19,25 @@ PERIOD_DAYS = 30
 MAX_RELATIVE_CHANGE = 0.1
 
 
+def busy_contracts(usage_records: DataFrame, invoices: DataFrame, tickets: DataFrame, start: date, end: date) -> list:
+    """The ids that have too many rows from ``start`` up to ``end`` for one task, heaviest first."""
+    sources = {"started_at": usage_records, "due_date": invoices, "opening_date": tickets}
+    ids = stack(_within(rows, moment, start, end).select("contract_id") for moment, rows in sources.items())
+    return hot_keys(with_key(ids), "contract_id")
+
+
 def observations(
-    usage_records: DataFrame, invoices: DataFrame, tickets: DataFrame, start: date, end: date
+    usage_records: DataFrame,
+    invoices: DataFrame,
+    tickets: DataFrame,
+    start: date,
+    end: date,
+    hot: Sequence | None = None,
 ) -> dict[str, DataFrame]:
-    """Per measure, the ``contract_id``, ``day`` and ``value`` of each observation from ``start`` up to ``end``."""
+    """Per measure, the ``contract_id``, ``day`` and ``value`` of each observation from ``start`` up to ``end``.
+
+    ``hot`` takes the ``busy_contracts`` if they are known already. No result depends on them.
+    """
 
     def dated(rows: DataFrame, moment: str) -> DataFrame:
         return _within(rows, moment, start, end).withColumn("day", F.col(moment).cast("date"))
@@ -29,29 +45,35 @@ def observations(
     billed = due_invoices(without_early_loads(invoices, start, end).drop("dispute_date", "dispute_type"), end)
     is_complaint = is_negative().eqNullSafe(True)
     return {
-        "daily_usage": _daily_megabytes(_within(usage_records, "started_at", start, end)),
+        "daily_usage": _daily_megabytes(_within(usage_records, "started_at", start, end), hot),
         "late_payment": dated(billed, "due_date").withColumn("value", is_late().cast("double")),
         "negative_contact": dated(tickets, "opening_date").withColumn("value", is_complaint.cast("double")),
     }
 
 
-def behaviour_by_period(measures: Mapping[str, DataFrame], segments: DataFrame, start: date) -> DataFrame:
+def behaviour_by_period(
+    measures: Mapping[str, DataFrame], segments: DataFrame, start: date, hot: Sequence | None = None
+) -> DataFrame:
     """Per cluster, period and measure: the mean, that of all earlier periods, and an alert if they differ much.
 
-    ``segments`` has one ``cluster_id`` per ``contract_id``. Observations are summed per contract and
-    period before they meet it, so a very busy contract joins with no more rows than any other.
+    ``segments`` has one ``cluster_id`` per ``contract_id``. Daily usage is summed per contract and
+    period before it is joined. Other measures have too few rows per contract and period to repay
+    that shuffle, so they join as they are, with the rows of ``hot`` contracts dealt out over tasks.
     """
     days_in = F.datediff("day", F.lit(start))
     period_start = F.date_add(F.lit(start), days_in - days_in % PERIOD_DAYS).alias("period_start")
-    observed = stack(
-        rows.select("contract_id", period_start, F.lit(name).alias("measure"), "value")
-        for name, rows in measures.items()
-    )
-    per_contract = observed.groupBy("contract_id", "period_start", "measure").agg(
-        F.count("*").alias("observations"), F.sum("value").alias("total")
-    )
+    names, sums = list(measures), sums_of("observations", "total")
+
+    def tallies(name: str, rows: DataFrame) -> DataFrame:
+        counted = rows.select("contract_id", period_start, F.expr("1L AS observations"), F.col("value").alias("total"))
+        if name == "daily_usage":
+            counted = counted.groupBy("contract_id", "period_start").agg(*sums)
+        return counted.withColumn("measure", F.lit(names.index(name)))
+
+    observed = stack(tallies(name, rows) for name, rows in measures.items())
     keys = ("cluster_id", "period_start", "measure")
-    periods = per_contract.join(segments, "contract_id").groupBy(*keys).agg(*sums_of("observations", "total"))
+    summed = join_salted(observed, segments, ["contract_id"], "inner", hot).groupBy(*keys).agg(*sums)
+    periods = summed.withColumn("measure", F.get(constant(names, "array<string>"), "measure"))
 
     by_period = Window.partitionBy("cluster_id", "measure").orderBy("period_start")
     earlier = by_period.rowsBetween(Window.unboundedPreceding, -1)
@@ -67,13 +89,13 @@ def _within(rows: DataFrame, moment: str, start: date, end: date) -> DataFrame:
     return rows.where((F.col(moment) >= timestamp(start)) & (F.col(moment) < timestamp(end)))
 
 
-def _daily_megabytes(records: DataFrame) -> DataFrame:
+def _daily_megabytes(records: DataFrame, hot: Sequence | None) -> DataFrame:
     """Per ``contract_id`` and ``day``, the megabytes of the metered records as ``value``.
 
     One shuffle by contract serves both to drop copies and to sum. A task then does both steps, so
     there are twice as many tasks. The records of very busy contracts are spread anew for each step.
     """
-    busy, others = split_hot(records, "contract_id")
+    busy, others = split_hot(records, "contract_id", hot)
     gathered = others.repartition(2 * shuffle_partitions(records.sparkSession), "contract_id")
     day, total = F.col("started_at").cast("date").alias("day"), F.expr("sum(double(megabytes)) AS value")
     return stack(metered_records(part).groupBy("contract_id", day).agg(total) for part in (gathered, busy))

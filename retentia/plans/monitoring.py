@@ -85,9 +85,11 @@ def segment_behaviour_alerts(
     catalog, outputs = segmentation.catalog, job_outputs(spark, inputs, "segment_behaviour_alerts", output_dir)
     end = catalog.as_of.date()
     start = end - timedelta(periods * behaviour_drift.PERIOD_DAYS)
-    measures = behaviour_drift.observations(*map(catalog.table, ("usage_records", "invoices", "tickets")), start, end)
+    sources = list(map(catalog.table, ("usage_records", "invoices", "tickets")))
+    hot = behaviour_drift.busy_contracts(*sources, start, end)
+    measures = behaviour_drift.observations(*sources, start, end, hot)
     segments = segment_per_id(segmentation.contracts())
-    figures = materialize(behaviour_drift.behaviour_by_period(measures, segments, start))
+    figures = materialize(behaviour_drift.behaviour_by_period(measures, segments, start, hot))
     outputs.report("behaviour_alerts", figures.where("alert").orderBy("period_start", "cluster_id", "measure"))
     return figures
 

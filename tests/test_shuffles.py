@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retentia.operators import behaviour_drift, joins
-from retentia.runtime import session_settings
+from retentia.runtime import local_table, session_settings
 from retentia.sources.schemas import SCHEMAS
 from tests import made_up
 from tests.comparing import assert_rows
@@ -125,3 +125,31 @@ def test_only_whole_copies_of_a_usage_record_are_dropped(spark, any_hot_keys):
     usage = listed(spark, "usage_records", "record_id contract_id started_at megabytes", *records)
     expected = [("1", NOON.date(), 11.0), ("1", NOON.date() + DAY, 16.0), ("", NOON.date(), 0.0)]
     assert_rows(observed(spark, "daily_usage", usage_records=usage), expected)
+
+
+def test_sparse_observations_are_shuffled_only_for_the_join(spark):
+    tickets = generated(spark, "tickets", 5_000, "id + 1 AS contract_id", f"TIMESTAMP_NTZ '{NOON}' AS opening_date")
+    measures = {"negative_contact": observed(spark, "negative_contact", tickets=tickets)}
+    segments = local_table(spark, [("1", 0)], "contract_id string, cluster_id bigint")
+    assert shuffled(behaviour_drift.behaviour_by_period(measures, segments, START)) < 5_100
+
+
+def test_a_contract_is_busy_by_any_of_its_sources_within_the_periods(spark):
+    def rows(name, contract_id, moment):
+        return generated(spark, name, 60_000, f"IF(id % 2 = 0, '{contract_id}', NULL) AS contract_id", moment)
+
+    usage = rows("usage_records", "uses", f"TIMESTAMP_NTZ '{NOON}' AS started_at")
+    invoices = rows("invoices", "owes", f"DATE '{START}' AS due_date")
+    earlier = rows("invoices", "owed", f"DATE '{START - DAY}' AS due_date")
+    tickets = rows("tickets", "calls", f"TIMESTAMP_NTZ '{NOON}' AS opening_date")
+    busy = behaviour_drift.busy_contracts(usage, invoices.union(earlier), tickets, START, END)
+    assert sorted(busy) == ["calls", "owes", "uses"]
+
+
+def test_repeated_observations_count_and_unknown_contracts_do_not(spark, any_hot_keys, as_if_large):
+    rows = [*[("1", START, 1.0)] * 3, ("2", START + DAY, 0.0), ("1 ", START, 9.0), (None, START, 9.0)]
+    table = local_table(spark, rows, "contract_id string, day date, value double")
+    measures = dict.fromkeys(("daily_usage", "negative_contact"), table)
+    segments = local_table(spark, [("1", 4), ("2", 4), ("3", 5), (None, 6)], "contract_id string, cluster_id bigint")
+    expected = [(4, START, measure, 4, 0.75, None, None, False) for measure in measures]
+    assert_rows(behaviour_drift.behaviour_by_period(measures, segments, START), expected)

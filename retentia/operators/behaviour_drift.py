Partition usage records by period as well as by contract

Symptom: With few monitored lines per partition, the usage tasks of segment_behaviour_alerts were uneven.
Evidence: With 1,527 lines over 422 partitions, the largest task read 2,469 rows and the median task 408.
Fix: Add the period to the partition key. Copies and days never span periods, so one shuffle still serves both steps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 454 s, shuffle 2.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2822 -> 2311 s, shuffle 17.74 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 7.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 679 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.functions.columns import constant
@@ -45,7 +45,7 @@ def observations(
     billed = due_invoices(without_early_loads(invoices, start, end).drop("dispute_date", "dispute_type"), end)
     is_complaint = is_negative().eqNullSafe(True)
     return {
-        "daily_usage": _daily_megabytes(_within(usage_records, "started_at", start, end), hot),
+        "daily_usage": _daily_megabytes(_within(usage_records, "started_at", start, end), start, hot),
         "late_payment": dated(billed, "due_date").withColumn("value", is_late().cast("double")),
         "negative_contact": dated(tickets, "opening_date").withColumn("value", is_complaint.cast("double")),
     }
@@ -60,8 +60,7 @@ def behaviour_by_period(
     period before it is joined. Other measures have too few rows per contract and period to repay
     that shuffle, so they join as they are, with the rows of ``hot`` contracts dealt out over tasks.
     """
-    days_in = F.datediff("day", F.lit(start))
-    period_start = F.date_add(F.lit(start), days_in - days_in % PERIOD_DAYS).alias("period_start")
+    period_start = _period_start("day", start)
     names, sums = list(measures), sums_of("observations", "total")
 
     def tallies(name: str, rows: DataFrame) -> DataFrame:
@@ -89,13 +88,20 @@ def _within(rows: DataFrame, moment: str, start: date, end: date) -> DataFrame:
     return rows.where((F.col(moment) >= timestamp(start)) & (F.col(moment) < timestamp(end)))
 
 
-def _daily_megabytes(records: DataFrame, hot: Sequence | None) -> DataFrame:
+def _period_start(moment: str, start: date) -> Column:
+    days_in = F.datediff(moment, F.lit(start))
+    return F.date_add(F.lit(start), days_in - days_in % PERIOD_DAYS).alias("period_start")
+
+
+def _daily_megabytes(records: DataFrame, start: date, hot: Sequence | None) -> DataFrame:
     """Per ``contract_id`` and ``day``, the megabytes of the metered records as ``value``.
 
-    One shuffle by contract serves both to drop copies and to sum. A task then does both steps, so
-    there are twice as many tasks. The records of very busy contracts are spread anew for each step.
+    One shuffle by contract and period serves both to drop copies and to sum. A task then does both
+    steps, so there are twice as many tasks. Very busy contracts are spread anew for each step.
     """
-    busy, others = split_hot(records, "contract_id", hot)
-    gathered = others.repartition(2 * shuffle_partitions(records.sparkSession), "contract_id")
+    keys = ("contract_id", "period_start")
+    busy, others = split_hot(records.select(_period_start("started_at", start), "*"), "contract_id", hot)
+    gathered = others.repartition(2 * shuffle_partitions(records.sparkSession), *keys)
     day, total = F.col("started_at").cast("date").alias("day"), F.expr("sum(double(megabytes)) AS value")
-    return stack(metered_records(part).groupBy("contract_id", day).agg(total) for part in (gathered, busy))
+    daily = stack(metered_records(part).groupBy(*keys, day).agg(total) for part in (gathered, busy))
+    return daily.drop("period_start")

@@ -110,6 +110,12 @@ def test_the_usage_of_a_very_busy_contract_is_not_gathered_in_one_task(spark, as
     assert len({day.task for day in days}) > 4 and sum(day.value for day in days) == 20_000
 
 
+def test_the_periods_of_a_contract_are_spread_over_tasks(spark):
+    records = [(period, "1", NOON + 30 * period * DAY, 1) for period in range(6)]
+    usage = listed(spark, "usage_records", "record_id contract_id started_at megabytes", *records)
+    assert len(set(observed(spark, "daily_usage", usage_records=usage).select(F.spark_partition_id()).collect())) > 1
+
+
 def test_only_whole_copies_of_a_usage_record_are_dropped(spark, any_hot_keys):
     records = [
         *[(1, "1", NOON, 1), (None, "1", NOON, 2), (1, "", NOON, 0)] * 2,

@@ -9,6 +9,7 @@ null with fewer than two clusters.
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -114,9 +115,10 @@ def _euclidean_sums(anchors: DataFrame, points: DataFrame, cluster_ids: Sequence
 
 
 def _tiles(anchors: DataFrame, points: DataFrame) -> DataFrame:
-    """Hash both sides into blocks and give each ``tile``, one block of either side, a partition of its own."""
+    """Cut both sides into blocks and give each ``tile``, one block of either side, a partition of its own."""
     anchor_count, cores = anchors.count(), points.sparkSession.sparkContext.defaultParallelism
-    point_blocks = max(1, math.ceil(points.count() / BLOCK_SIZE))
+    point_counts = dict(sorted(points.groupBy("cluster_id").count().collect()))
+    point_blocks = max(1, math.ceil(sum(point_counts.values()) / BLOCK_SIZE))
     to_use_all_cores = min(cores // point_blocks, anchor_count // MIN_BLOCK_SIZE)
     anchor_blocks = max(1, math.ceil(anchor_count / BLOCK_SIZE), to_use_all_cores)
     tile_count = anchor_blocks * point_blocks
@@ -127,11 +129,23 @@ def _tiles(anchors: DataFrame, points: DataFrame) -> DataFrame:
 
     row_start = f"pmod(hash(codes), {anchor_blocks}) * {point_blocks}"
     along_row = spread(anchors, True, f"sequence({row_start}, {row_start} + {point_blocks - 1})")
-    column_start = f"pmod(hash(codes), {point_blocks})"
-    down_column = spread(points, False, f"sequence({column_start}, {tile_count - 1}, {point_blocks})")
+    in_blocks = _with_block(points, point_counts, point_blocks)
+    down_column = spread(in_blocks, False, f"sequence(block, {tile_count - 1}, {point_blocks})")
     return along_row.unionByName(down_column).repartitionById(tile_count, "tile")
 
 
+def _with_block(points: DataFrame, counts: Mapping[int, int], blocks: int) -> DataFrame:
+    """Line the points up cluster by cluster, given the ``counts`` of each, and cut that line into even ``blocks``.
+
+    A block then holds few clusters, so most of the sums that its tiles return are zeros, which take
+    almost no room in a shuffle. A large cluster is spread over several blocks by hash.
+    """
+    offsets = constant(list(accumulate(counts.values(), initial=0)), "array<bigint>")
+    place = F.get(offsets, "_own") + F.expr("pmod(xxhash64(codes), _sizes[_own])")
+    lined_up = _with_own_place(points, {0: counts}).withColumn("place", place)
+    return lined_up.withColumn("block", F.expr(f"int(place * {blocks} div {max(1, sum(counts.values()))})"))
+
+
 def _cluster_sizes(rows: DataFrame) -> ClusterSizes:
     sizes = defaultdict(dict)
     for run, cluster, size in sorted(rows.groupBy(RUN, "cluster_id").sum("weight").collect()):

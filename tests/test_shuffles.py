@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retentia.operators import behaviour_drift, joins
+from retentia.operators import behaviour_drift, joins, silhouette
 from retentia.runtime import local_table, session_settings
 from retentia.sources.schemas import SCHEMAS
-from tests import made_up
+from retentia.vocabulary import UNKNOWN_LABEL
+from tests import brute_force, made_up
 from tests.comparing import assert_rows
 from tests.made_up import TICK
 from tests.sessions import ALWAYS_SHUFFLED
@@ -159,3 +160,29 @@ def test_repeated_observations_count_and_unknown_contracts_do_not(spark, any_hot
     segments = local_table(spark, [("1", 4), ("2", 4), ("3", 5), (None, 6)], "contract_id string, cluster_id bigint")
     expected = [(4, START, measure, 4, 0.75, None, None, False) for measure in measures]
     assert_rows(behaviour_drift.behaviour_by_period(measures, segments, START), expected)
+
+
+def coded_points(spark, count, cluster_id, values=10):
+    codes = f"array(id % {values}, id div {values} % {values}, id div {values**2}) AS codes"
+    return spark.range(count).selectExpr(f"0 AS {silhouette.RUN}", codes, f"{cluster_id} AS cluster_id", "1 AS weight")
+
+
+def test_blocks_hold_few_clusters_and_stay_even_around_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_SIZE", 500)
+    points = coded_points(spark, 2_000, "IF(id < 1200, 5, id % 12)")
+    members = silhouette._tiles(points.limit(1), points).where("NOT is_anchor")
+    _, sizes, clusters = zip(*members.groupBy("tile").agg(F.count("*"), F.count_distinct("cluster_id")).collect())
+    assert len(sizes) == 4 and sum(sizes) == 2_000 and max(sizes) < 600
+    assert sum(clusters) <= 12 + 3
+
+
+def test_silhouettes_survive_split_and_lone_clusters_and_missing_values(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "BLOCK_SIZE", 60)
+    points = [(f"{number:03d}", 10**12 if number % 8 else -3, 1 + number % 2) for number in range(140)]
+    points += [(None, 7, 1), ("000", 8, 2), ("", 8, 1)]
+    rows = [([UNKNOWN_LABEL if value is None else value], cluster) for value, cluster, n in points for _ in range(n)]
+    values, clusters = zip(*rows)
+    table = local_table(spark, points, "value string, cluster_id bigint, weight bigint")
+    expected = brute_force.silhouettes(brute_force.euclidean_distances(values), clusters)
+    assert_rows(silhouette.euclidean_silhouette(table, ["value"]), expected)
+    assert_rows(silhouette.euclidean_silhouette(table.limit(0), ["value"]), [])

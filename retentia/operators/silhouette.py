@@ -34,6 +34,8 @@ BLOCK_SIZE, MIN_BLOCK_SIZE = 25_000, 2_000
 SAMPLED_ROWS = 20_000
 MIN_SAMPLED_ROWS_PER_CLUSTER = 2_500
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+
 ClusterSizes = Mapping[int, Mapping[int, int]]
 
 
@@ -121,10 +123,10 @@ def _tiles(anchors: DataFrame, points: DataFrame) -> DataFrame:
     point_blocks = max(1, math.ceil(sum(point_counts.values()) / BLOCK_SIZE))
     to_use_all_cores = min(cores // point_blocks, anchor_count // MIN_BLOCK_SIZE)
     anchor_blocks = max(1, math.ceil(anchor_count / BLOCK_SIZE), to_use_all_cores)
-    tile_count = anchor_blocks * point_blocks
+    tile_count, code_type = anchor_blocks * point_blocks, _narrowest_code_type(points)
 
     def spread(rows: DataFrame, is_anchor: bool, tiles: str) -> DataFrame:
-        kept = ("codes", "cluster_id", "double(weight) AS weight")
+        kept = (f"CAST(codes AS array<{code_type}>) AS codes", "cluster_id", "double(weight) AS weight")
         return rows.selectExpr(*kept, f"{is_anchor} AS is_anchor", f"explode({tiles}) AS tile")
 
     row_start = f"pmod(hash(codes), {anchor_blocks}) * {point_blocks}"
@@ -134,6 +136,12 @@ def _tiles(anchors: DataFrame, points: DataFrame) -> DataFrame:
     return along_row.unionByName(down_column).repartitionById(tile_count, "tile")
 
 
+def _narrowest_code_type(points: DataFrame) -> str:
+    """The smallest integer type that holds every code, since codes are most of what is copied to each tile."""
+    largest = points.agg(F.max(F.array_max("codes"))).first()[0] or 0
+    return next(name for name, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
+
+
 def _with_block(points: DataFrame, counts: Mapping[int, int], blocks: int) -> DataFrame:
     """Line the points up cluster by cluster, given the ``counts`` of each, and cut that line into even ``blocks``.
 

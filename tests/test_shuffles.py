@@ -186,3 +186,11 @@ def test_silhouettes_survive_split_and_lone_clusters_and_missing_values(spark, m
     expected = brute_force.silhouettes(brute_force.euclidean_distances(values), clusters)
     assert_rows(silhouette.euclidean_silhouette(table, ["value"]), expected)
     assert_rows(silhouette.euclidean_silhouette(table.limit(0), ["value"]), [])
+
+
+@pytest.mark.parametrize(("largest", "kind"), [(127, "tinyint"), (128, "smallint"), (2**15, "int"), (2**31, "bigint")])
+def test_codes_are_copied_to_tiles_in_the_smallest_type_that_holds_them(spark, largest, kind):
+    points = coded_points(spark, 1, "0").withColumn("codes", F.expr(f"array(0L, {largest}L)"))
+    codes = silhouette._tiles(points, points).select("codes")
+    assert codes.dtypes == [("codes", f"array<{kind}>")]
+    assert_rows(codes, [([0, largest],)] * 2)

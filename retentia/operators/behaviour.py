Shuffle the contacts of ordinary contracts only once

Symptom: contact_pattern shuffled every contact three times: by time, by minute and by contract.
Evidence: On 0.08 GB these wrote 11, 15 and 20 MB of 49, and summarizing minutes only took 749,379 rows down to 746,630.
Fix: Summarize minutes only for very busy contracts. All other contacts go straight to their contract's window, which also drops repeated times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 256 -> 249 s, shuffle 0.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.48 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 285 -> 212 MB; at 6 GB of input CPU 794 -> 536 s, shuffle 3.13 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.85 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 1040 -> 261 MB; with hot keys, at 1 GB of input CPU 232 -> 266 s, shuffle 0.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.47 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 285 -> 220 MB.

@@ -9,7 +9,9 @@ from retentia.functions.bands import Bands
 from retentia.functions.dates import elapsed_seconds, period_start, timestamp
 from retentia.functions.numbers import parse_number
 from retentia.functions.text import folded
+from retentia.operators.joins import split_hot, stack
 from retentia.operators.rollups import with_key
+from retentia.runtime import shuffle_partitions
 from retentia.settings import SUPPORT_MONTHS
 from retentia.vocabulary import MISSING, VALUE_TIERS
 
@@ -27,15 +29,23 @@ def contact_pattern(
 ) -> DataFrame:
     """Per contract: its distinct contact times in the period, their months and the shortest gap.
 
-    Gaps are found within each minute first and then between minutes, so the contacts of a very busy
-    contract are spread over many tasks and at most one row per minute reaches its last window.
+    Contacts are shuffled once, by contract. Those of a very busy contract are first summarized per
+    minute, so they are spread over many tasks and at most one row per minute reaches its window.
     """
-    minutes = _contacts_per_minute(tickets, period_start(as_of, months), timestamp(as_of))
-    contact_before = F.lag("last").over(Window.partitionBy("contract_id").orderBy("minute"))
-    linked = minutes.withColumns(
+    start, opened = period_start(as_of, months), F.col("opening_date")
+    times = with_key(tickets).where((opened >= start) & (opened < timestamp(as_of))).select("contract_id", opened)
+    busy, others = split_hot(times, "contract_id")
+    # A single contact has only its time as ``first``; its other figures are filled in after the shuffle.
+    spans = stack([others.withColumnRenamed("opening_date", "first"), _contacts_per_minute(busy, start)])
+    # These rows compress so well that merging partitions by their bytes would give each task more to sort.
+    gathered = spans.repartition(shuffle_partitions(tickets.sparkSession), "contract_id")
+    in_order = Window.partitionBy("contract_id").orderBy("first")
+    paired = gathered.withColumn("before", F.coalesce(F.lag("last").over(in_order), F.lag("first").over(in_order)))
+    linked = paired.where("before IS DISTINCT FROM first").withColumns(
         {
-            "gap": F.least("gap", elapsed_seconds(contact_before, F.col("first"))),
-            "opens_month": ~F.trunc("first", "month").eqNullSafe(F.trunc(contact_before, "month")),
+            "contacts": F.coalesce("contacts", F.lit(1)),
+            "gap": F.least("gap", elapsed_seconds(F.col("before"), F.col("first"))),
+            "opens_month": ~F.trunc("first", "month").eqNullSafe(F.trunc("before", "month")),
         }
     )
     figures = linked.groupBy("contract_id").agg(
@@ -94,9 +104,9 @@ def billing_categories(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _contacts_per_minute(tickets: DataFrame, start: Column, end: Column) -> DataFrame:
+def _contacts_per_minute(times: DataFrame, start: Column) -> DataFrame:
     opened = F.col("opening_date")
-    contacts = with_key(tickets).where((opened >= start) & (opened < end)).select("contract_id", opened).distinct()
+    contacts = times.distinct()
     contact_before = F.lag(opened).over(Window.partitionBy("contract_id", "minute").orderBy(opened))
     return (
         contacts.withColumn("minute", F.floor(elapsed_seconds(start, opened) / 60))

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retentia.operators import behaviour_drift, joins, silhouette
+from retentia.operators import behaviour, behaviour_drift, joins, silhouette
 from retentia.runtime import local_table, session_settings
+from retentia.settings import REPORT_DATE
 from retentia.sources.schemas import SCHEMAS
 from retentia.vocabulary import UNKNOWN_LABEL
 from tests import brute_force, made_up
 from tests.comparing import assert_rows
-from tests.made_up import TICK
+from tests.made_up import TICK, YEAR_AGO
 from tests.sessions import ALWAYS_SHUFFLED
 
 START, END = date(2025, 3, 26), date(2025, 9, 22)
@@ -25,11 +26,11 @@ def any_hot_keys(request, monkeypatch):
     monkeypatch.setattr(joins, "hot_keys", lambda *_: request.param)
 
 
-def shuffled(rows, metric="shuffleRecordsWritten"):
-    """The total of ``metric`` over all shuffles that computing ``rows`` takes."""
+def shuffled(rows):
+    """The records written by all the shuffles that computing ``rows`` takes."""
 
     def total(node):
-        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
         return own + sum(total(node.children().apply(place)) for place in range(node.children().size()))
 
     with session_settings(rows.sparkSession, {**ALWAYS_SHUFFLED, "spark.sql.adaptive.enabled": "false"}):
@@ -162,8 +163,8 @@ def test_repeated_observations_count_and_unknown_contracts_do_not(spark, any_hot
     assert_rows(behaviour_drift.behaviour_by_period(measures, segments, START), expected)
 
 
-def coded_points(spark, count, cluster_id, values=10):
-    codes = f"array(id % {values}, id div {values} % {values}, id div {values**2}) AS codes"
+def coded_points(spark, count, cluster_id):
+    codes = "array(id % 10, id div 10 % 10, id div 100) AS codes"
     return spark.range(count).selectExpr(f"0 AS {silhouette.RUN}", codes, f"{cluster_id} AS cluster_id", "1 AS weight")
 
 
@@ -194,3 +195,39 @@ def test_codes_are_copied_to_tiles_in_the_smallest_type_that_holds_them(spark, l
     codes = silhouette._tiles(points, points).select("codes")
     assert codes.dtypes == [("codes", f"array<{kind}>")]
     assert_rows(codes, [([0, largest],)] * 2)
+
+
+def patterns_of_a_ticket_a_second(spark, contract_id):
+    opened = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, 0, 0, id) AS opening_date"
+    tickets = generated(spark, "tickets", 60_000, f"{contract_id} AS contract_id", opened)
+    return behaviour.contact_pattern(listed(spark, "contracts", "contract_id", "1"), tickets, REPORT_DATE)
+
+
+def test_contacts_are_shuffled_once(spark):
+    assert shuffled(patterns_of_a_ticket_a_second(spark, "id % 500")) == 60_000 + 1
+
+
+def test_a_very_busy_contract_is_gathered_only_as_minutes(spark):
+    patterns = patterns_of_a_ticket_a_second(spark, "1")
+    spread_out, minutes = 2 * 60_000, 1_000
+    assert shuffled(patterns) == spread_out + minutes + 1
+    assert_rows(patterns, [("1", 60_000, 1, 1 / 3600, "intensivo")])
+
+
+def test_repeated_and_odd_contacts_count_alike_for_busy_contracts_and_others(spark, any_hot_keys):
+    may, second = datetime(2025, 5, 1), timedelta(seconds=1)
+    times = [may - 36 * second, may, may + 18 * second, YEAR_AGO, REPORT_DATE - TICK, REPORT_DATE, None] * 2
+    rows = [(contract_id, time) for contract_id in ("1", "2", "unknown", None) for time in times]
+    rows += [("", NOON), ("", NOON), ("3", None), ("4", may - second), ("4", may)]
+    tickets = listed(spark, "tickets", "contract_id opening_date", *rows)
+    contracts = listed(spark, "contracts", "contract_id", "1", "1", "2", "3", "4", [""], [None])
+    expected = [
+        ("1", 5, 4, 0.005, "frequente"),
+        ("2", 5, 4, 0.005, "frequente"),
+        ("3", 0, 0, None, "sem_contato"),
+        ("4", 2, 2, 1 / 3600, "eventual"),
+        ("", 1, 1, None, "eventual"),
+    ]
+    assert_rows(behaviour.contact_pattern(contracts, tickets, REPORT_DATE), expected)
+    silent = [(contract_id, 0, 0, None, "sem_contato") for contract_id, *_ in expected]
+    assert_rows(behaviour.contact_pattern(contracts, tickets.limit(0), REPORT_DATE), silent)

Keep the segment join's tasks apart when no contract is very busy

Symptom: Without a very busy contract, the join tasks of segment_behaviour_alerts could need more memory once the shuffle had shrunk.
Evidence: In the event log of a local run on 1.8 million contracts, Spark merged 78 partitions into 39 tasks that also build the segments, peaking at 153 MB.
Fix: When the join is not salted, partition its observations by contract into the session's number of shuffle partitions.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 454 s, shuffle 2.73 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2822 -> 2311 s, shuffle 17.74 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 7.94 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 679 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -70,6 +70,9 @@ def behaviour_by_period(
         return counted.withColumn("measure", F.lit(names.index(name)))
 
     observed = stack(tallies(name, rows) for name, rows in measures.items())
+    if hot is not None and not hot:
+        # Unsalted, the join shares its tasks with the making of the segments; merged tasks would need more memory.
+        observed = observed.repartition(shuffle_partitions(segments.sparkSession), "contract_id")
     keys = ("cluster_id", "period_start", "measure")
     summed = join_salted(observed, segments, ["contract_id"], "inner", hot).groupBy(*keys).agg(*sums)
     periods = summed.withColumn("measure", F.get(constant(names, "array<string>"), "measure"))

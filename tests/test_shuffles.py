@@ -142,6 +142,14 @@ def test_sparse_observations_are_shuffled_only_for_the_join(spark):
     assert shuffled(behaviour_drift.behaviour_by_period(measures, segments, START)) < 5_100
 
 
+def test_the_tasks_of_an_unsalted_join_are_not_merged(spark):
+    measures = {"late_payment": local_table(spark, [("1", START, 1.0)], "contract_id string, day date, value double")}
+    segments = local_table(spark, [("1", 0)], "contract_id string, cluster_id bigint")
+    figures = behaviour_drift.behaviour_by_period(measures, segments, START, hot=[])
+    assert "REPARTITION_BY_NUM" in figures._jdf.queryExecution().executedPlan().toString()
+    assert_rows(figures, [(0, START, "late_payment", 1, 1.0, None, None, False)])
+
+
 def test_a_contract_is_busy_by_any_of_its_sources_within_the_periods(spark):
     def rows(name, contract_id, moment):
         return generated(spark, name, 60_000, f"IF(id % 2 = 0, '{contract_id}', NULL) AS contract_id", moment)
